@@ -1,0 +1,25 @@
+"""Routing groups by size, for iterative work that is far quicker when a group fits in a task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.joins import join_lookup
+from skyledger.scratch import materialize
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def solve_by_size(
+    rows: DataFrame, keys: Sequence[str], in_task: Solver, distributed: Solver, max_rows: int
+) -> DataFrame:
+    """Apply ``in_task`` to the groups of at most ``max_rows`` and ``distributed`` to the others."""
+    rows = materialize(rows)
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    if large.isEmpty():
+        return in_task(rows)
+    large = materialize(large)
+    return in_task(join_lookup(rows, large, keys, "left_anti")).unionByName(
+        distributed(materialize(join_lookup(rows, large, keys, "left_semi")))
+    )
