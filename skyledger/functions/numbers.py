@@ -19,12 +19,11 @@ def is_number(text: Column) -> Column:
     return text.rlike(rf"\A{NUMBER_PATTERN}\z")
 
 
-def cast_number(text: Column) -> Column:
-    """The value of a text that is already known to be a number. Overflow gives infinity."""
-    plain = F.regexp_replace(text, rf"[_{_SPACE}]|[+-](?=[nN])", "")
-    return F.coalesce(text.try_cast("double"), plain.try_cast("double"))
+def castable(numbers: Column) -> Column:
+    """Valid numbers without the padding, underscores and signs on NaN that Spark cannot cast."""
+    return F.regexp_replace(numbers, rf"[_{_SPACE}]|[+-](?=[nN])", "")
 
 
 def parse_number(text: Column) -> Column:
-    """The value of any text, null unless it is a number."""
-    return F.when(is_number(text), cast_number(text))
+    """The value of any text, null unless it is a number. Overflow gives infinity."""
+    return F.when(is_number(text), castable(text).try_cast("double"))

@@ -27,7 +27,9 @@ def _without_dot_segments(path: Column) -> Column:
 
     anchored = F.regexp_replace(path, r"\A(?:\.\.?(?:/|\z))++", "")
     closed = F.regexp_replace(anchored, r"/\.\.?\z", "$0/")
-    return F.aggregate(F.regexp_extract_all(closed, F.lit(r"/[^/]*+|[^/]++"), 0), F.lit(""), step)
+    segments = F.regexp_extract_all(closed, F.lit(r"/[^/]*+|[^/]++"), 0)
+    may_have_dots = path.startswith(".") | path.contains("/.")
+    return F.when(may_have_dots, F.aggregate(segments, F.lit(""), step)).otherwise(path)
 
 
 def resolve(base: Column, link: Column) -> Column:

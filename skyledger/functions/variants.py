@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import parse_number
+
 
 def json_type(value: Column) -> Column:
     """'number', 'string', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
@@ -25,3 +27,11 @@ def json_string(value: Column) -> Column:
 def json_integer(value: Column) -> Column:
     """A 64-bit integer written without quotes, fraction or exponent; null for any other value."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number, or a string that spells one, as a double; null for any other value."""
+    # A plain cast would also turn true into 1, and would take strings such as '12d'.
+    is_doubtful = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    spelled = parse_number(value.try_cast("string"))
+    return F.when(is_doubtful, spelled).otherwise(value.try_cast("double"))

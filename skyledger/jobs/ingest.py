@@ -15,8 +15,10 @@ from skyledger.operators.messages import (
     to_observations,
 )
 from skyledger.operators.verdicts import accepted, rejected, status
+from skyledger.scratch import materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.database import Database, append_observations, read_observations
+from skyledger.sources.files import read_saved_bodies
 from skyledger.sources.table import Load, Table
 
 _IDS = ["payload_id", "station_id"]
@@ -28,6 +30,22 @@ def land_messages(messages: DataFrame, landing: str) -> None:
     Table(messages.sparkSession, landing).replace(messages.select("*", utc_date("received_at")))
 
 
+def land_message_files(spark: SparkSession, folder: str, landing: str) -> None:
+    """Add to ``landing`` the messages saved one per file as ``<station_id>/.../<payload_id>.txt``.
+
+    A file's time is its time of receipt. Any other path fails the job before anything is landed.
+    """
+    complaint = F.raise_error(F.concat(F.lit("Not the path of a message: "), "path"))
+    messages = read_saved_bodies(spark, folder).select(
+        F.coalesce("id", complaint).alias("payload_id"),
+        "station_id",
+        F.col("modified_at").alias("received_at"),
+        F.col("content").alias("body"),
+        utc_date("modified_at"),
+    )
+    Table(spark, landing).append_new(materialize(messages), ["payload_id"])
+
+
 def _quarantine_rows(judged: DataFrame, *details: str) -> DataFrame:
     return rejected(judged).select(*_MESSAGE, "reason", *details, utc_date("received_at"))
 

@@ -11,7 +11,7 @@ from skyledger.operators.responses import judge_responses, record_envelope, zip_
 from skyledger.operators.verdicts import rejected, status
 from skyledger.scratch import cached, materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
-from skyledger.sources.files import read_files
+from skyledger.sources.files import read_saved_bodies
 from skyledger.sources.table import Load, Table
 from skyledger.sources.web import HttpClient, fetch_urls, with_serial
 
@@ -20,9 +20,6 @@ _API_PATH = "/csapi/"
 _NEWEST_RECORD = {"command": "DataQuery", "mode": "most-recent", "format": "json", "p1": 1}
 DEFAULT_LOGGER_TABLE = "ClimaVue_10Sec"
 
-# A saved response: <station_id>/<any folders>/<response_id>.json
-_RESPONSE_PATH = r"(?s)\A(-?\d++)/(?:.*/)?(-?\d++)\.json\z"
-
 
 def poll_loggers(
     stations: DataFrame,
@@ -53,15 +50,6 @@ def poll_loggers(
     replies.write.mode("append").partitionBy("utc_date").parquet(landing)
 
 
-def _store(judged: DataFrame, target: str, quarantine: str, load: Load | None) -> None:
-    spark, day = judged.sparkSession, utc_date("polled_at")
-    refused = rejected(judged).select(
-        "response_id", "station_id", "polled_at", "http_status", "body", "reason", day
-    )
-    Table(spark, target).append_new(record_envelope(judged).select("*", day), ["response_id"], load)
-    Table(spark, quarantine).append_new(refused, ["response_id"], load)
-
-
 def store_records(
     responses: DataFrame, target: str, quarantine: str, load: Load | None = None
 ) -> None:
@@ -69,8 +57,14 @@ def store_records(
 
     A response that landed twice is stored once, also when its copies come in different loads.
     """
-    with cached(responses.dropDuplicates(["response_id"])) as distinct:
-        _store(judge_responses(distinct), target, quarantine, load)
+    spark, day = responses.sparkSession, utc_date("polled_at")
+    judged = judge_responses(responses.dropDuplicates(["response_id"])).drop("parsed")
+    judged = judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    with cached(judged):
+        records = record_envelope(judged).select("*", day)
+        refused = rejected(judged).select(*responses.columns, "reason", day)
+        Table(spark, target).append_new(records, ["response_id"], load)
+        Table(spark, quarantine).append_new(refused, ["response_id"], load)
 
 
 def import_response_files(spark: SparkSession, folder: str, target: str, report: str) -> None:
@@ -79,22 +73,16 @@ def import_response_files(spark: SparkSession, folder: str, target: str, report:
     ``report`` becomes a new Parquet table with one verdict per file, empty files too. A file
     whose path carries no ids is rejected as 'bad_path'. A file's time stands in for its poll's.
     """
-    station_id, response_id = (
-        F.regexp_extract("path", _RESPONSE_PATH, group).try_cast("long") for group in (1, 2)
-    )
-    files = read_files(spark, folder).select(
+    files = read_saved_bodies(spark, folder).select(
         "path",
-        response_id.alias("response_id"),
-        station_id.alias("station_id"),
+        F.col("id").alias("response_id"),
+        "station_id",
         F.col("modified_at").alias("polled_at"),
         F.length("content").cast("long").alias("file_bytes"),
         F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("body"),
     )
-    has_ids = F.col("response_id").isNotNull() & F.col("station_id").isNotNull()
-    judged = judge_responses(files).withColumn(
-        "reason", F.when(has_ids, F.col("reason")).otherwise("bad_path")
-    )
-    judged = materialize(judged.drop("body", "parsed"))
+    reason = F.when(F.isnull("response_id"), "bad_path").otherwise(F.col("reason"))
+    judged = materialize(judge_responses(files).withColumn("reason", reason).drop("body", "parsed"))
 
     records = record_envelope(judged).dropDuplicates(["response_id"])
     records, table = records.select("*", utc_date("polled_at")), Table(spark, target)

@@ -95,7 +95,7 @@ def resolve_urls(links: DataFrame) -> DataFrame:
     )
 
 
-def name_files(links: DataFrame) -> DataFrame:
+def asset_paths(links: DataFrame) -> DataFrame:
     """Add the ``file_name`` under which each ``url`` is stored."""
     return links.withColumn("file_name", file_name(F.col("url")))
 
@@ -103,9 +103,16 @@ def name_files(links: DataFrame) -> DataFrame:
 def links_of_scanned(scanned: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES) -> DataFrame:
     """:func:`harvest_links` for pages that went through :func:`scan_pages` earlier."""
     images = extract_images(gate_pages(scanned).drop("status"))
-    return name_files(resolve_urls(filter_links(images, rules)))
+    return asset_paths(resolve_urls(filter_links(images, rules)))
 
 
 def harvest_links(pages: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES) -> DataFrame:
     """The download list of every healthy run. It takes one shuffle, of the sources alone."""
     return links_of_scanned(scan_pages(pages), rules)
+
+
+def count_links(pages: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """The number of ``links`` that each healthy run found, repeats included; it may be 0."""
+    found = harvest_links(pages, rules).groupBy("run_id").agg(F.count("*").alias("links"))
+    healthy = gate_pages(pages.select("run_id", "page_rank", "status")).select("run_id").distinct()
+    return healthy.join(found, "run_id", "left").fillna(0)

@@ -5,13 +5,13 @@ no shuffle and no Python worker, and runs unchanged on a stream.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
-from skyledger.functions.numbers import NUMBER_PATTERN, cast_number
+from skyledger.functions.numbers import NUMBER_PATTERN, castable
 from skyledger.functions.readings import dewpoint
 from skyledger.functions.times import period_start
 from skyledger.operators.verdicts import accepted, status
@@ -27,13 +27,23 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     return messages.withColumn("text", once(F.btrim(text, F.lit(_PADDING))))
 
 
+def _tokens() -> Column:
+    """The text with a comma after every token, the last one too."""
+    return F.concat("text", F.lit(","))
+
+
+def _any_of(keys: Iterable[str]) -> str:
+    """A regular expression for exactly these keys."""
+    choices = [re.escape(key) for key in keys if "," not in key] or ["(?!)"]
+    return choices[0] if len(choices) == 1 else f"(?:{'|'.join(choices)})"
+
+
 def unknown_key_pattern(dictionary: FieldDictionary) -> str:
     """A regular expression for the key of a pair, provided that it is no sensor key."""
-    known = "|".join(re.escape(f"{key}=") for key in dictionary)
-    return rf"(?!{known})[^,=]*+" if known else r"[^,=]*+"
+    return f"(?!{_any_of(dictionary)}=)[^,=]*+"
 
 
-def _first_bad_token(text: Column, dictionary: FieldDictionary) -> Column:
+def _first_bad_token(dictionary: FieldDictionary) -> Column:
     """The leftmost token that fails, with a closing comma; '' if there is none."""
     good_tokens = [
         r"\w++=-?+\d++\.?+\d*+,",  # The usual spelling, tried first because it is the cheapest.
@@ -41,7 +51,7 @@ def _first_bad_token(text: Column, dictionary: FieldDictionary) -> Column:
         rf"{unknown_key_pattern(dictionary)}=[^,=]*+,",
     ]
     pattern = rf"\A(?:{'|'.join(good_tokens)})*+([^,]*+,)?"
-    return F.regexp_extract(F.concat(text, F.lit(",")), pattern, 1)
+    return F.regexp_extract(_tokens(), pattern, 1)
 
 
 def judge_messages(
@@ -52,7 +62,7 @@ def judge_messages(
     Invalid UTF-8 is 'bad_encoding'. Otherwise the leftmost failing token decides:
     'malformed_pair' unless it has exactly one '=', or 'bad_number' if a known key has no number.
     """
-    bad_token = _first_bad_token(F.col("text"), dictionary)
+    bad_token = _first_bad_token(dictionary)
     reason = (
         F.when(F.col("text").isNull(), "bad_encoding")
         .when(bad_token == "", None)
@@ -72,31 +82,26 @@ def ingest_status(
     )
 
 
-def _last_reading(parts: Column, keys: list[str]) -> Column:
-    """The value beside whichever of ``keys`` comes first in ``[value, 'key=', ...]``."""
-    if not keys:
-        return F.lit(None).cast("double")
-    found = [F.array_position(parts, f"{key}=") for key in keys]
-    position = found[0] if len(found) == 1 else F.array_min(F.array_remove(F.array(*found), 0))
-    return cast_number(F.get(parts, position.cast("int") - 2))
-
-
-def to_wide(judged: DataFrame, dictionary: FieldDictionary = DEFAULT_DICTIONARY) -> DataFrame:
-    """Add a column per reading to judged messages: null if it is absent or the message rejected.
+def to_wide(
+    judged: DataFrame,
+    dictionary: FieldDictionary = DEFAULT_DICTIONARY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add all readings, or only ``columns``: null if they are absent or the message is rejected.
 
-    Searching the tokens backwards makes the last occurrence of a key win. Each column is a lookup
-    of its own, so a query pays only for the readings that it uses.
+    One pass over the text sorts its values into column order: the pattern has a group per column,
+    and a group keeps what it matched last. A search per column would generate a method too large
+    for the JVM to compile.
     """
-    backwards = F.reverse(F.split(F.replace("text", F.lit("="), F.lit("=,")), ","))
-    parts = F.col("_parts")
-    readings = {
-        column: _last_reading(parts, keys) for column, keys in keys_by_column(dictionary).items()
-    }
-    return (
-        judged.withColumn("_parts", once(F.when(F.col("reason").isNull(), backwards)))
-        .withColumns(readings)
-        .drop("_parts")
-    )
+    keys = keys_by_column(dictionary)
+    columns = columns or list(keys)
+    pairs = "|".join(f"{_any_of(keys[column])}=([^,]*+)" for column in columns)
+    groups = ",".join(f"${group}" for group, _ in enumerate(columns, start=1))
+    in_order = F.regexp_replace(_tokens(), rf"\A(?:(?:{pairs}|[^,]*+),)*+", groups)
+    texts = F.when(F.isnull("reason"), F.split(castable(in_order), ","))
+    values = F.transform(texts, lambda text: F.when(text != "", text.cast("double")))
+    readings = {column: F.get("_values", position) for position, column in enumerate(columns)}
+    return judged.withColumn("_values", once(values)).withColumns(readings).drop("_values")
 
 
 def add_dewpoint(rows: DataFrame) -> DataFrame:
@@ -113,11 +118,20 @@ def stamp_utc(messages: DataFrame) -> DataFrame:
     return messages.withColumn("timestamp_utc", period_start("received_at", 1))
 
 
+def with_readings(
+    messages: DataFrame,
+    dictionary: FieldDictionary = DEFAULT_DICTIONARY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every message with its ``timestamp_utc``, its ``reason`` and the wanted readings."""
+    return to_wide(judge_messages(stamp_utc(messages), dictionary), dictionary, columns)
+
+
 def parse_messages(
     messages: DataFrame, dictionary: FieldDictionary = DEFAULT_DICTIONARY
 ) -> DataFrame:
     """Every message, accepted or not, with its ``reason`` and all observation columns."""
-    return add_dewpoint(to_wide(judge_messages(stamp_utc(messages), dictionary), dictionary))
+    return add_dewpoint(with_readings(messages, dictionary))
 
 
 def observation_columns(dictionary: FieldDictionary = DEFAULT_DICTIONARY) -> list[str]:

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.evaluation import lookup
 from skyledger.functions.readings import exceeds, is_usable, usable
 from skyledger.functions.times import HOUR_S, seconds, utc_date
 from skyledger.operators.medians import order_statistics
@@ -42,38 +41,44 @@ def dedupe(archive: DataFrame) -> DataFrame:
     )
 
 
-def _is_plausible(column: str, ranges: Ranges) -> Column:
-    low, high = ranges.get(column, (None, None))
+def _finite_limits(ranges: Ranges) -> list[tuple[float, float]]:
+    """The limits of each reading column, kept finite so that NaN and infinities fall outside."""
     largest = sys.float_info.max
-    low = -largest if low is None else max(low, -largest)
-    high = largest if high is None else min(high, largest)
-    reading = F.col(column)
-    return reading.between(low, high) & (reading != ERROR_VALUE)
+    limits = (ranges.get(column, (None, None)) for column in READING_COLUMNS)
+    return [
+        (-largest if low is None else max(low, -largest), largest if high is None else min(high, largest))
+        for low, high in limits
+    ]
 
 
 def without_implausible(archive: DataFrame, ranges: Ranges) -> DataFrame:
     """The archive with exactly the values of :func:`implausible_readings` set to null."""
-    return archive.withColumns(
-        {c: F.when(_is_plausible(c, ranges), F.col(c)) for c in READING_COLUMNS}
-    )
+    cleaned = {}
+    for column, (low, high) in zip(READING_COLUMNS, _finite_limits(ranges)):
+        reading = F.col(column)
+        is_plausible = reading.between(low, high)
+        if low <= ERROR_VALUE <= high:
+            is_plausible &= reading != ERROR_VALUE
+        cleaned[column] = F.when(is_plausible, reading)
+    return archive.withColumns(cleaned)
 
 
 def implausible_readings(archive: DataFrame, ranges: Ranges) -> DataFrame:
     """One row per value that is 'nan', 'infinite', the 'sentinel', too 'low' or too 'high'."""
-    failing = archive.withColumns(
-        {c: F.when(~_is_plausible(c, ranges), F.col(c)) for c in READING_COLUMNS}
-    )
-    reading = F.col("reading")
-    lows = {column: low for column, (low, _) in ranges.items()}
+    position, reading = F.col("position"), F.col("reading")
+    low, high = (F.lit(list(map(float, ends)))[position] for ends in zip(*_finite_limits(ranges)))
     flag = (
         F.when(F.isnan(reading), "nan")
         .when(F.abs(reading) == math.inf, "infinite")
         .when(reading == ERROR_VALUE, "sentinel")
-        .when(reading < lookup(lows, F.col("column_name"), "double"), "low")
-        .otherwise("high")
+        .when(reading < low, "low")
+        .when(reading > high, "high")
     )
-    return to_long(failing, ["payload_id", "station_id", "timestamp_utc"]).select(
-        "payload_id", "column_name", "station_id", "timestamp_utc", "reading", flag.alias("flag")
+    return (
+        archive.select("*", F.posexplode(F.array(*READING_COLUMNS)).alias("position", "reading"))
+        .withColumns({"column_name": F.lit(list(READING_COLUMNS))[position], "flag": flag})
+        .where(F.col("flag").isNotNull())
+        .select("payload_id", "column_name", "station_id", "timestamp_utc", "reading", "flag")
     )
 
 

@@ -161,13 +161,23 @@ def network_extremes(archive: DataFrame, stations: DataFrame, places: int = 10)
 
 
 def reading_quantiles(archive: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Approximate quantiles of every reading column per day, over the whole network."""
-    estimates = F.percentile_approx("reading", list(_QUANTILES.values()), round(1 / rank_error))
+    """Approximate quantiles of every reading column per day, over the whole network.
+
+    Columns become rows only after the aggregation. That keeps the groups of a task few enough for
+    Spark to hold their sketches in memory instead of sorting its input.
+    """
+
+    def summary(column: str) -> Column:
+        value, accuracy = usable(column), round(1 / rank_error)
+        estimates = F.percentile_approx(value, list(_QUANTILES.values()), accuracy)
+        return F.struct(F.count(value).alias("readings"), estimates.alias("estimates")).alias(column)
+
+    estimates = F.col("summary.estimates")
+    quantiles = (estimates[position].alias(name) for position, name in enumerate(_QUANTILES))
     return (
-        usable_readings(archive.select("*", utc_date()), ["utc_date"])
-        .groupBy("column_name", "utc_date")
-        .agg(
-            F.count("*").alias("readings"),
-            *(estimates[position].alias(name) for position, name in enumerate(_QUANTILES)),
-        )
+        archive.groupBy(utc_date())
+        .agg(*map(summary, READING_COLUMNS))
+        .unpivot("utc_date", list(READING_COLUMNS), "column_name", "summary")
+        .select("column_name", "utc_date", "summary.readings", *quantiles)
+        .where(F.col("readings") > 0)
     )

@@ -113,45 +113,53 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per maximal run of equal ``value``: its ``length`` and ``first`` and ``last`` rows.
 
-    ``first`` and ``last`` are structs of the ordering columns. A caller that wants only runs at
-    least as long as a block can set ``inner_runs=False`` to skip those that lie inside one.
+    ``first`` and ``last`` are structs of the ordering columns, and ``value`` must not be null. A
+    caller that wants only runs at least as long as a block can set ``inner_runs=False`` to skip
+    those that lie inside one.
     """
     position = F.struct(*ordering.columns)
     pending = ordering.with_blocks(rows).select(
         *ordering.levels()[0],
+        *ordering.columns,
         value,
         position.alias("first"),
-        position.alias("last"),
         F.lit(1).cast("long").alias("length"),
         F.lit(True).alias("_opens"),
     )
-    result = [*ordering.keys, value, "first", "last", "length"]
-    at_edge = F.col("_opens") | F.col("_closes")
+    result = [*ordering.keys, value, "first", position.alias("last"), "length"]
+    own, opens = F.col(value), F.col("_opens")
+    at_edge = opens | F.col("_closes")
     settled = []
     for depth, partition in enumerate(ordering.levels()):
         if depth:
             settled.append(pending.where(~at_edge).select(result))
             pending = pending.where(at_edge)
-        window = Window.partitionBy(*partition).orderBy(*(f"first.{c}" for c in ordering.columns))
+        window = Window.partitionBy(*partition).orderBy(*ordering.columns)
         # Settled runs may lie between the two edges of a block, so only its opening run can
         # continue the run before it.
-        continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(window))
+        joins_previous = opens & own.eqNullSafe(F.lag(own).over(window))
+        joins_next = own.eqNullSafe(F.lead(F.when(opens, own)).over(window))
+        through = F.col("_through")
+        head = F.struct("first", (through - F.col("length")).alias("preceded_by"))
+        run_head = F.last(F.when(F.col("_starts"), head), ignorenulls=True).over(_so_far(window))
+        # The last piece of a run stands for all of it, which takes no second sort.
         pending = (
             pending.withColumns(
                 {
-                    "_starts": (~continues).cast("long"),
-                    "_opens": F.lag("length").over(window).isNull(),
-                    "_closes": F.lead("length").over(window).isNull(),
+                    "_starts": ~joins_previous,
+                    "_ends": ~joins_next,
+                    "_closes": F.lead(own).over(window).isNull(),
+                    "_through": F.sum("length").over(_so_far(window)),
                 }
             )
-            .withColumn("_run", F.sum("_starts").over(_so_far(window)))
-            .groupBy(*partition, "_run", value)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("length").alias("length"),
-                F.bool_or("_opens").alias("_opens"),
-                F.bool_or("_closes").alias("_closes"),
+            .withColumn("_head", run_head)
+            .where("_ends")
+            .withColumns(
+                {
+                    "first": F.col("_head.first"),
+                    "length": through - F.col("_head.preceded_by"),
+                    "_opens": F.col("_head.preceded_by") == 0,
+                }
             )
         )
     return reduce(DataFrame.union, [pending.select(result), *(settled if inner_runs else [])])

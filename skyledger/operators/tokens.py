@@ -1,6 +1,6 @@
 """Messages taken apart token by token, for looking into what loggers really send."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import lookup
@@ -8,9 +8,8 @@ from skyledger.functions.numbers import is_number, parse_number
 from skyledger.operators.messages import decode_payloads
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 
-
-def _key(token: Column) -> Column:
-    return F.when(F.size(F.split(token, "=")) == 2, F.substring_index(token, "=", 1))
+# Matches every token once, and captures 'key=' from those that have exactly one '='.
+_TOKEN = r"([^,=]*+=)[^,=]*+,|[^,]*+,"
 
 
 def split_pairs(decoded: DataFrame) -> DataFrame:
@@ -19,17 +18,22 @@ def split_pairs(decoded: DataFrame) -> DataFrame:
     ``key`` and ``value`` are null unless the token has exactly one '='. ``overridden`` says that
     a later pair of the same message has the same key.
     """
-    token, keys = F.col("token"), F.col("_keys_backwards")
-    distance_from_end = F.size(keys) - F.col("token_pos")
+    token, heads = F.col("token"), F.col("_heads_backwards")
+    distance_from_end = F.size(heads) - F.col("token_pos")
+    head = F.element_at(heads, distance_from_end)
+    is_pair = head != ""
+    in_order = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_TOKEN))
     return (
-        decoded.withColumn("_tokens", F.split("text", ","))
-        .withColumn("_keys_backwards", F.reverse(F.transform("_tokens", _key)))
-        .select("*", F.posexplode_outer("_tokens").alias("token_pos", "token"))
-        .where(F.col("text").isNotNull())
-        .withColumn("key", F.element_at(keys, distance_from_end))
-        .withColumn("value", F.when(F.col("key").isNotNull(), F.substring_index(token, "=", -1)))
-        .withColumn("overridden", F.array_position(keys, F.col("key")) < distance_from_end)
-        .drop("body", "text", "_tokens", "_keys_backwards")
+        decoded.withColumn("_heads_backwards", F.reverse(in_order))
+        .select("*", F.posexplode(F.split("text", ",")).alias("token_pos", "token"))
+        .withColumns(
+            {
+                "key": F.when(is_pair, F.substring_index(token, "=", 1)),
+                "value": F.when(is_pair, F.substring_index(token, "=", -1)),
+                "overridden": is_pair & (F.array_position(heads, head) < distance_from_end),
+            }
+        )
+        .drop("body", "text", "_heads_backwards")
     )
 
 

@@ -15,7 +15,11 @@ def statement_names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
 
 
+def expand(text: str) -> str:
+    """SQL with the statements that it names written out as subqueries."""
+    return _INCLUSION.sub(lambda found: f"(\n{statement(found.group(1))})", text)
+
+
 def statement(name: str) -> str:
     """One self-contained statement."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUSION.sub(lambda found: f"(\n{statement(found.group(1))})", text)
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))

@@ -7,7 +7,7 @@ from skyledger.jobs import archive
 from skyledger.operators import pressure, rain, rollups, spatial, wind
 from skyledger.plans.images import downloads_of
 from skyledger.scratch import new_folder
-from skyledger.sources.feeds import Network, spread
+from skyledger.sources.feeds import Network
 from skyledger.sources.table import Load, Table
 
 
@@ -48,7 +48,7 @@ def daily_network_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The network-wide daily distribution of every sensor, for setting quality limits."""
-    return rollups.reading_quantiles(spread(Network(spark, folder).archive()))
+    return rollups.reading_quantiles(Network(spark, folder).archive())
 
 
 def gridded_temperature(spark: SparkSession, folder: str) -> DataFrame:

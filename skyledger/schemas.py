@@ -17,6 +17,8 @@ PAGES = (
     "url string, status int, html string"
 )
 
+SITES = "site_id bigint, page_rank int, url string"
+
 REPLIES = (
     "reply_id bigint, run_id bigint, fetched_at timestamp_ntz, "
     "url string, status int, content binary"

@@ -12,6 +12,7 @@ from pathlib import Path, PurePosixPath
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Folders down to this depth are each listed by their own task, deeper ones with their parent.
 _PARALLEL_DEPTH = 3
@@ -20,6 +21,8 @@ _FILES_PER_BATCH = 1000
 _LISTING = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")})
 _LISTING_DDL = "path string, is_file boolean, modified_at timestamp_ntz"
 
+_BODY_PATH = r"(?s)\A(-?\d++)/(?:.*/)?(-?\d++)\.\w++\z"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -81,6 +84,19 @@ def read_files(spark: SparkSession, folder: str, tasks: int | None = None) -> Da
     )
 
 
+def read_saved_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_files` for ``<station_id>/.../<id>.<extension>``, adding those two numbers.
+
+    Both are null for a file whose path has another form.
+    """
+    station_id, own_id = (
+        F.regexp_extract("path", _BODY_PATH, group).try_cast("long") for group in (1, 2)
+    )
+    has_both = station_id.isNotNull() & own_id.isNotNull()
+    ids = {"station_id": F.when(has_both, station_id), "id": F.when(has_both, own_id)}
+    return read_files(spark, folder).withColumns(ids)
+
+
 def _write_contents(batches: Batches, folder: str) -> Batches:
     filesystem, root = _open(folder)
     for batch in batches:

@@ -114,12 +114,9 @@ class Table:
         self._write(rows, load, replaces=lambda written: ())
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Add those of ``rows`` whose ``key`` is not stored under their day yet."""
-        if not self.days():
-            self.append(rows, load)
-        elif not self.has(load):
-            with cached(rows):
-                self.append(self.unseen(rows, key), load)
+        """Add those of ``rows`` whose ``key`` is not stored under their day. Reads them twice."""
+        if not self.has(load):
+            self.append(self.unseen(rows, key), load)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not stored under their day."""

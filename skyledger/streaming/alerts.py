@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.readings import is_positive
 from skyledger.functions.times import HOUR_S, MINUTE_S, period_start, seconds, utc_date
-from skyledger.operators.joins import join_lookup, with_station
-from skyledger.operators.messages import to_observations
+from skyledger.operators.joins import with_station
+from skyledger.operators.messages import with_readings
 from skyledger.operators.rain import wet_rows
 from skyledger.operators.sequences import label_sessions
 from skyledger.scratch import cached
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.table import Load, Table, days_of
-from skyledger.streaming.runner import DEFAULT_INTERVAL_S, start_stream
+from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
 _ALERT_WINDOW_S = HOUR_S
 _ALERT_STEP_S = 15 * MINUTE_S
@@ -40,7 +40,7 @@ def rain_alert_stream(
     checkpoint: str,
     dictionary: FieldDictionary = DEFAULT_DICTIONARY,
     threshold_mm: float = 2.0,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep one alert per station and sliding hour with at least ``threshold_mm`` of rain.
 
@@ -61,8 +61,8 @@ def rain_alert_stream(
         current = current.where(F.col("utc_date").cast("string").isin(changed))
         alerts.replace(alerts.in_even_files(current), load=load)
 
-    readings = wet_rows(to_observations(messages, dictionary)).select("*", utc_date())
-    return start_stream(readings, process, checkpoint, interval_s)
+    readings = wet_rows(with_readings(messages, dictionary, ["precipitation"]))
+    return start_stream(readings.select("*", utc_date()), process, checkpoint, interval_s)
 
 
 def _next_day(day: str) -> str:
@@ -93,7 +93,7 @@ def _join_episodes(shares: DataFrame) -> DataFrame:
     episodes = label_sessions(periods, ["site_id"], _QUIET_S).withColumns(
         {"start": F.min("start").over(episode), "end": F.max("end").over(episode)}
     )
-    placed = join_lookup(shares.drop("start", "end"), episodes, ["site_id", "period"])
+    placed = shares.drop("start", "end").join(episodes, ["site_id", "period"])
     return _sum_reports(placed, "session").drop("session").select("*", utc_date("end"))
 
 
@@ -113,7 +113,7 @@ def lightning_stream(
     target: str,
     checkpoint: str,
     dictionary: FieldDictionary = DEFAULT_DICTIONARY,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep each forecast area's lightning episodes, which end after thirty quiet minutes.
 
@@ -121,8 +121,8 @@ def lightning_stream(
     station's share of an episode is kept beside the checkpoint. Both tables are divided by the
     day an episode ends: one that ended well before a batch's earliest report cannot change.
     """
-    reports = to_observations(messages, dictionary).where(is_positive("strikes"))
-    reports = reports.select(
+    readings = with_readings(messages, dictionary, ["strikes", "dist"])
+    reports = readings.where(is_positive("strikes")).select(
         "station_id",
         F.col("timestamp_utc").alias("start"),
         F.col("timestamp_utc").alias("end"),
@@ -130,14 +130,13 @@ def lightning_stream(
         "strikes",
         F.when(is_positive("dist"), F.col("dist")).alias("nearest_km"),
     )
-    in_areas = stations.where(F.col("site_id").isNotNull())
+    reports = with_station(reports, stations.dropna(subset="site_id"), "site_id", how="inner")
 
     def process(batch: DataFrame, load: Load) -> None:
         shares = Table(batch.sparkSession, f"{checkpoint}/episode_shares")
         episodes = Table(batch.sparkSession, target)
-        placed = with_station(batch, in_areas, "site_id", how="inner")
         half_hour = period_start("start", _QUIET_S).alias("period")
-        with cached(_sum_reports(placed, half_hour).drop("period")) as new:
+        with cached(_sum_reports(batch, half_hour).drop("period")) as new:
             touched = days_of(new, F.col("start") - seconds(_QUIET_S))
             if not touched:
                 return

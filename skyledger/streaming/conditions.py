@@ -1,17 +1,19 @@
 """Live tables of the weather itself: hourly summaries and each sensor's latest value."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.readings import usable
+from skyledger.functions.readings import is_usable, usable
 from skyledger.functions.times import hour_start, utc_date
-from skyledger.operators.messages import parse_messages, to_observations
-from skyledger.operators.readings import usable_readings
-from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
+from skyledger.operators.messages import with_readings
+from skyledger.sensors import DEFAULT_DICTIONARY, READING_COLUMNS, FieldDictionary
 from skyledger.sources.table import Load, Table
-from skyledger.streaming.runner import DEFAULT_INTERVAL_S, start_stream
+from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
+_SENSOR = ["station_id", "column_name"]
 _STATION_HOUR = ["station_id", "hour_start", "utc_date"]
 _HOURLY_SUMS = ["messages", "accepted", "temperature_sum", "temperature_count", "rain_mm"]
 
@@ -29,10 +31,11 @@ def hourly_summary_stream(
     target: str,
     checkpoint: str,
     dictionary: FieldDictionary = DEFAULT_DICTIONARY,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep message counts, mean temperature, top gust and rain per station and hour."""
-    contributions = parse_messages(messages, dictionary).select(
+    readings = with_readings(messages, dictionary, ["temperature", "precipitation", "windspdmax"])
+    contributions = readings.select(
         "station_id",
         hour_start("received_at"),
         utc_date("received_at"),
@@ -52,17 +55,29 @@ def hourly_summary_stream(
     return start_stream(contributions, process, checkpoint, interval_s)
 
 
-def _latest(readings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("timestamp_utc", "payload_id", "is_live", "reading")).alias("latest")
-    sensor = ["station_id", "column_name"]
-    return readings.groupBy(*sensor).agg(latest).select(*sensor, "latest.*")
+@cache
+def _latest_of(column: str) -> Column:
+    value = F.struct("timestamp_utc", "payload_id", F.col(column).alias("reading"))
+    return F.max(F.when(is_usable(column), value)).alias(column)
+
+
+def _latest_readings(observations: DataFrame) -> DataFrame:
+    """Each station's latest usable value per sensor, found before turning columns into rows."""
+    return (
+        observations.groupBy("station_id")
+        .agg(*map(_latest_of, READING_COLUMNS))
+        .unpivot("station_id", list(READING_COLUMNS), "column_name", "latest")
+        .where(F.col("latest").isNotNull())
+        .select(*_SENSOR, "latest.*")
+    )
 
 
 def _upsert_conditions(observations: DataFrame, is_live: bool, target: str, load: Load) -> None:
-    readings = usable_readings(observations, ["station_id", "timestamp_utc", "payload_id"])
     table = Table(observations.sparkSession, target, day_column=None)
-    new = readings.withColumn("is_live", F.lit(is_live))
-    table.replace(_latest(new.unionByName(table.read(like=new))), load=load)
+    new = _latest_readings(observations).withColumn("is_live", F.lit(is_live))
+    winner = F.max(F.struct("timestamp_utc", "payload_id", "is_live", "reading")).alias("winner")
+    current = new.unionByName(table.read(like=new)).groupBy(*_SENSOR).agg(winner)
+    table.replace(current.select(*_SENSOR, "winner.*"), load=load)
 
 
 def start_current_conditions(archive: DataFrame, target: str) -> None:
@@ -75,7 +90,7 @@ def current_conditions_stream(
     target: str,
     checkpoint: str,
     dictionary: FieldDictionary = DEFAULT_DICTIONARY,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep every station's latest usable value of each sensor.
 
@@ -85,4 +100,4 @@ def current_conditions_stream(
     def process(batch: DataFrame, load: Load) -> None:
         _upsert_conditions(batch, True, target, load)
 
-    return start_stream(to_observations(messages, dictionary), process, checkpoint, interval_s)
+    return start_stream(with_readings(messages, dictionary), process, checkpoint, interval_s)

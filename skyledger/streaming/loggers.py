@@ -10,7 +10,7 @@ from skyledger.operators.responses import normalize_responses
 from skyledger.scratch import cached
 from skyledger.sources.table import Load, Table
 from skyledger.sources.web import HttpClient
-from skyledger.streaming.runner import DEFAULT_INTERVAL_S, start_stream
+from skyledger.streaming.runner import DEFAULT_INTERVAL_S, MERGE_INTERVAL_S, start_stream
 
 _RECORD = ["station_id", "timestamp", "no", "logger_date"]
 
@@ -84,7 +84,7 @@ def record_upsert_stream(
     responses: DataFrame,
     target: str,
     checkpoint: str,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep each logger record once, with the values of its latest poll and a count of its polls.
 

@@ -9,12 +9,13 @@ from skyledger.operators.joins import asof_join
 from skyledger.operators.sequences import label_sessions
 from skyledger.scratch import cached
 from skyledger.sources.table import Load, Table, days_of
-from skyledger.streaming.runner import DEFAULT_INTERVAL_S, start_stream
+from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
 # The day under which a silence is filed until the station is back.
 _STILL_SILENT = "9999-12-31"
 
 _MATCH_WITHIN_S = 60
+_PUSH = ["received_at", "payload_id"]
 
 
 def _spells_and_silences(spans: DataFrame, max_silence_s: int) -> DataFrame:
@@ -43,7 +44,7 @@ def outage_stream(
     target: str,
     checkpoint: str,
     max_silence_s: int = 2 * HOUR_S,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep every station's silences of more than ``max_silence_s``; see :func:`read_outages`.
 
@@ -82,20 +83,33 @@ def read_outages(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def _pushes_before(polls: DataFrame, pushes: DataFrame) -> DataFrame:
+    """The pushes of the same station and minute as one of ``polls``, or of the minute before."""
+    minute = period_start("polled_at", _MATCH_WITHIN_S)
+    wanted = polls.withColumn("minute", minute).select(
+        "station_id",
+        F.explode(F.array("minute", F.col("minute") - seconds(_MATCH_WITHIN_S))).alias("minute"),
+    )
+    timed = pushes.withColumn("minute", period_start("received_at", _MATCH_WITHIN_S))
+    return timed.join(wanted, ["station_id", "minute"], "left_semi").drop("minute")
+
+
 def _with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
-    """Give each poll the later of the push that it holds and the latest one among ``pushes``."""
-    push = ["received_at", "payload_id"]
+    """Each poll once, with the later of the push that it holds and the latest among ``pushes``."""
+    held = polls.groupBy(*(name for name in polls.columns if name not in _PUSH)).agg(
+        F.max(F.struct(*_PUSH)).alias("held")
+    )
     matched = asof_join(
-        polls,
-        pushes.select("station_id", *push),
+        held,
+        pushes.select("station_id", *_PUSH),
         ["station_id"],
         left_time=F.col("polled_at"),
         right_time="received_at",
         tolerance_s=_MATCH_WITHIN_S,
         prefer=F.col("payload_id"),
     )
-    later = F.greatest(F.struct(*push), "match")
-    return matched.withColumns({name: later[name] for name in push}).drop("match")
+    later = F.greatest("held", "match")
+    return matched.withColumns({name: later[name] for name in _PUSH}).select(polls.columns)
 
 
 def push_poll_stream(
@@ -103,7 +117,7 @@ def push_poll_stream(
     responses: DataFrame,
     target: str,
     checkpoint: str,
-    interval_s: float | None = DEFAULT_INTERVAL_S,
+    interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep every poll with the station's latest push of the minute before it, if there is one.
 
@@ -111,30 +125,28 @@ def push_poll_stream(
     corrected when a better push comes. The ids and times of pushes are kept beside the
     checkpoint for the polls that are still to come.
     """
-    polled_at, received_at, reach = F.col("polled_at"), F.col("received_at"), seconds(_MATCH_WITHIN_S)
+    polled_at, received_at = F.col("polled_at"), F.col("received_at")
+    reach = seconds(_MATCH_WITHIN_S)
     answered = F.col("http_status").eqNullSafe(200).alias("poll_answered")
-    both_feeds = responses.select("response_id", "station_id", "polled_at", answered).unionByName(
-        messages.select("station_id", "payload_id", "received_at"), allowMissingColumns=True
+    both_feeds = (
+        responses.select("response_id", "station_id", "polled_at", answered)
+        .unionByName(messages.select("station_id", "payload_id", "received_at"), True)
+        .select("*", utc_date(F.coalesce(polled_at, received_at)))
     )
 
     def process(batch: DataFrame, load: Load) -> None:
         polls = Table(batch.sparkSession, target)
         pushes = Table(batch.sparkSession, f"{checkpoint}/pushes")
         with cached(batch):
-            new_polls = batch.where(polled_at.isNotNull()).select("*", utc_date(polled_at))
-            new_pushes = batch.where(polled_at.isNull()).select(
-                "station_id", "payload_id", "received_at", utc_date(received_at)
-            )
-            pushes.append(new_pushes, load)
-            poll_days = days_of(batch, polled_at, received_at, received_at + reach)
-            push_days = days_of(batch, received_at, polled_at, polled_at - reach)
-            known = (
-                polls.read(poll_days, like=new_polls)
-                .unionByName(new_polls)
-                .groupBy("response_id", "station_id", "polled_at", "poll_answered", "utc_date")
-                .agg(F.max("payload_id").alias("payload_id"), F.max(received_at).alias("received_at"))
+            new_polls = batch.where(polled_at.isNotNull())
+            new_pushes = batch.where(polled_at.isNull()).select("station_id", *_PUSH, "utc_date")
+            days = days_of(batch, polled_at - reach, "utc_date", received_at + reach)
+            earlier_pushes = _pushes_before(new_polls, pushes.read(days, like=new_pushes))
+            matched = _with_latest_push(
+                new_polls.unionByName(polls.read(days, like=new_polls)),
+                new_pushes.unionByName(earlier_pushes),
             )
-            matched = _with_latest_push(known, pushes.read(push_days))
             polls.replace(polls.in_even_files(matched), load=load)
+            pushes.append(new_pushes, load)
 
     return start_stream(both_feeds, process, checkpoint, interval_s)

@@ -14,6 +14,9 @@ from skyledger.sources.table import Load
 # Loggers make a record every ten seconds.
 DEFAULT_INTERVAL_S = 10
 
+# Jobs that rewrite the days they touch share that cost out over larger batches.
+MERGE_INTERVAL_S = 300
+
 
 def start_stream(
     stream: DataFrame,
