@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Elements whose content is text, however much it looks like markup.
 _TEXT_ELEMENTS = "script|style|title|textarea|xmp|iframe|noembed|noframes"
@@ -58,9 +58,11 @@ def _decode_entity(entity: re.Match) -> str:
     return chr(code)
 
 
-@F.arrow_udf(StringType())
-def decode_entities(values: pa.Array) -> pa.Array:
-    """Attribute values with their entities decoded. Only values holding '&' are touched."""
+@F.arrow_udf(ArrayType(StringType()))
+def decode_entities(lists: pa.Array) -> pa.Array:
+    """Arrays of attribute values with their entities decoded. Only values with '&' are touched."""
+    values = lists.values
     encoded = pc.fill_null(pc.match_substring(values, "&"), False)
     decoded = [_ENTITY.sub(_decode_entity, value) for value in values.filter(encoded).to_pylist()]
-    return pc.replace_with_mask(values, encoded, pa.array(decoded, values.type))
+    values = pc.replace_with_mask(values, encoded, pa.array(decoded, values.type))
+    return pa.ListArray.from_arrays(lists.offsets, values)

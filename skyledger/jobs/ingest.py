@@ -125,16 +125,16 @@ def replay_quarantine(
 ) -> None:
     """Widen the target to all observation columns and ingest the quarantined messages again.
 
-    Recovered rows keep their time of receipt and are marked ``replayed``; only messages that
-    still fail stay in the quarantine. The target is written first and skips ids that it holds,
-    so an interrupted or repeated replay neither loses nor doubles a message.
+    The new columns and rows arrive in one commit; stored rows are not rewritten and read those
+    columns as null. Recovered rows keep their time of receipt and are marked ``replayed``. Only
+    messages that still fail stay in the quarantine. The target is written first and skips ids
+    that it holds, so an interrupted or repeated replay neither loses nor doubles a message.
     """
     observations, held = Table(spark, target), Table(spark, quarantine)
     messages = held.read().select(*_MESSAGE)
     recovered = to_observations(messages, dictionary).select(
         "*", F.lit(True).alias("replayed"), utc_date()
     )
-    observations.add_columns(recovered.schema)
     observations.append_new(recovered, ["payload_id"])
     held.replace(_quarantine_rows(judge_messages(messages, dictionary)), held.days())
 

@@ -11,6 +11,11 @@ from skyledger.scratch import materialize
 
 _MEANS = {f"{name}_mean": name for name in ("temperature", "humidity", "wind_speed")}
 
+# An unlucky start can spend whole clusters on single freak days. A fit that leaves more than this
+# share of the variance unexplained is tried again from another start.
+_GOOD_SHARE_UNEXPLAINED = 0.55
+_ATTEMPTS = 5
+
 
 def weather_regimes(archive: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
     """Each station day's mean temperature, humidity and wind, with its k-means ``regime``."""
@@ -19,7 +24,8 @@ def weather_regimes(archive: DataFrame, regimes: int = 4, seed: int = 1) -> Data
         .agg(*(F.avg(usable(column)).alias(name) for name, column in _MEANS.items()))
         .dropna()
     )
-    scales = days.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _MEANS)).first()
+    moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in _MEANS)
+    count, *scales = days.agg(F.count("*"), *moments).first()
     standardized = {
         f"_{name}": (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(_MEANS, scales)
@@ -29,5 +35,12 @@ def weather_regimes(archive: DataFrame, regimes: int = 4, seed: int = 1) -> Data
         return days.withColumn("regime", F.lit(0))
     assembler = VectorAssembler(inputCols=list(standardized), outputCol="features")
     points = assembler.transform(days.withColumns(standardized))
-    model = KMeans(k=regimes, seed=seed, maxIter=200, tol=2e-3, predictionCol="regime").fit(points)
-    return model.transform(points).select(*days.columns, "regime")
+    good_cost = _GOOD_SHARE_UNEXPLAINED * count * len(standardized)
+    fits = []
+    for attempt in range(_ATTEMPTS):
+        kmeans = KMeans(k=regimes, seed=seed + attempt, maxIter=200, tol=2e-3, predictionCol="regime")
+        fits.append(kmeans.fit(points))
+        if fits[-1].summary.trainingCost <= good_cost:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).select(*days.columns, "regime")

@@ -50,7 +50,7 @@ def has_loaded(page_rank: int) -> Column:
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the array of its image ``sources``, so that no page text is shuffled."""
-    return pages.withColumn("sources", once(image_sources(F.col("html")))).drop("html")
+    return pages.withColumn("sources", decode_entities(image_sources(F.col("html")))).drop("html")
 
 
 def gate_pages(pages: DataFrame) -> DataFrame:
@@ -67,9 +67,8 @@ def gate_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_images(scanned: DataFrame) -> DataFrame:
-    """One row per image of the scanned pages: its decoded ``src``, and ``img_pos`` from 0."""
-    images = scanned.select("*", F.posexplode("sources").alias("img_pos", "src")).drop("sources")
-    return images.withColumn("src", decode_entities("src")).withColumn("src", once(F.col("src")))
+    """One row per image of the scanned pages: its ``src``, and ``img_pos`` from 0."""
+    return scanned.select("*", F.posexplode("sources").alias("img_pos", "src")).drop("sources")
 
 
 def page_images(pages: DataFrame) -> DataFrame:

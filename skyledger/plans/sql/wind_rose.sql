@@ -1,7 +1,7 @@
 WITH classified AS (
     SELECT station_id,
            CASE WHEN wind_speed < 0.5 THEN -1
-                ELSE floor((wind_direction + 11.25) / 22.5)::INT % 16 END AS sector,
+                ELSE try_cast(floor((wind_direction + 11.25) / 22.5) AS INT) % 16 END AS sector,
            CASE WHEN wind_speed < 0.5 THEN 0 WHEN wind_speed < 2 THEN 1 WHEN wind_speed < 5 THEN 2
                 WHEN wind_speed < 10 THEN 3 ELSE 4 END AS speed_class
     FROM observation_archive

@@ -8,7 +8,7 @@ which folders make up the table::
     <path>/_commits/0000000007.json
 
 A change is therefore visible whole or not at all, only the days it touches are rewritten, and
-no file is ever deleted. A table takes one writer at a time and any number of readers.
+no file is ever deleted. One job at a time may rewrite a table; appends can go on beside it.
 """
 
 import json
@@ -19,11 +19,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from skyledger.scratch import cached
 from skyledger.sources.filesystem import FileSystem
 
+LAST_DAY = "9999-12-31"
+
 _WHOLE_TABLE = "all"
 
 
@@ -48,13 +50,28 @@ class _Commit:
     def covers(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, -1) >= load.number
 
-    def widen(self, schema: StructType) -> None:
+    def folders(self, days: Iterable[str]) -> set[str]:
+        return {folder for day in days for folder in self.folders_by_day.get(day, [])}
+
+    def advance(
+        self, schema: StructType, retired: set[str], written: dict[str, str], load: Load | None
+    ) -> None:
+        """Become the next commit. New columns widen the table, and older rows read them as null."""
+        if not retired <= self.folders(self.folders_by_day):
+            raise RuntimeError("Another job has rewritten the same days meanwhile")
         stored = {column.name: column.dataType for column in self.schema}
         for column in schema.toNullable():
             if column.name not in stored:
                 self.columns.append(StructField(column.name, column.dataType).jsonValue())
             elif stored[column.name] != column.dataType:
                 raise TypeError(f"{column.name} is {stored[column.name]}, not {column.dataType}")
+        for day, folder in written.items():
+            self.folders_by_day.setdefault(day, []).append(folder)
+        kept = {day: sorted(self.folders([day]) - retired) for day in self.folders_by_day}
+        self.folders_by_day = {day: folders for day, folders in kept.items() if folders}
+        if load:
+            self.last_loads[load.writer] = load.number
+        self.number += 1
 
 
 def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
@@ -64,54 +81,48 @@ def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
 
 
 class Table:
-    """A table at ``path``, divided by the date in ``day_column``, or undivided if that is None."""
+    """A table at ``path``, divided by the date in ``day_column``, or undivided if that is None.
+
+    It is seen as it was when this object was made or last wrote to it, so whatever a job reads
+    in order to rewrite the table is of one version.
+    """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = "utc_date"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.day_column = day_column
         self._files = FileSystem(spark, path)
+        self._seen = self._last_commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._last_commit().number >= 0
+        return self._seen.number >= 0
 
     def has(self, load: Load | None) -> bool:
         """Whether ``load`` was committed already."""
-        return self._last_commit().covers(load)
+        return self._seen.covers(load)
 
     def days(self, since: str = "") -> list[str]:
         """The days that hold rows, from ``since`` on."""
-        return sorted(day for day in self._last_commit().folders_by_day if day >= since)
+        return sorted(day for day in self._seen.folders_by_day if day >= since)
 
     def read(self, days: Iterable[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows, of ``days`` only if given. Later writes do not change the result.
+        """The rows, of ``days`` only if given. Later writes do not change the result.
 
         A table that does not exist yet reads as empty with the columns of ``like``.
         """
-        commit = self._last_commit()
-        if commit.number < 0:
-            if like is None:
-                raise FileNotFoundError(f"There is no table at {self.path}")
-            commit.widen(like.schema)
-        wanted = commit.folders_by_day if days is None else set(days)
-        folders = [f"{self.path}/{f}" for day in wanted for f in commit.folders_by_day.get(day, [])]
+        if not self.exists() and like is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        schema = self._seen.schema if self.exists() else like.schema
+        folders = self._seen.folders(self.days() if days is None else days)
         if not folders:
-            nulls = (F.lit(None).cast(c.dataType).alias(c.name) for c in commit.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(commit.schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("write")
-
-    def add_columns(self, schema: StructType) -> None:
-        """Add the columns of ``schema`` that the table lacks. Stored rows read them as null."""
-        commit = self._last_commit()
-        if not set(schema.names) <= set(commit.schema.names):
-            commit.widen(schema)
-            self._publish(commit)
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).drop("write")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, leaving earlier rows untouched."""
-        self._write(rows, load, replaces=lambda written: ())
+        self._write(rows, load, replacing=None)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Add those of ``rows`` whose ``key`` is not stored under their day. Reads them twice."""
@@ -124,7 +135,7 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Iterable[str] = (), load: Load | None = None) -> None:
         """Replace every day that occurs in ``rows``, and ``days`` even where that empties them."""
-        self._write(rows, load, replaces=lambda written: {*written, *days})
+        self._write(rows, load, replacing=days)
 
     def merge(
         self,
@@ -140,8 +151,7 @@ class Table:
 
     def compact(self, days: Iterable[str] | None = None) -> None:
         """Rewrite the days that several appends have built into a few large files."""
-        stored = self._last_commit().folders_by_day
-        scattered = [day for day in days or stored if len(stored.get(day, [])) > 1]
+        scattered = [day for day in days or self.days() if len(self._seen.folders([day])) > 1]
         if scattered:
             self.replace(self.in_even_files(self.read(scattered)))
 
@@ -151,7 +161,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned folders, for the operator to remove once no job is running."""
-        live = {f for folders in self._last_commit().folders_by_day.values() for f in folders}
+        live = self._seen.folders(self.days())
         return [
             f"{self.path}/{folder}"
             for write in self._files.names(self.path, "write=")
@@ -174,29 +184,21 @@ class Table:
         names = self._files.names(f"{self.path}/{write}", prefix)
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _write(
-        self, rows: DataFrame, load: Load | None, replaces: Callable[[dict], Iterable[str]]
-    ) -> None:
-        commit = self._last_commit()
-        if commit.covers(load):
+    def _write(self, rows: DataFrame, load: Load | None, replacing: Iterable[str] | None) -> None:
+        if self.has(load):
             return
-        commit.widen(rows.schema)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*self._partition_columns()).parquet(f"{self.path}/{write}")
         written = self._folders_of(write)
-        for day in replaces(written):
-            commit.folders_by_day.pop(day, None)
-        for day, folder in written.items():
-            commit.folders_by_day.setdefault(day, []).append(folder)
-        if load:
-            commit.last_loads[load.writer] = load.number
-        self._publish(commit)
+        retired = set() if replacing is None else self._seen.folders([*written, *replacing])
+
+        commit = self._last_commit()
+        if not commit.covers(load):
+            commit.advance(rows.schema, retired, written, load)
+            name = f"{self.path}/_commits/{commit.number:010d}.json"
+            self._files.create_text(name, json.dumps(asdict(commit)))
+        self._seen = commit
 
     def _last_commit(self) -> _Commit:
         newest = self._files.last_file(f"{self.path}/_commits", ".json")
         return _Commit(**json.loads(self._files.read_text(newest))) if newest else _Commit()
-
-    def _publish(self, commit: _Commit) -> None:
-        commit.number += 1
-        target = f"{self.path}/_commits/{commit.number:010d}.json"
-        self._files.create_text(target, json.dumps(asdict(commit)))

@@ -14,7 +14,7 @@ from skyledger.operators.rain import wet_rows
 from skyledger.operators.sequences import label_sessions
 from skyledger.scratch import cached
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
-from skyledger.sources.table import Load, Table, days_of
+from skyledger.sources.table import LAST_DAY, Load, Table, days_of
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
 _ALERT_WINDOW_S = HOUR_S
@@ -137,13 +137,11 @@ def lightning_stream(
         episodes = Table(batch.sparkSession, target)
         half_hour = period_start("start", _QUIET_S).alias("period")
         with cached(_sum_reports(batch, half_hour).drop("period")) as new:
-            touched = days_of(new, F.col("start") - seconds(_QUIET_S))
-            if not touched:
-                return
-            reopened = shares.days(since=touched[0])
+            since = min(days_of(new, F.col("start") - seconds(_QUIET_S)), default=LAST_DAY)
+            reopened = shares.days(since)
             together = new.unionByName(shares.read(reopened, like=new).drop("utc_date"))
             shares.replace(shares.in_even_files(_join_episodes(together)), reopened, load)
-        current = _episodes(shares.read(shares.days(since=touched[0])))
-        episodes.replace(episodes.in_even_files(current), episodes.days(since=touched[0]), load)
+        current = _episodes(shares.read(shares.days(since)))
+        episodes.replace(episodes.in_even_files(current), episodes.days(since), load)
 
     return start_stream(reports, process, checkpoint, interval_s)

@@ -8,12 +8,9 @@ from skyledger.functions.times import HOUR_S, period_start, seconds, seconds_bet
 from skyledger.operators.joins import asof_join
 from skyledger.operators.sequences import label_sessions
 from skyledger.scratch import cached
-from skyledger.sources.table import Load, Table, days_of
+from skyledger.sources.table import LAST_DAY, Load, Table, days_of
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
-# The day under which a silence is filed until the station is back.
-_STILL_SILENT = "9999-12-31"
-
 _MATCH_WITHIN_S = 60
 _PUSH = ["received_at", "payload_id"]
 
@@ -34,7 +31,7 @@ def _spells_and_silences(spans: DataFrame, max_silence_s: int) -> DataFrame:
             "back_at",
             seconds_between(F.col("end"), silent_until).alias("silent_s"),
             (silent_until - F.col("end") > seconds(max_silence_s)).alias("is_outage"),
-            F.coalesce(F.to_date("back_at"), F.to_date(F.lit(_STILL_SILENT))).alias("back_date"),
+            F.coalesce(F.to_date("back_at"), F.to_date(F.lit(LAST_DAY))).alias("back_date"),
         )
     )
 
@@ -50,8 +47,8 @@ def outage_stream(
 
     Any message is a sign of life, and the newest one of the network stands for the present. A
     row holds a spell of activity and the silence after it, which is all that a late message can
-    change. Rows are filed by the day the station came back, so those that closed before a
-    batch's earliest message are not even read.
+    change. Rows are filed by the day the station came back, and open ones under the last day of
+    all, so those that closed before a batch's earliest message are not even read.
     """
 
     def process(batch: DataFrame, load: Load) -> None:
@@ -62,7 +59,7 @@ def outage_stream(
             .drop("period")
         )
         with cached(new):
-            reopened = table.days(since=min(days_of(new, "start"), default=_STILL_SILENT))
+            reopened = table.days(since=min(days_of(new, "start"), default=LAST_DAY))
             spans = new.union(table.read(reopened, like=new).select(new.columns))
             spells = _spells_and_silences(spans, max_silence_s)
             table.replace(table.in_even_files(spells), reopened, load)

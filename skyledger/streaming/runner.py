@@ -1,5 +1,6 @@
 """Starting a stream, and replaying stored tables through one."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -50,15 +51,20 @@ def replay(job: Callable[..., StreamingQuery], feeds: Sequence[DataFrame], parts
     spark = feeds[0].sparkSession
     folder = new_folder(spark, "replay")
     files = FileSystem(spark, folder)
-    streams = []
+    streams, deliveries = [], defaultdict(list)
     for number, feed in enumerate(feeds):
+        waiting, inbox = f"{folder}/waiting/{number}", f"{folder}/inbox/{number}"
         dealt = feed.withColumn("part", F.floor(F.rand(number) * parts))
-        dealt.write.partitionBy("part").parquet(f"{folder}/waiting/{number}")
-        files.make_folder(f"{folder}/inbox/{number}")
-        streams.append(stream_feed(spark, f"{folder}/inbox/{number}", feed.schema.toDDL()))
+        dealt.write.partitionBy("part").parquet(waiting)
+        if not files.names(waiting, "part="):
+            # An empty feed still makes one batch, in which the job creates its tables.
+            feed.write.parquet(f"{waiting}/part=0")
+        for part in files.names(waiting, "part="):
+            deliveries[part].append((f"{waiting}/{part}", f"{inbox}/{part}"))
+        files.make_folder(inbox)
+        streams.append(stream_feed(spark, inbox, feed.schema.toDDL()))
 
-    for part in (f"part={part}" for part in range(parts)):
-        for number in range(len(feeds)):
-            if part in files.names(f"{folder}/waiting/{number}"):
-                files.move(f"{folder}/waiting/{number}/{part}", f"{folder}/inbox/{number}/{part}")
+    for part in sorted(deliveries):
+        for source, target in deliveries[part]:
+            files.move(source, target)
         job(*streams, checkpoint=f"{folder}/checkpoint", interval_s=None).awaitTermination()
