@@ -1,13 +1,10 @@
-"""Image sources in HTML, found in the JVM so that page text never travels to Python."""
+"""Image sources in HTML, found with Spark's own string functions."""
 
-import re
+import json
 from html.entities import html5
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 # Elements whose content is text, however much it looks like markup.
 _TEXT_ELEMENTS = "script|style|title|textarea|xmp|iframe|noembed|noframes"
@@ -34,35 +31,49 @@ _MARKUP = "(?is)<(?:{})".format(
 )
 _SRC_VALUE = rf"""(?is)\Asrc[{_BLANK}]*+=?+[{_BLANK}]*+(["']?+)(.*)\1\z"""
 
-# Inside an attribute, a name without its semicolon is left alone before '=', as in '?a=1&copy=2'.
-_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z0-9]+[;=]?))")
-_REPLACEMENT = "\ufffd"
+# An entity, or the text between two. Inside an attribute, a name without its semicolon is no
+# entity before '=', as in '?a=1&copy=2'; taking the '=' along keeps it from being found.
+_PIECE = r"&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}*+[;=]?|[^&]++"
+
+# Spark searches a map from its start, so the one entity that addresses often hold comes first.
+_NAMED_ENTITIES = json.dumps({"amp;": "&", **html5})
+
+# HTML reads the numbers of these control characters as Windows-1252.
+_CONTROLS = bytes(range(0x80, 0xA0))
+_CONTROLS_AS_READ = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in _CONTROLS)
+
+_BYTE_ORDER_MARK = 0xFEFF
+_UNKNOWN = 0xFFFD
+
+
+def _numbered_character(entity: Column) -> Column:
+    """The character of '&#233;' or '&#xE9;', or the replacement character if there is none."""
+    digits = F.regexp_extract(entity, r"&#[xX]?+0*+(\w{1,7});?\z", 1)
+    decimal = F.when(entity.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits)
+    code = decimal.try_cast("int")
+    is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    utf32 = F.format_string(f"{_BYTE_ORDER_MARK:08X}%08X", F.when(is_valid, code).otherwise(_UNKNOWN))
+    character = F.decode(F.unhex(utf32), "UTF-32")
+    return F.translate(character, _CONTROLS.decode("latin-1"), _CONTROLS_AS_READ)
+
+
+def _decode_piece(piece: Column) -> Column:
+    names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string, string>")
+    decoded = F.when(piece.rlike(r"\A&#."), _numbered_character(piece)).when(
+        piece.startswith("&"), names[F.substr(piece, F.lit(2))]
+    )
+    return F.coalesce(decoded, piece)
+
+
+def decode_entities(value: Column) -> Column:
+    """An attribute value with its named and numbered entities decoded."""
+    pieces = F.regexp_extract_all(value, F.lit(_PIECE), 0)
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(value.contains("&"), decoded).otherwise(value)
 
 
 def image_sources(html: Column) -> Column:
-    """The first ``src`` of every ``img`` element in document order, entities still encoded."""
+    """The first ``src`` of every ``img`` element, decoded but untrimmed, in document order."""
     attributes = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
-    return F.transform(attributes, lambda attribute: F.regexp_extract(attribute, _SRC_VALUE, 2))
-
-
-def _decode_entity(entity: re.Match) -> str:
-    decimal, hexadecimal, name = entity.groups()
-    if name:
-        return html5.get(name, entity.group())
-    digits = decimal or hexadecimal
-    code = int(digits, 10 if decimal else 16) if len(digits) < 8 else 0
-    if not 0 < code <= 0x10FFFF or 0xD800 <= code <= 0xDFFF:
-        return _REPLACEMENT
-    if 0x80 <= code <= 0x9F:
-        return bytes([code]).decode("cp1252", "ignore") or chr(code)
-    return chr(code)
-
-
-@F.arrow_udf(ArrayType(StringType()))
-def decode_entities(lists: pa.Array) -> pa.Array:
-    """Arrays of attribute values with their entities decoded. Only values with '&' are touched."""
-    values = lists.values
-    encoded = pc.fill_null(pc.match_substring(values, "&"), False)
-    decoded = [_ENTITY.sub(_decode_entity, value) for value in values.filter(encoded).to_pylist()]
-    values = pc.replace_with_mask(values, encoded, pa.array(decoded, values.type))
-    return pa.ListArray.from_arrays(lists.offsets, values)
+    values = F.transform(attributes, lambda attribute: F.regexp_extract(attribute, _SRC_VALUE, 2))
+    return F.transform(values, decode_entities)

@@ -1,4 +1,4 @@
 -- The stations that have a valid position, with that position as a point on the unit sphere.
 SELECT *, [cos(radians(latitude)) * cos(radians(longitude)),
            cos(radians(latitude)) * sin(radians(longitude)), sin(radians(latitude))] AS point
-FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+FROM stations WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180

@@ -6,8 +6,8 @@ WITH means AS (
            sqrt(east * east + north * north) AS length,
            degrees(atan2(east, north)) AS angle,
            round(CASE WHEN angle < 0 THEN angle + 360 ELSE angle END, 3) AS bearing
-    FROM observation_archive
-    WHERE isfinite(wind_speed) AND wind_speed >= 0 AND wind_direction BETWEEN 0 AND 360
+    FROM ${usable_archive}
+    WHERE wind_speed >= 0 AND wind_direction BETWEEN 0 AND 360
     GROUP BY station_id, hour_start
 )
 SELECT station_id, hour_start, readings, scalar_speed,

@@ -1,5 +1,6 @@
 """Finding and resolving image links. All markup, the broken kind too, is made up for the tests."""
 
+from html.entities import html5
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -27,6 +28,7 @@ SOURCES = {
     '<img src="&amp;&#233;&#xE9;&eacute;&sol;&#128;&amp;amp;">': ["&ééé/€&amp;"],
     '<img src="?a&copy=1&copy1&copy.&nope;&#;&">': ["?a&copy=1&copy1©.&nope;&#;&"],
     '<img src="&#0;&#xD800;&#99999999999;&#x1F326">': ["\ufffd\ufffd\ufffd\U0001f326"],
+    '<img src="&#xFEFF;&#00000000065;&#x110000;&#x81;&#x;&#x0">': ["\ufeffA\ufffd\x81&#x;\ufffd"],
     "": [],
     None: [],
 }
@@ -86,6 +88,13 @@ def test_image_sources_follow_the_rules_of_html(html, found):
     assert found[html] == SOURCES[html]
 
 
+def test_every_named_entity_is_decoded(frame):
+    html = '<img src="{}">'.format("".join(f"&{name} " for name in html5))
+    assert page_images(frame([page(html)], schemas.PAGES)).first().src.split(" ")[:-1] == list(
+        html5.values()
+    )
+
+
 def test_very_long_and_hostile_pages_are_scanned_to_their_end(frame):
     html = "<a " + "b=c " * 100_000 + "><script>" + "</scrip<!-" * 100_000 + "</script><img src=x>"
     assert [row.src for row in page_images(frame([page(html)], schemas.PAGES)).collect()] == ["x"]

@@ -33,10 +33,11 @@ def test_a_response_is_parsed_once_without_a_shuffle(sample):
     assert plan.count("parseJson") == 1
 
 
-def test_links_take_one_shuffle_that_carries_no_page_text(sample):
-    after_shuffle, _ = plan_of(links.harvest_links(sample.pages())).split("Exchange")
+def test_links_take_no_python_and_one_shuffle_that_carries_no_page_text(sample):
+    plan = plan_of(links.harvest_links(sample.pages()))
+    after_shuffle, _ = plan.split("Exchange")
     assert "html" not in after_shuffle
-    assert after_shuffle.count("EvalPython") == 1
+    assert "Python" not in plan
 
 
 def test_a_rollup_reads_only_its_columns_and_aggregates_before_its_one_shuffle(sample):
