@@ -52,7 +52,8 @@ def _numbered_character(entity: Column) -> Column:
     decimal = F.when(entity.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits)
     code = decimal.try_cast("int")
     is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    utf32 = F.format_string(f"{_BYTE_ORDER_MARK:08X}%08X", F.when(is_valid, code).otherwise(_UNKNOWN))
+    code = F.when(is_valid, code).otherwise(_UNKNOWN)
+    utf32 = F.format_string(f"{_BYTE_ORDER_MARK:08X}%08X", code)
     character = F.decode(F.unhex(utf32), "UTF-32")
     return F.translate(character, _CONTROLS.decode("latin-1"), _CONTROLS_AS_READ)
 

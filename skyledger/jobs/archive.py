@@ -67,7 +67,7 @@ def start_daily_statistics(archive: DataFrame, target: str) -> None:
 def update_daily_statistics(
     messages: DataFrame, target: str, load: Load, dictionary: FieldDictionary = DEFAULT_DICTIONARY
 ) -> None:
-    """Add a load of messages to the stored daily statistics. A retried load is not counted again."""
+    """Add a load of messages to the stored daily statistics. A retried load counts once."""
     _merge_statistics(to_observations(messages, dictionary), target, load)
 
 

@@ -38,8 +38,8 @@ def weather_regimes(archive: DataFrame, regimes: int = 4, seed: int = 1) -> Data
     good_cost = _GOOD_SHARE_UNEXPLAINED * count * len(standardized)
     fits = []
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=regimes, seed=seed + attempt, maxIter=200, tol=2e-3, predictionCol="regime")
-        fits.append(kmeans.fit(points))
+        kmeans = KMeans(k=regimes, seed=seed + attempt, maxIter=200, tol=2e-3)
+        fits.append(kmeans.setPredictionCol("regime").fit(points))
         if fits[-1].summary.trainingCost <= good_cost:
             break
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -74,7 +74,8 @@ def asof_join(
 
     times = probes.select(*keys, "_time").union(candidates.select(*keys, "_time"))
     if not is_crowded(times, keys, period_start("_time", block_s), max_block_rows):
-        return _match_in_blocks(probes, candidates, keys, tolerance_s, block_s, nearest).drop("_time")
+        matches = _match_in_blocks(probes, candidates, keys, tolerance_s, block_s, nearest)
+        return matches.drop("_time")
 
     best = candidates.groupBy(*keys, "_time").agg(
         F.max("_preference").alias("_preference"), F.max_by("match", "_preference").alias("match")

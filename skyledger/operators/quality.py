@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.readings import exceeds, is_usable, usable
 from skyledger.functions.times import HOUR_S, seconds, utc_date
 from skyledger.operators.medians import order_statistics
-from skyledger.operators.readings import time_series, to_long, usable_readings
+from skyledger.operators.readings import time_series, usable_readings
 from skyledger.operators.sequences import BLOCK_S, Ordering, collapse_runs, with_neighbours
 from skyledger.sensors import ERROR_VALUE, READING_COLUMNS
 
@@ -44,11 +44,13 @@ def dedupe(archive: DataFrame) -> DataFrame:
 def _finite_limits(ranges: Ranges) -> list[tuple[float, float]]:
     """The limits of each reading column, kept finite so that NaN and infinities fall outside."""
     largest = sys.float_info.max
-    limits = (ranges.get(column, (None, None)) for column in READING_COLUMNS)
-    return [
-        (-largest if low is None else max(low, -largest), largest if high is None else min(high, largest))
-        for low, high in limits
-    ]
+    limits = []
+    for column in READING_COLUMNS:
+        low, high = ranges.get(column, (None, None))
+        low = -largest if low is None else max(low, -largest)
+        high = largest if high is None else min(high, largest)
+        limits.append((float(low), float(high)))
+    return limits
 
 
 def without_implausible(archive: DataFrame, ranges: Ranges) -> DataFrame:
@@ -66,7 +68,7 @@ def without_implausible(archive: DataFrame, ranges: Ranges) -> DataFrame:
 def implausible_readings(archive: DataFrame, ranges: Ranges) -> DataFrame:
     """One row per value that is 'nan', 'infinite', the 'sentinel', too 'low' or too 'high'."""
     position, reading = F.col("position"), F.col("reading")
-    low, high = (F.lit(list(map(float, ends)))[position] for ends in zip(*_finite_limits(ranges)))
+    low, high = (F.lit(list(ends))[position] for ends in zip(*_finite_limits(ranges)))
     flag = (
         F.when(F.isnan(reading), "nan")
         .when(F.abs(reading) == math.inf, "infinite")
@@ -147,5 +149,8 @@ def maintenance_report(
     tilts = order_statistics(usable_readings(dated, day, _TILTS), [*day, "column_name"], "reading")
     medians = tilts.groupBy(*day).agg(*map(median_of, _TILTS))
     worst_tilt = F.greatest(*(F.abs(f"{tilt}_median") for tilt in _TILTS))
-    flags = {"low_battery": F.col("batt_min") < low_battery_v, "off_level": worst_tilt > max_tilt_deg}
+    flags = {
+        "low_battery": F.col("batt_min") < low_battery_v,
+        "off_level": worst_tilt > max_tilt_deg,
+    }
     return batteries.join(medians, day, "left").withColumns(flags).fillna(False, list(flags))

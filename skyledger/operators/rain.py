@@ -114,8 +114,7 @@ def peak_rainfall(
         .groupBy(*series, "block")
         .agg(F.sum("change").alias("net"), F.max("level").alias("highest"))
     )
-    earlier = Window.partitionBy(*series).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("net").over(earlier), F.lit(0.0))
+    carried = F.sum("net").over(Window.partitionBy(*series).orderBy("block")) - F.col("net")
     # Rounding must not leave a longer period with less rain than a shorter one inside it.
     up_to_duration = Window.partitionBy("station_id").orderBy("duration_s")
     return (

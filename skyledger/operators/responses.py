@@ -100,9 +100,12 @@ def zip_readings(judged: DataFrame) -> DataFrame:
     length = F.least(F.array_size("names"), F.array_size("vals"))
     names, values = F.reverse(F.slice("names", 1, length)), F.reverse(F.slice("vals", 1, length))
     distinct = F.array_distinct(names)
-    last_values = F.when(F.array_size(distinct) == length, values).otherwise(
-        F.transform(distinct, lambda n: F.element_at(values, F.array_position(names, n).cast("int")))
-    )
+
+    def last_value(name: Column) -> Column:
+        return F.element_at(values, F.array_position(names, name).cast("int"))
+
+    has_repeats = F.array_size(distinct) < length
+    last_values = F.when(has_repeats, F.transform(distinct, last_value)).otherwise(values)
     return judged.withColumn("data", F.map_from_arrays(F.reverse(distinct), F.reverse(last_values)))
 
 

@@ -66,7 +66,7 @@ def add_daily_statistics(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _earliest_extreme(column: str, time: str, *, highest: bool) -> Column:
-    """Aggregate to the most extreme usable ``reading`` and the first time it was ``observed_at``."""
+    """Aggregate to the most extreme usable ``reading`` and when it was first ``observed_at``."""
     reading = F.col(column)
     ranked = F.struct(
         (-reading if highest else reading).alias("rank"),
@@ -110,7 +110,7 @@ def daily_climate(archive: DataFrame, stations: DataFrame) -> DataFrame:
 def daily_solar_energy(
     archive: DataFrame, stations: DataFrame, max_gap_s: int = 2 * HOUR_S
 ) -> DataFrame:
-    """Solar flux integrated by trapezoids per local day; longer gaps than ``max_gap_s`` add nothing."""
+    """Solar flux integrated by trapezoids per local day; gaps over ``max_gap_s`` add nothing."""
     flux = "solar_flux_density_wm2"
     series = time_series(archive.where(is_non_negative(flux)), flux).drop("payload_id")
     order = Ordering.by_time(["station_id"], "timestamp_utc")
@@ -171,7 +171,8 @@ def reading_quantiles(archive: DataFrame, rank_error: float = 0.0005) -> DataFra
     def summary(column: str) -> Column:
         value, accuracy = usable(column), round(1 / rank_error)
         estimates = F.percentile_approx(value, list(_QUANTILES.values()), accuracy)
-        return F.struct(F.count(value).alias("readings"), estimates.alias("estimates")).alias(column)
+        readings = F.count(value).alias("readings")
+        return F.struct(readings, estimates.alias("estimates")).alias(column)
 
     estimates = F.col("summary.estimates")
     quantiles = (estimates[position].alias(name) for position, name in enumerate(_QUANTILES))

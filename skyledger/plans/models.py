@@ -50,7 +50,7 @@ def temperature_forecast(
 
 
 def rain_nowcast(spark: SparkSession, folder: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Next hour's chance of rain after ``cutoff`` beside what came, from a model saved as of then."""
+    """Chances of rain after ``cutoff`` beside what came, from a model saved as of then."""
     network, model = Network(spark, folder), new_folder(spark, "rain-model")
     cases = forecast.rain_cases(network.archive(), network.stations())
     cases = materialize(cases.dropna(subset="wet_next"))

@@ -102,7 +102,8 @@ def first_record(spark: SparkSession, folder: str) -> DataFrame:
 def field_names(spark: SparkSession, folder: str) -> DataFrame:
     """The names in each well-formed header, in order."""
     headers = responses.field_names(_parsed_responses(spark, folder)).select("response_id", "names")
-    return headers.distinct().select("response_id", F.posexplode("names").alias("field_pos", "name"))
+    names = F.posexplode("names").alias("field_pos", "name")
+    return headers.distinct().select("response_id", names)
 
 
 def zip_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 _PARALLEL_DEPTH = 3
 _FILES_PER_BATCH = 1000
 
-_LISTING = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")})
+_LISTING = pa.schema(
+    {"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")}
+)
 _LISTING_DDL = "path string, is_file boolean, modified_at timestamp_ntz"
 
 _BODY_PATH = r"(?s)\A(-?\d++)/(?:.*/)?(-?\d++)\.\w++\z"

@@ -116,9 +116,10 @@ class Table:
         schema = self._seen.schema if self.exists() else like.schema
         folders = self._seen.folders(self.days() if days is None else days)
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).drop("write")
+            no_rows = F.inline(F.lit(None).cast(ArrayType(schema)))
+            return self.spark.range(0).select(no_rows).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.path).drop("write")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, leaving earlier rows untouched."""

@@ -29,7 +29,10 @@ def rain_alerts(wet: DataFrame, threshold_mm: float) -> DataFrame:
     return (
         wet.distinct()
         .groupBy("station_id", window["start"].alias("window_start"))
-        .agg(F.count("*").alias("wet_readings"), F.round(F.sum("precipitation"), 6).alias("rain_mm"))
+        .agg(
+            F.count("*").alias("wet_readings"),
+            F.round(F.sum("precipitation"), 6).alias("rain_mm"),
+        )
         .where(F.col("rain_mm") >= threshold_mm)
     )
 

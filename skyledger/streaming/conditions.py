@@ -19,9 +19,10 @@ _HOURLY_SUMS = ["messages", "accepted", "temperature_sum", "temperature_count",
 
 
 def _sum_hours(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _HOURLY_SUMS)
     return (
         parts.groupBy(*_STATION_HOUR)
-        .agg(*(F.sum(name).alias(name) for name in _HOURLY_SUMS), F.max("gust_max").alias("gust_max"))
+        .agg(*sums, F.max("gust_max").alias("gust_max"))
         .withColumn("temperature_mean", F.try_divide("temperature_sum", "temperature_count"))
     )
 

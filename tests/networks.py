@@ -120,7 +120,8 @@ def _messages(dice: random.Random) -> list[tuple]:
                 tokens = [f"{key}={value}" for key, value in sent.items() if value is not None]
                 tokens += dice.sample(_ODD_TOKENS, dice.choice([0, 0, 1, 2]))
                 text = ",".join(dice.sample(tokens, dice.choice([1, 15, len(tokens)])))
-                body = dice.choice([text.encode()] * 9 + [f"\x1f {text}\r\n".encode(), b"", b"\xff"])
+                odd_bodies = [f"\x1f {text}\r\n".encode(), b"", b"\xff"]
+                body = dice.choice([text.encode()] * 9 + odd_bodies)
             rows.append((station, time, body))
     return _with_ids(dice, rows)
 
@@ -152,8 +153,8 @@ def _responses(dice: random.Random) -> list[tuple]:
         for time in _times(dice):
             number += dice.choice([1, 1, 1, 0, 0, 5, -100])
             names = dice.choice([names] * 9 + [layouts[0]] * 3 + layouts)
-            clock = time + timedelta(minutes=offsets.get(station) or 0, seconds=dice.choice([0, 30]))
-            body = _response_body(dice, clock, number, names)
+            ahead = timedelta(minutes=offsets.get(station) or 0, seconds=dice.choice([0, 30]))
+            body = _response_body(dice, time + ahead, number, names)
             rows.append((station, time, dice.choice([200, 200, 500, None]), body))
     rows = _with_ids(dice, rows)
     return rows + dice.sample(rows, 60)
@@ -194,17 +195,20 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     archive = [(*moment, *(_reading(dice, c) for c in READING_COLUMNS)) for moment in moments]
     limits = [(0.0, 100.0), (None, 2.0), (1.1, NAN), (NAN, None), (-INF, INF), (5.0, 2.0)]
     stored = [name for name in READING_COLUMNS if name not in ("precipec", "dist")]
+    stored += ["timestamp_utc", "vp", "Dist", "a.b c"]
     pages, replies = _harvest(dice)
     return {
         "stations": _STATIONS,
-        "sensor_fields": [(*entry, None, *dice.choice(limits)) for entry in DEFAULT_DICTIONARY.items()],
+        "sensor_fields": [
+            (*entry, None, *dice.choice(limits)) for entry in DEFAULT_DICTIONARY.items()
+        ],
         "target_columns": [
-            *(("weather_10sec", name) for name in (*stored, "timestamp_utc", "vp", "Dist", "a.b c")),
+            *(("weather_10sec", name) for name in stored),
             ("Weather_10sec", "precipec"),
         ],
         "observation_archive": _with_ids(dice, archive),
         "station_messages": _messages(dice),
-        "logger_responses": _responses(dice),
+        "logger_responses": responses,
         "chart_pages": pages,
         "image_replies": replies,
         "stored_images": [(name, START, b"old") for name in ("latest.jpg", "LATEST.jpg", "../x")],

@@ -35,7 +35,8 @@ def assert_same(actual, expected):
 
 
 def rejected_messages(messages):
-    return messages.join(ingest_status(messages).select("payload_id", "reason").dropna(), "payload_id")
+    reasons = ingest_status(messages).select("payload_id", "reason").dropna()
+    return messages.join(reasons, "payload_id")
 
 
 def test_stored_and_quarantined_messages_are_exactly_the_input(spark, awkward, target, other):
@@ -89,7 +90,8 @@ def test_every_response_is_stored_or_quarantined_once(spark, awkward, target, ot
         loggers.store_records(responses, target, other)
     verdicts = response_status(responses).select("response_id", "reason")
     assert_same(Table(spark, target).read(), verdicts.where("reason IS NULL").drop("reason"))
-    assert_same(Table(spark, other).read(), verdicts.dropna().join(responses.distinct(), "response_id"))
+    refused = verdicts.dropna().join(responses.distinct(), "response_id")
+    assert_same(Table(spark, other).read(), refused)
 
 
 def test_every_response_file_is_accounted_for(spark, tmp_path, target, other):

@@ -1,6 +1,5 @@
 """Parsing pushed messages. All bodies, the corrupt ones too, are made up for these tests."""
 
-import math
 import sys
 from datetime import datetime
 

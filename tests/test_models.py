@@ -26,7 +26,8 @@ FROM hours AS now JOIN hours AS later
 """
 RAIN_CASES = """
 WITH hours AS (
-    SELECT station_id, date_trunc('hour', timestamp_utc) AS hour_start, max(precipitation) > 0 AS wet
+    SELECT station_id, date_trunc('hour', timestamp_utc) AS hour_start,
+           max(precipitation) > 0 AS wet
     FROM observation_archive WHERE isfinite(precipitation) AND precipitation >= 0 GROUP BY ALL
 )
 SELECT now.station_id, now.hour_start, now.wet AS wet_now, later.wet AS wet_next
@@ -66,7 +67,11 @@ def test_forecasts_without_any_history_fall_back_to_knowing_nothing(awkward):
 @pytest.mark.parametrize(
     ("make_cases", "train", "predict"),
     [
-        (forecast.temperature_cases, forecast.train_temperature_model, forecast.forecast_temperature),
+        (
+            forecast.temperature_cases,
+            forecast.train_temperature_model,
+            forecast.forecast_temperature,
+        ),
         (forecast.rain_cases, forecast.train_rain_model, forecast.forecast_rain),
     ],
 )
@@ -87,7 +92,8 @@ def test_a_forecast_is_the_same_before_its_future_has_happened(
 def test_regimes_are_compact_and_days_lie_nearest_their_own(spark, larger_sample):
     rows = models.weather_regimes(spark, larger_sample.folder).toArrow()
     expected = duckdb_over(larger_sample.folder).sql(
-        f"""SELECT station_id, timestamp_utc::DATE AS utc_date, avg(temperature) AS temperature_mean,
+        f"""SELECT station_id, timestamp_utc::DATE AS utc_date,
+                   avg(temperature) AS temperature_mean,
                    avg(humidity) AS humidity_mean, avg(wind_speed) AS wind_speed_mean
             FROM ({statement("usable_archive")}) GROUP BY ALL"""
     )

@@ -108,10 +108,11 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(frame, h
 
 def test_order_statistics(frame):
     dice = random.Random(5)
-    groups = {
-        size: [dice.choice([0.0, -1e300, 1 + dice.random() / 1e6, dice.gauss()]) for _ in range(size)]
-        for size in (1, 2, 3, 4, 500, 501)
-    }
+
+    def draw():
+        return dice.choice([0.0, -1e300, 1 + dice.random() / 1e6, dice.gauss(0, 1)])
+
+    groups = {size: [draw() for _ in range(size)] for size in (1, 2, 3, 4, 500, 501)}
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     found = order_statistics(frame(rows, "key int, value double"), ["key"], "value")
     figures = (len, min, statistics.median_low, statistics.median_high, max)

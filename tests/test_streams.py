@@ -52,8 +52,9 @@ def replay_with_crashes(job, feeds, folder, monkeypatch):
         inboxes = []
         for number, feed in enumerate(dealt):
             rows = feed.where(F.col("delivery") == delivery).drop("delivery")
-            rows.write.mode("append").parquet(f"{folder}/{number}")
-            inboxes.append(stream_feed(feed.sparkSession, f"{folder}/{number}", rows.schema.toDDL()))
+            path = f"{folder}/{number}"
+            rows.write.mode("append").parquet(path)
+            inboxes.append(stream_feed(feed.sparkSession, path, rows.schema.toDDL()))
         while True:
             try:
                 job(*inboxes, checkpoint=f"{folder}/checkpoint", interval_s=None).awaitTermination()

@@ -44,7 +44,8 @@ def fetched(frame, urls, client):
 def test_a_failure_affects_only_its_own_row(frame):
     sites = Sites({"http://a/%C3%A9%20%20": (200, b"\xff", ""), "http://a/x": (404, b"gone", "")})
     unreachable = ["http://a/slow", "http://[broken/", "file:///etc/hostname", "x", None]
-    rows = fetched(frame, ["http://a/é %20", "http://a/x", *unreachable], HttpClient(handlers=[sites]))
+    client = HttpClient(handlers=[sites])
+    rows = fetched(frame, ["http://a/é %20", "http://a/x", *unreachable], client)
     assert (rows["http://a/é %20"].status, rows["http://a/é %20"].content) == (200, b"\xff")
     assert (rows["http://a/x"].status, rows["http://a/x"].content) == (404, b"gone")
     assert all(rows[url].status is None and rows[url].error for url in unreachable)
@@ -53,8 +54,9 @@ def test_a_failure_affects_only_its_own_row(frame):
 def test_headers_timeout_and_credentials_are_sent_but_credentials_are_not_redirected(frame):
     sites = Sites({"http://a/": (302, b"", "Location: http://echo.example/")})
     client = HttpClient({"User-Agent": "wx"}, ("user", "made-up"), timeout_s=3, handlers=[sites])
-    rows = fetched(frame, ["http://echo.example/", "http://a/"], client)
-    direct, redirected = (json.loads(rows[u].content) for u in ("http://echo.example/", "http://a/"))
+    urls = ["http://echo.example/", "http://a/"]
+    rows = fetched(frame, urls, client)
+    direct, redirected = (json.loads(rows[url].content) for url in urls)
     assert (direct["User-agent"], direct["timeout"]) == ("wx", 3)
     assert direct["Authorization"] == "Basic dXNlcjptYWRlLXVw"
     assert "Authorization" not in redirected
@@ -80,9 +82,8 @@ def test_polled_replies_land_where_the_record_stream_finds_them(spark, frame, tm
 
 def test_a_later_run_replaces_pictures_and_a_failed_page_fetches_none(spark, frame, tmp_path):
     pages, replies, store = (str(tmp_path / name) for name in ("pages", "replies", "store"))
-    sites = frame(
-        [(site, rank, f"http://s{site}/{rank}") for site in (1, 2) for rank in (0, 1)], schemas.SITES
-    )
+    addresses = [(site, rank, f"http://s{site}/{rank}") for site in (1, 2) for rank in (0, 1)]
+    sites = frame(addresses, schemas.SITES)
     web = {
         "http://s1/0": (200, b"<img src=IDY1.png><img src=IDY1.png>", ""),
         "http://s1/1": (200, b"<img src=\xe9.jpg>", "Content-Type: text/html; charset=latin-1"),
@@ -98,4 +99,5 @@ def test_a_later_run_replaces_pictures_and_a_failed_page_fetches_none(spark, fra
     landed = read_feed(spark, replies, schemas.REPLIES)
     assert landed.select("reply_id").distinct().count() == landed.count() == 4
     harvest_images(read_feed(spark, pages, schemas.PAGES), landed, store, str(tmp_path / "reports"))
-    assert dict(ImageStore(spark, store).read().collect()) == {"IDY1.png": b"chart", "é.jpg": b"noon"}
+    pictures = dict(ImageStore(spark, store).read().collect())
+    assert pictures == {"IDY1.png": b"chart", "é.jpg": b"noon"}
