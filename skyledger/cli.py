@@ -44,6 +44,7 @@ _JOBS = (
     harvest.adopt_images,
     harvest.harvest_images,
     harvest.keep_image_history,
+    harvest.compact_images,
     harvest.export_images,
     archive.backfill_dewpoint,
     archive.dedupe_archive,

@@ -10,35 +10,26 @@ from skyledger.operators import message_health, quality, rollups
 from skyledger.operators.messages import add_dewpoint, to_observations
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.feeds import valid_ranges
-from skyledger.sources.table import Load, Table
+from skyledger.sources.table import Load, Table, regroup_by_day
 
 
-def _write_by_day(
-    rows: DataFrame, target: str, time: str = "timestamp_utc", *, regroup: bool = False
-) -> None:
-    """``regroup`` is for shuffled rows, of which every task would write a file for every day."""
+def _store(
+    rows: DataFrame, target: str, time: str = "timestamp_utc", *, regroup: bool = True
+) -> DataFrame:
+    """Write and read back. Rows that still lie as the archive does need not be regrouped."""
     dated = rows.select("*", utc_date(time))
-    if regroup:
-        dated = dated.hint("rebalance", "utc_date")
-    dated.write.partitionBy("utc_date").parquet(target)
-
-
-def _read_back(rows: DataFrame, target: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(rows.columns)
+    (regroup_by_day(dated) if regroup else dated).write.partitionBy("utc_date").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target).drop("utc_date")
 
 
 def backfill_dewpoint(archive: DataFrame, target: str) -> DataFrame:
     """Write a copy of the archive with the dew point added, and return the copy."""
-    widened = add_dewpoint(archive)
-    _write_by_day(widened, target)
-    return _read_back(widened, target)
+    return _store(add_dewpoint(archive), target, regroup=False)
 
 
 def dedupe_archive(archive: DataFrame, target: str) -> DataFrame:
     """Write the archive with one row per station and time, and return what was written."""
-    survivors = quality.dedupe(archive)
-    _write_by_day(survivors, target, regroup=True)
-    return _read_back(survivors, target)
+    return _store(quality.dedupe(archive), target)
 
 
 def clean_archive(
@@ -46,17 +37,13 @@ def clean_archive(
 ) -> DataFrame:
     """Write the archive without its implausible values, and write and return those values."""
     ranges = valid_ranges(sensor_fields)
-    flagged = quality.implausible_readings(archive, ranges)
-    _write_by_day(quality.without_implausible(archive, ranges), target)
-    _write_by_day(flagged, report, regroup=True)
-    return _read_back(flagged, report)
+    _store(quality.without_implausible(archive, ranges), target, regroup=False)
+    return _store(quality.implausible_readings(archive, ranges), report)
 
 
 def roll_up_hours(archive: DataFrame, target: str) -> DataFrame:
     """Write the hourly table of every station, and return what was written."""
-    hours = rollups.hourly_rollup(archive)
-    _write_by_day(hours, target, "hour_start", regroup=True)
-    return _read_back(hours, target)
+    return _store(rollups.hourly_rollup(archive), target, "hour_start")
 
 
 def start_daily_statistics(archive: DataFrame, target: str) -> None:

@@ -113,6 +113,11 @@ def keep_image_history(
     Table(spark, versions, day_column=None).replace(version_history(saved))
 
 
+def compact_images(spark: SparkSession, store: str) -> None:
+    """Rewrite the image store without the pictures that have been replaced."""
+    ImageStore(spark, store).compact()
+
+
 def export_images(spark: SparkSession, store: str, folder: str) -> int:
     """Write the store's current pictures to a new folder, one file each, and count them.
 

@@ -6,13 +6,12 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import solve_by_size
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.readings import usable_readings
-from skyledger.operators.sequences import MAX_BLOCK_ROWS
 from skyledger.scratch import materialize
 
 _DEVIATIONS = 3
@@ -33,7 +32,6 @@ _FIGURES = {
 def clipped_baselines(
     archive: DataFrame,
     columns: Sequence[str] = ("temperature", "atmospheric_pressure", "wind_speed"),
-    max_task_values: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Statistics of what is left after repeatedly removing values beyond three deviations.
 
@@ -45,7 +43,7 @@ def clipped_baselines(
         .groupBy(*_SENSOR, "reading")
         .agg(F.count("*").alias("copies"))
     )
-    return solve_by_size(tally, _SENSOR, _clip_in_tasks, _clip_distributed, max_task_values)
+    return solve_by_size(tally, _SENSOR, _clip_in_tasks, _clip_distributed)
 
 
 def _clip(values: np.ndarray, copies: np.ndarray) -> tuple:
@@ -92,7 +90,7 @@ def _describe(tally: DataFrame) -> DataFrame:
 
 
 def _clip_distributed(tally: DataFrame) -> DataFrame:
-    def is_outlier(name: str):
+    def is_outlier(name: str) -> Column:
         reach = _DEVIATIONS * F.col("value_stddev") + _SLACK
         return F.abs(F.col(name) - F.col("value_mean")) > reach
 

@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.operators.groups import solve_by_size
 from skyledger.operators.joins import join_lookup, with_station
 from skyledger.operators.readings import hourly_temperature
-from skyledger.operators.sequences import MAX_BLOCK_ROWS
 from skyledger.scratch import materialize
 
 _SITE_HOUR = ["site_id", "hour_start"]
 
 
-def temperature_bias(
-    archive: DataFrame,
-    stations: DataFrame,
-    iterations: int = 20,
-    max_task_rows: int = MAX_BLOCK_ROWS,
-) -> DataFrame:
+def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit ``hourly temperature = the area's signal + the station's bias`` by alternating means.
 
     Only hours that two stations of an area share say anything about bias. Areas are independent:
@@ -33,7 +27,6 @@ def temperature_bias(
         ["site_id"],
         partial(_fit_in_tasks, iterations=iterations),
         partial(_fit_distributed, iterations=iterations),
-        max_task_rows,
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.limits import max_task_rows
 from skyledger.operators.joins import join_lookup
 from skyledger.scratch import materialize
 
@@ -12,11 +13,11 @@ Solver = Callable[[DataFrame], DataFrame]
 
 
 def solve_by_size(
-    rows: DataFrame, keys: Sequence[str], in_task: Solver, distributed: Solver, max_rows: int
+    rows: DataFrame, keys: Sequence[str], in_task: Solver, distributed: Solver
 ) -> DataFrame:
-    """Apply ``in_task`` to the groups of at most ``max_rows`` and ``distributed`` to the others."""
+    """Apply ``in_task`` to the groups that fit in one, and ``distributed`` to the others."""
     rows = materialize(rows)
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_task_rows(rows)).select(*keys)
     if large.isEmpty():
         return in_task(rows)
     large = materialize(large)

@@ -6,38 +6,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import period_start, seconds
-from skyledger.operators.sequences import MAX_BLOCK_ROWS, is_crowded
+from skyledger.limits import max_broadcast_bytes, max_task_rows
+from skyledger.operators.sequences import is_crowded
+from skyledger.scratch import materialize
 
-# Lookups hold a few numbers per row, so this many rows take some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# Any key beyond the busiest hundred thousand holds too small a share to be worth splitting.
+_MAX_SALTED_KEYS = 100_000
 
-_SALTS = 64
+_HASH_TABLE_BYTES_PER_ROW = 32
 _TOLERANCES_PER_BLOCK = 6
 
 
+def splittable(side: DataFrame) -> DataFrame:
+    """Prepare one side of a join that was aggregated or ranked by the join's own keys.
+
+    Spark splits a skewed key only if both sides come straight from a shuffle. Such a side is
+    partitioned already and would skip its shuffle, leaving the whole key to one task.
+    """
+    return side.hint("rebalance")
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or any left join that cuts each busy key into pieces that suit one task.
+
+    The facts are counted first, and only the lookup rows of busy keys are copied, once per piece.
+    """
+    keys = list(keys)
+    pieces = F.ceil(F.count("*") / max_task_rows(facts)).alias("_pieces")
+    busy = facts.groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
+    busiest = F.broadcast(materialize(busy.orderBy(F.desc("_pieces")).limit(_MAX_SALTED_KEYS)))
+
+    count = F.coalesce("_pieces", F.lit(1))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    one_salt = F.spark_partition_id() % count
+    all_salts = F.explode(F.sequence(F.lit(0), count - 1))
+    salted, copied = (
+        side.join(busiest, keys, "left").withColumn("_salt", salt).drop("_pieces")
+        for side, salt in ((facts, one_salt), (lookup, all_salts))
+    )
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or any left join to a ``lookup`` of one narrow row per key, which is read twice.
+    """An inner or any left join to a ``lookup`` of one row per key, which is read twice.
 
-    The lookup is counted, and broadcast if it is small. Otherwise the facts of each key are
-    salted over many partitions, which adaptive execution can split further.
+    The lookup is measured and broadcast if it is small. Otherwise this is :func:`join_salted`.
     """
-    if lookup.count() <= max_broadcast_rows:
+    # JSON spells out every name and number, so it errs on the large side for any column type.
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(facts, lookup, keys, how)
 
 
 def with_station(
     facts: DataFrame, stations: DataFrame, *columns: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Add numeric ``columns`` of the register; by default they are null for unknown stations."""
+    """Add ``columns`` of the register; by default they are null for unknown stations."""
     return join_lookup(facts, stations.select("station_id", *columns), ["station_id"], how)
 
 
@@ -51,7 +80,6 @@ def asof_join(
     tolerance_s: int,
     prefer: Column,
     nearest: bool = False,
-    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``match``: the latest right row of the same keys, at most ``tolerance_s`` earlier.
 
@@ -73,7 +101,7 @@ def asof_join(
     )
 
     times = probes.select(*keys, "_time").union(candidates.select(*keys, "_time"))
-    if not is_crowded(times, keys, period_start("_time", block_s), max_block_rows):
+    if not is_crowded(times, keys, period_start("_time", block_s)):
         matches = _match_in_blocks(probes, candidates, keys, tolerance_s, block_s, nearest)
         return matches.drop("_time")
 
@@ -82,7 +110,8 @@ def asof_join(
     )
     distinct_probes = probes.select(*keys, "_time").distinct()
     matches = _match_in_blocks(distinct_probes, best, keys, tolerance_s, block_s, nearest)
-    return probes.join(matches, [*keys, "_time"], "left").select(*left.columns, "match")
+    joined = join_salted(probes, matches, [*keys, "_time"], "left")
+    return joined.select(*left.columns, "match")
 
 
 def _match_in_blocks(

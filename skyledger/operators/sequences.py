@@ -13,19 +13,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR_S, period_start, seconds
-
-# The most rows that one task is asked to sort for a single block.
-MAX_BLOCK_ROWS = 250_000
+from skyledger.limits import max_task_rows
 
 BLOCK_S = 3 * HOUR_S
 
 _ID_BLOCK_BITS = 16
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str], block: Column, max_rows: int) -> bool:
-    """Whether some group has more than ``max_rows`` rows in one block."""
+def is_crowded(rows: DataFrame, keys: Sequence[str], block: Column) -> bool:
+    """Whether some group has more rows in one block than a task should be given."""
     sizes = rows.groupBy(*keys, block).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > max_rows
+    return (sizes.agg(F.max("count")).first()[0] or 0) > max_task_rows(rows)
 
 
 @dataclass(frozen=True)
@@ -48,12 +46,7 @@ class Ordering:
 
     @classmethod
     def by_arrival(
-        cls,
-        feed: DataFrame,
-        time: str,
-        serial: str,
-        within: Sequence[str] = (),
-        max_block_rows: int = MAX_BLOCK_ROWS,
+        cls, feed: DataFrame, time: str, serial: str, within: Sequence[str] = ()
     ) -> "Ordering":
         """For the rows of each station, split further by ``within``, in order of time and id.
 
@@ -61,7 +54,7 @@ class Ordering:
         are blocks cut again, by second and then by ranges of ids within one instant.
         """
         blocks = [period_start(time, BLOCK_S)]
-        if is_crowded(feed, ["station_id"], blocks[0], max_block_rows):
+        if is_crowded(feed, ["station_id"], blocks[0]):
             id_range = F.shiftright(serial, _ID_BLOCK_BITS).alias("ids")
             blocks += [period_start(time, 1), F.struct(time, id_range)]
         return cls(["station_id", *within], [time, serial], blocks)

@@ -14,6 +14,7 @@ from skyledger.functions.geo import (
     wrap_cell,
 )
 from skyledger.functions.readings import exceeds
+from skyledger.operators.joins import splittable
 from skyledger.operators.readings import hourly_temperature
 from skyledger.scratch import materialize
 
@@ -53,7 +54,7 @@ def _cubes_to_search(indexed: DataFrame, enough: int, max_km: float) -> DataFram
     full_side = F.min(F.when(F.col("count") >= enough, F.col("side_km")))
     positions = (
         indexed.where(F.col("leads_position"))
-        .join(occupancy, _CUBE)
+        .join(splittable(occupancy), _CUBE)
         .groupBy("latitude", "longitude", *_AXES)
         .agg(
             F.least(full_side * 2, F.lit(max_km)).alias("side_km"),
@@ -104,7 +105,7 @@ def nearest_stations(stations: DataFrame, count: int = 5, max_km: float = 50.0)
         .where(F.col("rank") <= count + 1)
     )
     return (
-        points.join(nearest_to_position, position)
+        points.join(splittable(nearest_to_position), position)
         .where(F.col("station_id") != F.col("neighbour_id"))
         .withColumn("neighbour_rank", rank_within("station_id"))
         .where(F.col("neighbour_rank") <= count)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sensors import FieldDictionary
@@ -20,7 +21,7 @@ def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet files, or a table written by one of the jobs, with a declared schema."""
     table = Table(spark, path)
     if table.exists():
-        return table.read().select(*(column.split()[0] for column in schema.split(",")))
+        return table.read().select(StructType.fromDDL(schema).names)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -28,9 +29,8 @@ def stream_feed(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Follow the Parquet files that arrive anywhere under ``folder``."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(
-        folder
+    return spark.readStream.load(
+        folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
     )
 
 

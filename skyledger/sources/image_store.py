@@ -51,6 +51,10 @@ class ImageStore:
         versions = self._table.read().select("file_name", *LINK_ORDER, "content")
         return latest_per_name(versions).select("file_name", "content")
 
+    def compact(self) -> None:
+        """Rewrite the store without the pictures that have been replaced."""
+        self._table.replace(latest_per_name(self._table.read()))
+
     def _append(self, images: DataFrame, load: Load | None) -> None:
         rows = images.select("file_name", *_NO_DOWNLOAD, "content")
         self._table.append(rows.withColumns(describe_content(F.col("content"))), load)

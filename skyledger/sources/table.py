@@ -28,6 +28,9 @@ LAST_DAY = "9999-12-31"
 
 _WHOLE_TABLE = "all"
 
+# Enough that the days of one write rarely share a partition.
+_DAY_PARTITIONS = 512
+
 
 class Load(NamedTuple):
     """Names one write, so that a table can ignore its retry. A writer's numbers must rise."""
@@ -38,11 +41,16 @@ class Load(NamedTuple):
 
 @dataclass
 class _Commit:
+    day_column: str | None
     number: int = -1
     columns: list[dict] = field(default_factory=list)
     folders_by_day: dict[str, list[str]] = field(default_factory=dict)
     last_loads: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return f"_commits/{self.number:010d}.json"
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField.fromJson(column) for column in self.columns])
@@ -80,8 +88,16 @@ def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
     return sorted(row.day for row in dates.select(F.col("day").cast("string")).collect())
 
 
+def regroup_by_day(rows: DataFrame, day_column: str = "utc_date") -> DataFrame:
+    """Bring each day's rows together, or else every task would write a file for every day.
+
+    Spark then splits the large days and combines the small ones.
+    """
+    return rows.hint("rebalance", _DAY_PARTITIONS, day_column)
+
+
 class Table:
-    """A table at ``path``, divided by the date in ``day_column``, or undivided if that is None.
+    """The table at ``path``. A new one is divided by ``day_column``, unless that is None.
 
     It is seen as it was when this object was made or last wrote to it, so whatever a job reads
     in order to rewrite the table is of one version.
@@ -90,9 +106,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = "utc_date"):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.day_column = day_column
         self._files = FileSystem(spark, path)
-        self._seen = self._last_commit()
+        self._seen = self._last_commit() or _Commit(day_column)
+        self.day_column = self._seen.day_column
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -157,18 +173,17 @@ class Table:
             self.replace(self.in_even_files(self.read(scattered)))
 
     def in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Regroup shuffled rows by day, splitting large days, so that few files are written."""
-        return rows.hint("rebalance", *self._partition_columns())
+        """Shuffled rows regrouped so that this table stores them in few files of similar size."""
+        return regroup_by_day(rows, self.day_column) if self.day_column else rows.hint("rebalance")
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned folders, for the operator to remove once no job is running."""
+    def unused_paths(self) -> list[str]:
+        """Replaced or abandoned folders and old commits, which can go once no job is running."""
         live = self._seen.folders(self.days())
-        return [
-            f"{self.path}/{folder}"
-            for write in self._files.names(self.path, "write=")
-            for folder in self._folders_of(write).values()
-            if folder not in live
-        ]
+        writes = self._files.names(self.path, "write=")
+        folders = {folder for write in writes for folder in self._folders_of(write).values()}
+        commits = {f"_commits/{name}" for name in self._files.names(f"{self.path}/_commits")}
+        unused = (folders - live) | (commits - {self._seen.name})
+        return [f"{self.path}/{path}" for path in sorted(unused)]
 
     def _partition_columns(self) -> list[str]:
         return [self.day_column] if self.day_column else []
@@ -193,13 +208,12 @@ class Table:
         written = self._folders_of(write)
         retired = set() if replacing is None else self._seen.folders([*written, *replacing])
 
-        commit = self._last_commit()
+        commit = self._last_commit() or _Commit(self.day_column)
         if not commit.covers(load):
             commit.advance(rows.schema, retired, written, load)
-            name = f"{self.path}/_commits/{commit.number:010d}.json"
-            self._files.create_text(name, json.dumps(asdict(commit)))
+            self._files.create_text(f"{self.path}/{commit.name}", json.dumps(asdict(commit)))
         self._seen = commit
 
-    def _last_commit(self) -> _Commit:
+    def _last_commit(self) -> _Commit | None:
         newest = self._files.last_file(f"{self.path}/_commits", ".json")
-        return _Commit(**json.loads(self._files.read_text(newest))) if newest else _Commit()
+        return _Commit(**json.loads(self._files.read_text(newest))) if newest else None

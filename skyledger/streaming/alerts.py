@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.readings import is_positive
 from skyledger.functions.times import HOUR_S, MINUTE_S, period_start, seconds, utc_date
-from skyledger.operators.joins import with_station
+from skyledger.operators.joins import splittable
 from skyledger.operators.messages import with_readings
 from skyledger.operators.rain import wet_rows
 from skyledger.operators.sequences import label_sessions
@@ -73,7 +73,7 @@ def _next_day(day: str) -> str:
 
 
 def _sum_reports(parts: DataFrame, *group: Column | str) -> DataFrame:
-    return parts.groupBy("site_id", "station_id", *group).agg(
+    return parts.groupBy("station_id", *group).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("reports").alias("reports"),
@@ -96,8 +96,8 @@ def _join_episodes(shares: DataFrame) -> DataFrame:
     episodes = label_sessions(periods, ["site_id"], _QUIET_S).withColumns(
         {"start": F.min("start").over(episode), "end": F.max("end").over(episode)}
     )
-    placed = shares.drop("start", "end").join(episodes, ["site_id", "period"])
-    return _sum_reports(placed, "session").drop("session").select("*", utc_date("end"))
+    placed = shares.drop("start", "end").join(splittable(episodes), ["site_id", "period"])
+    return _sum_reports(placed, "site_id", "session").drop("session").select("*", utc_date("end"))
 
 
 def _episodes(shares: DataFrame) -> DataFrame:
@@ -133,13 +133,14 @@ def lightning_stream(
         "strikes",
         F.when(is_positive("dist"), F.col("dist")).alias("nearest_km"),
     )
-    reports = with_station(reports, stations.dropna(subset="site_id"), "site_id", how="inner")
+    sites = stations.select("station_id", "site_id").dropna()
 
     def process(batch: DataFrame, load: Load) -> None:
         shares = Table(batch.sparkSession, f"{checkpoint}/episode_shares")
         episodes = Table(batch.sparkSession, target)
         half_hour = period_start("start", _QUIET_S).alias("period")
-        with cached(_sum_reports(batch, half_hour).drop("period")) as new:
+        new = _sum_reports(batch, half_hour).drop("period").join(sites, "station_id")
+        with cached(new):
             since = min(days_of(new, F.col("start") - seconds(_QUIET_S)), default=LAST_DAY)
             reopened = shares.days(since)
             together = new.unionByName(shares.read(reopened, like=new).drop("utc_date"))

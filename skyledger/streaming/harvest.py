@@ -34,9 +34,8 @@ def harvest_stream(
     sources. ``read_replies`` is called for each batch, so that newly landed replies are seen.
     """
 
-    def process(batch: DataFrame, load: Load) -> None:
-        waiting = Table(batch.sparkSession, f"{checkpoint}/waiting_pages", day_column=None)
-        arrived = scan_pages(batch.where(F.col("page_rank").isin(*PAGE_RANKS)))
+    def process(arrived: DataFrame, load: Load) -> None:
+        waiting = Table(arrived.sparkSession, f"{checkpoint}/waiting_pages", day_column=None)
         is_paired = F.count("*").over(Window.partitionBy("run_id")) == len(PAGE_RANKS)
         known = (
             waiting.read(like=arrived)
@@ -49,7 +48,8 @@ def harvest_stream(
             first, last = paired.agg(F.min("run_id"), F.max("run_id")).first()
             replies = read_replies().where(F.col("run_id").between(first, last))
             downloads = download_status(links_of_scanned(paired, rules), replies)
-            ImageStore(batch.sparkSession, store).merge(downloads, replies, load)
+            ImageStore(arrived.sparkSession, store).merge(downloads, replies, load)
             waiting.replace(known.where("NOT is_paired").drop("is_paired"), load=load)
 
-    return start_stream(pages, process, checkpoint, interval_s)
+    scanned = scan_pages(pages.where(F.col("page_rank").isin(*PAGE_RANKS)))
+    return start_stream(scanned, process, checkpoint, interval_s)

@@ -70,7 +70,7 @@ def outage_stream(
 
 def read_outages(spark: SparkSession, target: str) -> DataFrame:
     """The past and ongoing outages in the table of :func:`outage_stream`."""
-    outages = Table(spark, target, "back_date").read().where("is_outage")
+    outages = Table(spark, target).read().where("is_outage")
     return outages.select(
         "station_id",
         F.col("end").alias("last_heard"),

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from skyledger.session import build_session
 from skyledger.sources.feeds import Network
 from tests import networks
@@ -26,6 +27,28 @@ def spark():
     return session
 
 
+@pytest.fixture
+def static_plans(spark):
+    """Turns adaptive execution off, for tests that look at plans and partitions."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Lowers the limits, so that small tables take the paths that are meant for huge ones."""
+    settings = (MAX_TASK_ROWS, MAX_BROADCAST_BYTES, "spark.sql.autoBroadcastJoinThreshold")
+
+    def lower(task_rows=5):
+        for name, value in zip(settings, (task_rows, 0, -1)):
+            spark.conf.set(name, value)
+
+    yield lower
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Makes a DataFrame from tuples and a schema."""

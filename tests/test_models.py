@@ -141,15 +141,16 @@ def test_traffic_estimates_are_within_five_percent(spark, awkward):
         assert estimates == pytest.approx(exact[level, start][1:], rel=0.05, abs=2)
 
 
-def test_long_tallies_are_clipped_by_spark_with_the_same_result(awkward):
+def test_long_tallies_are_clipped_by_spark_with_the_same_result(awkward, as_if_huge):
     columns = ["temperature", "atmospheric_pressure"]
     in_tasks = clipped_baselines(awkward.archive(), columns).toArrow()
-    mixed = clipped_baselines(awkward.archive(), columns, max_task_values=10).toArrow()
     assert max(in_tasks["rounds"].to_pylist()) >= 3
-    assert_same_rows(mixed, in_tasks)
+    as_if_huge(task_rows=10)
+    assert_same_rows(clipped_baselines(awkward.archive(), columns).toArrow(), in_tasks)
 
 
-def test_large_areas_are_fitted_by_spark_with_the_same_result(awkward):
+def test_large_areas_are_fitted_by_spark_with_the_same_result(awkward, as_if_huge):
     tables = awkward.archive(), awkward.stations()
-    mixed = temperature_bias(*tables, iterations=4, max_task_rows=70)
-    assert_same_rows(mixed.toArrow(), temperature_bias(*tables, iterations=4).toArrow())
+    in_tasks = temperature_bias(*tables, iterations=4).toArrow()
+    as_if_huge(task_rows=70)
+    assert_same_rows(temperature_bias(*tables, iterations=4).toArrow(), in_tasks)

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from skyledger import schemas
 from skyledger.operators import coverage, links, messages, pressure, quality, responses, rollups
 from skyledger.sources.feeds import read_feed, valid_ranges
@@ -59,13 +57,6 @@ def test_both_levels_of_a_blocked_window_share_one_scan(sample):
     assert final_plan.count("FileScan") == 1
 
 
-@pytest.fixture
-def static_plans(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
-
-
 def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample, static_plans):
     ranges = valid_ranges(sample.sensor_fields())
     debug = spark._jvm.org.apache.spark.sql.execution.debug.package

@@ -26,6 +26,27 @@ def test_on_boundaries_ties_and_corrupt_rows(name, awkward):
     assert assert_matches_statement(run(name, awkward), name, awkward.folder) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resent_messages",
+        "logger_layout_history",
+        "logger_sequence_faults",
+        "merge_logger_backfill",
+        "reconcile_push_and_poll",
+        "stuck_sensors",
+        "pressure_tendency",
+        "rain_events_with_charts",
+        "daily_climate_summary",
+        "multisensor_anomaly_scores",
+        "stream_push_poll_match",
+    ],
+)
+def test_with_the_strategies_for_huge_tables(name, awkward, as_if_huge):
+    as_if_huge()
+    assert_matches_statement(run(name, awkward), name, awkward.folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(name, empty):
     assert run(name, empty).collect() == []

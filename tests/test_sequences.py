@@ -14,7 +14,6 @@ from skyledger.operators.sequences import Ordering, collapse_runs, number_rows,
 from tests.networks import at
 
 SCHEMA = "station_id bigint, time timestamp_ntz, id bigint, value int"
-LIMITS = {"roomy": 10_000, "crowded": 5}
 
 
 def events(seed, count=900):
@@ -32,16 +31,18 @@ def by_station(rows):
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
 
-@pytest.fixture(params=LIMITS)
-def limit(request):
-    return LIMITS[request.param]
+@pytest.fixture(params=[False, True], ids=["roomy", "crowded"])
+def crowded(request, as_if_huge):
+    if request.param:
+        as_if_huge()
+    return request.param
 
 
 @pytest.fixture
-def ordered(frame, limit):
+def ordered(frame, crowded):
     rows = frame(events(1), SCHEMA).repartition(3)
-    ordering = Ordering.by_arrival(rows, "time", "id", max_block_rows=limit)
-    assert len(ordering.blocks) == (1 if limit == LIMITS["roomy"] else 3)
+    ordering = Ordering.by_arrival(rows, "time", "id")
+    assert len(ordering.blocks) == (3 if crowded else 1)
     return rows, ordering
 
 
@@ -71,7 +72,7 @@ def test_row_numbers(ordered):
 
 @pytest.mark.parametrize("tolerance_s", [0, 60, 1800])
 @pytest.mark.parametrize("nearest", [False, True])
-def test_asof_join(frame, limit, nearest, tolerance_s):
+def test_asof_join(frame, crowded, nearest, tolerance_s):
     left, right = [*events(2), (None, at(0), 10**6, 0)], [*events(3, 300), (None, at(0), 0, 0)]
 
     def partner(station, time):
@@ -92,20 +93,28 @@ def test_asof_join(frame, limit, nearest, tolerance_s):
         tolerance_s=tolerance_s,
         prefer=F.col("id"),
         nearest=nearest,
-        max_block_rows=limit,
     )
     expected = [(row_id, partner(station, time)) for station, time, row_id, _ in left]
     assert sorted(joined.select("id", "match.id").collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(frame, how):
+def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(frame, how, as_if_huge):
+    as_if_huge()
     facts = frame(events(4), SCHEMA)
     lookup = frame([(1, 10.0), (2, None), (9, 90.0)], "station_id bigint, height double")
-    salted = join_lookup(facts, lookup, ["station_id"], how, max_broadcast_rows=2)
+    salted = join_lookup(facts, lookup, ["station_id"], how)
     assert sorted(salted.collect()) == sorted(facts.join(lookup, "station_id", how).collect())
 
 
+def test_salting_spreads_a_busy_key_over_the_tasks(frame, as_if_huge, static_plans):
+    as_if_huge()
+    facts = frame([row for row in events(4) if row[0] == 1], SCHEMA).repartition(32)
+    joined = join_lookup(facts, frame([(1,)], "station_id bigint"), ["station_id"])
+    shares = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < sum(shares) / 2
+
+
 def test_order_statistics(frame):
     dice = random.Random(5)
 

@@ -46,7 +46,8 @@ def test_replacing_touches_only_the_days_concerned_and_deletes_nothing(table, ro
     assert ids(table.read()) == [10, 21]
     assert ids(before) == [10, 20, 30]
     assert files < set(Path(table.path).rglob("*"))
-    assert [folder[-10:] for folder in table.unused_folders()] == ["2025-03-02", "2025-03-03"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["0000000000.json", "utc_date=2025-03-02", "utc_date=2025-03-03"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
@@ -106,3 +107,9 @@ def test_compaction_keeps_the_rows_in_fewer_files(table, rows):
     table.compact()
     assert ids(table.read()) == [10, 11, 12, 20]
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_table_remembers_how_it_is_divided(spark, table, rows):
+    Table(spark, table.path, day_column=None).append(rows(10, 20))
+    Table(spark, table.path).replace(rows(30))
+    assert ids(Table(spark, table.path).read()) == [30]

@@ -7,7 +7,7 @@ from email import message_from_string
 from urllib.response import addinfourl
 
 from skyledger import schemas
-from skyledger.jobs.harvest import fetch_sites, harvest_images
+from skyledger.jobs.harvest import compact_images, fetch_sites, harvest_images
 from skyledger.sources.feeds import read_feed, stream_feed
 from skyledger.sources.image_store import ImageStore
 from skyledger.sources.table import Table
@@ -101,3 +101,6 @@ def test_a_later_run_replaces_pictures_and_a_failed_page_fetches_none(spark, fra
     harvest_images(read_feed(spark, pages, schemas.PAGES), landed, store, str(tmp_path / "reports"))
     pictures = dict(ImageStore(spark, store).read().collect())
     assert pictures == {"IDY1.png": b"chart", "é.jpg": b"noon"}
+
+    compact_images(spark, store)
+    assert dict(ImageStore(spark, store).read().collect()) == pictures
