@@ -7,12 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import hour_number
 from skyledger.operators.groups import solve_by_size
 from skyledger.operators.joins import join_lookup, with_station
 from skyledger.operators.readings import hourly_temperature
 from skyledger.scratch import materialize
 
-_SITE_HOUR = ["site_id", "hour_start"]
+_SITE_HOUR = ["site_id", "hour"]
 
 
 def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int = 20) -> DataFrame:
@@ -21,9 +22,10 @@ def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int =
     Only hours that two stations of an area share say anything about bias. Areas are independent:
     one with few enough station hours is fitted within a task, a larger one by Spark.
     """
-    in_areas = stations.where(F.col("site_id").isNotNull())
+    hour = hour_number(F.col("hour_start")).alias("hour")
+    hourly = hourly_temperature(archive).select("station_id", hour, "temperature")
     return solve_by_size(
-        with_station(hourly_temperature(archive), in_areas, "site_id", how="inner"),
+        with_station(hourly, stations.dropna(subset="site_id"), "site_id", how="inner"),
         ["site_id"],
         partial(_fit_in_tasks, iterations=iterations),
         partial(_fit_distributed, iterations=iterations),
@@ -32,9 +34,9 @@ def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int =
 
 def _fit_in_tasks(hourly: DataFrame, iterations: int) -> DataFrame:
     def fit(key: tuple, area: pd.DataFrame) -> pd.DataFrame:
-        shared = area[area.duplicated("hour_start", keep=False)]
+        shared = area[area.duplicated("hour", keep=False)]
         temperature = shared["temperature"].to_numpy()
-        hour, _ = pd.factorize(shared["hour_start"])
+        hour, _ = pd.factorize(shared["hour"])
         station, station_ids = pd.factorize(shared["station_id"])
         stations_in_hour, hours = np.bincount(hour), np.bincount(station)
         bias = np.zeros(len(station_ids))

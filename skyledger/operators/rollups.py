@@ -17,6 +17,9 @@ _MAX_VAPOUR_MBAR = 80
 
 _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
+# A KLL sketch of this size is exact for fewer values, and within about 0.04% of rank for more.
+_SKETCH_SIZE = 8192
+
 
 def hourly_rollup(archive: DataFrame) -> DataFrame:
     """One row per station and hour; each figure uses the usable values of its own column."""
@@ -161,25 +164,26 @@ def network_extremes(archive: DataFrame, stations: DataFrame, places: int = 10)
     )
 
 
-def reading_quantiles(archive: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def reading_quantiles(archive: DataFrame) -> DataFrame:
     """Approximate quantiles of every reading column per day, over the whole network.
 
-    Columns become rows only after the aggregation. That keeps the groups of a task few enough for
-    Spark to hold their sketches in memory instead of sorting its input.
+    Each task sketches its rows while they are still wide, which leaves it few groups to hold.
+    A day's sketches are then merged in two steps, so that no task receives those of every other.
     """
-
-    def summary(column: str) -> Column:
-        value, accuracy = usable(column), round(1 / rank_error)
-        estimates = F.percentile_approx(value, list(_QUANTILES.values()), accuracy)
-        readings = F.count(value).alias("readings")
-        return F.struct(readings, estimates.alias("estimates")).alias(column)
-
-    estimates = F.col("summary.estimates")
-    quantiles = (estimates[position].alias(name) for position, name in enumerate(_QUANTILES))
+    mergers = archive.sparkSession.sparkContext.defaultParallelism
+    sketches = (F.kll_sketch_agg_double(usable(c), _SKETCH_SIZE).alias(c) for c in READING_COLUMNS)
+    readings = F.kll_sketch_get_n_double("sketch")
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
     return (
-        archive.groupBy(utc_date())
-        .agg(*map(summary, READING_COLUMNS))
-        .unpivot("utc_date", list(READING_COLUMNS), "column_name", "summary")
-        .select("column_name", "utc_date", "summary.readings", *quantiles)
-        .where(F.col("readings") > 0)
+        archive.withColumn("merger", F.spark_partition_id() % mergers)
+        .groupBy(utc_date(), "merger")
+        .agg(*sketches)
+        .unpivot("utc_date", list(READING_COLUMNS), "column_name", "sketch")
+        .groupBy("column_name", "utc_date")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .where(readings > 0)
+        .select("column_name", "utc_date", readings.alias("readings"), *quantiles)
     )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from skyledger.models import forecast
 from skyledger.models.baselines import clipped_baselines
 from skyledger.models.bias import temperature_bias
+from skyledger.operators.rollups import reading_quantiles
 from skyledger.plans import messages, models, weather
 from skyledger.plans.models import BACKTEST_CUTOFF
 from skyledger.plans.statements import statement
+from skyledger.sensors import READING_COLUMNS
 from tests.comparison import assert_same_rows, duckdb_over
 
 TEMPERATURE_CASES = """
@@ -108,10 +110,12 @@ def test_regimes_are_compact_and_days_lie_nearest_their_own(spark, larger_sample
     assert ((points - centres[regime]) ** 2).sum() <= 0.65 * (points**2).sum()
 
 
-def test_quantiles_keep_their_rank_error(spark, larger_sample):
-    readings = duckdb_over(larger_sample.folder).sql(statement("usable_readings")).df()
+@pytest.mark.parametrize("network", ["larger_sample", "awkward"])
+def test_quantiles_keep_their_rank_error(spark, network, request):
+    folder = request.getfixturevalue(network).folder
+    readings = duckdb_over(folder).sql(statement("usable_readings")).df()
     groups = readings.groupby(["column_name", readings.timestamp_utc.dt.date]).reading
-    rows = weather.approx_reading_quantiles(spark, larger_sample.folder).collect()
+    rows = weather.approx_reading_quantiles(spark, folder).collect()
     assert len(rows) == groups.ngroups
     for column, day, count, *estimates in rows:
         values = groups.get_group((column, day)).to_numpy()
@@ -122,6 +126,17 @@ def test_quantiles_keep_their_rank_error(spark, larger_sample):
             assert (values <= estimate).sum() >= (share - 0.001) * count - 1
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    count = 300_000
+    rows = spark.range(count).select(
+        F.lit("2025-03-09").cast("timestamp_ntz").alias("timestamp_utc"),
+        *((F.col("id") * 7919 % count / count).alias(column) for column in READING_COLUMNS),
+    )
+    for _, _, readings, *estimates in reading_quantiles(rows).collect():
+        assert readings == count
+        assert estimates == pytest.approx([0.01, 0.25, 0.5, 0.75, 0.99], abs=0.001)
+
+
 def test_traffic_estimates_are_within_five_percent(spark, awkward):
     sent = awkward.messages().toArrow().to_pandas()
     periods = {
