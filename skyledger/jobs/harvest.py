@@ -10,7 +10,7 @@ from skyledger.operators.links import DEFAULT_RULES, LINK_ORDER, PAGE_RANKS, Lin
 from skyledger.scratch import materialize
 from skyledger.sources.files import write_files
 from skyledger.sources.image_store import ImageStore
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, regroup_by_day
 from skyledger.sources.web import HttpClient, fetch_urls, with_serial
 
 _MAX_FILE_NAME_BYTES = 255
@@ -80,12 +80,8 @@ def harvest_images(
 
     skipped = page_failures(pages).where(F.col("failure").isNotNull()).select("*", day)
     failed = downloads.where(~is_saved())
-    for name, rows, key in (
-        ("skipped_runs", skipped, ["run_id"]),
-        ("failed_downloads", failed, LINK_ORDER),
-    ):
-        report = Table(spark, f"{reports}/{name}")
-        report.append_new(report.in_even_files(rows), key)
+    Table(spark, f"{reports}/skipped_runs").append_new(regroup_by_day(skipped), ["run_id"])
+    Table(spark, f"{reports}/failed_downloads").append_new(regroup_by_day(failed), LINK_ORDER)
 
 
 def keep_image_history(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import polled
 from skyledger.operators.responses import judge_responses, record_envelope, zip_readings
-from skyledger.operators.verdicts import rejected, status
+from skyledger.operators.verdicts import accepted, rejected, status
 from skyledger.scratch import cached, materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.files import read_saved_bodies
-from skyledger.sources.table import Load, Table
+from skyledger.sources.table import Load, Table, regroup_by_day
 from skyledger.sources.web import HttpClient, fetch_urls, with_serial
 
 # The path and query with which a logger's web API returns the newest record of a table as JSON.
@@ -20,6 +20,9 @@ _API_PATH = "/csapi/"
 _NEWEST_RECORD = {"command": "DataQuery", "mode": "most-recent", "format": "json", "p1": 1}
 DEFAULT_LOGGER_TABLE = "ClimaVue_10Sec"
 
+_KEY = ["response_id"]
+_POLL = ["response_id", "station_id", "polled_at"]
+
 
 def poll_loggers(
     stations: DataFrame,
@@ -58,13 +61,18 @@ def store_records(
     A response that landed twice is stored once, also when its copies come in different loads.
     """
     spark, day = responses.sparkSession, utc_date("polled_at")
-    judged = judge_responses(responses.dropDuplicates(["response_id"])).drop("parsed")
-    judged = judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    with cached(judged):
-        records = record_envelope(judged).select("*", day)
-        refused = rejected(judged).select(*responses.columns, "reason", day)
-        Table(spark, target).append_new(records, ["response_id"], load)
-        Table(spark, quarantine).append_new(refused, ["response_id"], load)
+    is_accepted = F.isnull("reason")
+    outcomes = zip_readings(judge_responses(responses)).select(
+        *_POLL,
+        "http_status",
+        "reason",
+        F.when(~is_accepted, F.col("body")).alias("body"),
+        F.when(is_accepted, F.struct("timestamp", "no", "data")).alias("record"),
+    )
+    with cached(regroup_by_day(outcomes.dropDuplicates(_KEY).select("*", day))) as distinct:
+        records = accepted(distinct).select(*_POLL, "record.*", "utc_date")
+        Table(spark, target).append_new(records, _KEY, load)
+        Table(spark, quarantine).append_new(rejected(distinct).drop("record"), _KEY, load)
 
 
 def import_response_files(spark: SparkSession, folder: str, target: str, report: str) -> None:
@@ -84,10 +92,10 @@ def import_response_files(spark: SparkSession, folder: str, target: str, report:
     reason = F.when(F.isnull("response_id"), "bad_path").otherwise(F.col("reason"))
     judged = materialize(judge_responses(files).withColumn("reason", reason).drop("body", "parsed"))
 
-    records = record_envelope(judged).dropDuplicates(["response_id"])
-    records, table = records.select("*", utc_date("polled_at")), Table(spark, target)
+    records = record_envelope(judged).dropDuplicates(_KEY).select("*", utc_date("polled_at"))
+    table = Table(spark, target)
     # Copying a file changes its time and so its day, hence the search through all stored ids.
-    table.append(records.join(table.read(like=records), "response_id", "left_anti"))
+    table.append(regroup_by_day(records.join(table.read(like=records), _KEY, "left_anti")))
 
     is_accepted = F.isnull("reason")
     zip_readings(judged).select(
@@ -110,8 +118,8 @@ def store_polled_observations(
 ) -> None:
     """Append polled records to a table in the observation layout, each response once."""
     rows = polled.polled_observations(responses, stations, dictionary).select("*", utc_date())
-    table = Table(responses.sparkSession, target)
-    table.append_new(table.in_even_files(rows), ["response_id"])
+    with cached(regroup_by_day(rows)) as by_day:
+        Table(responses.sparkSession, target).append_new(by_day, _KEY)
 
 
 def backfill_from_polls(

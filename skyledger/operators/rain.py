@@ -25,6 +25,9 @@ from skyledger.operators.sequences import BLOCK_S, label_sessions
 from skyledger.operators.spatial import located
 from skyledger.scratch import materialize
 
+ALERT_WINDOW_S = HOUR_S
+_ALERT_STEP_S = 15 * MINUTE_S
+
 _CELLS_PER_DEGREE = 4
 _CELLS_AROUND = 360 * _CELLS_PER_DEGREE
 
@@ -125,6 +128,20 @@ def peak_rainfall(
     )
 
 
+def rain_alerts(wet: DataFrame, threshold_mm: float) -> DataFrame:
+    """The sliding hours in which a station's distinct :func:`wet_rows` reach ``threshold_mm``."""
+    window = F.window("timestamp_utc", f"{ALERT_WINDOW_S} seconds", f"{_ALERT_STEP_S} seconds")
+    return (
+        wet.distinct()
+        .groupBy("station_id", window["start"].alias("window_start"))
+        .agg(
+            F.count("*").alias("wet_readings"),
+            F.round(F.sum("precipitation"), 6).alias("rain_mm"),
+        )
+        .where(F.col("rain_mm") >= threshold_mm)
+    )
+
+
 def _cell_number(hour: Column, lat_cell: Column, lon_cell: Column) -> Column:
     """One integer per cell, which sorts by hour, then latitude, then longitude."""
     return (hour * _CELLS_AROUND + lat_cell) * _CELLS_AROUND + wrap_cell(lon_cell, _CELLS_AROUND)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
 from skyledger.functions.times import parse_logger_time
-from skyledger.functions.variants import json_integer, json_string, json_type
+from skyledger.functions.variants import json_integer, json_string
 from skyledger.operators.verdicts import accepted, status
 
 _RECORD = "struct<time: variant, no: variant, vals: array<variant>>"
@@ -118,26 +118,7 @@ def record_envelope(judged: DataFrame) -> DataFrame:
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
     """One record per accepted response. Names, values and the time text pass through unchanged."""
-    return record_envelope(judge_responses(responses.dropDuplicates(["response_id"])))
-
-
-def flatten_records(records: DataFrame) -> DataFrame:
-    """One row per record and name, with the value in the column that suits its JSON type."""
-    value, kind = F.col("value"), F.col("value_type")
-    return (
-        records.select("*", F.explode("data").alias("name", "value"))
-        .withColumn("value_type", json_type(value))
-        .select(
-            "response_id",
-            "name",
-            "station_id",
-            "timestamp",
-            "no",
-            "value_type",
-            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-            F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
-        )
-    )
+    return record_envelope(judge_responses(responses)).dropDuplicates(["response_id"])
 
 
 def most_recent_records(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SETTING = "spark.checkpoint.dir"
+_SHARED_FOLDER = "spark.checkpoint.dir"
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,12 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skyledger-")
-        spark.conf.set(_SETTING, folder)
+        spark.conf.set(_SHARED_FOLDER, folder)
     return folder.rstrip("/")
 
 
@@ -43,7 +44,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # By default a cache keeps every shuffle partition, however small, and each becomes a file.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHES)
+    settings.set(_COALESCE_CACHES, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:

@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from skyledger.scratch import cached
 from skyledger.sources.filesystem import FileSystem
 
+# Sorts after every real day.
 LAST_DAY = "9999-12-31"
 
 _WHOLE_TABLE = "all"
@@ -88,12 +89,12 @@ def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
     return sorted(row.day for row in dates.select(F.col("day").cast("string")).collect())
 
 
-def regroup_by_day(rows: DataFrame, day_column: str = "utc_date") -> DataFrame:
+def regroup_by_day(rows: DataFrame, day_column: str | None = "utc_date") -> DataFrame:
     """Bring each day's rows together, or else every task would write a file for every day.
 
     Spark then splits the large days and combines the small ones.
     """
-    return rows.hint("rebalance", _DAY_PARTITIONS, day_column)
+    return rows.hint("rebalance", *((_DAY_PARTITIONS, day_column) if day_column else ()))
 
 
 class Table:
@@ -154,6 +155,10 @@ class Table:
         """Replace every day that occurs in ``rows``, and ``days`` even where that empties them."""
         self._write(rows, load, replacing=days)
 
+    def rewrite(self, rows: DataFrame, days: Iterable[str] = (), load: Load | None = None) -> None:
+        """:meth:`replace` for rows that come out of a shuffle, and so are not grouped by day."""
+        self.replace(regroup_by_day(rows, self.day_column), days, load)
+
     def merge(
         self,
         changes: DataFrame,
@@ -161,20 +166,19 @@ class Table:
         load: Load | None = None,
     ) -> None:
         """Replace the days that ``changes`` touch with ``combine(stored rows, changes)``."""
-        if not self.has(load):
+        if self.has(load):
+            return
+        if self.day_column:
             with cached(changes):
-                merged = combine(self._beside(changes), changes)
-                self.replace(self.in_even_files(merged), load=load)
+                self.rewrite(combine(self._beside(changes), changes), load=load)
+        else:
+            self.replace(combine(self._beside(changes), changes), load=load)
 
     def compact(self, days: Iterable[str] | None = None) -> None:
         """Rewrite the days that several appends have built into a few large files."""
         scattered = [day for day in days or self.days() if len(self._seen.folders([day])) > 1]
         if scattered:
-            self.replace(self.in_even_files(self.read(scattered)))
-
-    def in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Shuffled rows regrouped so that this table stores them in few files of similar size."""
-        return regroup_by_day(rows, self.day_column) if self.day_column else rows.hint("rebalance")
+            self.rewrite(self.read(scattered))
 
     def unused_paths(self) -> list[str]:
         """Replaced or abandoned folders and old commits, which can go once no job is running."""
@@ -185,13 +189,11 @@ class Table:
         unused = (folders - live) | (commits - {self._seen.name})
         return [f"{self.path}/{path}" for path in sorted(unused)]
 
-    def _partition_columns(self) -> list[str]:
-        return [self.day_column] if self.day_column else []
-
     def _beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that occur in ``rows``."""
-        narrow = self.day_column and self.days()
-        return self.read(days_of(rows, self.day_column) if narrow else None, like=rows)
+        if self.day_column and self.days():
+            return self.read(days_of(rows, self.day_column))
+        return self.read(like=rows)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.day_column:
@@ -204,7 +206,7 @@ class Table:
         if self.has(load):
             return
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_columns()).parquet(f"{self.path}/{write}")
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.day_column)
         written = self._folders_of(write)
         retired = set() if replacing is None else self._seen.folders([*written, *replacing])
 

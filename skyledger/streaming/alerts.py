@@ -2,39 +2,22 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.readings import is_positive
-from skyledger.functions.times import HOUR_S, MINUTE_S, period_start, seconds, utc_date
-from skyledger.operators.joins import splittable
+from skyledger.functions.times import seconds, utc_date
+from skyledger.operators import lightning
 from skyledger.operators.messages import with_readings
-from skyledger.operators.rain import wet_rows
-from skyledger.operators.sequences import label_sessions
+from skyledger.operators.rain import ALERT_WINDOW_S, rain_alerts, wet_rows
 from skyledger.scratch import cached
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
-from skyledger.sources.table import LAST_DAY, Load, Table, days_of
+from skyledger.sources.table import LAST_DAY, Load, Table, days_of, regroup_by_day
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
-_ALERT_WINDOW_S = HOUR_S
-_ALERT_STEP_S = 15 * MINUTE_S
 
-_QUIET_S = 30 * MINUTE_S
-
-
-def rain_alerts(wet: DataFrame, threshold_mm: float) -> DataFrame:
-    """The sliding hours in which a station's distinct wet readings reach ``threshold_mm``."""
-    window = F.window("timestamp_utc", f"{_ALERT_WINDOW_S} seconds", f"{_ALERT_STEP_S} seconds")
-    return (
-        wet.distinct()
-        .groupBy("station_id", window["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("wet_readings"),
-            F.round(F.sum("precipitation"), 6).alias("rain_mm"),
-        )
-        .where(F.col("rain_mm") >= threshold_mm)
-    )
+def _next_day(day: str) -> str:
+    return (date.fromisoformat(day) + timedelta(days=1)).isoformat()
 
 
 def rain_alert_stream(
@@ -50,64 +33,21 @@ def rain_alert_stream(
     An alert appears as soon as its window reaches the threshold and is updated in place. Wet
     readings are kept beside the checkpoint, so that a re-sent one counts once in any batch.
     """
-    time, window = F.col("timestamp_utc"), seconds(_ALERT_WINDOW_S)
+    time = F.col("timestamp_utc")
 
     def process(batch: DataFrame, load: Load) -> None:
         wet = Table(batch.sparkSession, f"{checkpoint}/wet_readings")
-        alerts = Table(batch.sparkSession, target)
         with cached(batch):
-            wet.append(wet.in_even_files(batch), load)
-            changed = days_of(batch, time - window, time)
+            wet.append(regroup_by_day(batch), load)
+            changed = days_of(batch, time - seconds(ALERT_WINDOW_S), time)
         # The last windows of a day reach into the next one.
-        current = rain_alerts(wet.read([*changed, *map(_next_day, changed)]), threshold_mm)
-        current = current.select("*", utc_date("window_start"))
-        current = current.where(F.col("utc_date").cast("string").isin(changed))
-        alerts.replace(alerts.in_even_files(current), load=load)
-
-    readings = wet_rows(with_readings(messages, dictionary, ["precipitation"]))
-    return start_stream(readings.select("*", utc_date()), process, checkpoint, interval_s)
-
-
-def _next_day(day: str) -> str:
-    return (date.fromisoformat(day) + timedelta(days=1)).isoformat()
+        readings = wet.read([*changed, *map(_next_day, changed)])
+        alerts = rain_alerts(readings, threshold_mm).select("*", utc_date("window_start"))
+        is_changed = F.col("utc_date").cast("string").isin(changed)
+        Table(batch.sparkSession, target).rewrite(alerts.where(is_changed), load=load)
 
-
-def _sum_reports(parts: DataFrame, *group: Column | str) -> DataFrame:
-    return parts.groupBy("station_id", *group).agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("reports").alias("reports"),
-        F.sum("strikes").alias("strikes"),
-        F.min("nearest_km").alias("nearest_km"),
-    )
-
-
-def _join_episodes(shares: DataFrame) -> DataFrame:
-    """Merge stations' shares of episodes that now touch, leaving one per episode and station.
-
-    Shares that start in the same half hour belong together, so episodes are found among one row
-    per area and half hour, however many stations the area has.
-    """
-    shares = shares.withColumn("period", period_start("start", _QUIET_S))
-    periods = shares.groupBy("site_id", "period").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
-    episode = Window.partitionBy("site_id", "session")
-    episodes = label_sessions(periods, ["site_id"], _QUIET_S).withColumns(
-        {"start": F.min("start").over(episode), "end": F.max("end").over(episode)}
-    )
-    placed = shares.drop("start", "end").join(splittable(episodes), ["site_id", "period"])
-    return _sum_reports(placed, "site_id", "session").drop("session").select("*", utc_date("end"))
-
-
-def _episodes(shares: DataFrame) -> DataFrame:
-    start, end = F.col("start").alias("episode_start"), F.col("end").alias("episode_end")
-    return shares.groupBy("site_id", start, end, "utc_date").agg(
-        F.sum("reports").alias("reports"),
-        F.count("*").alias("stations"),
-        F.sum("strikes").alias("strikes"),
-        F.min("nearest_km").alias("nearest_km"),
-    )
+    rain = wet_rows(with_readings(messages, dictionary, ["precipitation"]))
+    return start_stream(rain.select("*", utc_date()), process, checkpoint, interval_s)
 
 
 def lightning_stream(
@@ -124,28 +64,18 @@ def lightning_stream(
     station's share of an episode is kept beside the checkpoint. Both tables are divided by the
     day an episode ends: one that ended well before a batch's earliest report cannot change.
     """
-    readings = with_readings(messages, dictionary, ["strikes", "dist"])
-    reports = readings.where(is_positive("strikes")).select(
-        "station_id",
-        F.col("timestamp_utc").alias("start"),
-        F.col("timestamp_utc").alias("end"),
-        F.lit(1).alias("reports"),
-        "strikes",
-        F.when(is_positive("dist"), F.col("dist")).alias("nearest_km"),
-    )
-    sites = stations.select("station_id", "site_id").dropna()
 
     def process(batch: DataFrame, load: Load) -> None:
         shares = Table(batch.sparkSession, f"{checkpoint}/episode_shares")
         episodes = Table(batch.sparkSession, target)
-        half_hour = period_start("start", _QUIET_S).alias("period")
-        new = _sum_reports(batch, half_hour).drop("period").join(sites, "station_id")
-        with cached(new):
-            since = min(days_of(new, F.col("start") - seconds(_QUIET_S)), default=LAST_DAY)
-            reopened = shares.days(since)
-            together = new.unionByName(shares.read(reopened, like=new).drop("utc_date"))
-            shares.replace(shares.in_even_files(_join_episodes(together)), reopened, load)
-        current = _episodes(shares.read(shares.days(since)))
-        episodes.replace(episodes.in_even_files(current), episodes.days(since), load)
-
+        with cached(lightning.station_shares(batch, stations)) as new:
+            reach = F.col("start") - seconds(lightning.QUIET_S)
+            since = min(days_of(new, reach), default=LAST_DAY)
+            reopened = shares.read(shares.days(since), like=new).select(new.columns)
+            merged = lightning.merge_shares(new.union(reopened))
+            shares.rewrite(merged.select("*", utc_date("end")), shares.days(since), load)
+        current = lightning.episodes(shares.read(shares.days(since)))
+        episodes.rewrite(current.select("*", utc_date("episode_end")), episodes.days(since), load)
+
+    reports = with_readings(messages, dictionary, ["strikes", "dist"]).drop("body", "text")
     return start_stream(reports, process, checkpoint, interval_s)

@@ -1,31 +1,20 @@
 """Live tables of the weather itself: hourly summaries and each sensor's latest value."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.readings import is_usable, usable
-from skyledger.functions.times import hour_start, utc_date
+from skyledger.operators.conditions import (
+    SUMMARIZED_READINGS,
+    add_hourly_summaries,
+    hourly_summaries,
+    keep_latest_readings,
+    latest_readings,
+)
 from skyledger.operators.messages import with_readings
-from skyledger.sensors import DEFAULT_DICTIONARY, READING_COLUMNS, FieldDictionary
+from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.table import Load, Table
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
-_SENSOR = ["station_id", "column_name"]
-_STATION_HOUR = ["station_id", "hour_start", "utc_date"]
-_HOURLY_SUMS = ["messages", "accepted", "temperature_sum", "temperature_count", "rain_mm"]
-
-
-def _sum_hours(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _HOURLY_SUMS)
-    return (
-        parts.groupBy(*_STATION_HOUR)
-        .agg(*sums, F.max("gust_max").alias("gust_max"))
-        .withColumn("temperature_mean", F.try_divide("temperature_sum", "temperature_count"))
-    )
-
 
 def hourly_summary_stream(
     messages: DataFrame,
@@ -35,55 +24,18 @@ def hourly_summary_stream(
     interval_s: float | None = MERGE_INTERVAL_S,
 ) -> StreamingQuery:
     """Keep message counts, mean temperature, top gust and rain per station and hour."""
-    readings = with_readings(messages, dictionary, ["temperature", "precipitation", "windspdmax"])
-    contributions = readings.select(
-        "station_id",
-        hour_start("received_at"),
-        utc_date("received_at"),
-        F.lit(1).alias("messages"),
-        F.isnull("reason").cast("int").alias("accepted"),
-        usable("temperature").alias("temperature_sum"),
-        usable("temperature").isNotNull().cast("int").alias("temperature_count"),
-        usable("precipitation").alias("rain_mm"),
-        usable("windspdmax").alias("gust_max"),
-    )
 
     def process(batch: DataFrame, load: Load) -> None:
-        Table(batch.sparkSession, target).merge(
-            _sum_hours(batch), lambda stored, new: _sum_hours(stored.unionByName(new)), load
-        )
-
-    return start_stream(contributions, process, checkpoint, interval_s)
-
-
-@cache
-def _latest_of(column: str) -> Column:
-    value = F.struct("timestamp_utc", "payload_id", F.col(column).alias("reading"))
-    return F.max(F.when(is_usable(column), value)).alias(column)
-
-
-def _latest_readings(observations: DataFrame) -> DataFrame:
-    """Each station's latest usable value per sensor, found before turning columns into rows."""
-    return (
-        observations.groupBy("station_id")
-        .agg(*map(_latest_of, READING_COLUMNS))
-        .unpivot("station_id", list(READING_COLUMNS), "column_name", "latest")
-        .where(F.col("latest").isNotNull())
-        .select(*_SENSOR, "latest.*")
-    )
-
+        Table(batch.sparkSession, target).merge(hourly_summaries(batch), add_hourly_summaries, load)
 
-def _upsert_conditions(observations: DataFrame, is_live: bool, target: str, load: Load) -> None:
-    table = Table(observations.sparkSession, target, day_column=None)
-    new = _latest_readings(observations).withColumn("is_live", F.lit(is_live))
-    winner = F.max(F.struct("timestamp_utc", "payload_id", "is_live", "reading")).alias("winner")
-    current = new.unionByName(table.read(like=new)).groupBy(*_SENSOR).agg(winner)
-    table.replace(current.select(*_SENSOR, "winner.*"), load=load)
+    judged = with_readings(messages, dictionary, SUMMARIZED_READINGS).drop("body", "text")
+    return start_stream(judged, process, checkpoint, interval_s)
 
 
 def start_current_conditions(archive: DataFrame, target: str) -> None:
     """Fill the table of current conditions, once, with the archive's latest usable values."""
-    _upsert_conditions(archive, False, target, Load("archive"))
+    table = Table(archive.sparkSession, target, day_column=None)
+    table.merge(latest_readings(archive, is_live=False), keep_latest_readings, Load("archive"))
 
 
 def current_conditions_stream(
@@ -99,6 +51,8 @@ def current_conditions_stream(
     """
 
     def process(batch: DataFrame, load: Load) -> None:
-        _upsert_conditions(batch, True, target, load)
+        table = Table(batch.sparkSession, target, day_column=None)
+        table.merge(latest_readings(batch, is_live=True), keep_latest_readings, load)
 
-    return start_stream(with_readings(messages, dictionary), process, checkpoint, interval_s)
+    judged = with_readings(messages, dictionary).drop("body", "text")
+    return start_stream(judged, process, checkpoint, interval_s)

@@ -1,22 +1,17 @@
 """Continuous polling of loggers, and the tables that are kept from their replies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import parse_logger_time, utc_date
+from skyledger.functions.times import utc_date
 from skyledger.jobs.loggers import DEFAULT_LOGGER_TABLE, poll_loggers, store_records
+from skyledger.operators.records import as_single_polls, combine_polls
 from skyledger.operators.responses import normalize_responses
 from skyledger.scratch import cached
-from skyledger.sources.table import Load, Table
+from skyledger.sources.table import Load, Table, regroup_by_day
 from skyledger.sources.web import HttpClient
 from skyledger.streaming.runner import DEFAULT_INTERVAL_S, MERGE_INTERVAL_S, start_stream
 
-_RECORD = ["station_id", "timestamp", "no", "logger_date"]
-
-# The day under which records are filed whose logger has no valid clock.
-_UNDATED = "1970-01-01"
-
 
 def poll_stream(
     stations: DataFrame,
@@ -51,35 +46,6 @@ def record_stream(
     return start_stream(responses, process, checkpoint, interval_s)
 
 
-def _as_single_polls(records: DataFrame) -> DataFrame:
-    logger_date = F.to_date(parse_logger_time(F.col("timestamp")))
-    return records.withColumn(
-        "logger_date", F.coalesce(logger_date, F.to_date(F.lit(_UNDATED)))
-    ).select(
-        *_RECORD,
-        F.lit(1).cast("long").alias("polls"),
-        F.col("polled_at").alias("first_polled_at"),
-        F.col("polled_at").alias("last_polled_at"),
-        "response_id",
-        "data",
-    )
-
-
-def _combine_polls(stored: DataFrame, new: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("response_id", "data"), F.struct("last_polled_at", "response_id"))
-    return (
-        stored.unionByName(new)
-        .groupBy(*_RECORD)
-        .agg(
-            F.sum("polls").alias("polls"),
-            F.min("first_polled_at").alias("first_polled_at"),
-            F.max("last_polled_at").alias("last_polled_at"),
-            latest["response_id"].alias("response_id"),
-            latest["data"].alias("data"),
-        )
-    )
-
-
 def record_upsert_stream(
     responses: DataFrame,
     target: str,
@@ -95,9 +61,9 @@ def record_upsert_stream(
     def process(batch: DataFrame, load: Load) -> None:
         records = Table(batch.sparkSession, target, "logger_date")
         seen = Table(batch.sparkSession, f"{checkpoint}/seen_responses")
-        dated = batch.select("*", utc_date("polled_at"))
-        with cached(seen.unseen(dated, ["response_id"])) as new:
-            records.merge(_as_single_polls(normalize_responses(new)), _combine_polls, load)
-            seen.append(seen.in_even_files(new.select("response_id", "utc_date").distinct()), load)
+        arrived = batch.select("*", utc_date("polled_at"))
+        with cached(normalize_responses(seen.unseen(arrived, ["response_id"]))) as new:
+            records.merge(as_single_polls(new), combine_polls, load)
+            seen.append(regroup_by_day(new.select("response_id", utc_date("polled_at"))), load)
 
     return start_stream(responses, process, checkpoint, interval_s)

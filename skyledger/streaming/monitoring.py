@@ -1,40 +1,15 @@
 """Live tables of the network's own health: silent stations and broken paths."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import HOUR_S, period_start, seconds, seconds_between, utc_date
-from skyledger.operators.joins import asof_join
-from skyledger.operators.sequences import label_sessions
+from skyledger.functions.times import HOUR_S, seconds, utc_date
+from skyledger.operators import liveness
 from skyledger.scratch import cached
 from skyledger.sources.table import LAST_DAY, Load, Table, days_of
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
-_MATCH_WITHIN_S = 60
-_PUSH = ["received_at", "payload_id"]
-
-
-def _spells_and_silences(spans: DataFrame, max_silence_s: int) -> DataFrame:
-    """Merge spans of activity into spells, each with the silence that follows it."""
-    back_at = F.lead("start").over(Window.partitionBy("station_id").orderBy("start"))
-    silent_until = F.coalesce("back_at", spans.agg(F.max("end")).scalar())
-    return (
-        label_sessions(spans, ["station_id"], max_silence_s)
-        .groupBy("station_id", "session")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("back_at", back_at)
-        .select(
-            "station_id",
-            "start",
-            "end",
-            "back_at",
-            seconds_between(F.col("end"), silent_until).alias("silent_s"),
-            (silent_until - F.col("end") > seconds(max_silence_s)).alias("is_outage"),
-            F.coalesce(F.to_date("back_at"), F.to_date(F.lit(LAST_DAY))).alias("back_date"),
-        )
-    )
-
 
 def outage_stream(
     messages: DataFrame,
@@ -50,19 +25,15 @@ def outage_stream(
     change. Rows are filed by the day the station came back, and open ones under the last day of
     all, so those that closed before a batch's earliest message are not even read.
     """
+    back_date = F.coalesce(F.to_date("back_at"), F.to_date(F.lit(LAST_DAY)))
 
     def process(batch: DataFrame, load: Load) -> None:
         table = Table(batch.sparkSession, target, "back_date")
-        new = (
-            batch.groupBy("station_id", period_start("received_at", max_silence_s).alias("period"))
-            .agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
-            .drop("period")
-        )
-        with cached(new):
+        with cached(liveness.activity_spans(batch, max_silence_s)) as new:
             reopened = table.days(since=min(days_of(new, "start"), default=LAST_DAY))
             spans = new.union(table.read(reopened, like=new).select(new.columns))
-            spells = _spells_and_silences(spans, max_silence_s)
-            table.replace(table.in_even_files(spells), reopened, load)
+            spells = liveness.spells_and_silences(spans, max_silence_s)
+            table.rewrite(spells.withColumn("back_date", back_date), reopened, load)
 
     heard = messages.select("station_id", "received_at")
     return start_stream(heard, process, checkpoint, interval_s)
@@ -70,43 +41,7 @@ def outage_stream(
 
 def read_outages(spark: SparkSession, target: str) -> DataFrame:
     """The past and ongoing outages in the table of :func:`outage_stream`."""
-    outages = Table(spark, target).read().where("is_outage")
-    return outages.select(
-        "station_id",
-        F.col("end").alias("last_heard"),
-        "back_at",
-        F.isnull("back_at").alias("ongoing"),
-        "silent_s",
-    )
-
-
-def _pushes_before(polls: DataFrame, pushes: DataFrame) -> DataFrame:
-    """The pushes of the same station and minute as one of ``polls``, or of the minute before."""
-    minute = period_start("polled_at", _MATCH_WITHIN_S)
-    wanted = polls.withColumn("minute", minute).select(
-        "station_id",
-        F.explode(F.array("minute", F.col("minute") - seconds(_MATCH_WITHIN_S))).alias("minute"),
-    )
-    timed = pushes.withColumn("minute", period_start("received_at", _MATCH_WITHIN_S))
-    return timed.join(wanted, ["station_id", "minute"], "left_semi").drop("minute")
-
-
-def _with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
-    """Each poll once, with the later of the push that it holds and the latest among ``pushes``."""
-    held = polls.groupBy(*(name for name in polls.columns if name not in _PUSH)).agg(
-        F.max(F.struct(*_PUSH)).alias("held")
-    )
-    matched = asof_join(
-        held,
-        pushes.select("station_id", *_PUSH),
-        ["station_id"],
-        left_time=F.col("polled_at"),
-        right_time="received_at",
-        tolerance_s=_MATCH_WITHIN_S,
-        prefer=F.col("payload_id"),
-    )
-    later = F.greatest("held", "match")
-    return matched.withColumns({name: later[name] for name in _PUSH}).select(polls.columns)
+    return liveness.outages(Table(spark, target).read())
 
 
 def push_poll_stream(
@@ -123,12 +58,12 @@ def push_poll_stream(
     checkpoint for the polls that are still to come.
     """
     polled_at, received_at = F.col("polled_at"), F.col("received_at")
-    reach = seconds(_MATCH_WITHIN_S)
+    reach = seconds(liveness.MATCH_WITHIN_S)
     answered = F.col("http_status").eqNullSafe(200).alias("poll_answered")
-    both_feeds = (
-        responses.select("response_id", "station_id", "polled_at", answered)
-        .unionByName(messages.select("station_id", "payload_id", "received_at"), True)
-        .select("*", utc_date(F.coalesce(polled_at, received_at)))
+    polled = responses.select("response_id", "station_id", "polled_at", answered)
+    pushed = messages.select("station_id", "payload_id", "received_at")
+    both_feeds = polled.unionByName(pushed, allowMissingColumns=True).select(
+        "*", utc_date(F.coalesce(polled_at, received_at))
     )
 
     def process(batch: DataFrame, load: Load) -> None:
@@ -136,14 +71,14 @@ def push_poll_stream(
         pushes = Table(batch.sparkSession, f"{checkpoint}/pushes")
         with cached(batch):
             new_polls = batch.where(polled_at.isNotNull())
-            new_pushes = batch.where(polled_at.isNull()).select("station_id", *_PUSH, "utc_date")
+            new_pushes = batch.where(polled_at.isNull()).select(*pushed.columns, "utc_date")
             days = days_of(batch, polled_at - reach, "utc_date", received_at + reach)
-            earlier_pushes = _pushes_before(new_polls, pushes.read(days, like=new_pushes))
-            matched = _with_latest_push(
+            earlier_pushes = liveness.pushes_before(new_polls, pushes.read(days, like=new_pushes))
+            matched = liveness.with_latest_push(
                 new_polls.unionByName(polls.read(days, like=new_polls)),
                 new_pushes.unionByName(earlier_pushes),
             )
-            polls.replace(polls.in_even_files(matched), load=load)
+            polls.rewrite(matched, load=load)
             pushes.append(new_pushes, load)
 
     return start_stream(both_feeds, process, checkpoint, interval_s)

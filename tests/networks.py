@@ -191,8 +191,9 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     responses = _responses(dice)
     moments = [(station, time) for station in _SENDERS for time in _times(dice)]
-    moments += [(station, time) for _, station, time, *_ in dice.sample(responses, 150)]
     archive = [(*moment, *(_reading(dice, c) for c in READING_COLUMNS)) for moment in moments]
+    # Rows without any reading, at times for which a poll may have some.
+    archive += [(station, time) for _, station, time, *_ in dice.sample(responses, 150)]
     limits = [(0.0, 100.0), (None, 2.0), (1.1, NAN), (NAN, None), (-INF, INF), (5.0, 2.0)]
     stored = [name for name in READING_COLUMNS if name not in ("precipec", "dist")]
     stored += ["timestamp_utc", "vp", "Dist", "a.b c"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import parse_logger_time
 from skyledger.operators.logger_health import sequence_faults
-from skyledger.operators.responses import flatten_records, judge_responses, normalize_responses
+from skyledger.operators.records import flatten_records
+from skyledger.operators.responses import judge_responses, normalize_responses
 from tests.networks import INF, at
 
 
