@@ -1 +1 @@
-"""Column expressions: each function takes columns and returns a column."""
+"""Column expressions and small helpers around them; nothing here shuffles or starts a job."""

@@ -6,7 +6,7 @@ shifts times around a daylight saving change, so the library uses these function
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE_S = 60
@@ -41,6 +41,11 @@ def utc_date(time: Column | str = "timestamp_utc") -> Column:
     return F.to_date(time).alias("utc_date")
 
 
+def dated(rows: DataFrame, time: Column | str = "timestamp_utc") -> DataFrame:
+    """The rows with :func:`utc_date`, which replaces any that they were stored under."""
+    return rows.withColumn("utc_date", F.to_date(time))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; the fraction is cut off."""
     return (end - start).cast("long")

@@ -5,7 +5,7 @@ One-off copies are plain Parquet divided by ``utc_date``, and refuse a target th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.times import utc_date
+from skyledger.functions.times import dated
 from skyledger.operators import message_health, quality, rollups
 from skyledger.operators.messages import add_dewpoint, to_observations
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
@@ -17,8 +17,8 @@ def _store(
     rows: DataFrame, target: str, time: str = "timestamp_utc", *, regroup: bool = True
 ) -> DataFrame:
     """Write and read back. Rows that still lie as the archive does need not be regrouped."""
-    dated = rows.select("*", utc_date(time))
-    (regroup_by_day(dated) if regroup else dated).write.partitionBy("utc_date").parquet(target)
+    by_day = regroup_by_day(dated(rows, time)) if regroup else dated(rows, time)
+    by_day.write.partitionBy("utc_date").parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target).drop("utc_date")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import utc_date
+from skyledger.functions.times import dated
 from skyledger.operators.downloads import download_status, is_saved, with_content
 from skyledger.operators.harvest_health import page_failures, version_history
 from skyledger.operators.links import DEFAULT_RULES, LINK_ORDER, PAGE_RANKS, LinkRule, harvest_links
@@ -49,8 +49,7 @@ def fetch_sites(
     links = harvest_links(pages, rules).select("run_id", "url").dropna().distinct()
     replies = fetch_urls(with_serial(links, "reply_id", client), client)
     for rows, landing in ((replies, reply_landing), (pages, page_landing)):
-        dated = rows.select("*", utc_date("fetched_at"))
-        dated.write.mode("append").partitionBy("utc_date").parquet(landing)
+        dated(rows, "fetched_at").write.mode("append").partitionBy("utc_date").parquet(landing)
 
 
 def adopt_images(stored_images: DataFrame, store: str) -> None:
@@ -70,15 +69,15 @@ def harvest_images(
     Runs with a failed page go to the table ``<reports>/skipped_runs``, and links that were not
     saved to ``<reports>/failed_downloads``. Running the job again changes nothing.
     """
-    spark, day = pages.sparkSession, utc_date("fetched_at")
+    spark = pages.sparkSession
     downloads = materialize(
-        download_status(harvest_links(pages, rules), replies).select(
-            *LINK_ORDER, "url", "file_name", "status", "outcome", "reply_id", day
+        dated(download_status(harvest_links(pages, rules), replies), "fetched_at").select(
+            *LINK_ORDER, "url", "file_name", "status", "outcome", "reply_id", "utc_date"
         )
     )
     ImageStore(spark, store).merge(downloads, replies)
 
-    skipped = page_failures(pages).where(F.col("failure").isNotNull()).select("*", day)
+    skipped = dated(page_failures(pages), "fetched_at").where(F.col("failure").isNotNull())
     failed = downloads.where(~is_saved())
     Table(spark, f"{reports}/skipped_runs").append_new(regroup_by_day(skipped), ["run_id"])
     Table(spark, f"{reports}/failed_downloads").append_new(regroup_by_day(failed), LINK_ORDER)

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import utc_date
+from skyledger.functions.times import dated, utc_date
 from skyledger.operators.messages import (
     conform_to_table,
     judge_messages,
@@ -27,7 +27,7 @@ _MESSAGE = [*_IDS, "received_at", "body"]
 
 def land_messages(messages: DataFrame, landing: str) -> None:
     """Keep raw messages byte for byte, by day. A day that was landed before is replaced."""
-    Table(messages.sparkSession, landing).replace(messages.select("*", utc_date("received_at")))
+    Table(messages.sparkSession, landing).replace(dated(messages, "received_at"))
 
 
 def land_message_files(spark: SparkSession, folder: str, landing: str) -> None:
@@ -73,7 +73,7 @@ def ingest_messages(
     Naming the ``load`` makes a retry harmless. Neither write shuffles; judging the input a second
     time for the quarantine costs less than caching all of it.
     """
-    observations = to_observations(messages, dictionary).select("*", utc_date())
+    observations = to_observations(messages, dictionary).transform(dated)
     Table(messages.sparkSession, target).append(observations, load)
     quarantine_rejected(messages, quarantine, dictionary, load)
 

@@ -5,7 +5,7 @@ from urllib.parse import urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import utc_date
+from skyledger.functions.times import dated, utc_date
 from skyledger.operators import polled
 from skyledger.operators.responses import judge_responses, record_envelope, zip_readings
 from skyledger.operators.verdicts import accepted, rejected, status
@@ -18,24 +18,20 @@ from skyledger.sources.web import HttpClient, fetch_urls, with_serial
 # The path and query with which a logger's web API returns the newest record of a table as JSON.
 _API_PATH = "/csapi/"
 _NEWEST_RECORD = {"command": "DataQuery", "mode": "most-recent", "format": "json", "p1": 1}
-DEFAULT_LOGGER_TABLE = "ClimaVue_10Sec"
 
 _KEY = ["response_id"]
 _POLL = ["response_id", "station_id", "polled_at"]
 
 
 def poll_loggers(
-    stations: DataFrame,
-    address: str,
-    landing: str,
-    client: HttpClient,
-    logger_table: str = DEFAULT_LOGGER_TABLE,
+    stations: DataFrame, address: str, logger_table: str, landing: str, client: HttpClient
 ) -> None:
     """Ask every station's logger once for its newest record, and land all replies as they came.
 
-    ``address`` is a template such as ``http://logger-{station_id}.example.org``. A logger that
-    does not answer in time gets a row without status or body. ``landing`` is plain Parquet, which
-    a record stream can follow.
+    ``address`` is a template such as ``http://logger-{station_id}.example.org``, and
+    ``logger_table`` is the table that the loggers' program writes. A logger that does not answer
+    in time gets a row without status or body. ``landing`` is plain Parquet, which a record stream
+    can follow.
     """
     query = urlencode({**_NEWEST_RECORD, "uri": f"dl:{logger_table}"}, safe=":")
     template = F.lit(f"{address.rstrip('/')}{_API_PATH}?{query}")
@@ -60,7 +56,7 @@ def store_records(
 
     A response that landed twice is stored once, also when its copies come in different loads.
     """
-    spark, day = responses.sparkSession, utc_date("polled_at")
+    spark = responses.sparkSession
     is_accepted = F.isnull("reason")
     outcomes = zip_readings(judge_responses(responses)).select(
         *_POLL,
@@ -69,7 +65,7 @@ def store_records(
         F.when(~is_accepted, F.col("body")).alias("body"),
         F.when(is_accepted, F.struct("timestamp", "no", "data")).alias("record"),
     )
-    with cached(regroup_by_day(outcomes.dropDuplicates(_KEY).select("*", day))) as distinct:
+    with cached(regroup_by_day(dated(outcomes.dropDuplicates(_KEY), "polled_at"))) as distinct:
         records = accepted(distinct).select(*_POLL, "record.*", "utc_date")
         Table(spark, target).append_new(records, _KEY, load)
         Table(spark, quarantine).append_new(rejected(distinct).drop("record"), _KEY, load)
@@ -92,7 +88,7 @@ def import_response_files(spark: SparkSession, folder: str, target: str, report:
     reason = F.when(F.isnull("response_id"), "bad_path").otherwise(F.col("reason"))
     judged = materialize(judge_responses(files).withColumn("reason", reason).drop("body", "parsed"))
 
-    records = record_envelope(judged).dropDuplicates(_KEY).select("*", utc_date("polled_at"))
+    records = record_envelope(judged).dropDuplicates(_KEY).transform(dated, "polled_at")
     table = Table(spark, target)
     # Copying a file changes its time and so its day, hence the search through all stored ids.
     table.append(regroup_by_day(records.join(table.read(like=records), _KEY, "left_anti")))
@@ -117,7 +113,7 @@ def store_polled_observations(
     dictionary: FieldDictionary = DEFAULT_DICTIONARY,
 ) -> None:
     """Append polled records to a table in the observation layout, each response once."""
-    rows = polled.polled_observations(responses, stations, dictionary).select("*", utc_date())
+    rows = polled.polled_observations(responses, stations, dictionary).transform(dated)
     with cached(regroup_by_day(rows)) as by_day:
         Table(responses.sparkSession, target).append_new(by_day, _KEY)
 

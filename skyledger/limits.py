@@ -13,4 +13,4 @@ def max_task_rows(rows: DataFrame) -> int:
 
 def max_broadcast_bytes(rows: DataFrame) -> int:
     """The largest lookup that is sent to every executor."""
-    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))

@@ -56,8 +56,9 @@ def join_lookup(
 
     The lookup is measured and broadcast if it is small. Otherwise this is :func:`join_salted`.
     """
-    # JSON spells out every name and number, so it errs on the large side for any column type.
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    # JSON measures columns of any type, and errs on the large side because it repeats their names.
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    row_bytes = F.octet_length(as_json) + _HASH_TABLE_BYTES_PER_ROW
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_salted(facts, lookup, keys, how)

@@ -66,11 +66,8 @@ def with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
 
     A push is given by ``received_at`` and ``payload_id``, which are null for a poll without one.
     """
-    held = polls.groupBy(*(name for name in polls.columns if name not in _PUSH)).agg(
-        F.max(F.struct(*_PUSH)).alias("held")
-    )
     matched = asof_join(
-        held,
+        polls,
         pushes.select("station_id", *_PUSH),
         ["station_id"],
         left_time=F.col("polled_at"),
@@ -78,5 +75,6 @@ def with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
         tolerance_s=MATCH_WITHIN_S,
         prefer=F.col("payload_id"),
     )
-    later = F.greatest("held", "match")
-    return matched.withColumns({name: later[name] for name in _PUSH}).select(polls.columns)
+    poll = [name for name in polls.columns if name not in _PUSH]
+    latest = F.max(F.greatest(F.struct(*_PUSH), "match")).alias("push")
+    return matched.groupBy(*poll).agg(latest).select(*poll, "push.*").select(polls.columns)

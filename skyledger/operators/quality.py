@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import exceeds, is_usable, usable
-from skyledger.functions.times import HOUR_S, seconds, utc_date
+from skyledger.functions.times import HOUR_S, dated, seconds
 from skyledger.operators.medians import order_statistics
 from skyledger.operators.readings import time_series, usable_readings
 from skyledger.operators.sequences import BLOCK_S, Ordering, collapse_runs, with_neighbours
@@ -139,14 +139,15 @@ def maintenance_report(
 ) -> DataFrame:
     """Per station and day, the weakest battery reading and the median tilt, each with its flag."""
     day = ["station_id", "utc_date"]
-    dated = archive.select("*", utc_date())
-    batteries = dated.groupBy(*day).agg(F.min(usable("batt_v")).alias("batt_min"))
+    archive = dated(archive)
+    batteries = archive.groupBy(*day).agg(F.min(usable("batt_v")).alias("batt_min"))
 
     def median_of(tilt: str) -> Column:
         own = F.when(F.col("column_name") == tilt, F.col("lower_middle"))
         return F.max(own).alias(f"{tilt}_median")
 
-    tilts = order_statistics(usable_readings(dated, day, _TILTS), [*day, "column_name"], "reading")
+    readings = usable_readings(archive, day, _TILTS)
+    tilts = order_statistics(readings, [*day, "column_name"], "reading")
     medians = tilts.groupBy(*day).agg(*map(median_of, _TILTS))
     worst_tilt = F.greatest(*(F.abs(f"{tilt}_median") for tilt in _TILTS))
     flags = {

@@ -34,8 +34,8 @@ def flatten_records(records: DataFrame) -> DataFrame:
 def as_single_polls(records: DataFrame) -> DataFrame:
     """Records in the layout of :func:`combine_polls`, each as if it had been polled once."""
     logger_date = F.to_date(parse_logger_time(F.col("timestamp")))
-    dated = records.withColumn("logger_date", F.coalesce(logger_date, F.to_date(F.lit(_UNDATED))))
-    return dated.select(
+    filed = records.withColumn("logger_date", F.coalesce(logger_date, F.to_date(F.lit(_UNDATED))))
+    return filed.select(
         *_RECORD,
         F.lit(1).cast("long").alias("polls"),
         F.col("polled_at").alias("first_polled_at"),

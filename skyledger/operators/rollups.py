@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import dewpoint, is_non_negative, is_usable, usable
-from skyledger.functions.times import HOUR_S, clock_offset, hour_start, micros_between, utc_date
+from skyledger.functions.times import (
+    HOUR_S,
+    clock_offset,
+    dated,
+    hour_start,
+    micros_between,
+    utc_date,
+)
 from skyledger.operators.joins import with_station
 from skyledger.operators.readings import time_series, usable_readings
 from skyledger.operators.sequences import Ordering, with_neighbours
@@ -41,7 +48,7 @@ def hourly_rollup(archive: DataFrame) -> DataFrame:
 def daily_statistics(observations: DataFrame) -> DataFrame:
     """Count, extremes, mean and sum of the usable values per station, day and reading column."""
     return (
-        usable_readings(observations.select("*", utc_date()), ["station_id", "utc_date"])
+        usable_readings(dated(observations), ["station_id", "utc_date"])
         .groupBy(*_SENSOR_DAY)
         .agg(
             F.count("*").alias("readings"),

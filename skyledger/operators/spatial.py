@@ -117,27 +117,20 @@ def neighbour_check(
     archive: DataFrame, neighbours: DataFrame, max_difference: float = 3.0
 ) -> DataFrame:
     """Each hourly temperature beside the median of at least two :func:`nearest_stations`."""
-    # A station listens to itself as well, so one join gathers both sides of the comparison.
-    station, neighbour = F.col("station_id"), F.col("neighbour_id")
-    listeners = neighbours.select(station.alias("listener"), neighbour.alias("station_id")).union(
-        neighbours.where(F.col("neighbour_rank") == 1).select(station, station)
-    )
-    is_own, temperature = F.col("listener") == station, F.col("temperature")
-    theirs, size = F.col("theirs"), F.size("theirs")
-    median = (F.get(theirs, F.shiftright(size - 1, 1)) + F.get(theirs, F.shiftright(size, 1))) / 2
+    hourly = hourly_temperature(archive)
+    own = hourly.withColumnRenamed("temperature", "temperature_mean")
+    theirs = hourly.withColumnRenamed("station_id", "neighbour_id")
+    values, size = F.col("values"), F.size("values")
+    median = (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+    # One station can be the neighbour of very many, so it is joined hour by hour.
     return (
-        hourly_temperature(archive)
-        .join(listeners, "station_id")
-        .groupBy("listener", "hour_start")
-        .agg(
-            F.max(F.when(is_own, temperature)).alias("temperature_mean"),
-            F.sort_array(F.collect_list(F.when(~is_own, temperature))).alias("theirs"),
-        )
-        .where(F.col("temperature_mean").isNotNull() & (size >= 2))
+        own.join(neighbours.select("station_id", "neighbour_id"), "station_id")
+        .join(splittable(theirs), ["neighbour_id", "hour_start"])
+        .groupBy(*own.columns)
+        .agg(F.sort_array(F.collect_list("temperature")).alias("values"))
+        .where(size >= 2)
         .select(
-            F.col("listener").alias("station_id"),
-            "hour_start",
-            "temperature_mean",
+            *own.columns,
             size.alias("neighbours"),
             median.alias("neighbour_median"),
             exceeds(F.abs(F.col("temperature_mean") - median), max_difference).alias("suspect"),

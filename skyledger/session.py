@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for all the code of a stream batch, so that the next batch need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

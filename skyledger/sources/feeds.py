@@ -19,10 +19,9 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet files, or a table written by one of the jobs, with a declared schema."""
-    table = Table(spark, path)
-    if table.exists():
-        return table.read().select(StructType.fromDDL(schema).names)
-    return spark.read.schema(schema).parquet(path)
+    table, declared = Table(spark, path), StructType.fromDDL(schema)
+    rows = table.read() if table.exists() else spark.read.schema(declared).parquet(path)
+    return rows.to(declared)
 
 
 def stream_feed(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import seconds, utc_date
+from skyledger.functions.times import dated, seconds
 from skyledger.operators import lightning
 from skyledger.operators.messages import with_readings
 from skyledger.operators.rain import ALERT_WINDOW_S, rain_alerts, wet_rows
@@ -42,12 +42,12 @@ def rain_alert_stream(
             changed = days_of(batch, time - seconds(ALERT_WINDOW_S), time)
         # The last windows of a day reach into the next one.
         readings = wet.read([*changed, *map(_next_day, changed)])
-        alerts = rain_alerts(readings, threshold_mm).select("*", utc_date("window_start"))
+        alerts = rain_alerts(readings, threshold_mm).transform(dated, "window_start")
         is_changed = F.col("utc_date").cast("string").isin(changed)
         Table(batch.sparkSession, target).rewrite(alerts.where(is_changed), load=load)
 
     rain = wet_rows(with_readings(messages, dictionary, ["precipitation"]))
-    return start_stream(rain.select("*", utc_date()), process, checkpoint, interval_s)
+    return start_stream(dated(rain), process, checkpoint, interval_s)
 
 
 def lightning_stream(
@@ -73,9 +73,9 @@ def lightning_stream(
             since = min(days_of(new, reach), default=LAST_DAY)
             reopened = shares.read(shares.days(since), like=new).select(new.columns)
             merged = lightning.merge_shares(new.union(reopened))
-            shares.rewrite(merged.select("*", utc_date("end")), shares.days(since), load)
+            shares.rewrite(dated(merged, "end"), shares.days(since), load)
         current = lightning.episodes(shares.read(shares.days(since)))
-        episodes.rewrite(current.select("*", utc_date("episode_end")), episodes.days(since), load)
+        episodes.rewrite(dated(current, "episode_end"), episodes.days(since), load)
 
     reports = with_readings(messages, dictionary, ["strikes", "dist"]).drop("body", "text")
     return start_stream(reports, process, checkpoint, interval_s)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import utc_date
-from skyledger.jobs.loggers import DEFAULT_LOGGER_TABLE, poll_loggers, store_records
+from skyledger.functions.times import dated
+from skyledger.jobs.loggers import poll_loggers, store_records
 from skyledger.operators.records import as_single_polls, combine_polls
 from skyledger.operators.responses import normalize_responses
 from skyledger.scratch import cached
@@ -16,17 +16,17 @@ from skyledger.streaming.runner import DEFAULT_INTERVAL_S, MERGE_INTERVAL_S, sta
 def poll_stream(
     stations: DataFrame,
     address: str,
+    logger_table: str,
     landing: str,
     client: HttpClient,
     checkpoint: str,
-    logger_table: str = DEFAULT_LOGGER_TABLE,
     interval_s: float | None = DEFAULT_INTERVAL_S,
 ) -> StreamingQuery:
     """Ask every station's logger for its newest record once per interval, and land the replies."""
     ticks = stations.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
     def process(_tick: DataFrame, _load: Load) -> None:
-        poll_loggers(stations, address, landing, client, logger_table)
+        poll_loggers(stations, address, logger_table, landing, client)
 
     return start_stream(ticks, process, checkpoint, interval_s)
 
@@ -61,9 +61,9 @@ def record_upsert_stream(
     def process(batch: DataFrame, load: Load) -> None:
         records = Table(batch.sparkSession, target, "logger_date")
         seen = Table(batch.sparkSession, f"{checkpoint}/seen_responses")
-        arrived = batch.select("*", utc_date("polled_at"))
-        with cached(normalize_responses(seen.unseen(arrived, ["response_id"]))) as new:
+        with cached(normalize_responses(batch).transform(dated, "polled_at")) as arrived:
+            new = seen.unseen(arrived, ["response_id"])
             records.merge(as_single_polls(new), combine_polls, load)
-            seen.append(regroup_by_day(new.select("response_id", utc_date("polled_at"))), load)
+            seen.append(regroup_by_day(new.select("response_id", "utc_date")), load)
 
     return start_stream(responses, process, checkpoint, interval_s)

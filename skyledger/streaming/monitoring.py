@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import HOUR_S, seconds, utc_date
+from skyledger.functions.times import HOUR_S, dated, seconds
 from skyledger.operators import liveness
 from skyledger.scratch import cached
 from skyledger.sources.table import LAST_DAY, Load, Table, days_of
@@ -62,9 +62,8 @@ def push_poll_stream(
     answered = F.col("http_status").eqNullSafe(200).alias("poll_answered")
     polled = responses.select("response_id", "station_id", "polled_at", answered)
     pushed = messages.select("station_id", "payload_id", "received_at")
-    both_feeds = polled.unionByName(pushed, allowMissingColumns=True).select(
-        "*", utc_date(F.coalesce(polled_at, received_at))
-    )
+    both_feeds = polled.unionByName(pushed, allowMissingColumns=True)
+    arrivals = dated(both_feeds, F.coalesce(polled_at, received_at))
 
     def process(batch: DataFrame, load: Load) -> None:
         polls = Table(batch.sparkSession, target)
@@ -81,4 +80,4 @@ def push_poll_stream(
             polls.rewrite(matched, load=load)
             pushes.append(new_pushes, load)
 
-    return start_stream(both_feeds, process, checkpoint, interval_s)
+    return start_stream(arrivals, process, checkpoint, interval_s)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.jobs import archive, harvest, ingest, loggers
 from skyledger.operators.messages import ingest_status, to_observations
+from skyledger.operators.quality import maintenance_report
 from skyledger.operators.readings import to_long
 from skyledger.operators.responses import response_status
+from skyledger.operators.rollups import daily_statistics
 from skyledger.plans.images import download_results, harvest_run_report
 from skyledger.sources.feeds import read_feed
 from skyledger.sources.files import write_files
@@ -151,6 +153,16 @@ def test_the_widened_archive_keeps_every_value_and_is_never_overwritten(awkward,
         archive.backfill_dewpoint(awkward.archive(), target)
 
 
+def test_one_job_can_read_what_another_stored_by_day(spark, sample, tmp_path, target, other):
+    ingest.land_messages(sample.messages(), f"{tmp_path}/landing")
+    ingest.ingest_messages(Table(spark, f"{tmp_path}/landing").read(), target, other)
+    stored, parsed = Table(spark, target).read(), to_observations(sample.messages())
+    for report in (daily_statistics, maintenance_report):
+        assert_same(report(stored), report(parsed))
+    assert_same(archive.backfill_dewpoint(stored, f"{tmp_path}/copy"), parsed)
+    assert_same(read_feed(spark, f"{tmp_path}/copy", schemas.ARCHIVE), parsed.drop("dewpoint_temp"))
+
+
 def test_a_repeated_harvest_stores_and_reports_nothing_more(spark, awkward, target, other):
     sizes = []
     for _ in range(2):

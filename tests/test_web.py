@@ -70,7 +70,7 @@ def test_polled_replies_land_where_the_record_stream_finds_them(spark, frame, tm
     stations = frame([(1,), (2,)], "station_id bigint")
     for _ in range(2):
         poll_stream(
-            stations, "http://logger-{station_id}", landing, client, str(tmp_path / "a"), "Wx", None
+            stations, "http://logger-{station_id}", "Wx", landing, client, str(tmp_path / "a"), None
         ).awaitTermination()
     responses = stream_feed(spark, landing, schemas.RESPONSES)
     record_stream(responses, records, quarantine, str(tmp_path / "b"), None).awaitTermination()
