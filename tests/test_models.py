@@ -1,6 +1,9 @@
 """Estimates that have no single right answer, and fits that have two ways to run."""
 
-from datetime import datetime, timedelta
+import math
+import random
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,31 +17,42 @@ from skyledger.plans import messages, models, weather
 from skyledger.plans.models import BACKTEST_CUTOFF
 from skyledger.plans.statements import statement
 from skyledger.sensors import READING_COLUMNS
+from skyledger.sources.feeds import Network
+from tests import networks
 from tests.comparison import assert_same_rows, duckdb_over
 
-TEMPERATURE_CASES = """
-WITH hours AS (
-    SELECT station_id, date_trunc('hour', timestamp_utc) AS hour_start, avg(temperature) AS mean
-    FROM observation_archive WHERE temperature BETWEEN -50 AND 60 GROUP BY ALL
-)
-SELECT now.station_id, now.hour_start, now.mean AS current_temperature,
-       later.mean AS actual_temperature
-FROM hours AS now JOIN hours AS later
-  ON later.station_id = now.station_id AND later.hour_start = now.hour_start + INTERVAL 3 HOUR
-"""
-RAIN_CASES = """
-WITH hours AS (
-    SELECT station_id, date_trunc('hour', timestamp_utc) AS hour_start,
-           max(precipitation) > 0 AS wet
-    FROM observation_archive WHERE isfinite(precipitation) AND precipitation >= 0 GROUP BY ALL
-)
-SELECT now.station_id, now.hour_start, now.wet AS wet_now, later.wet AS wet_next
-FROM hours AS now JOIN hours AS later
-  ON later.station_id = now.station_id AND later.hour_start = now.hour_start + INTERVAL 1 HOUR
-"""
+TEMPERATURE_CASES = statement("temperature_cases")
+RAIN_CASES = statement("rain_cases")
 HELD_OUT = f"hour_start >= '{BACKTEST_CUTOFF}'"
 
 
+@pytest.fixture(scope="module")
+def predictable(spark, tmp_path_factory):
+    """A made-up week with a daily cycle and long showers, and with gaps, repeats and junk."""
+    dice, rows = random.Random(1), []
+    for station, hour in product(range(6), range(-120, 48)):
+        readings = {
+            "temperature": 15 + 8 * math.sin((hour + 4 * station) * math.pi / 12) + dice.random(),
+            "precipitation": float((hour + 5 * station) % 31 < 8),
+        }
+        junk = dict.fromkeys(READING_COLUMNS, dice.choice([None, math.nan, math.inf, -7999.0]))
+        for values in dice.choices([readings] * 9 + [junk], k=dice.choice([0, *[2] * 20])):
+            time = BACKTEST_CUTOFF + timedelta(hours=hour)
+            rows.append((len(rows), station, time, *map(values.get, READING_COLUMNS)))
+    stations = [(station, None, None, 0.0, 60.0 * station) for station in range(5)]
+    tables = {"observation_archive": rows, "stations": stations}
+    return Network(spark, networks.write(tmp_path_factory.mktemp("predictable"), tables))
+
+
+@pytest.fixture
+def network(request):
+    return request.getfixturevalue(request.param)
+
+
+def on(*names):
+    return pytest.mark.parametrize("network", names, indirect=True)
+
+
 def backtest(query, cases, network):
     """The query's rows, having checked that they are exactly the held-out cases."""
     rows = query(network.spark, network.folder).toArrow()
@@ -47,15 +61,17 @@ def backtest(query, cases, network):
     return rows.to_pandas()
 
 
-def test_the_temperature_forecast_beats_persistence(larger_sample):
-    rows = backtest(models.temperature_forecast, TEMPERATURE_CASES, larger_sample)
+@on("larger_sample", "predictable")
+def test_the_temperature_forecast_beats_persistence(network):
+    rows = backtest(models.temperature_forecast, TEMPERATURE_CASES, network)
     error = (rows.predicted_temperature - rows.actual_temperature).abs().mean(skipna=False)
     assert error <= 0.8 * (rows.current_temperature - rows.actual_temperature).abs().mean()
 
 
-def test_the_rain_nowcast_beats_the_usual_share_of_wet_hours(larger_sample):
-    rows = backtest(models.rain_nowcast, RAIN_CASES, larger_sample)
-    earlier = duckdb_over(larger_sample.folder).sql(RAIN_CASES).filter(f"NOT {HELD_OUT}").df()
+@on("larger_sample", "predictable")
+def test_the_rain_nowcast_beats_the_usual_share_of_wet_hours(network):
+    rows = backtest(models.rain_nowcast, RAIN_CASES, network)
+    earlier = duckdb_over(network.folder).sql(RAIN_CASES).filter(f"NOT {HELD_OUT}").df()
     error = ((rows.probability - rows.wet_next) ** 2).mean(skipna=False)
     assert error <= 0.75 * ((earlier.wet_next.mean() - rows.wet_next) ** 2).mean()
 
@@ -91,15 +107,11 @@ def test_a_forecast_is_the_same_before_its_future_has_happened(
     assert results[0] and results[0] == pytest.approx(results[1], abs=1e-6)
 
 
-def test_regimes_are_compact_and_days_lie_nearest_their_own(spark, larger_sample):
-    rows = models.weather_regimes(spark, larger_sample.folder).toArrow()
-    expected = duckdb_over(larger_sample.folder).sql(
-        f"""SELECT station_id, timestamp_utc::DATE AS utc_date,
-                   avg(temperature) AS temperature_mean,
-                   avg(humidity) AS humidity_mean, avg(wind_speed) AS wind_speed_mean
-            FROM ({statement("usable_archive")}) GROUP BY ALL"""
-    )
-    assert_same_rows(rows.drop_columns("regime"), expected.to_arrow_table().drop_null())
+@on("larger_sample", "awkward")
+def test_regimes_are_compact_and_days_lie_nearest_their_own(spark, network):
+    rows = models.weather_regimes(spark, network.folder).toArrow()
+    expected = duckdb_over(network.folder).sql(statement("daily_weather_means"))
+    assert_same_rows(rows.drop_columns("regime"), expected.to_arrow_table())
 
     means, regime = rows.to_pandas().filter(like="_mean").to_numpy(), rows["regime"].to_numpy()
     points = (means - means.mean(axis=0)) / means.std(axis=0)
@@ -110,12 +122,11 @@ def test_regimes_are_compact_and_days_lie_nearest_their_own(spark, larger_sample
     assert ((points - centres[regime]) ** 2).sum() <= 0.65 * (points**2).sum()
 
 
-@pytest.mark.parametrize("network", ["larger_sample", "awkward"])
-def test_quantiles_keep_their_rank_error(spark, network, request):
-    folder = request.getfixturevalue(network).folder
-    readings = duckdb_over(folder).sql(statement("usable_readings")).df()
+@on("larger_sample", "awkward")
+def test_quantiles_keep_their_rank_error(spark, network):
+    readings = duckdb_over(network.folder).sql(statement("usable_readings")).df()
     groups = readings.groupby(["column_name", readings.timestamp_utc.dt.date]).reading
-    rows = weather.approx_reading_quantiles(spark, folder).collect()
+    rows = weather.approx_reading_quantiles(spark, network.folder).collect()
     assert len(rows) == groups.ngroups
     for column, day, count, *estimates in rows:
         values = groups.get_group((column, day)).to_numpy()
@@ -137,23 +148,13 @@ def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
         assert estimates == pytest.approx([0.01, 0.25, 0.5, 0.75, 0.99], abs=0.001)
 
 
-def test_traffic_estimates_are_within_five_percent(spark, awkward):
-    sent = awkward.messages().toArrow().to_pandas()
-    periods = {
-        "hour": sent.received_at.dt.floor("h"),
-        "day": sent.received_at.dt.floor("D"),
-        "all": np.full(len(sent), datetime(2025, 3, 8)),
-    }
-    exact = {
-        (level, start): (len(group), group.station_id.nunique(), group.body.nunique())
-        for level, starts in periods.items()
-        for start, group in sent.groupby(starts)
-    }
-    rows = messages.approx_distinct_traffic(spark, awkward.folder).collect()
-    assert len(rows) == len(exact)
-    for level, start, count, *estimates in rows:
-        assert count == exact[level, start][0]
-        assert estimates == pytest.approx(exact[level, start][1:], rel=0.05, abs=2)
+@on("larger_sample", "awkward")
+def test_traffic_estimates_are_within_five_percent(spark, network):
+    exact = duckdb_over(network.folder).sql(statement("exact_distinct_traffic")).fetchall()
+    rows = messages.approx_distinct_traffic(spark, network.folder).collect()
+    for estimated, true in zip(sorted(rows), sorted(exact), strict=True):
+        assert estimated[:3] == true[:3]
+        assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
 def test_long_tallies_are_clipped_by_spark_with_the_same_result(awkward, as_if_huge):
