@@ -16,19 +16,15 @@ _ATTRIBUTE = rf"[^{_BLANK}/>][^{_BLANK}/>=]*+(?:[{_BLANK}]*+=[{_BLANK}]*+{_VALUE
 _ATTRIBUTES = rf"(?:[{_BLANK}/]++|{_ATTRIBUTE})*+"
 _BEFORE_SRC = rf"(?:[{_BLANK}/]++|(?!src[{_BLANK}/>=]){_ATTRIBUTE})*+"
 
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_TEXT_ELEMENT = rf"({_TEXT_ELEMENTS})(?={_NAME_END}){_ATTRIBUTES}.*?(?=</\1{_NAME_END}|\z)"
+_IMAGE = rf"img(?={_NAME_END}){_BEFORE_SRC}({_ATTRIBUTE}){_ATTRIBUTES}>"
+_OTHER_TAG = rf"/?[a-z][^{_BLANK}/>]*+{_ATTRIBUTES}"
+_DECLARATION = r"[!?/][^>]*+"
+
 # Every kind of markup is consumed whole, so that nothing inside it is taken for an image. Only an
 # image fills group 2. Quantifiers are possessive, which keeps the scan linear on broken pages.
-_MARKUP = "(?is)<(?:{})".format(
-    "|".join(
-        [
-            r"!--(?:-?>|.*?(?:--!?>|\z))",
-            rf"({_TEXT_ELEMENTS})(?={_NAME_END}){_ATTRIBUTES}.*?(?=</\1{_NAME_END}|\z)",
-            rf"img(?={_NAME_END}){_BEFORE_SRC}({_ATTRIBUTE}){_ATTRIBUTES}>",
-            rf"/?[a-z][^{_BLANK}/>]*+{_ATTRIBUTES}",
-            r"[!?/][^>]*+",
-        ]
-    )
-)
+_MARKUP = f"(?is)<(?:{_COMMENT}|{_TEXT_ELEMENT}|{_IMAGE}|{_OTHER_TAG}|{_DECLARATION})"
 _SRC_VALUE = rf"""(?is)\Asrc[{_BLANK}]*+=?+[{_BLANK}]*+(["']?+)(.*)\1\z"""
 
 # An entity, or the text between two. Inside an attribute, a name without its semicolon is no

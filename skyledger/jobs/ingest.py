@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import dated, utc_date
 from skyledger.operators.messages import (
-    conform_to_table,
     judge_messages,
     observation_columns,
-    parse_messages,
+    split_for_table,
     to_observations,
 )
 from skyledger.operators.verdicts import accepted, rejected, status
 from skyledger.scratch import materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
-from skyledger.sources.database import Database, append_observations, read_observations
+from skyledger.sources.database import (
+    Database,
+    append_observations,
+    prepare_table,
+    read_observations,
+)
 from skyledger.sources.files import read_saved_bodies
 from skyledger.sources.table import Load, Table
 
@@ -50,17 +54,6 @@ def _quarantine_rows(judged: DataFrame, *details: str) -> DataFrame:
     return rejected(judged).select(*_MESSAGE, "reason", *details, utc_date("received_at"))
 
 
-def quarantine_rejected(
-    messages: DataFrame,
-    quarantine: str,
-    dictionary: FieldDictionary = DEFAULT_DICTIONARY,
-    load: Load | None = None,
-) -> None:
-    """Append the rejected messages, with raw body and reason, to ``quarantine``."""
-    rows = _quarantine_rows(judge_messages(messages, dictionary))
-    Table(messages.sparkSession, quarantine).append(rows, load)
-
-
 def ingest_messages(
     messages: DataFrame,
     target: str,
@@ -73,9 +66,9 @@ def ingest_messages(
     Naming the ``load`` makes a retry harmless. Neither write shuffles; judging the input a second
     time for the quarantine costs less than caching all of it.
     """
-    observations = to_observations(messages, dictionary).transform(dated)
-    Table(messages.sparkSession, target).append(observations, load)
-    quarantine_rejected(messages, quarantine, dictionary, load)
+    spark = messages.sparkSession
+    Table(spark, target).append(dated(to_observations(messages, dictionary)), load)
+    Table(spark, quarantine).append(_quarantine_rows(judge_messages(messages, dictionary)), load)
 
 
 def ingest_checked(
@@ -90,25 +83,22 @@ def ingest_checked(
 
     The catalog gives no types, so target columns that no message fills are stored as null text.
     """
-    judged = conform_to_table(parse_messages(messages, dictionary), target_columns, dictionary)
-    known = observation_columns(dictionary)
-    filled = [name for name in known if name in target_columns or name in _IDS]
+    spark = messages.sparkSession
+    observations, refused = split_for_table(messages, target_columns, dictionary)
     # Spark ignores case in column names, so names that differ in nothing else are stored once.
     unused = {name.lower(): name for name in target_columns}
-    for name in (*known, "utc_date", "replayed"):
+    for name in (*observation_columns(dictionary), "utc_date", "replayed"):
         unused.pop(name.lower(), None)
     nulls = (F.lit(None).cast("string").alias(name) for name in unused.values())
-
-    spark = messages.sparkSession
-    Table(spark, target).append(accepted(judged).select(*filled, *nulls, utc_date()), load)
-    Table(spark, quarantine).append(_quarantine_rows(judged, "missing_columns"), load)
+    Table(spark, target).append(observations.select("*", *nulls), load)
+    Table(spark, quarantine).append(_quarantine_rows(refused, "missing_columns"), load)
 
 
 def account_for_messages(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
     """What became of every message, according to the tables of :func:`ingest_checked`."""
-    stored = Table(spark, target).read().drop("utc_date", "replayed")
-    values = [name for name, kind in stored.dtypes if name not in _IDS and kind != "string"]
-    written = sum((F.col(name).isNotNull().cast("int") for name in values), F.lit(0))
+    stored = Table(spark, target).read()
+    values = [name for name, kind in stored.dtypes if kind in ("double", "timestamp_ntz")]
+    written = sum(F.col(name).isNotNull().cast("int") for name in values)
     refused = Table(spark, quarantine).read().withColumn("columns_written", F.lit(0))
     return (
         stored.select(*_IDS, written.alias("columns_written"))
@@ -140,10 +130,22 @@ def replay_quarantine(
 
 
 def load_database(
-    messages: DataFrame, database: Database, dictionary: FieldDictionary = DEFAULT_DICTIONARY
+    messages: DataFrame,
+    database: Database,
+    quarantine: str,
+    dictionary: FieldDictionary = DEFAULT_DICTIONARY,
+    load: Load | None = None,
 ) -> None:
-    """Insert an observation per accepted message into a database. A retry adds no row."""
-    append_observations(to_observations(messages, dictionary), database)
+    """Insert an observation per accepted message into a database, and quarantine the others.
+
+    If the database's table lacks a reading column, only the messages that carry that reading are
+    rejected. A retry adds no row to the database, nor to the quarantine if the ``load`` is named.
+    """
+    spark = messages.sparkSession
+    columns = prepare_table(to_observations(messages, dictionary), database)
+    observations, refused = split_for_table(messages, columns, dictionary)
+    append_observations(observations, database)
+    Table(spark, quarantine).append(_quarantine_rows(refused, "missing_columns"), load)
 
 
 def reconcile_database(spark: SparkSession, database: Database) -> DataFrame:

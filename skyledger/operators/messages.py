@@ -14,9 +14,11 @@ from skyledger.functions.evaluation import once
 from skyledger.functions.numbers import NUMBER_PATTERN, castable
 from skyledger.functions.readings import dewpoint
 from skyledger.functions.times import period_start
-from skyledger.operators.verdicts import accepted, status
+from skyledger.operators.verdicts import accepted, rejected, status
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary, keys_by_column
 
+_IDENTITY = ("payload_id", "station_id", "timestamp_utc")
+
 # Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
 _PADDING = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -136,8 +138,7 @@ def parse_messages(
 
 def observation_columns(dictionary: FieldDictionary = DEFAULT_DICTIONARY) -> list[str]:
     """The columns of the observation table, in order."""
-    readings = keys_by_column(dictionary)
-    return ["payload_id", "station_id", "timestamp_utc", *readings, "dewpoint_temp"]
+    return [*_IDENTITY, *keys_by_column(dictionary), "dewpoint_temp"]
 
 
 def to_observations(
@@ -161,3 +162,24 @@ def conform_to_table(
     missing = F.when(F.col("reason").isNull(), F.nullif(F.concat_ws(",", *lacking), F.lit("")))
     reason = F.when(F.col("missing_columns").isNull(), F.col("reason")).otherwise("unknown_column")
     return parsed.withColumn("missing_columns", missing).withColumn("reason", reason)
+
+
+def split_for_table(
+    messages: DataFrame,
+    target_columns: Collection[str],
+    dictionary: FieldDictionary = DEFAULT_DICTIONARY,
+) -> tuple[DataFrame, DataFrame]:
+    """The observations that fit a target, with its readings only, and the messages that do not."""
+    lacking = [name for name in keys_by_column(dictionary) if name not in target_columns]
+    kept = [
+        name
+        for name in observation_columns(dictionary)
+        if name in target_columns or name in _IDENTITY
+    ]
+    whole = parse_messages(messages, dictionary)
+    # The verdict needs only the readings that the target lacks, and the source of the dew point.
+    decisive = add_dewpoint(with_readings(messages, dictionary, sorted({*lacking, "vp"})))
+    return (
+        accepted(conform_to_table(whole, target_columns, dictionary)).select(kept),
+        rejected(conform_to_table(decisive, target_columns, dictionary)),
+    )

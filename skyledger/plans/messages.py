@@ -52,9 +52,9 @@ def replay_quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_observation_database(spark: SparkSession, folder: str) -> DataFrame:
     """What an embedded database holds per station and day after loading all messages into it."""
-    network = Network(spark, folder)
+    network, quarantine = Network(spark, folder), new_folder(spark, "quarantine")
     with embedded_database(spark) as database:
-        ingest.load_database(network.messages(), database, network.dictionary())
+        ingest.load_database(network.messages(), database, quarantine, network.dictionary())
         return materialize(ingest.reconcile_database(spark, database))
 
 

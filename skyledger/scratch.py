@@ -1,6 +1,7 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,20 +40,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _persist_coalesced(rows: DataFrame) -> None:
+    """By default a cache keeps every shuffle partition, however small, and each becomes a file."""
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_COALESCE_CACHES)
+        settings.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHES, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lineage is kept, so lost parts are rebuilt."""
     if rows.is_cached:
         yield rows
         return
-    # By default a cache keeps every shuffle partition, however small, and each becomes a file.
-    settings = rows.sparkSession.conf
-    before = settings.get(_COALESCE_CACHES)
-    settings.set(_COALESCE_CACHES, "true")
-    try:
-        rows.persist()
-    finally:
-        settings.set(_COALESCE_CACHES, before)
+    _persist_coalesced(rows)
     try:
         yield rows
     finally:

@@ -16,6 +16,7 @@ from skyledger.scratch import cached
 OBSERVATION_TABLE = "weather_10sec"
 
 _KEY = "payload_id"
+_NON_FINITE = "non_finite"
 _SQL_TYPES = {
     "bigint": "BIGINT NOT NULL",
     "timestamp_ntz": "TIMESTAMP",
@@ -76,23 +77,32 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             _connect(spark, url, {"drop": "true"})
 
 
-def _create_table(rows: DataFrame, database: Database) -> None:
-    """Create the table unless it exists. Spark's writer cannot declare a primary key."""
-    columns = ", ".join(f'"{name}" {_SQL_TYPES[kind]}' for name, kind in rows.dtypes)
-    with _connect(rows.sparkSession, database.url, database.properties) as connection:
-        statement = connection.createStatement()
-        try:
-            statement.executeQuery(f"SELECT 1 FROM {database.table} WHERE 1 = 0").close()
-        except Py4JJavaError:
-            statement.execute(f'CREATE TABLE {database.table} ({columns}, PRIMARY KEY ("{_KEY}"))')
-
-
 def _reader(spark: SparkSession, database: Database) -> DataFrameReader:
     return spark.read.format("jdbc").options(
         **database.properties, url=database.url, fetchsize=_ROWS_PER_BATCH, preferTimestampNTZ=True
     )
 
 
+def prepare_table(observations: DataFrame, database: Database) -> list[str]:
+    """The columns of the database's table, which is created for ``observations`` if it is missing.
+
+    Spark's writer could create it too, but not with a primary key.
+    """
+    spark = observations.sparkSession
+    notes = [] if database.stores_non_finite else [(_NON_FINITE, "string")]
+    layout = ", ".join(f'"{name}" {_SQL_TYPES[kind]}' for name, kind in observations.dtypes + notes)
+    with _connect(spark, database.url, database.properties) as connection:
+        statement = connection.createStatement()
+        try:
+            statement.executeQuery(f"SELECT 1 FROM {database.table} WHERE 1 = 0").close()
+        except Py4JJavaError:
+            statement.execute(f'CREATE TABLE {database.table} ({layout}, PRIMARY KEY ("{_KEY}"))')
+    columns = _reader(spark, database).load(dbtable=database.table).columns
+    if lacking := sorted({_KEY, "station_id", *dict(notes)} - set(columns)):
+        raise ValueError(f"Add the columns {', '.join(lacking)} to {database.table}")
+    return columns
+
+
 def read_observations(spark: SparkSession, database: Database) -> DataFrame:
     """The database's table, read over parallel connections by ranges of its key."""
     extent = f'SELECT MIN("{_KEY}") AS low, MAX("{_KEY}") AS high FROM {database.table}'
@@ -113,17 +123,16 @@ def _set_aside_non_finite(observations: DataFrame) -> DataFrame:
             value, is_finite = F.col(name), F.abs(name) < math.inf
             finite[name] = F.when(is_finite, value)
             notes.append(F.when(~is_finite, F.concat(F.lit(f"{name}="), value)))
-    return observations.withColumns({**finite, "non_finite": F.concat_ws(",", *notes)})
+    return observations.withColumns({**finite, _NON_FINITE: F.concat_ws(",", *notes)})
 
 
 def append_observations(observations: DataFrame, database: Database) -> None:
-    """Insert the observations whose ``payload_id`` the table does not hold yet.
+    """Insert the observations whose ``payload_id`` the prepared table does not hold yet.
 
     Each connection commits once. If an executor is lost just after its commit, the primary key
     stops the repeated task, and the next attempt inserts only what is still missing.
     """
     rows = observations if database.stores_non_finite else _set_aside_non_finite(observations)
-    _create_table(rows, database)
     with cached(rows):
         low, high = rows.agg(F.min(_KEY), F.max(_KEY)).first()
         if low is None:

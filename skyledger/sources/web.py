@@ -40,7 +40,7 @@ class HttpClient:
     """How requests are made. At most ``tasks * threads`` of them are in flight at once.
 
     ``credentials`` are a user and password for basic authentication; they do not follow
-    redirects. ``handlers`` are extra ``urllib`` handlers, for instance for a proxy.
+    redirects. ``handlers`` are extra ``urllib`` handlers, for instance for cookies.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
@@ -55,6 +55,7 @@ class HttpClient:
         opener = urllib.request.OpenerDirector()
         for handler in (
             *self.handlers,
+            urllib.request.ProxyHandler(),
             urllib.request.HTTPHandler(),
             urllib.request.HTTPSHandler(),
             urllib.request.UnknownHandler(),

@@ -45,7 +45,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_statement(result, name: str, folder) -> int:
-    """Compare a DataFrame with the SQL statement ``name`` over ``folder``; return the row count."""
+    """Compare Spark or Arrow rows with the statement ``name`` over ``folder``, and count them."""
     expected = duckdb_over(folder).sql(statement(name)).to_arrow_table()
-    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(result if isinstance(result, pa.Table) else result.toArrow(), expected)
     return expected.num_rows

@@ -6,6 +6,7 @@ from skyledger import schemas
 from skyledger.jobs.ingest import load_database
 from skyledger.sources import database as module
 from skyledger.sources.database import Database, embedded_database, read_observations
+from skyledger.sources.table import Table
 from tests.networks import START
 
 
@@ -16,42 +17,66 @@ def database(spark):
 
 
 @pytest.fixture
-def messages(frame):
-    return lambda ids, body=b"RH=1": frame([(n, 1, START, body) for n in ids], schemas.MESSAGES)
+def load(frame, database, tmp_path):
+    def load_messages(ids, body=b"RH=1"):
+        messages = frame([(n, 1, START, body) for n in ids], schemas.MESSAGES).coalesce(1)
+        load_database(messages, database, str(tmp_path))
+
+    return load_messages
 
 
 def stored_ids(spark, database):
     return sorted(row.payload_id for row in read_observations(spark, database).collect())
 
 
-def test_repeated_and_overlapping_loads_double_nothing(spark, database, messages):
+def test_repeated_and_overlapping_loads_double_nothing(spark, database, load):
     for ids in ([1, 3], [1, 3], [0, 1, 2, 3, 4]):
-        load_database(messages(ids), database)
+        load(ids)
     assert stored_ids(spark, database) == [0, 1, 2, 3, 4]
 
 
-def test_a_load_recovers_when_a_task_finds_its_rows_committed(
-    spark, database, messages, monkeypatch
-):
-    load_database(messages([1]), database)
+def test_a_load_recovers_when_a_task_finds_its_rows_committed(spark, database, load, monkeypatch):
+    load([1])
     stale_views = [read_observations(spark, database).limit(0)]
     monkeypatch.setattr(
         module,
         "read_observations",
         lambda *arguments: stale_views.pop() if stale_views else read_observations(*arguments),
     )
-    load_database(messages([1, 2]).coalesce(1), database)
+    load([1, 2])
     assert not stale_views
     assert stored_ids(spark, database) == [1, 2]
 
 
-def test_values_that_the_database_cannot_hold_are_noted_beside_the_row(spark, database, messages):
-    load_database(messages([1], b"RH=-inf,VP_mbar=0,BattV=-7999"), database)
+def test_values_that_the_database_cannot_hold_are_noted_beside_the_row(spark, database, load):
+    load([1], b"RH=-inf,VP_mbar=0,BattV=-7999")
     row = read_observations(spark, database).first()
     assert (row.timestamp_utc, row.humidity, row.vp, row.batt_v) == (START, None, 0.0, -7999.0)
     assert row.non_finite == "humidity=-Infinity,dewpoint_temp=NaN"
 
 
+def test_a_narrower_table_turns_away_only_the_messages_that_do_not_fit(
+    spark, frame, database, load, tmp_path
+):
+    columns = "payload_id bigint, station_id bigint, timestamp_utc timestamp_ntz, humidity double"
+    frame([], f"{columns}, non_finite string, remark int").write.jdbc(
+        database.url, database.table, properties=dict(database.properties)
+    )
+    load([1], b"RH=1")
+    load([2], b"RH=1,WS_ms=3")
+    assert stored_ids(spark, database) == [1]
+    refused = Table(spark, str(tmp_path)).read().select("payload_id", "missing_columns")
+    assert refused.collect() == [(2, "wind_speed")]
+
+
+def test_a_table_without_the_key_is_refused(frame, database, load):
+    frame([], "humidity double").write.jdbc(
+        database.url, database.table, properties=dict(database.properties)
+    )
+    with pytest.raises(ValueError, match="payload_id, station_id"):
+        load([1])
+
+
 def test_settings_come_from_the_environment_and_the_password_is_never_shown():
     # Made-up credentials.
     login = {"PGUSER": "observer", "PGPASSWORD": "made-up-password"}

@@ -4,6 +4,7 @@ import re
 
 from skyledger import schemas
 from skyledger.operators import coverage, links, messages, pressure, quality, responses, rollups
+from skyledger.operators.joins import splittable
 from skyledger.sources.feeds import read_feed, valid_ranges
 
 # The JVM leaves longer methods to its interpreter.
@@ -57,6 +58,17 @@ def test_both_levels_of_a_blocked_window_share_one_scan(sample):
     assert final_plan.count("FileScan") == 1
 
 
+def test_spark_splits_a_skewed_join_with_an_aggregate_once_it_is_splittable(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(200_000).selectExpr("id", "if(id < 1000, id, 0) AS key")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key").selectExpr("sum(id * count)")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample, static_plans):
     ranges = valid_ranges(sample.sensor_fields())
     debug = spark._jvm.org.apache.spark.sql.execution.debug.package

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what its statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.plans import streams
@@ -12,17 +14,37 @@ STATED = [name for name in QUERIES if name in statement_names()]
 BATCH = [name for name in STATED if QUERIES[name].__module__ != streams.__name__]
 
 
-def run(name, network):
-    return QUERIES[name](network.spark, network.folder)
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def run(request, outcomes):
+    """Gives a query's rows. Tiny jobs leave most cores idle, so a test's queries run together."""
+    test = request.node.originalname
+    cases = [item for item in request.session.items if item.function is request.function]
+    names = [case.callspec.params["name"] for case in cases]
+
+    def rows_of(name, network):
+        return QUERIES[name](network.spark, network.folder).toArrow()
+
+    def result(name, network):
+        if test not in outcomes:
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {other: pool.submit(rows_of, other, network) for other in names}
+        return outcomes[test][name].result()
+
+    return result
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_network(name, sample):
+def test_on_the_sample_network(run, name, sample):
     assert_matches_statement(run(name, sample), name, sample.folder)
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_boundaries_ties_and_corrupt_rows(name, awkward):
+def test_on_boundaries_ties_and_corrupt_rows(run, name, awkward):
     assert assert_matches_statement(run(name, awkward), name, awkward.folder) > 0
 
 
@@ -42,11 +64,11 @@ def test_on_boundaries_ties_and_corrupt_rows(name, awkward):
         "stream_push_poll_match",
     ],
 )
-def test_with_the_strategies_for_huge_tables(name, awkward, as_if_huge):
+def test_with_the_strategies_for_huge_tables(run, name, awkward, as_if_huge):
     as_if_huge()
     assert_matches_statement(run(name, awkward), name, awkward.folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(name, empty):
-    assert run(name, empty).collect() == []
+def test_empty_tables_give_no_rows(run, name, empty):
+    assert run(name, empty).num_rows == 0
