@@ -13,7 +13,7 @@ from skyledger.operators.messages import (
     split_for_table,
     to_observations,
 )
-from skyledger.operators.verdicts import accepted, rejected, status
+from skyledger.operators.verdicts import rejected, status
 from skyledger.scratch import materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.database import (
@@ -90,7 +90,7 @@ def ingest_checked(
     for name in (*observation_columns(dictionary), "utc_date", "replayed"):
         unused.pop(name.lower(), None)
     nulls = (F.lit(None).cast("string").alias(name) for name in unused.values())
-    Table(spark, target).append(observations.select("*", *nulls), load)
+    Table(spark, target).append(dated(observations.select("*", *nulls)), load)
     Table(spark, quarantine).append(_quarantine_rows(refused, "missing_columns"), load)
 
 
