@@ -101,6 +101,32 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, *columns: str) -> DataF
     return reduce(DataFrame.union, [*settled, pending]).drop(*ordering.block_names)
 
 
+def _join_pieces(pieces: DataFrame, window: WindowSpec, value: Column) -> DataFrame:
+    """Join adjacent pieces of runs within each block, and mark those that open or close it."""
+    # Finished runs may lie between the two edges of a finer block, so only the piece that opened
+    # it can continue the piece before.
+    opens, through = F.col("_opens"), F.col("_through")
+    joins_previous = opens & value.eqNullSafe(F.lag(value).over(window))
+    joins_next = value.eqNullSafe(F.lead(F.when(opens, value)).over(window))
+    marked = pieces.withColumns(
+        {
+            "_starts": ~joins_previous,
+            "_ends": ~joins_next,
+            "_closes": F.lead(value).over(window).isNull(),
+            "_through": F.sum("length").over(_so_far(window)),
+        }
+    )
+    # The last piece of a run is made to stand for all of it, which takes no second sort.
+    head = F.struct("first", (through - F.col("length")).alias("preceded_by"))
+    run_head = F.last(F.when(F.col("_starts"), head), ignorenulls=True).over(_so_far(window))
+    whole_run = {
+        "first": F.col("_head.first"),
+        "length": through - F.col("_head.preceded_by"),
+        "_opens": F.col("_head.preceded_by") == 0,
+    }
+    return marked.withColumn("_head", run_head).where("_ends").withColumns(whole_run)
+
+
 def collapse_runs(
     rows: DataFrame, ordering: Ordering, value: str, *, inner_runs: bool = True
 ) -> DataFrame:
@@ -111,69 +137,38 @@ def collapse_runs(
     those that lie inside one.
     """
     position = F.struct(*ordering.columns)
-    pending = ordering.with_blocks(rows).select(
-        *ordering.levels()[0],
-        *ordering.columns,
-        value,
-        position.alias("first"),
-        F.lit(1).cast("long").alias("length"),
-        F.lit(True).alias("_opens"),
+    pending = ordering.with_blocks(rows).withColumns(
+        {"first": position, "length": F.lit(1), "_opens": F.lit(True)}
     )
     result = [*ordering.keys, value, "first", position.alias("last"), "length"]
-    own, opens = F.col(value), F.col("_opens")
-    at_edge = opens | F.col("_closes")
-    settled = []
+    at_edge = F.col("_opens") | F.col("_closes")
+    inner = []
     for depth, partition in enumerate(ordering.levels()):
         if depth:
-            settled.append(pending.where(~at_edge).select(result))
+            inner.append(pending.where(~at_edge).select(result))
             pending = pending.where(at_edge)
         window = Window.partitionBy(*partition).orderBy(*ordering.columns)
-        # Settled runs may lie between the two edges of a block, so only its opening run can
-        # continue the run before it.
-        joins_previous = opens & own.eqNullSafe(F.lag(own).over(window))
-        joins_next = own.eqNullSafe(F.lead(F.when(opens, own)).over(window))
-        through = F.col("_through")
-        head = F.struct("first", (through - F.col("length")).alias("preceded_by"))
-        run_head = F.last(F.when(F.col("_starts"), head), ignorenulls=True).over(_so_far(window))
-        # The last piece of a run stands for all of it, which takes no second sort.
-        pending = (
-            pending.withColumns(
-                {
-                    "_starts": ~joins_previous,
-                    "_ends": ~joins_next,
-                    "_closes": F.lead(own).over(window).isNull(),
-                    "_through": F.sum("length").over(_so_far(window)),
-                }
-            )
-            .withColumn("_head", run_head)
-            .where("_ends")
-            .withColumns(
-                {
-                    "first": F.col("_head.first"),
-                    "length": through - F.col("_head.preceded_by"),
-                    "_opens": F.col("_head.preceded_by") == 0,
-                }
-            )
-        )
-    return reduce(DataFrame.union, [pending.select(result), *(settled if inner_runs else [])])
+        pending = _join_pieces(pending, window, F.col(value))
+    return reduce(DataFrame.union, [pending.select(result), *(inner if inner_runs else [])])
+
+
+def _rows_before(rows: DataFrame, levels: list[list[str]]) -> DataFrame:
+    """For each block of the first of ``levels``, how many of its group's rows come ``_before``."""
+    block, parent, *coarser = levels
+    through = F.sum("count").over(_so_far(Window.partitionBy(*parent).orderBy(block[-1])))
+    offsets = rows.groupBy(*block).count().withColumn("_in_parent", through - F.col("count"))
+    if not coarser:
+        return offsets.select(*block, F.col("_in_parent").alias("_before"))
+    before = (F.col("_before") + F.col("_in_parent")).alias("_before")
+    return offsets.join(_rows_before(rows, levels[1:]), parent).select(*block, before)
 
 
 def number_rows(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Add ``name``, which counts each group's rows from 1. The rows are read once per level."""
-    rows = ordering.with_blocks(rows)
-    levels = ordering.levels()
-    window = Window.partitionBy(*levels[0]).orderBy(*ordering.columns)
-    numbered = rows.withColumn(name, F.row_number().over(window).cast("long"))
-    for finer, coarser in zip(levels, levels[1:]):
-        through = F.sum("count").over(_so_far(Window.partitionBy(*coarser).orderBy(finer[-1])))
-        earlier = (through - F.col("count")).alias("_earlier")
-        offsets = rows.groupBy(*finer).count().select(*finer, earlier)
-        numbered = (
-            numbered.join(offsets, finer)
-            .withColumn(name, F.col(name) + F.col("_earlier"))
-            .drop("_earlier")
-        )
-    return numbered.drop(*ordering.block_names)
+    blocked, levels = ordering.with_blocks(rows), ordering.levels()
+    in_block = F.row_number().over(Window.partitionBy(*levels[0]).orderBy(*ordering.columns))
+    numbered = blocked.join(_rows_before(blocked, levels), levels[0])
+    return numbered.select(*rows.columns, (F.col("_before") + in_block).alias(name))
 
 
 def label_sessions(spans: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
