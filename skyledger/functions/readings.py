@@ -34,6 +34,11 @@ def is_non_negative(name: str) -> Column:
     return (F.col(name) >= 0) & (F.col(name) < math.inf)
 
 
+def saturation_mbar(celsius: Column) -> Column:
+    """The vapour pressure at which air of that temperature is saturated."""
+    return _MAGNUS_MBAR * F.exp(F.try_divide(_MAGNUS_SLOPE * celsius, celsius + _MAGNUS_CELSIUS))
+
+
 def dewpoint(vapour_mbar: Column) -> Column:
     """Dew point in degrees Celsius: null without a vapour pressure, NaN for an impossible one."""
     saturation = F.ln(vapour_mbar / _MAGNUS_MBAR)

@@ -46,6 +46,32 @@ def reporting_gaps(archive: DataFrame, stations: DataFrame, intervals: int = 3)
     )
 
 
+def held_back_bursts(messages: DataFrame, stations: DataFrame) -> DataFrame:
+    """Seconds in which a station delivered several different messages after missing as many turns.
+
+    Messages carry no time of their own, so all of a burst is stored under its time of arrival.
+    ``held_back`` of them were really due earlier, the first of them at ``first_due_at``.
+    """
+    arrivals = messages.groupBy(
+        "station_id", period_start("received_at", 1).alias("timestamp_utc")
+    ).agg(F.count_distinct(F.unhex(F.sha2("body", 256))).alias("bodies"))
+    order = Ordering.by_time(["station_id"], "timestamp_utc")
+    time, before = F.col("timestamp_utc"), F.col("previous.timestamp_utc")
+    missed_turns = F.floor(seconds_between(before, time) / _interval_s() - 0.5)
+    return (
+        with_station(with_neighbours(arrivals, order, "timestamp_utc"), stations, "interval_s")
+        .where((F.col("bodies") > 1) & (missed_turns > 0))
+        .withColumn("held_back", F.least(F.col("bodies") - 1, missed_turns))
+        .select(
+            "station_id",
+            "timestamp_utc",
+            before.alias("previous_arrival"),
+            "held_back",
+            (time - seconds(F.col("held_back") * _interval_s())).alias("first_due_at"),
+        )
+    )
+
+
 def daily_completeness(archive: DataFrame, stations: DataFrame) -> DataFrame:
     """The share of its reporting slots that each registered station filled on each archive day."""
     slot = F.floor(second_of_day(F.col("timestamp_utc")) / _interval_s())

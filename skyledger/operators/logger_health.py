@@ -6,15 +6,36 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import period_start, seconds_between, utc_date
 from skyledger.operators.medians import order_statistics
 from skyledger.operators.polled import with_utc_time
-from skyledger.operators.responses import accepted_polls
+from skyledger.operators.responses import accepted_polls, judge_responses
 from skyledger.operators.sequences import Ordering, collapse_runs, number_rows, with_neighbours
 from skyledger.scratch import materialize
 
+_REASONS = ("no_reply", "bad_json", "no_record", "missing_key")
+
 
 def _poll_order(responses: DataFrame) -> Ordering:
     return Ordering.by_arrival(responses, "polled_at", "response_id")
 
 
+def daily_health(responses: DataFrame) -> DataFrame:
+    """Per station and day: polls, their failures by reason, and the distinct records they got."""
+    reason = F.col("reason")
+    record = F.when(reason.isNull(), F.struct("timestamp", "no")).alias("record")
+    return (
+        judge_responses(responses)
+        .select("response_id", "station_id", utc_date("polled_at"), "http_status", reason, record)
+        .distinct()
+        .groupBy("station_id", "utc_date")
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(reason.isNull()).alias("accepted"),
+            *(F.count_if(reason == name).alias(name) for name in _REASONS),
+            F.count_if(F.col("http_status") != 200).alias("http_errors"),
+            F.count_distinct("record").alias("records"),
+        )
+    )
+
+
 def layout_history(responses: DataFrame) -> DataFrame:
     """One numbered version per run of polls in which a logger described the same field list."""
     order = _poll_order(responses)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.readings import exceeds, is_usable, usable
+from skyledger.functions.readings import exceeds, is_usable, saturation_mbar, usable
 from skyledger.functions.times import HOUR_S, dated, seconds
 from skyledger.operators.medians import order_statistics
 from skyledger.operators.readings import time_series, usable_readings
@@ -134,6 +134,22 @@ def stuck_sensors(
     )
 
 
+def humidity_cross_check(archive: DataFrame, max_difference: float = 5.0) -> DataFrame:
+    """Rows whose humidity disagrees with the one that their vapour pressure and temperature imply.
+
+    The dew point rests on the vapour pressure alone, so this is the only check on it within a
+    row. ``max_difference`` is in percentage points.
+    """
+    sensors = ["temperature", "vp", "humidity"]
+    implied = 100 * F.try_divide("vp", saturation_mbar(F.col("temperature")))
+    return (
+        archive.where(is_usable("temperature") & is_usable("vp") & is_usable("humidity"))
+        .select("payload_id", "station_id", "timestamp_utc", *sensors)
+        .withColumn("implied_humidity", implied)
+        .where(F.abs(F.col("implied_humidity") - F.col("humidity")) > max_difference)
+    )
+
+
 def maintenance_report(
     archive: DataFrame, low_battery_v: float = 11.5, max_tilt_deg: float = 2.0
 ) -> DataFrame:

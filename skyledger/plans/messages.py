@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs import archive, ingest
-from skyledger.operators import message_health, messages, tokens
+from skyledger.operators import coverage, message_health, messages, tokens
 from skyledger.scratch import materialize, new_folder
 from skyledger.sensors import READING_COLUMNS
 from skyledger.sources.database import OBSERVATION_TABLE, embedded_database
@@ -89,6 +89,12 @@ def resent_messages(spark: SparkSession, folder: str) -> DataFrame:
     return message_health.resends(Network(spark, folder).messages())
 
 
+def held_back_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of delayed messages, which are stored under a later time than they were due."""
+    network = Network(spark, folder)
+    return coverage.held_back_bursts(network.messages(), network.stations())
+
+
 def sensor_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors each station really sends, since when and how reliably."""
     network = Network(spark, folder)

@@ -53,6 +53,11 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stuck_sensors(Network(spark, folder).archive())
 
 
+def humidity_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose humidity, vapour pressure and temperature cannot all be right."""
+    return quality.humidity_cross_check(Network(spark, folder).archive())
+
+
 def resample_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's temperature on a ten-minute grid, bridging gaps of up to an hour."""
     return coverage.resample(Network(spark, folder).archive(), "temperature")

@@ -10,6 +10,8 @@ from skyledger.scratch import cached
 from skyledger.sources.table import LAST_DAY, Load, Table, days_of
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
+_PUSH = ["station_id", "payload_id", "received_at"]
+
 
 def outage_stream(
     messages: DataFrame,
@@ -44,6 +46,21 @@ def read_outages(spark: SparkSession, target: str) -> DataFrame:
     return liveness.outages(Table(spark, target).read())
 
 
+def _match_arrivals(arrivals: DataFrame, polls: Table, pushes: Table, load: Load) -> None:
+    """Offer new pushes to all polls, and stored pushes to the new polls."""
+    polled_at, reach = F.col("polled_at"), seconds(liveness.MATCH_WITHIN_S)
+    new_polls = arrivals.where(polled_at.isNotNull())
+    new_pushes = arrivals.where(polled_at.isNull()).select(*_PUSH, "utc_date")
+    days = days_of(arrivals, polled_at - reach, "utc_date", F.col("received_at") + reach)
+
+    all_polls = new_polls.unionByName(polls.read(days, like=new_polls))
+    stored_pushes = liveness.pushes_before(new_polls, pushes.read(days, like=new_pushes))
+    with cached(stored_pushes):
+        offered = new_pushes.unionByName(stored_pushes)
+        polls.rewrite(liveness.with_latest_push(all_polls, offered), load=load)
+    pushes.append(new_pushes, load)
+
+
 def push_poll_stream(
     messages: DataFrame,
     responses: DataFrame,
@@ -57,27 +74,16 @@ def push_poll_stream(
     corrected when a better push comes. The ids and times of pushes are kept beside the
     checkpoint for the polls that are still to come.
     """
-    polled_at, received_at = F.col("polled_at"), F.col("received_at")
-    reach = seconds(liveness.MATCH_WITHIN_S)
     answered = F.col("http_status").eqNullSafe(200).alias("poll_answered")
     polled = responses.select("response_id", "station_id", "polled_at", answered)
-    pushed = messages.select("station_id", "payload_id", "received_at")
+    pushed = messages.select(*_PUSH)
     both_feeds = polled.unionByName(pushed, allowMissingColumns=True)
-    arrivals = dated(both_feeds, F.coalesce(polled_at, received_at))
+    arrivals = dated(both_feeds, F.coalesce("polled_at", "received_at"))
 
     def process(batch: DataFrame, load: Load) -> None:
         polls = Table(batch.sparkSession, target)
         pushes = Table(batch.sparkSession, f"{checkpoint}/pushes")
         with cached(batch):
-            new_polls = batch.where(polled_at.isNotNull())
-            new_pushes = batch.where(polled_at.isNull()).select(*pushed.columns, "utc_date")
-            days = days_of(batch, polled_at - reach, "utc_date", received_at + reach)
-            earlier_pushes = liveness.pushes_before(new_polls, pushes.read(days, like=new_pushes))
-            matched = liveness.with_latest_push(
-                new_polls.unionByName(polls.read(days, like=new_polls)),
-                new_pushes.unionByName(earlier_pushes),
-            )
-            polls.rewrite(matched, load=load)
-            pushes.append(new_pushes, load)
+            _match_arrivals(batch, polls, pushes, load)
 
     return start_stream(arrivals, process, checkpoint, interval_s)
