@@ -1,9 +1,9 @@
 """Image sources in HTML, found with Spark's own string functions."""
 
-import json
 from html.entities import html5
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Elements whose content is text, however much it looks like markup.
@@ -31,9 +31,6 @@ _SRC_VALUE = rf"""(?is)\Asrc[{_BLANK}]*+=?+[{_BLANK}]*+(["']?+)(.*)\1\z"""
 # entity before '=', as in '?a=1&copy=2'; taking the '=' along keeps it from being found.
 _PIECE = r"&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}*+[;=]?|[^&]++"
 
-# Spark searches a map from its start, so the one entity that addresses often hold comes first.
-_NAMED_ENTITIES = json.dumps({"amp;": "&", **html5})
-
 # HTML reads the numbers of these control characters as Windows-1252.
 _CONTROLS = bytes(range(0x80, 0xA0))
 _CONTROLS_AS_READ = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in _CONTROLS)
@@ -54,23 +51,30 @@ def _numbered_character(entity: Column) -> Column:
     return F.translate(character, _CONTROLS.decode("latin-1"), _CONTROLS_AS_READ)
 
 
-def _decode_piece(piece: Column) -> Column:
-    names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string, string>")
-    decoded = F.when(piece.rlike(r"\A&#."), _numbered_character(piece)).when(
-        piece.startswith("&"), names[F.substr(piece, F.lit(2))]
-    )
-    return F.coalesce(decoded, piece)
+def named_entities(spark: SparkSession) -> Column:
+    """The map of HTML's named entities. As a literal, it would fill pages of every query plan."""
+    # Spark searches a map from its start, so the one entity that addresses often hold comes first.
+    entries = list({"amp;": "&", **html5}.items())
+    table = pa.table({"entities": pa.array([entries], pa.map_(pa.string(), pa.string()))})
+    return spark.createDataFrame(table).scalar()
+
+
+def decode_entities(value: Column, entities: Column) -> Column:
+    """An attribute value decoded, given a column that holds the :func:`named_entities`."""
 
+    def decode(piece: Column) -> Column:
+        character = F.when(piece.rlike(r"\A&#."), _numbered_character(piece)).when(
+            piece.startswith("&"), entities[F.substr(piece, F.lit(2))]
+        )
+        return F.coalesce(character, piece)
 
-def decode_entities(value: Column) -> Column:
-    """An attribute value with its named and numbered entities decoded."""
     pieces = F.regexp_extract_all(value, F.lit(_PIECE), 0)
-    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    decoded = F.array_join(F.transform(pieces, decode), "")
     return F.when(value.contains("&"), decoded).otherwise(value)
 
 
-def image_sources(html: Column) -> Column:
+def image_sources(html: Column, entities: Column) -> Column:
     """The first ``src`` of every ``img`` element, decoded but untrimmed, in document order."""
     attributes = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
     values = F.transform(attributes, lambda attribute: F.regexp_extract(attribute, _SRC_VALUE, 2))
-    return F.transform(values, decode_entities)
+    return F.transform(values, lambda value: decode_entities(value, entities))

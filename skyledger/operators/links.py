@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
-from skyledger.functions.markup import image_sources
+from skyledger.functions.markup import image_sources, named_entities
 from skyledger.functions.urls import file_name, resolve, url_parts
 
 CHART_PAGE = 0
@@ -50,7 +50,12 @@ def has_loaded(page_rank: int) -> Column:
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the array of its image ``sources``, so that no page text is shuffled."""
-    return pages.withColumn("sources", once(image_sources(F.col("html")))).drop("html")
+    return (
+        pages.withColumn("_entities", named_entities(pages.sparkSession))
+        .withColumn("sources", image_sources(F.col("html"), F.col("_entities")))
+        .drop("html", "_entities")
+        .withColumn("sources", once(F.col("sources")))
+    )
 
 
 def gate_pages(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT station_id, column_name, pass + 1, total,
            [v FOR v IN remaining IF abs(v - mean) <= 3 * deviation + 1e-9] AS clipped
-    FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS deviation FROM passes)
+    FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS deviation
+          FROM passes)
     WHERE len(clipped) < len(remaining)
 )
 SELECT station_id, column_name, pass AS rounds, len(remaining) AS kept, total - kept AS removed,

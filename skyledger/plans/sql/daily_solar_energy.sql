@@ -8,7 +8,8 @@ WITH points AS (
     FROM points WINDOW series AS (PARTITION BY station_id ORDER BY timestamp_utc)
 )
 SELECT station_id, (timestamp_utc + to_minutes(coalesce(utc_offset_min, 0)))::DATE AS local_date,
-       count(*) AS segments, sum(length_s) AS covered_s, sum(mean_flux * length_s / 1e6) AS energy_mj
+       count(*) AS segments, sum(length_s) AS covered_s,
+       sum(mean_flux * length_s / 1e6) AS energy_mj
 FROM segments LEFT JOIN stations USING (station_id)
 WHERE length_s <= 7200
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH headers AS (
-    SELECT response_id, json_extract(document, '$.head.fields[*]') AS fields FROM ${judged_responses}
+    SELECT response_id, json_extract(document, '$.head.fields[*]') AS fields
+    FROM ${judged_responses}
 )
 SELECT response_id, generate_subscripts(fields, 1)::INT - 1 AS field_pos,
        unnest(fields) ->> '$.name' AS name

@@ -1,5 +1,6 @@
 SELECT response_id,
-       CASE WHEN json_type(record, '$.time') = 'VARCHAR' THEN record ->> '$.time' END AS "timestamp",
+       CASE WHEN json_type(record, '$.time') = 'VARCHAR'
+            THEN record ->> '$.time' END AS "timestamp",
        CASE WHEN json_type(record, '$.no') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(record ->> '$.no' AS BIGINT) END AS "no",
        CASE WHEN json_type(record, '$.vals') = 'ARRAY'

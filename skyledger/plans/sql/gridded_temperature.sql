@@ -6,7 +6,8 @@ WITH bands AS (
 ), distances AS (
     SELECT station_id, node_lat, node_lon, 2 * 6371 * asin(least(list_distance(point, [
                cos(radians(node_lat)) * cos(radians(node_lon)),
-               cos(radians(node_lat)) * sin(radians(node_lon)), sin(radians(node_lat))]) / 2, 1)) AS km
+               cos(radians(node_lat)) * sin(radians(node_lon)),
+               sin(radians(node_lat))]) / 2, 1)) AS km
     FROM nodes
 )
 SELECT node_lat, node_lon, hour_start, count(*) AS stations,

@@ -4,7 +4,8 @@ WITH texts AS (
 ), readings AS (
     SELECT response_id AS id, column_name,
            CASE WHEN strlen(bare) = length(bare) AND regexp_full_match(bare,
-               '(?i)[+-]?(nan|inf|infinity|(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
+               '(?i)[+-]?(nan|inf|infinity|'
+               || '(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
            THEN replace(bare, '_', '')::DOUBLE ELSE number_value END AS reading
     FROM texts JOIN sensor_fields ON name = sensor_key
 )

@@ -13,6 +13,7 @@ WITH tokens AS (
 SELECT payload_id, station_id, received_at, token_pos::INT AS token_pos, token, key, value,
        column_name,
        CASE WHEN strlen(bare) = length(bare) AND regexp_full_match(bare,
-           '(?i)[+-]?(nan|inf|infinity|(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
+           '(?i)[+-]?(nan|inf|infinity|'
+               || '(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
        THEN replace(bare, '_', '')::DOUBLE END AS reading
 FROM pairs LEFT JOIN sensor_fields ON key = sensor_key

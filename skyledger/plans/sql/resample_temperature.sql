@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT *, lead(timestamp_utc) OVER series AS next_time, lead(temperature) OVER series AS next_value,
+    SELECT *, lead(timestamp_utc) OVER series AS next_time,
+           lead(temperature) OVER series AS next_value,
            time_bucket(INTERVAL 10 MINUTE, timestamp_utc) AS origin
     FROM ${temperature_series}
     WINDOW series AS (PARTITION BY station_id ORDER BY timestamp_utc)

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT site_id, station_id, timestamp_utc, strikes, dist,
            coalesce(timestamp_utc > INTERVAL 30 MINUTE
-               + lag(timestamp_utc) OVER (PARTITION BY site_id ORDER BY timestamp_utc), true) AS is_new
+               + lag(timestamp_utc) OVER (PARTITION BY site_id ORDER BY timestamp_utc), true)
+               AS is_new
     FROM ${ingest_observations} JOIN stations USING (station_id)
     WHERE isfinite(strikes) AND strikes > 0 AND site_id IS NOT NULL
 ), numbered AS (

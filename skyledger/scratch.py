@@ -18,13 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if configured := spark.conf.get(_SHARED_FOLDER, None):
+        return configured.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="skyledger-")
-        spark.conf.set(_SHARED_FOLDER, folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

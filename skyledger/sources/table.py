@@ -183,8 +183,9 @@ class Table:
     def unused_paths(self) -> list[str]:
         """Replaced or abandoned folders and old commits, which can go once no job is running."""
         live = self._seen.folders(self.days())
-        writes = self._files.names(self.path, "write=")
-        folders = {folder for write in writes for folder in self._folders_of(write).values()}
+        live_writes = {folder.split("/")[0] for folder in live}
+        folders = set(self._files.names(self.path, "write=")) - live_writes
+        folders |= {folder for write in live_writes for folder in self._folders_of(write).values()}
         commits = {f"_commits/{name}" for name in self._files.names(f"{self.path}/_commits")}
         unused = (folders - live) | (commits - {self._seen.name})
         return [f"{self.path}/{path}" for path in sorted(unused)]

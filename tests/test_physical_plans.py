@@ -39,6 +39,11 @@ def test_links_take_no_python_and_one_shuffle_that_carries_no_page_text(sample):
     assert "Python" not in plan
 
 
+def test_the_entity_table_is_neither_printed_in_the_plan_nor_copied_into_rows(sample):
+    plan = plan_of(links.harvest_links(sample.pages()))
+    assert "eacute" not in plan and "_entities" not in plan
+
+
 def test_a_rollup_reads_only_its_columns_and_aggregates_before_its_one_shuffle(sample):
     _, before_shuffle = plan_of(rollups.hourly_rollup(sample.archive())).split("Exchange")
     assert "partial_avg" in before_shuffle

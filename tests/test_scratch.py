@@ -1,5 +1,9 @@
 """Where intermediate results go."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -26,10 +30,25 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(session("yarn"))
 
 
-def test_a_local_session_gets_a_temporary_folder():
-    spark = session("local[2]")
-    folder = shared_folder(spark)
-    spark.conf.set.assert_called_once_with("spark.checkpoint.dir", folder)
+UNCONFIGURED_SESSION = """
+from skyledger.scratch import materialize, shared_folder
+from skyledger.session import build_session
+
+spark = build_session(settings={"spark.master": "local[1]", "spark.ui.enabled": "false"})
+print(materialize(spark.range(3)).count(), shared_folder(spark))
+"""
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path):
+    environment = {**os.environ, "SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)}
+    printed = subprocess.check_output(
+        [sys.executable, "-c", UNCONFIGURED_SESSION],
+        cwd=Path(__file__).parents[1],
+        env=environment,
+        text=True,
+        timeout=300,
+    )
+    assert printed.startswith(f"3 file:{tmp_path}/skyledger-")
 
 
 def test_a_cache_is_released_by_the_block_that_made_it(spark):

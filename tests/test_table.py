@@ -59,6 +59,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert not table.has(Load("a"))
 
 
+def test_a_write_of_which_nothing_is_in_use_is_listed_whole(table, rows):
+    for batch in (rows(), rows(10), rows(11)):
+        table.replace(batch)
+    unused = [Path(path) for path in table.unused_paths() if "_commits" not in path]
+    assert [path.parent for path in unused] == [Path(table.path)] * 2
+    assert not any(path.name in file for path in unused for file in table.read().inputFiles())
+
+
 def test_a_merge_reads_only_the_days_that_change(table, rows):
     table.append(rows(10, 20))
     seen = []
