@@ -4,12 +4,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -41,16 +42,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that are built and run in this block free their shuffle files as soon as they end.
+
+    Otherwise these stay on the executors' disks until the next garbage collection happens by.
+    """
+    return _switched_on(spark, _RELEASE_SHUFFLES)
+
+
 def _persist_coalesced(rows: DataFrame) -> None:
     """By default a cache keeps every shuffle partition, however small, and each becomes a file."""
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = settings.get(_COALESCE_CACHES)
-        settings.set(_COALESCE_CACHES, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHES, before)
+    with _SETTINGS_LOCK, _switched_on(rows.sparkSession, _COALESCE_CACHES):
+        rows.persist()
 
 
 @contextmanager
