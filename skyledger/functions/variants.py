@@ -1,11 +1,37 @@
 """JSON values held as variants, read without coercing one JSON type into another."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.numbers import parse_number
 
 
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``, to be read with :func:`json_member`; null unless ``text`` is one JSON object.
+
+    Spark's parser ignores whatever follows the first JSON value. The text is therefore parsed as
+    ``[text, seal]``, where the seal is the text's own hash: it comes second only if nothing else
+    followed the object.
+
+    This turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, so that the last copy
+    of a repeated member counts. Spark has no other way to ask for that.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_sealed = F.try_variant_get(name, "$[1]", "bigint") == seal
+    is_object = text.rlike(r"\A[ \t\r\n]*+\{")
+    return rows.withColumn(name, once(sealed)).withColumn(
+        name, once(F.when(is_sealed & is_object, F.col(name)))
+    )
+
+
+def json_member(name: str, path: str = "", spark_type: str = "variant") -> Column:
+    """The member of a parsed object at ``path``, such as '.head'; null if absent or mistyped."""
+    return F.try_variant_get(name, f"$[0]{path}", spark_type)
+
+
 def json_type(value: Column) -> Column:
     """'number', 'string', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
     spark_type = F.schema_of_variant(value)

@@ -9,35 +9,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
 from skyledger.functions.times import parse_logger_time
-from skyledger.functions.variants import json_integer, json_string
+from skyledger.functions.variants import json_integer, json_member, json_string, with_json_object
 from skyledger.operators.verdicts import accepted, status
 
 _RECORD = "struct<time: variant, no: variant, vals: array<variant>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``parsed``, to be read with :func:`member`; null unless the body is one JSON object.
-
-    Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed as
-    ``[body, seal]``, where the seal is the body's own hash: it comes second only if nothing else
-    followed the object.
-
-    This turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, so that the last copy
-    of a repeated member counts. Spark has no other way to ask for that.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, seal = F.col("body"), F.xxhash64("body")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-    is_sealed = F.try_variant_get("parsed", "$[1]", "bigint") == seal
-    is_object = body.rlike(r"\A[ \t\r\n]*+\{")
-    return responses.withColumn("parsed", once(sealed)).withColumn(
-        "parsed", once(F.when(is_sealed & is_object, F.col("parsed")))
-    )
+    """Add ``parsed``, to be read with :func:`member`; null unless the body is one JSON object."""
+    return with_json_object(responses, "parsed", F.col("body"))
 
 
 def member(path: str, spark_type: str = "variant") -> Column:
     """The member of a parsed response at ``path``, such as '.head'; null if absent or mistyped."""
-    return F.try_variant_get("parsed", f"$[0]{path}", spark_type)
+    return json_member("parsed", path, spark_type)
 
 
 def field_names(parsed: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that Spark plans later joins by the true size."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     before = spark.conf.get(setting)
