@@ -31,6 +31,16 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def one_row_each(rows: DataFrame, identity: Column) -> DataFrame:
+    """Each distinct ``identity``, with one of its rows as the struct ``row``.
+
+    Every task drops its own repeats before the shuffle, which a join on ``identity`` then reuses.
+    """
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    wrapped = rows.select(F.struct("*").alias("row"), identity.alias("identity"))
+    return wrapped.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def hash_bucket(hashed: Column, rows: int) -> Column:
     """One of so many buckets that even a group of all ``rows`` is cut into small parts."""
     return F.pmod(hashed, F.lit(max(_FEWEST_BUCKETS, rows // _BUCKET_ROWS)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import lookup, once
 from skyledger.llm.arrays import expand_ranges, offsets_of
-from skyledger.llm.words import text_or_empty, text_slices
+from skyledger.llm.words import code_points, text_or_empty, text_slices
 from skyledger.scratch import materialize
 
 UNDETERMINED = "und"
@@ -60,15 +60,11 @@ class LanguageModels:
     tolerance: float = _LEAST_TOLERANCE
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 def _symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts, each after ``order - 1`` spaces of padding, and their offsets."""
     padded = [f"{' ' * (order - 1)}{text} " for text in texts.to_pylist()]
     starts = offsets_of([len(text) for text in padded])[:-1]
-    codes = _code_points("".join(padded))
+    codes = code_points("".join(padded))
     folding = np.full(codes.max() + 1, _SPACE, "<u4")
     for code in np.flatnonzero(np.bincount(codes)):
         if unicodedata.category(chr(code))[0] in "LM":
@@ -162,7 +158,7 @@ def _to_models(shares: pa.Table, order: int) -> LanguageModels:
     for lang in sorted(shares["lang"].unique().to_pylist()):
         own = shares.filter(pc.field("lang") == lang)
         names = pc.utf8_lpad(own["ngram"], order, "\0").to_pylist()
-        ngrams = _code_points("".join(names)).reshape(-1, order)
+        ngrams = code_points("".join(names)).reshape(-1, order)
         by_hash = np.argsort(_hash(ngrams))
         ngrams, share = ngrams[by_hash], own["share"].to_numpy()[by_hash]
         contexts, which = np.unique(_hash(ngrams[:, :-1]), return_inverse=True)

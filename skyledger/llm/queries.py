@@ -1,21 +1,39 @@
 """Ready-made queries over a folder that holds a corpus's tables as ``<table>.parquet``."""
 
 import os
+from importlib.resources import files
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.hamming_search import nearest_codes, sign_code
 from skyledger.llm.interpolation import fit_interpolated_model, score_texts
 from skyledger.llm.language import identify_languages, train_language_models
+from skyledger.llm.mixing import mix_sources, words_taken
 from skyledger.llm.packing import pack_pieces
+from skyledger.llm.quality import fit_quality_model, quality_score
+from skyledger.llm.secret_scan import BASE_RULES, scan_versions
 from skyledger.llm.simhash import near_duplicate_classes
+from skyledger.llm.subspace_join import embedding_classes
+from skyledger.llm.text_features import text_features
 from skyledger.llm.tokenizing import token_pieces
+from skyledger.scratch import materialize, new_folder
 from skyledger.sources.feeds import spread
 
+SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 10
+QUERY_EVERY = 20
+DUPLICATE_COSINE = 0.93
+GOOD_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Two of the results, stated independently and by brute force, as DuckDB SQL.
+HAMMING_NEIGHBOURS_SQL = (files(__package__) / "sql/hamming_neighbours.sql").read_text("utf-8")
+EMBEDDING_DUPLICATES_SQL = (files(__package__) / "sql/embedding_duplicates.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's tables, in enough partitions to keep all cores busy."""
@@ -27,6 +45,16 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def rotating_weights(sources: list) -> list[int]:
+    """``SOURCE_WEIGHTS``, repeated for as many sources as there are."""
+    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a reweighted mix of the corpus's own size takes."""
+    return words_taken(mix_sources(read_table(spark, folder, "documents"), rotating_weights))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, by models that a third of the documents is kept from."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
@@ -41,6 +69,55 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(fit_interpolated_model(documents, is_training=~_in_fold(0, 10)))
 
 
+def hamming_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the ten among all whose signs differ from its own least."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codes = embeddings.select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % QUERY_EVERY == 0), codes, NEIGHBOURS)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to near duplicates with the same label, and its class."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return embedding_classes(embeddings, DUPLICATE_COSINE, label_col="label")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the documents.
+
+    Those of them that are labelled good are trusted, and all of them are the unlabelled mixture.
+    """
+    features = text_features(F.col("text")).alias("features")
+    documents = read_table(spark, folder, "documents")
+    measured = materialize(documents.select("doc_id", _in_fold(0, 5).alias("held_out"), features))
+    training = measured.where(~F.col("held_out"))
+    good = spark.read.parquet(f"{folder}/labels.parquet").where(F.col("quality") == 1)
+    model = fit_quality_model(materialize(training.join(good, "doc_id", "left_semi")), training)
+    score = quality_score(model, F.col("features")).alias("score")
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return measured.select("doc_id", "held_out", score).withColumn("predicted", predicted)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the general kinds, and the spans of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    scanned = scan_versions(read_table(spark, folder, "documents"), new_folder(spark, "ledger"))
+    return scanned.select(
+        "path.doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its class of near duplicates."""
     classes = near_duplicate_classes(read_table(spark, folder, "documents"))

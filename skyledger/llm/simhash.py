@@ -6,12 +6,12 @@ Texts with one fingerprint are a single node of the graph, so copies never becom
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm.arrays import expand_ranges, from_cells, offsets_of
-from skyledger.llm.balanced import attach, linked_classes
+from skyledger.llm.balanced import attach, linked_classes, one_row_each
 from skyledger.llm.trie_join import hamming_links
 from skyledger.llm.words import split_words, text_or_empty, text_slices
 from skyledger.scratch import materialize
@@ -121,11 +121,5 @@ def drop_near_duplicates(
     """
     _, classes = _classes(documents, id_col, text_col, shingle_words, max_distance)
     keepers = classes.select(F.col("least").alias("identity")).distinct()
-    repeats = Window.partitionBy("identity").orderBy("identity")
-    return (
-        documents.select(F.struct("*").alias("row"), _identity(id_col, text_col).alias("identity"))
-        .withColumn("copy", F.row_number().over(repeats))
-        .where(F.col("copy") == 1)
-        .join(keepers, "identity", "left_semi")
-        .select("row.*")
-    )
+    rows = one_row_each(documents, _identity(id_col, text_col))
+    return rows.join(keepers, "identity", "left_semi").select("row.*")

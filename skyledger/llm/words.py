@@ -31,6 +31,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def code_points(text: str) -> np.ndarray:
+    """A text's characters as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, end to end, and how many each text has."""
     trimmed = pc.ascii_trim_whitespace(texts)
