@@ -1,118 +1,148 @@
-"""Each station's normal range of a sensor, by sigma clipping until nothing more goes."""
+"""Each station's normal range of a sensor, by sigma clipping until nothing more goes.
 
+A sensor's distinct values are sorted and cut into runs that suit a task. Clipping works inwards
+from both ends, so a task needs the values of the two outermost runs, and of the others only their
+sums. If a cut moves into another run, Spark hands the task that one in a further pass.
+
+Every double is a whole multiple of 2 ** -1074, and sums are taken of these integers. They neither
+overflow nor round, so no result depends on how the values were cut into runs.
+"""
+
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import solve_by_size
+from skyledger.limits import max_task_rows
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.readings import usable_readings
 from skyledger.scratch import materialize
 
 _DEVIATIONS = 3
 _SLACK = 1e-9
+_ONE = 2**1074
 
 _SENSOR = ["station_id", "column_name"]
-_FIGURES = {
-    "rounds": "int",
-    "kept": "bigint",
-    "removed": "bigint",
-    "value_mean": "double",
-    "value_stddev": "double",
-    "value_min": "double",
-    "value_max": "double",
-}
-
-
-def clipped_baselines(
-    archive: DataFrame,
-    columns: Sequence[str] = ("temperature", "atmospheric_pressure", "wind_speed"),
-) -> DataFrame:
-    """Statistics of what is left after repeatedly removing values beyond three deviations.
-
-    Sensors have a fixed resolution, so even a very busy one reduces to a short tally of distinct
-    values, which a task clips in memory. Longer tallies are clipped by Spark, pass by pass.
-    """
-    tally = (
-        usable_readings(archive, ["station_id"], columns)
-        .groupBy(*_SENSOR, "reading")
-        .agg(F.count("*").alias("copies"))
-    )
-    return solve_by_size(tally, _SENSOR, _clip_in_tasks, _clip_distributed)
-
-
-def _clip(values: np.ndarray, copies: np.ndarray) -> tuple:
-    total = copies.sum()
-    for passes in count():
-        mean = np.average(values, weights=copies)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=copies))
-        outliers = np.abs(values - mean) > _DEVIATIONS * deviation + _SLACK
-        if not outliers.any():
-            kept = copies.sum()
-            return passes, kept, total - kept, mean, deviation, values.min(), values.max()
-        values, copies = values[~outliers], copies[~outliers]
-
-
-def _clip_in_tasks(tally: DataFrame) -> DataFrame:
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIGURES.items()))
-    def clip(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_clip, values, copies), columns=list(_FIGURES))
-
+_STATE = pa.struct(
+    {
+        "rounds": pa.int32(),
+        "kept": pa.int64(),
+        **dict.fromkeys(["value_mean", "value_stddev", "value_min", "value_max"], pa.float64()),
+    }
+)
+_STATE_DDL = (
+    "rounds int, kept bigint, "
+    "value_mean double, value_stddev double, value_min double, value_max double"
+)
+
+
+def _exact(value: float) -> int:
+    numerator, denominator = value.as_integer_ratio()
+    return numerator * (_ONE // denominator)
+
+
+def _rounded_down(value: int) -> float:
+    nearest = value / _ONE
+    return nearest if _exact(nearest) <= value else math.nextafter(nearest, -math.inf)
+
+
+def _part(entry: dict) -> tuple[int, ...]:
+    """One distinct value as a part: least and greatest value, count, sum and sum of squares."""
+    value, copies = _exact(entry["reading"]), entry["copies"]
+    return value, value, copies, copies * value, copies * value * value
+
+
+def _clip(rounds: int, least: float, greatest: float, runs: list[dict]) -> dict:
+    """Go on clipping the values in a range. Without ``kept``, the result needs another pass."""
+    parts = []
+    for run in runs:
+        if run["tally"] is None:
+            parts.append((_exact(run["low"]), _exact(run["high"]), *map(int, run["sums"])))
+        else:
+            remaining = (entry for entry in run["tally"] if least <= entry["reading"] <= greatest)
+            parts += map(_part, remaining)
+    lows, highs, *sums = zip(*sorted(parts))
+    sums_before = [[0, *accumulate(column)] for column in sums]
+    first, end = 0, len(parts)
+    while True:
+        kept, total, squares = (column[end] - column[first] for column in sums_before)
+        spread = math.isqrt(kept * squares - total * total)
+        reach = _DEVIATIONS * spread + kept * _exact(_SLACK)
+        low = max(-((reach - total) // kept), lows[first])
+        high = min((total + reach) // kept, highs[end - 1])
+        state = {"value_min": 0.0 - _rounded_down(-low), "value_max": _rounded_down(high)}
+        if (low, high) == (lows[first], highs[end - 1]):
+            moments = {"value_mean": total / (kept * _ONE), "value_stddev": spread / (kept * _ONE)}
+            return state | moments | {"rounds": rounds, "kept": kept}
+        rounds, first, end = rounds + 1, bisect_left(highs, low), bisect_right(lows, high)
+        if lows[first] < low or highs[end - 1] > high:
+            return state | {"rounds": rounds}
+
+
+def _runs(tally: DataFrame) -> DataFrame:
+    """Runs of consecutive values from ``low`` to ``high``, with their ``tally`` and ``sums``."""
+
+    @F.arrow_udf("array<string>")
+    def sums(tallies: pa.Array) -> pa.Array:
+        columns = (list(zip(*map(_part, entries.as_py())))[2:] for entries in tallies)
+        return pa.array([[str(sum(column)) for column in run] for run in columns])
+
+    order = [*_SENSOR, "reading"]
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(max_task_rows(tally)))
     return (
-        tally.groupBy(*_SENSOR)
-        .agg(F.sort_array(F.collect_list(F.struct("reading", "copies"))).alias("tally"))
-        .select(*_SENSOR, clip("tally.reading", "tally.copies").alias("baseline"))
-        .select(*_SENSOR, "baseline.*")
+        materialize(tally.repartitionByRange(*order).sortWithinPartitions(*order))
+        .withColumn("run", run)
+        .groupBy(*_SENSOR, "run")
+        .agg(
+            F.min("reading").alias("low"),
+            F.max("reading").alias("high"),
+            F.sum("copies").alias("copies"),
+            F.collect_list(F.struct("reading", "copies")).alias("tally"),
+        )
+        .withColumn("sums", sums("tally"))
     )
 
 
-def _describe(tally: DataFrame) -> DataFrame:
-    """Count, extremes, mean and deviation; the last takes a second pass to stay accurate."""
-    reading, copies = F.col("reading"), F.col("copies")
-    means = tally.groupBy(*_SENSOR).agg((F.sum(reading * copies) / F.sum(copies)).alias("mean"))
-    variance = F.sum((reading - F.col("mean")) ** 2 * copies) / F.sum(copies)
+def _next_pass(runs: DataFrame, states: DataFrame) -> DataFrame:
+    @F.arrow_udf(_STATE_DDL)
+    def clip(sensors: pa.Array) -> pa.Array:
+        return pa.array([_clip(*sensor.as_py().values()) for sensor in sensors], _STATE)
+
+    low, high, least, greatest = map(F.col, ("low", "high", "value_min", "value_max"))
+    outer_tally = F.when((low <= least) | (high >= greatest), F.col("tally")).alias("tally")
     return (
-        join_lookup(tally, materialize(means), _SENSOR)
-        .groupBy(*_SENSOR)
-        .agg(
-            F.sum(copies).alias("kept"),
-            F.max("mean").alias("value_mean"),
-            F.sqrt(variance).alias("value_stddev"),
-            F.min(reading).alias("value_min"),
-            F.max(reading).alias("value_max"),
-        )
+        join_lookup(runs, states, _SENSOR)
+        .where((high >= least) & (low <= greatest))
+        .groupBy(*_SENSOR, "total", "rounds", least, greatest)
+        .agg(F.collect_list(F.struct(low, high, "sums", outer_tally)).alias("runs"))
+        .select(*_SENSOR, "total", clip(F.struct("rounds", least, greatest, "runs")).alias("state"))
+        .select(*_SENSOR, "total", "state.*")
     )
 
 
-def _clip_distributed(tally: DataFrame) -> DataFrame:
-    def is_outlier(name: str) -> Column:
-        reach = _DEVIATIONS * F.col("value_stddev") + _SLACK
-        return F.abs(F.col(name) - F.col("value_mean")) > reach
-
-    has_outliers = is_outlier("value_min") | is_outlier("value_max")
-    remaining, finished = tally, []
-    for passes in count():
-        figures = materialize(_describe(remaining))
-        finished.append(figures.where(~has_outliers).withColumn("rounds", F.lit(passes)))
-        unfinished = figures.where(has_outliers)
-        if unfinished.isEmpty():
-            break
-        # What is kept is always one range of values, so the tally itself is never rewritten.
-        remaining = (
-            join_lookup(tally, unfinished, _SENSOR)
-            .where(F.col("reading").between(F.col("value_min"), F.col("value_max")))
-            .where(~is_outlier("reading"))
-            .select(tally.columns)
-        )
-    totals = tally.groupBy(*_SENSOR).agg(F.sum("copies").alias("total"))
-    return (
-        reduce(DataFrame.union, finished)
-        .join(totals, _SENSOR)
-        .withColumn("removed", F.col("total") - F.col("kept"))
-        .select(*_SENSOR, *_FIGURES)
+def clipped_baselines(
+    archive: DataFrame,
+    columns: Sequence[str] = ("temperature", "atmospheric_pressure", "wind_speed"),
+) -> DataFrame:
+    """Statistics of what is left after repeatedly removing values beyond three deviations."""
+    readings = usable_readings(archive, ["station_id"], columns)
+    tally = readings.groupBy(*_SENSOR, "reading").agg(F.count("*").alias("copies"))
+    runs = materialize(_runs(tally))
+    unfinished = runs.groupBy(*_SENSOR).agg(
+        F.sum("copies").alias("total"),
+        F.lit(0).alias("rounds"),
+        F.min("low").alias("value_min"),
+        F.max("high").alias("value_max"),
     )
+    passes = []
+    while not passes or not unfinished.isEmpty():
+        passes.append(materialize(_next_pass(runs, unfinished)))
+        unfinished = passes[-1].where(F.isnull("kept"))
+    removed = (F.col("total") - F.col("kept")).alias("removed")
+    finished = reduce(DataFrame.union, passes).where(F.isnotnull("kept"))
+    return finished.select(*_SENSOR, "rounds", "kept", removed, *_STATE.names[2:])

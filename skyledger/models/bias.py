@@ -1,17 +1,12 @@
 """Each thermometer's steady offset from the weather that its forecast area shares."""
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import hour_number
-from skyledger.operators.groups import solve_by_size
-from skyledger.operators.joins import join_lookup, with_station
+from skyledger.operators.joins import with_station
 from skyledger.operators.readings import hourly_temperature
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, stored
 
 _SITE_HOUR = ["site_id", "hour"]
 
@@ -19,40 +14,15 @@ _SITE_HOUR = ["site_id", "hour"]
 def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit ``hourly temperature = the area's signal + the station's bias`` by alternating means.
 
-    Only hours that two stations of an area share say anything about bias. Areas are independent:
-    one with few enough station hours is fitted within a task, a larger one by Spark.
+    Only hours that two stations of an area share say anything about bias. An area's signals are
+    aggregated before they are shuffled, so it can have any number of stations. They are stored in
+    each iteration, which lets Spark broadcast them if they are few and split busy hours if not.
     """
-    hour = hour_number(F.col("hour_start")).alias("hour")
-    hourly = hourly_temperature(archive).select("station_id", hour, "temperature")
-    return solve_by_size(
-        with_station(hourly, stations.dropna(subset="site_id"), "site_id", how="inner"),
-        ["site_id"],
-        partial(_fit_in_tasks, iterations=iterations),
-        partial(_fit_distributed, iterations=iterations),
-    )
-
-
-def _fit_in_tasks(hourly: DataFrame, iterations: int) -> DataFrame:
-    def fit(key: tuple, area: pd.DataFrame) -> pd.DataFrame:
-        shared = area[area.duplicated("hour", keep=False)]
-        temperature = shared["temperature"].to_numpy()
-        hour, _ = pd.factorize(shared["hour"])
-        station, station_ids = pd.factorize(shared["station_id"])
-        stations_in_hour, hours = np.bincount(hour), np.bincount(station)
-        bias = np.zeros(len(station_ids))
-        for _ in range(iterations):
-            signal = np.bincount(hour, temperature - bias[station]) / stations_in_hour
-            bias = np.bincount(station, temperature - signal[hour]) / hours
-        return pd.DataFrame(
-            {"station_id": station_ids, "site_id": key[0], "hours": hours, "bias": bias}
-        )
-
-    schema = "station_id bigint, site_id bigint, hours bigint, bias double"
-    return hourly.groupBy("site_id").applyInPandas(fit, schema)
-
+    hour, temperature = hour_number(F.col("hour_start")).alias("hour"), F.col("temperature")
+    hourly = hourly_temperature(archive).select("station_id", hour, temperature)
+    hourly = with_station(hourly, stations.dropna(subset="site_id"), "site_id", how="inner")
+    hourly = materialize(hourly)
 
-def _fit_distributed(hourly: DataFrame, iterations: int) -> DataFrame:
-    temperature = F.col("temperature")
     station_bias = F.avg(temperature - F.col("signal"))
     corrected = hourly.withColumn("bias", F.lit(0.0))
     for _ in range(iterations):
@@ -61,7 +31,7 @@ def _fit_distributed(hourly: DataFrame, iterations: int) -> DataFrame:
             .agg(F.avg(temperature - F.col("bias")).alias("signal"), F.count("*").alias("stations"))
             .where(F.col("stations") >= 2)
         )
-        compared = join_lookup(hourly, materialize(signals), _SITE_HOUR)
+        compared = hourly.join(stored(signals, "signals"), _SITE_HOUR)
         corrected = compared.withColumn("bias", station_bias.over(Window.partitionBy("station_id")))
     return compared.groupBy("station_id", "site_id").agg(
         F.count("*").alias("hours"), station_bias.alias("bias")

@@ -1,7 +1,8 @@
-"""Estimates that have no single right answer, and fits that have two ways to run."""
+"""Estimates that have no single right answer, and fits that no task size may change."""
 
 import math
 import random
+import statistics
 from datetime import timedelta
 from itertools import product
 
@@ -19,7 +20,7 @@ from skyledger.plans.statements import statement
 from skyledger.sensors import READING_COLUMNS
 from skyledger.sources.feeds import Network
 from tests import networks
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_matches_statement, assert_same_rows, duckdb_over
 
 TEMPERATURE_CASES = statement("temperature_cases")
 RAIN_CASES = statement("rain_cases")
@@ -157,16 +158,27 @@ def test_traffic_estimates_are_within_five_percent(spark, network):
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
-def test_long_tallies_are_clipped_by_spark_with_the_same_result(awkward, as_if_huge):
+def test_clipping_does_not_depend_on_the_size_of_a_task(awkward, as_if_huge):
     columns = ["temperature", "atmospheric_pressure"]
-    in_tasks = clipped_baselines(awkward.archive(), columns).toArrow()
-    assert max(in_tasks["rounds"].to_pylist()) >= 3
+    in_one_run = sorted(clipped_baselines(awkward.archive(), columns).collect())
+    assert max(row.rounds for row in in_one_run) >= 3
     as_if_huge(task_rows=10)
-    assert_same_rows(clipped_baselines(awkward.archive(), columns).toArrow(), in_tasks)
+    assert sorted(clipped_baselines(awkward.archive(), columns).collect()) == in_one_run
 
 
-def test_large_areas_are_fitted_by_spark_with_the_same_result(awkward, as_if_huge):
-    tables = awkward.archive(), awkward.stations()
-    in_tasks = temperature_bias(*tables, iterations=4).toArrow()
+@pytest.mark.parametrize("task_rows", [2, 100_000])
+def test_extreme_values_are_clipped_exactly(frame, as_if_huge, task_rows):
+    kept = [list(map(float, range(30))), [1e308, -1e308] * 3, [1e12 + n / 1000 for n in range(30)]]
+    rows = [(station, value) for station, values in enumerate(kept) for value in values]
+    archive = frame([*rows, (0, 1e200), (0, 1e9), (0, 1e3)], "station_id int, temperature double")
+    as_if_huge(task_rows)
+    for row in clipped_baselines(archive, ["temperature"]).collect():
+        values = kept[row.station_id]
+        assert (row.rounds, row.removed) == ((3, 3) if row.station_id == 0 else (0, 0))
+        assert row[5:] == tuple(f(values) for f in (statistics.mean, statistics.pstdev, min, max))
+
+
+def test_all_twenty_iterations_of_the_bias_without_any_broadcast(awkward, as_if_huge):
     as_if_huge(task_rows=70)
-    assert_same_rows(temperature_bias(*tables, iterations=4).toArrow(), in_tasks)
+    biases = temperature_bias(awkward.archive(), awkward.stations())
+    assert assert_matches_statement(biases, "station_temperature_bias", awkward.folder)
