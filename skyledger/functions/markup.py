@@ -6,8 +6,15 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Elements whose content is text, however much it looks like markup.
-_TEXT_ELEMENTS = "script|style|title|textarea|xmp|iframe|noembed|noframes"
+# Elements besides script whose content is text, however much it looks like markup.
+_TEXT_ELEMENTS = "style|title|textarea|xmp|iframe|noembed|noframes"
+
+# The start tags with which HTML leaves an inline drawing or formula.
+_HTML_ONLY = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing"
+    "|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strike|strong|sub|sup|table|tt|u|ul|var"
+)
+_FOREIGN_DEPTH = 4
 
 _BLANK = r"\t\n\f\r "
 _NAME_END = rf"[{_BLANK}/>]"
@@ -22,9 +29,32 @@ _IMAGE = rf"img(?={_NAME_END}){_BEFORE_SRC}({_ATTRIBUTE}){_ATTRIBUTES}>"
 _OTHER_TAG = rf"/?[a-z][^{_BLANK}/>]*+{_ATTRIBUTES}"
 _DECLARATION = r"[!?/][^>]*+"
 
+# Between '<!--' and '-->' a script can open an inner one, whose end tag does not end the outer.
+_SCRIPT_END = rf"</script{_NAME_END}"
+_ESCAPED_TEXT = rf"(?!-->|{_SCRIPT_END})."
+_INNER_SCRIPT = rf"<script{_NAME_END}(?:{_ESCAPED_TEXT})*+(?:{_SCRIPT_END})?+"
+_ESCAPED = rf"<!(?=--)(?:{_INNER_SCRIPT}|{_ESCAPED_TEXT})*+"
+_SCRIPT = rf"script(?={_NAME_END}){_ATTRIBUTES}(?:[^<]++|{_ESCAPED}|(?!{_SCRIPT_END})<)*+"
+
+_SELF_CLOSED = rf"[a-z][^{_BLANK}/>]*+(?:[{_BLANK}/]*+{_ATTRIBUTE})*+[{_BLANK}/]++(?<=/)>"
+_STYLE = rf"style(?={_NAME_END}){_ATTRIBUTES}.*?(?=</style{_NAME_END}|\z)"
+_CDATA = r"!\[CDATA\[.*?(?:]]>|\z)"
+
+
+def _foreign_element(depth: int) -> str:
+    """An svg or math element up to where HTML resumes. In it, any tag can close itself."""
+    inner = [_SELF_CLOSED, _COMMENT, _CDATA, _SCRIPT, _STYLE]
+    inner += [f"{_foreign_element(depth - 1)}(?:</(?:svg|math))?+"] if depth > 1 else []
+    markup = rf"<(?!(?:/svg|/math|{_HTML_ONLY}){_NAME_END})(?:{'|'.join(inner)}|{_OTHER_TAG}|)"
+    return rf"(?=(?:svg|math){_NAME_END})(?!{_SELF_CLOSED}){_OTHER_TAG}(?:[^<]++|{markup})*+"
+
+
 # Every kind of markup is consumed whole, so that nothing inside it is taken for an image. Only an
 # image fills group 2. Quantifiers are possessive, which keeps the scan linear on broken pages.
-_MARKUP = f"(?is)<(?:{_COMMENT}|{_TEXT_ELEMENT}|{_IMAGE}|{_OTHER_TAG}|{_DECLARATION})"
+_MARKUP = (
+    f"(?is)<(?:{_COMMENT}|{_SCRIPT}|{_TEXT_ELEMENT}|{_IMAGE}|{_foreign_element(_FOREIGN_DEPTH)}"
+    f"|{_OTHER_TAG}|{_DECLARATION})"
+)
 _SRC_VALUE = rf"""(?is)\Asrc[{_BLANK}]*+=?+[{_BLANK}]*+(["']?+)(.*)\1\z"""
 
 # An entity, or the text between two. Inside an attribute, a name without its semicolon is no

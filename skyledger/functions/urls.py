@@ -3,18 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
-_PARTS = r"(?s)\A([a-zA-Z][a-zA-Z0-9+.-]*+:)?+(//[^/?#]*+)?+([^?#]*+)(\?[^#]*+)?+(#.*+)?+"
+PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
+UrlParts = dict[str, Column]
 
+_PARTS = (
+    r"(?s)\A[\x00-\x20]*+"
+    r"([a-zA-Z][a-zA-Z0-9+.-]*+:)?+(//[^/?#]*+)?+([^?#]*+)(\?[^#]*+)?+(#.*+)?+"
+)
 
-def url_parts(url: Column) -> Column:
-    """An address as a struct of its five parts. Each keeps its delimiter, so '' means absent."""
-    return F.struct(
-        *(
-            F.regexp_extract(url, _PARTS, group).alias(name)
-            for group, name in enumerate(_PART_NAMES, start=1)
-        )
-    )
+
+def url_parts(url: Column) -> UrlParts:
+    """The five parts of an address, without its leading spaces and control characters.
+
+    Each part keeps its delimiter, so '' means absent.
+    """
+    groups = enumerate(PART_NAMES, start=1)
+    return {name: F.regexp_extract(url, _PARTS, group) for group, name in groups}
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -32,15 +36,27 @@ def _without_dot_segments(path: Column) -> Column:
     return F.when(may_have_dots, F.aggregate(segments, F.lit(""), step)).otherwise(path)
 
 
-def resolve(base: Column, link: Column) -> Column:
+def _brackets_match(authority: Column) -> Column:
+    """Whether the host's square brackets pair up. Those of the user part do not count."""
+
+    def still_open(count: Column, bracket: Column) -> Column:
+        return F.when(bracket == "[", count + 1).when(count > 0, count - 1)
+
+    brackets = F.regexp_extract_all(F.substring_index(authority, "@", -1), F.lit(r"[\[\]]"), 0)
+    return F.aggregate(brackets, F.lit(0), still_open).eqNullSafe(0)
+
+
+def resolve(base: UrlParts, link: UrlParts) -> Column:
     """The absolute address of ``link`` on the page ``base``, both given as :func:`url_parts`.
 
-    It is null if neither has a scheme, or if the host has an unmatched square bracket.
+    It is null if neither has a scheme, or if the host has an unmatched square bracket. As in
+    browsers, a link that repeats the page's scheme but names no host is relative.
     """
-    has_origin = (link["scheme"] != "") | (link["authority"] != "")
+    other_scheme = (link["scheme"] != "") & (F.lower(link["scheme"]) != F.lower(base["scheme"]))
+    has_origin = other_scheme | (link["authority"] != "")
     same_page = ~has_origin & (link["path"] == "")
 
-    scheme = F.when(link["scheme"] != "", link["scheme"]).otherwise(base["scheme"])
+    scheme = F.when(has_origin & (link["scheme"] != ""), link["scheme"]).otherwise(base["scheme"])
     authority = F.when(has_origin, link["authority"]).otherwise(base["authority"])
     folder = (
         F.when(has_origin | link["path"].startswith("/"), "")
@@ -52,7 +68,7 @@ def resolve(base: Column, link: Column) -> Column:
     )
     query = F.when(same_page & (link["query"] == ""), base["query"]).otherwise(link["query"])
 
-    is_valid = (scheme != "") & (authority.contains("[") == authority.contains("]"))
+    is_valid = (scheme != "") & _brackets_match(authority)
     return F.when(is_valid, F.concat(scheme, authority, path, query, link["fragment"]))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
 from skyledger.functions.markup import image_sources, named_entities
-from skyledger.functions.urls import file_name, resolve, url_parts
+from skyledger.functions.urls import PART_NAMES, file_name, resolve, url_parts
 
 CHART_PAGE = 0
 SATELLITE_PAGE = 1
@@ -88,26 +88,39 @@ def filter_links(images: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES)
     return images.where(wanted).withColumn("link_no", F.row_number().over(in_run))
 
 
+def _with_parts(rows: DataFrame, address: str) -> DataFrame:
+    parts = url_parts(F.col(address))
+    return rows.withColumns({f"_{address}_{name}": part for name, part in parts.items()})
+
+
+def _with_page_parts(rows: DataFrame) -> DataFrame:
+    return _with_parts(rows.withColumnRenamed("url", "page_url"), "page_url")
+
+
+def _resolved(links: DataFrame) -> DataFrame:
+    page, link = ({n: F.col(f"_{of}_{n}") for n in PART_NAMES} for of in ("page_url", "src"))
+    resolved = _with_parts(links, "src").withColumn("url", once(resolve(page, link)))
+    return resolved.drop(*page.values(), *link.values())
+
+
 def resolve_urls(links: DataFrame) -> DataFrame:
     """Make ``url`` the absolute address of ``src``; the page's own moves to ``page_url``."""
-    parts = {"_page": url_parts(F.col("page_url")), "_link": url_parts(F.col("src"))}
-    return (
-        links.withColumnRenamed("url", "page_url")
-        .withColumns(parts)
-        .withColumn("url", once(resolve(F.col("_page"), F.col("_link"))))
-        .drop(*parts)
-    )
+    return _resolved(_with_page_parts(links))
 
 
-def asset_paths(links: DataFrame) -> DataFrame:
-    """Add the ``file_name`` under which each ``url`` is stored."""
-    return links.withColumn("file_name", file_name(F.col("url")))
+def asset_paths(links: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the ``file_name`` under which each ``url`` is stored, and its ``path`` below a folder."""
+    name, folder = file_name(F.col("url")), prefix and f"{prefix.rstrip('/')}/"
+    return links.withColumns({"file_name": name, "path": F.concat(F.lit(folder), name)})
 
 
 def links_of_scanned(scanned: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES) -> DataFrame:
-    """:func:`harvest_links` for pages that went through :func:`scan_pages` earlier."""
-    images = extract_images(gate_pages(scanned).drop("status"))
-    return asset_paths(resolve_urls(filter_links(images, rules)))
+    """:func:`harvest_links` for pages that went through :func:`scan_pages` earlier.
+
+    A page's address is split once, before the page becomes a row for each image.
+    """
+    images = extract_images(_with_page_parts(gate_pages(scanned).drop("status")))
+    return asset_paths(_resolved(filter_links(images, rules))).drop("path")
 
 
 def harvest_links(pages: DataFrame, rules: tuple[LinkRule, ...] = DEFAULT_RULES) -> DataFrame:

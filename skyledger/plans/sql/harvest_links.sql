@@ -1,10 +1,14 @@
 -- Resolves links that have a path, on pages whose address has a host and a path.
 WITH links AS (
     SELECT run_id, page_rank, img_pos, src,
-           CASE WHEN regexp_matches(src, '^[a-zA-Z][a-zA-Z0-9+.-]*:') THEN ''
-                WHEN src LIKE '//%' THEN regexp_extract(url, '^[^:]*:')
-                WHEN src LIKE '/%' THEN regexp_extract(url, '^[^:]*://[^/?#]*')
-                ELSE regexp_extract(url, '^[^?#]*/') END || src AS joined,
+           regexp_replace(src, '^[\x00-\x20]+', '') AS stripped,
+           lower(regexp_extract(url, '^[^:]*:')) AS page_scheme,
+           CASE WHEN lower(stripped) ^@ page_scheme AND NOT lower(stripped) ^@ (page_scheme || '//')
+                THEN stripped[length(page_scheme) + 1:] ELSE stripped END AS link,
+           CASE WHEN link = stripped AND regexp_matches(link, '^[a-zA-Z][a-zA-Z0-9+.-]*:') THEN ''
+                WHEN link LIKE '//%' THEN regexp_extract(url, '^[^:]*:')
+                WHEN link LIKE '/%' THEN regexp_extract(url, '^[^:]*://[^/?#]*')
+                ELSE regexp_extract(url, '^[^?#]*/') END || link AS joined,
            regexp_extract(joined, '(?s)^([^:]*://[^/?#]*)([^?#]*)(.*)', ['origin', 'path', 'rest'])
                AS part
     FROM ${page_images} JOIN ${gate_pages} USING (run_id, page_rank)
@@ -13,7 +17,8 @@ WITH links AS (
 )
 SELECT run_id, page_rank, img_pos,
        row_number() OVER (PARTITION BY run_id ORDER BY page_rank, img_pos)::INT AS link_no, src,
-       CASE WHEN part.origin <> '' AND contains(part.origin, '[') = contains(part.origin, ']')
+       CASE WHEN part.origin <> '' AND regexp_full_match(
+                split_part(part.origin, '@', -1), '([^][]|\[[^][]*\])*')
             THEN part.origin || list_reduce(
                 ['']::VARCHAR[] || string_split(part.path, '/')[2:],
                 lambda kept, segment: CASE segment WHEN '.' THEN kept

@@ -25,6 +25,13 @@ SOURCES = {
     "<!DOCTYPE html><?x <img src=a>1 < 2 <<img src=b>": ["b"],
     '<img src=a><img src="b><img src=c>': ["a"],
     "<img src=a": [],
+    "<svg><title/></svg><img src=a.png>": ["a.png"],
+    "<svg><svg></svg><style a='>'/><script/><title>t</title><img src=a><title/><img src=b>": ["a"],
+    "<math><![CDATA[><img src=a>]]><style><img src=b></style></math><img src=c>": ["c"],
+    "<svg/><title/><img src=a></title><svg></svg><title/><img src=b>": [],
+    "<script><!--<script></script><img src=in.png>--></script><img src=a>": ["a"],
+    "<script><!--</script><img src=a><script><!--<script>--></script><img src=b>": ["a", "b"],
+    "<script><!--><script></script><img src=a>": ["a"],
     '<img src="&amp;&#233;&#xE9;&eacute;&sol;&#128;&amp;amp;">': ["&ééé/€&amp;"],
     '<img src="?a&copy=1&copy1&copy.&nope;&#;&">': ["?a&copy=1&copy1©.&nope;&#;&"],
     '<img src="&#0;&#xD800;&#99999999999;&#x1F326">': ["\ufffd\ufffd\ufffd\U0001f326"],
@@ -58,7 +65,7 @@ RFC_EXAMPLES = {
     "g;x=1/../y": "http://a/b/c/y",
     "g?y/../x": "http://a/b/c/g?y/../x",
     "g#s/./x": "http://a/b/c/g#s/./x",
-    "http:g": "http:g",
+    "http:g": "http://a/b/c/g",
 }
 RESOLVED = {
     **{("http://a/b/c/d;p?q", link): url for link, url in RFC_EXAMPLES.items()},
@@ -68,6 +75,13 @@ RESOLVED = {
     ("http://a/b", "//[::1]/c"): "http://[::1]/c",
     ("http://a/b", "/c[1.jpg"): "http://a/c[1.jpg",
     ("http://a/b", "http://[cdn/c"): None,
+    ("http://a/b", "http://[[::1]/a.jpg"): None,
+    ("http://a/b", "http://[a]]/a.jpg"): None,
+    ("http://a/b", "http://]a[/a.jpg"): None,
+    ("http://a/b", "http://u[x@host/a.jpg"): "http://u[x@host/a.jpg",
+    ("https://a/b/", "HTTPS:c.jpg"): "https://a/b/c.jpg",
+    ("https://a/b/", "HTTPS://c/d"): "HTTPS://c/d",
+    ("https://a/b/", "\x00\n /c .jpg "): "https://a/c .jpg ",
     ("a/b", "c"): None,
 }
 
@@ -96,7 +110,8 @@ def test_every_named_entity_is_decoded(frame):
 
 
 def test_very_long_and_hostile_pages_are_scanned_to_their_end(frame):
-    html = "<a " + "b=c " * 100_000 + "><script>" + "</scrip<!-" * 100_000 + "</script><img src=x>"
+    html = "<a " + "b=c " * 100_000 + "><script>" + "</scrip<!-" * 100_000 + "</script>"
+    html += "<svg>" + "<title/>t<svg>" * 100_000 + "<img src=x>"
     assert [row.src for row in page_images(frame([page(html)], schemas.PAGES)).collect()] == ["x"]
 
 
