@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from skyledger.functions.times import period_start, seconds
 from skyledger.limits import max_broadcast_bytes, max_task_rows
@@ -13,6 +14,8 @@ from skyledger.scratch import materialize
 # Any key beyond the busiest hundred thousand holds too small a share to be worth splitting.
 _MAX_SALTED_KEYS = 100_000
 
+_SERIALS = ("payload_id", "response_id", "reply_id")
+
 _HASH_TABLE_BYTES_PER_ROW = 32
 _TOLERANCES_PER_BLOCK = 6
 
@@ -26,6 +29,19 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of the feeds' serial numbers, or of all plain columns if the rows have none.
+
+    It is the same wherever a row lies and whenever a lost task is run again.
+    """
+    plain = [
+        column.name
+        for column in rows.schema
+        if isinstance(column.dataType, AtomicType) and column.dataType != VariantType()
+    ]
+    return F.xxhash64(*([name for name in plain if name in _SERIALS] or plain))
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -39,8 +55,7 @@ def join_salted(
     busiest = F.broadcast(materialize(busy.orderBy(F.desc("_pieces")).limit(_MAX_SALTED_KEYS)))
 
     count = F.coalesce("_pieces", F.lit(1))
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    one_salt = F.spark_partition_id() % count
+    one_salt = F.pmod(_row_hash(facts), count)
     all_salts = F.explode(F.sequence(F.lit(0), count - 1))
     salted, copied = (
         side.join(busiest, keys, "left").withColumn("_salt", salt).drop("_pieces")

@@ -19,11 +19,18 @@ from skyledger.operators.readings import hourly_temperature
 from skyledger.scratch import materialize
 
 _AXES = ("x", "y", "z")
+_POSITION = ["latitude", "longitude"]
 _CUBE = ["side_km", *(f"cube_{axis}" for axis in _AXES)]
 
 # Neighbours are ranked by whole metres, so a search reaches this much further to see every tie.
 _RESOLUTION_KM = 0.001
 
+# Within a few metres, distances tie and ids decide. Cubes that small offer only their lowest ids,
+# and are halved while the rest could matter, down to where coordinates have no more digits.
+_SMALL_CUBE_KM = 4 * _RESOLUTION_KM
+_SMALLEST_CUBE_KM = 1e-11
+_OFFERS_PER_NEIGHBOUR = 4
+
 
 def located(stations: DataFrame) -> DataFrame:
     """The stations that have a valid position."""
@@ -34,13 +41,16 @@ def _cube_index(coordinate: Column) -> Column:
     return F.floor(coordinate / F.col("side_km"))
 
 
+def _in_cubes(points: DataFrame, side_km: Column) -> DataFrame:
+    return points.withColumn("side_km", side_km).withColumns(
+        {f"cube_{axis}": _cube_index(F.col(axis)) for axis in _AXES}
+    )
+
+
 def _in_every_cube(points: DataFrame, max_km: float) -> DataFrame:
     """Each point once per cube size, from ``max_km`` down by halves to about a metre."""
     halvings = max(1, math.ceil(math.log2(max_km / _RESOLUTION_KM)))
-    sides = F.explode(F.lit([max_km / 2**level for level in range(halvings)]))
-    return points.withColumn("side_km", sides).withColumns(
-        {f"cube_{axis}": _cube_index(F.col(axis)) for axis in _AXES}
-    )
+    return _in_cubes(points, F.explode(F.lit([max_km / 2**level for level in range(halvings)])))
 
 
 def _cubes_to_search(indexed: DataFrame, enough: int, max_km: float) -> DataFrame:
@@ -67,7 +77,87 @@ def _cubes_to_search(indexed: DataFrame, enough: int, max_km: float) -> DataFram
         indices = F.sequence(_cube_index(low), _cube_index(high))
         return cubes.withColumn(f"cube_{axis}", F.explode(indices))
 
-    return reduce(along, _AXES, positions).select("latitude", "longitude", *_CUBE)
+    return reduce(along, _AXES, positions).select(*_POSITION, *_AXES, *_CUBE)
+
+
+def _metres(km: Column) -> Column:
+    return F.floor(km * 1000 + 0.5)
+
+
+def _rank_within(*group: str) -> Column:
+    by_metres = [_metres(F.col("distance_km")), "neighbour_id"]
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*by_metres))
+
+
+def _candidates(searches: DataFrame, offers: DataFrame, max_km: float) -> DataFrame:
+    """Each searching position beside the stations in reach that its cubes offer."""
+    other = F.struct(*_POSITION).alias("other")
+    others = offers.select(*_CUBE, F.col("station_id").alias("neighbour_id"), other)
+    distance = distance_km(*map(F.col, [*_POSITION, "other.latitude", "other.longitude"]))
+    return (
+        searches.join(others, _CUBE)
+        .select(*_POSITION, "neighbour_id", distance.alias("distance_km"))
+        .where(F.col("distance_km") <= max_km)
+    )
+
+
+def _best(candidates: DataFrame, wanted: int) -> DataFrame:
+    ranked = candidates.withColumn("rank", _rank_within(*_POSITION))
+    return materialize(ranked.where(F.col("rank") <= wanted))
+
+
+def _lowest_ids(indexed: DataFrame, most: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*_CUBE).orderBy("station_id"))
+    return indexed.withColumn("place", place).where(F.col("place") <= most)
+
+
+def _undecided(
+    searches: DataFrame, indexed: DataFrame, best: DataFrame, wanted: int, offered: int
+) -> DataFrame:
+    """The searches whose cube held back a station that could beat the position's last neighbour."""
+    corners = [F.min(axis).alias(f"min_{axis}") for axis in _AXES]
+    corners += [F.max(axis).alias(f"max_{axis}") for axis in _AXES]
+    held_back = (
+        _lowest_ids(indexed, offered + 1)
+        .where(F.col("place") > offered)
+        .select(*_CUBE, "station_id")
+        .join(indexed.groupBy(*_CUBE).agg(*corners), _CUBE)
+    )
+    gaps = (F.col(a) - F.least(F.greatest(a, f"min_{a}"), f"max_{a}") for a in _AXES)
+    nearest = _metres(F.sqrt(sum(gap**2 for gap in gaps)) - _SMALLEST_CUBE_KM)
+    last = _metres(F.col("distance_km"))
+    has_lower_id = F.col("station_id") < F.col("neighbour_id")
+    could_win = (nearest < last) | ((nearest == last) & has_lower_id)
+    return materialize(
+        searches.join(splittable(held_back), _CUBE)
+        .join(best.where(F.col("rank") == wanted), _POSITION, "left")
+        .where(last.isNull() | could_win)
+        .select(searches.columns)
+    )
+
+
+def _nearest_to_positions(points: DataFrame, wanted: int, max_km: float) -> DataFrame:
+    """The ``wanted`` nearest stations of every position, a station at that position included."""
+    indexed, offered = _in_every_cube(points, max_km), _OFFERS_PER_NEIGHBOUR * wanted
+    searches = materialize(_cubes_to_search(indexed, wanted, max_km))
+    is_small = F.col("side_km") <= _SMALL_CUBE_KM
+    small_offers = _lowest_ids(indexed.where(is_small), offered).drop("place")
+    offers = indexed.where(~is_small).union(small_offers)
+    best = _best(_candidates(searches, offers, max_km), wanted)
+
+    searches, indexed = searches.where(is_small), indexed.where(is_small)
+    while search := (searches := _undecided(searches, indexed, best, wanted, offered)).first():
+        parents = indexed.where(F.col("side_km") == search.side_km)
+        indexed = _in_cubes(parents.withColumn("parent", F.struct(*_CUBE)), F.col("side_km") / 2)
+        halves = splittable(indexed.select("parent", *_CUBE).distinct())
+        asking = searches.select(*_POSITION, *_AXES, F.struct(*_CUBE).alias("parent"))
+        searches = asking.join(halves, "parent").drop("parent")
+        is_last = search.side_km < _SMALLEST_CUBE_KM
+        found = _candidates(searches, indexed if is_last else _lowest_ids(indexed, offered), max_km)
+        best = _best(best.drop("rank").union(found).distinct(), wanted)
+        if is_last:
+            break
+    return best
 
 
 def nearest_stations(stations: DataFrame, count: int = 5, max_km: float = 50.0) -> DataFrame:
@@ -76,38 +166,19 @@ def nearest_stations(stations: DataFrame, count: int = 5, max_km: float = 50.0)
     Neighbours are ranked by distance in whole metres, then by id. Stations that share a position
     are searched for once, and only their lowest ids can be anyone's neighbour.
     """
-    position = ["latitude", "longitude"]
-    points = located(stations).select("station_id", *position)
-    at_position = F.row_number().over(Window.partitionBy(*position).orderBy("station_id"))
+    points = located(stations).select("station_id", *_POSITION)
+    at_position = F.row_number().over(Window.partitionBy(*_POSITION).orderBy("station_id"))
     eligible = materialize(
         points.withColumn("at_position", at_position)
         .where(F.col("at_position") <= count + 1)
         .withColumn("leads_position", F.col("at_position") == 1)
         .withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
     )
-    indexed = _in_every_cube(eligible, max_km)
-    others = indexed.select(
-        *_CUBE, F.col("station_id").alias("neighbour_id"), F.struct(*position).alias("other")
-    )
-    distance = distance_km(*map(F.col, [*position, "other.latitude", "other.longitude"]))
-
-    def rank_within(*group: str) -> Column:
-        by_metres = [F.floor(F.col("distance_km") * 1000 + 0.5), "neighbour_id"]
-        return F.row_number().over(Window.partitionBy(*group).orderBy(*by_metres))
-
     # One more than needed, because a station finds itself.
-    nearest_to_position = (
-        _cubes_to_search(indexed, count + 1, max_km)
-        .join(others, _CUBE)
-        .select(*position, "neighbour_id", distance.alias("distance_km"))
-        .where(F.col("distance_km") <= max_km)
-        .withColumn("rank", rank_within(*position))
-        .where(F.col("rank") <= count + 1)
-    )
     return (
-        points.join(splittable(nearest_to_position), position)
+        points.join(splittable(_nearest_to_positions(eligible, count + 1, max_km)), _POSITION)
         .where(F.col("station_id") != F.col("neighbour_id"))
-        .withColumn("neighbour_rank", rank_within("station_id"))
+        .withColumn("neighbour_rank", _rank_within("station_id"))
         .where(F.col("neighbour_rank") <= count)
         .select("station_id", "neighbour_rank", "neighbour_id", "distance_km")
     )

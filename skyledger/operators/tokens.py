@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.evaluation import lookup
+from skyledger.functions.evaluation import lookup, once
 from skyledger.functions.numbers import is_number, parse_number
 from skyledger.operators.messages import decode_payloads
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
@@ -12,28 +12,32 @@ from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 _TOKEN = r"([^,=]*+=)[^,=]*+,|[^,]*+,"
 
 
-def split_pairs(decoded: DataFrame) -> DataFrame:
+def split_pairs(decoded: DataFrame, dictionary: FieldDictionary = DEFAULT_DICTIONARY) -> DataFrame:
     """One row per comma-separated ``token`` of ``text``, numbered by ``token_pos`` from 0.
 
     ``key`` and ``value`` are null unless the token has exactly one '='. ``overridden`` says that
-    a later pair of the same message has the same key.
+    a later pair of the same message has the same sensor key. Each sensor's last pair is looked for
+    once per message, so the work grows only in proportion to its tokens.
     """
     token, heads = F.col("token"), F.col("_heads_backwards")
-    distance_from_end = F.size(heads) - F.col("token_pos")
-    head = F.element_at(heads, distance_from_end)
-    is_pair = head != ""
     in_order = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_TOKEN))
+    sensor_heads = F.lit([f"{key}=" for key in dictionary]).cast("array<string>")
+    last_places = F.transform(sensor_heads, lambda h: F.size(heads) - F.array_position(heads, h))
+    is_pair = F.length(token) - F.length(F.replace(token, F.lit("="))) == 1
+    key = F.when(is_pair, F.substring_index(token, "=", 1))
+    is_last = F.array_contains("_last_places", F.col("token_pos").cast("long"))
     return (
-        decoded.withColumn("_heads_backwards", F.reverse(in_order))
+        decoded.withColumn("_heads_backwards", once(F.reverse(in_order)))
+        .withColumn("_last_places", last_places)
         .select("*", F.posexplode(F.split("text", ",")).alias("token_pos", "token"))
         .withColumns(
             {
-                "key": F.when(is_pair, F.substring_index(token, "=", 1)),
+                "key": key,
                 "value": F.when(is_pair, F.substring_index(token, "=", -1)),
-                "overridden": is_pair & (F.array_position(heads, head) < distance_from_end),
+                "overridden": is_pair & ~is_last & key.isin(*dictionary),
             }
         )
-        .drop("body", "text", "_heads_backwards")
+        .drop("body", "text", "_heads_backwards", "_last_places")
     )
 
 
@@ -49,7 +53,7 @@ def cast_readings(pairs: DataFrame) -> DataFrame:
 
 
 def last_value_per_key(pairs: DataFrame) -> DataFrame:
-    """Keep the last occurrence of each key within its message."""
+    """Keep the last occurrence of each sensor key within its message."""
     return pairs.where(~F.col("overridden"))
 
 

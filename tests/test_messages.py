@@ -1,6 +1,7 @@
 """Parsing pushed messages. All bodies, the corrupt ones too, are made up for these tests."""
 
 import sys
+import time
 from datetime import datetime
 
 import pytest
@@ -157,3 +158,11 @@ def test_token_faults(messages):
         (0, 5, "malformed_pair"),
         (1, 0, "malformed_pair"),
     ]
+
+
+def test_a_message_of_very_many_distinct_tokens_takes_no_search_per_token(frame):
+    body = ",".join(["RH=1", *(f"k{n}=1" for n in range(200_000)), "RH=2"]).encode()
+    faults = token_faults(frame([(1, 1, START, body)], schemas.MESSAGES)).groupBy("fault").count()
+    began = time.monotonic()
+    assert dict(faults.collect()) == {"overridden": 1, "unknown_key": 200_000}
+    assert time.monotonic() - began < 60

@@ -107,9 +107,9 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(frame, h
     assert sorted(salted.collect()) == sorted(facts.join(lookup, "station_id", how).collect())
 
 
-def test_salting_spreads_a_busy_key_over_the_tasks(frame, as_if_huge, static_plans):
+def test_salting_spreads_a_busy_key_of_one_partition(frame, as_if_huge, static_plans):
     as_if_huge()
-    facts = frame([row for row in events(4) if row[0] == 1], SCHEMA).repartition(32)
+    facts = frame([row for row in events(4) if row[0] == 1], SCHEMA).coalesce(1)
     joined = join_lookup(facts, frame([(1,)], "station_id bigint"), ["station_id"])
     shares = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(shares) < sum(shares) / 2

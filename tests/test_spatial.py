@@ -19,3 +19,12 @@ def test_clusters_of_every_density_at_poles_and_the_antimeridian(spark, tmp_path
     stations = [(station, None, None, *position) for station, position in enumerate(positions)]
     folder = networks.write(tmp_path, {"stations": stations})
     assert assert_matches_statement(nearest_stations(spark, folder), "nearest_stations", folder)
+
+
+def test_thousands_within_two_metres_whose_ids_are_random_or_follow_their_place(spark, tmp_path):
+    dice = random.Random(2)
+    offsets = [(dice.random() / 50_000, dice.random() / 50_000) for _ in range(1000)]
+    positions = [(12 + north, 34 + east) for north, east in offsets] + sorted(offsets)
+    stations = [(station, None, None, *position) for station, position in enumerate(positions)]
+    folder = networks.write(tmp_path, {"stations": stations})
+    assert assert_matches_statement(nearest_stations(spark, folder), "nearest_stations", folder)
