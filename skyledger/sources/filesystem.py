@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whatever storage Spark is configured to reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,12 +11,25 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(path).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
+    def resolved(self, path: str) -> str:
+        """The full URI of a path that exists, as Spark resolves it, with mount points followed."""
+        return self._hadoop.resolvePath(self._path(path)).toUri().toASCIIString()
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """Sorted names of the folder's entries that start with ``prefix``."""
         return [entry.getPath().getName() for entry in self._glob(f"{folder}/{prefix}*")]
 
+    def sizes(self, folder: str, prefix: str = "") -> list[int]:
+        """The bytes in each of the folder's files that start with ``prefix``."""
+        return [entry.getLen() for entry in self._glob(f"{folder}/{prefix}*")]
+
     def last_file(self, folder: str, suffix: str) -> str | None:
         """Path of the last entry, by name, that ends with ``suffix``."""
         entries = self._glob(f"{folder}/*{suffix}")
@@ -29,15 +43,29 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. The path must be free."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._hadoop.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Set the content of a small UTF-8 file. A reader may see it half written."""
+        stream = self._hadoop.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole, or raise ``FileExistsError``.
+
+        Of two writers exactly one succeeds on HDFS and on local or mounted folders. An object
+        store gives no such promise.
+        """
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self._hadoop.getUri().getScheme() != "file":
+            return self.move(draft, path)
+        # A local rename would replace the other writer's file, whereas a link refuses to.
+        try:
+            os.link(*(self._hadoop.pathToFile(self._path(end)).getPath() for end in (draft, path)))
+        finally:
+            self._hadoop.delete(self._path(draft), False)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
@@ -45,10 +73,9 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is free."""
-        if self._hadoop.exists(self._path(target)):
-            raise FileExistsError(f"{target} exists; is another job writing there?")
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}")
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            failure = FileExistsError if self.exists(target) else OSError
+            raise failure(f"Could not move {source} to {target}")
 
     def _glob(self, pattern: str):
         return self._hadoop.globStatus(self._path(pattern)) or []

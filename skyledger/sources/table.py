@@ -8,25 +8,32 @@ which folders make up the table::
     <path>/_commits/0000000007.json
 
 A change is therefore visible whole or not at all, only the days it touches are rewritten, and
-no file is ever deleted. One job at a time may rewrite a table; appends can go on beside it.
+no data is ever deleted. One job at a time may rewrite a table. On HDFS and on mounted folders,
+any number can append beside it; an object store allows only one writer.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from skyledger.functions.evaluation import lookup
 from skyledger.scratch import cached
 from skyledger.sources.filesystem import FileSystem
 
 # Sorts after every real day.
 LAST_DAY = "9999-12-31"
 
+TARGET_FILE_BYTES = 256 * 2**20
+
 _WHOLE_TABLE = "all"
 
 # Enough that the days of one write rarely share a partition.
@@ -40,6 +47,10 @@ class Load(NamedTuple):
     number: int = 0
 
 
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
 @dataclass
 class _Commit:
     day_column: str | None
@@ -50,14 +61,14 @@ class _Commit:
 
     @property
     def name(self) -> str:
-        return f"_commits/{self.number:010d}.json"
+        return _commit_name(self.number)
 
     @property
     def schema(self) -> StructType:
         return StructType([StructField.fromJson(column) for column in self.columns])
 
     def covers(self, load: Load | None) -> bool:
-        return load is not None and self.last_loads.get(load.writer, -1) >= load.number
+        return load is not None and self.last_loads.get(load.writer, -math.inf) >= load.number
 
     def folders(self, days: Iterable[str]) -> set[str]:
         return {folder for day in days for folder in self.folders_by_day.get(day, [])}
@@ -119,6 +130,10 @@ class Table:
         """Whether ``load`` was committed already."""
         return self._seen.covers(load)
 
+    def last_load(self, writer: str) -> int | None:
+        """The number of the last load that ``writer`` committed."""
+        return self._seen.last_loads.get(writer)
+
     def days(self, since: str = "") -> list[str]:
         """The days that hold rows, from ``since`` on."""
         return sorted(day for day in self._seen.folders_by_day if day >= since)
@@ -135,12 +150,12 @@ class Table:
         if not folders:
             no_rows = F.inline(F.lit(None).cast(ArrayType(schema)))
             return self.spark.range(0).select(no_rows).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.load(paths, "parquet", schema, basePath=self.path).drop("write")
+        return self._read_folders(folders)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, leaving earlier rows untouched."""
-        self._write(rows, load, replacing=None)
+        if not self.has(load):
+            self._commit(rows.schema, set(), self._write(rows), load)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Add those of ``rows`` whose ``key`` is not stored under their day. Reads them twice."""
@@ -153,7 +168,9 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Iterable[str] = (), load: Load | None = None) -> None:
         """Replace every day that occurs in ``rows``, and ``days`` even where that empties them."""
-        self._write(rows, load, replacing=days)
+        if not self.has(load):
+            written = self._write(rows)
+            self._commit(rows.schema, self._seen.folders([*written, *days]), written, load)
 
     def rewrite(self, rows: DataFrame, days: Iterable[str] = (), load: Load | None = None) -> None:
         """:meth:`replace` for rows that come out of a shuffle, and so are not grouped by day."""
@@ -174,11 +191,22 @@ class Table:
         else:
             self.replace(combine(self._beside(changes), changes), load=load)
 
-    def compact(self, days: Iterable[str] | None = None) -> None:
-        """Rewrite the days that several appends have built into a few large files."""
-        scattered = [day for day in days or self.days() if len(self._seen.folders([day])) > 1]
-        if scattered:
-            self.rewrite(self.read(scattered))
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+        """Merge each day's small files towards ``file_bytes``, and say how many fewer it has."""
+        sizes, wanted, saved = {}, {}, {}
+        for day in self.days():
+            small = self._small_files(day, file_bytes)
+            count, total = sum(map(len, small.values())), sum(map(sum, small.values()))
+            if count > math.ceil(total / file_bytes):
+                sizes, wanted[day], saved[day] = sizes | small, math.ceil(total / file_bytes), count
+        if not sizes:
+            return {}
+        day = F.col(self.day_column).cast("string") if self.day_column else F.lit(_WHOLE_TABLE)
+        file = F.pmod(F.xxhash64(F.input_file_name()), lookup(wanted, day, "int"))
+        rows = self._read_folders(sizes).withColumn("_file", file)
+        written = self._write(rows.repartition(sum(wanted.values()), day, "_file").drop("_file"))
+        self._commit(self._seen.schema, set(sizes), written, None)
+        return {day: saved[day] - len(self._sizes(folder)) for day, folder in written.items()}
 
     def unused_paths(self) -> list[str]:
         """Replaced or abandoned folders and old commits, which can go once no job is running."""
@@ -203,20 +231,52 @@ class Table:
         names = self._files.names(f"{self.path}/{write}", prefix)
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _write(self, rows: DataFrame, load: Load | None, replacing: Iterable[str] | None) -> None:
-        if self.has(load):
-            return
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths, schema = [f"{self.path}/{folder}" for folder in sorted(folders)], self._seen.schema
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.path).drop("write")
+
+    def _sizes(self, folder: str) -> list[int]:
+        return self._files.sizes(f"{self.path}/{folder}", "part-")
+
+    def _small_files(self, day: str, file_bytes: int) -> dict[str, list[int]]:
+        """File sizes by folder. Half-full files are left alone, unless the day fits into one."""
+        sizes = {folder: self._sizes(folder) for folder in self._seen.folders([day])}
+        if sum(map(sum, sizes.values())) <= file_bytes:
+            return sizes
+        return {name: own for name, own in sizes.items() if 2 * sum(own) < len(own) * file_bytes}
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.day_column)
-        written = self._folders_of(write)
-        retired = set() if replacing is None else self._seen.folders([*written, *replacing])
+        return self._folders_of(write)
 
-        commit = self._last_commit() or _Commit(self.day_column)
-        if not commit.covers(load):
-            commit.advance(rows.schema, retired, written, load)
-            self._files.create_text(f"{self.path}/{commit.name}", json.dumps(asdict(commit)))
+    def _commit(
+        self, schema: StructType, retired: set[str], written: dict[str, str], load: Load | None
+    ) -> None:
+        """A writer that loses the next number to another builds on that one's commit instead."""
+        while not (commit := self._last_commit() or _Commit(self.day_column)).covers(load):
+            commit.advance(schema, retired, written, load)
+            with suppress(FileExistsError):
+                self._files.create_text(f"{self.path}/{commit.name}", json.dumps(asdict(commit)))
+                break
+        with suppress(Py4JJavaError):
+            self._files.write_text(f"{self.path}/_recent_commit", str(commit.number))
         self._seen = commit
 
     def _last_commit(self) -> _Commit | None:
-        newest = self._files.last_file(f"{self.path}/_commits", ".json")
+        newest = self._newest_by_hint() or self._files.last_file(f"{self.path}/_commits", ".json")
         return _Commit(**json.loads(self._files.read_text(newest))) if newest else None
+
+    def _newest_by_hint(self) -> str | None:
+        """Search on from a recent commit's number, which spares listing all commits."""
+        try:
+            number, step = int(self._files.read_text(f"{self.path}/_recent_commit")), 1
+        except (Py4JJavaError, ValueError):
+            return None
+        while step:
+            if self._files.exists(f"{self.path}/{_commit_name(number + step)}"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        newest = f"{self.path}/{_commit_name(number)}"
+        return newest if self._files.exists(newest) else None

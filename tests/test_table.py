@@ -1,12 +1,15 @@
 """Atomic, repeatable writes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.table import Load, Table
 
 SCHEMA = "id bigint, utc_date date"
@@ -121,3 +124,37 @@ def test_a_table_remembers_how_it_is_divided(spark, table, rows):
     Table(spark, table.path, day_column=None).append(rows(10, 20))
     Table(spark, table.path).replace(rows(30))
     assert ids(Table(spark, table.path).read()) == [30]
+
+
+def test_of_two_appends_that_want_the_same_commit_both_succeed(spark, table, rows, monkeypatch):
+    both_ready, create = Barrier(2, timeout=120), FileSystem.create_text
+
+    def create_together(files, path, text):
+        if path.endswith("0000000000.json"):
+            both_ready.wait()
+        create(files, path, text)
+
+    monkeypatch.setattr(FileSystem, "create_text", create_together)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda row_id: Table(spark, table.path).append(rows(row_id)), (10, 11)))
+    assert ids(Table(spark, table.path).read()) == [10, 11]
+
+
+def test_opening_lists_no_commits_even_if_the_hint_is_stale(spark, table, rows, monkeypatch):
+    table.append(rows(10), Load("a", 0))
+    commits = Path(table.path, "_commits")
+    first = (commits / "0000000000.json").read_text()
+    for number in range(1, 300):
+        (commits / f"{number:010d}.json").write_text(first.replace(": 0", f": {number}"))
+    monkeypatch.delattr(FileSystem, "_glob")
+    assert Table(spark, table.path).last_load("a") == 299
+
+
+def test_compaction_aims_at_the_file_size_and_leaves_full_files_alone(table, rows):
+    for row_id in (10, 11, 12, 13):
+        table.append(rows(row_id).coalesce(1))
+    size = max(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+    assert table.compact(file_bytes=size + 1) == {}
+    assert table.compact(file_bytes=4 * size) == {"2025-03-01": 3}
+    assert table.compact(file_bytes=4 * size) == {}
+    assert ids(table.read()) == [10, 11, 12, 13]
