@@ -42,12 +42,12 @@ def fetch_sites(
     runs = sites.groupBy("site_id").agg(F.sort_array(both_pages).alias("pages"))
     requests = with_serial(runs, "run_id", client).select("run_id", "site_id", F.inline("pages"))
     pages = materialize(
-        fetch_urls(requests, client, text=True)
+        fetch_urls(requests, client, text=True, dealt=True)
         .withColumn("html", F.col("content").cast("string"))
         .drop("content")
     )
     links = harvest_links(pages, rules).select("run_id", "url").dropna().distinct()
-    replies = fetch_urls(with_serial(links, "reply_id", client), client)
+    replies = fetch_urls(with_serial(links, "reply_id", client), client, dealt=True)
     for rows, landing in ((replies, reply_landing), (pages, page_landing)):
         dated(rows, "fetched_at").write.mode("append").partitionBy("utc_date").parquet(landing)
 

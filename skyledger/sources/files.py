@@ -2,36 +2,36 @@
 
 Spark's own file sources skip empty files and build the whole listing on one machine. Here tasks
 do the listing as well as the reading, through Arrow's file systems: local or mounted paths,
-``hdfs://``, ``s3://`` and ``gs://``.
+``hdfs://``, ``s3://`` and ``gs://``. A path without a scheme means what it means to Spark.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path, PurePosixPath
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources.filesystem import FileSystem
+
 # Folders down to this depth are each listed by their own task, deeper ones with their parent.
 _PARALLEL_DEPTH = 3
-_FILES_PER_BATCH = 1000
+
+# A task passes on what it has read as soon as it holds this much.
+_BATCH_BYTES = 16 * 2**20
 
 _LISTING = pa.schema(
     {"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")}
 )
 _LISTING_DDL = "path string, is_file boolean, modified_at timestamp_ntz"
 
-_BODY_PATH = r"(?s)\A(-?\d++)/(?:.*/)?(-?\d++)\.\w++\z"
+_BODY_PATH = r"(?s)\A(-?\d++)/(?:.*/)?(?:(\d{4}-\d\d-\d\dT\d{6}(?:\.\d++)?)_)?(-?\d++)\.\w++\z"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _absolute(folder: str) -> str:
-    return folder if ":" in folder else str(Path(folder).absolute())
-
-
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     filesystem, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return filesystem, root.rstrip("/") + "/"
@@ -63,10 +63,14 @@ def _read_contents(batches: Batches, folder: str) -> Batches:
             return stream.readall()
 
     for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            contents = pa.array(map(read, files["path"].to_pylist()), pa.binary())
-            yield files.append_column("content", contents)
+        contents, held = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), start=1):
+            contents.append(read(path))
+            held += len(contents[-1])
+            if held >= _BATCH_BYTES or end == len(batch):
+                files = batch[end - len(contents) : end]
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 def read_files(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
@@ -74,7 +78,8 @@ def read_files(spark: SparkSession, folder: str, tasks: int | None = None) -> Da
 
     Each action lists the folder anew, so materialize the result before using it twice.
     """
-    folder, tasks = _absolute(folder), tasks or spark.sparkContext.defaultParallelism
+    folder = FileSystem(spark, folder).resolved(folder)
+    tasks = tasks or spark.sparkContext.defaultParallelism
     entries = spark.sql("SELECT '' path, false is_file, CAST(NULL AS timestamp_ntz) modified_at")
     for depth in range(1, _PARALLEL_DEPTH + 1):
         expand = partial(_expand_folders, folder=folder, recursive=depth == _PARALLEL_DEPTH)
@@ -89,14 +94,21 @@ def read_files(spark: SparkSession, folder: str, tasks: int | None = None) -> Da
 def read_saved_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_files` for ``<station_id>/.../<id>.<extension>``, adding those two numbers.
 
-    Both are null for a file whose path has another form.
+    Both are null for a file whose path has another form. A name may begin with a UTC time, as in
+    ``2025-03-02T042000.25_17.txt``, which then counts as ``modified_at`` and survives copying.
     """
-    station_id, own_id = (
-        F.regexp_extract("path", _BODY_PATH, group).try_cast("long") for group in (1, 2)
+    station, stamp, own = (F.regexp_extract("path", _BODY_PATH, group) for group in (1, 2, 3))
+    named_time = F.regexp_replace(stamp, r"T(\d\d)(\d\d)", "T$1:$2:").try_cast("timestamp_ntz")
+    station_id, own_id = station.try_cast("long"), own.try_cast("long")
+    has_ids = station_id.isNotNull() & own_id.isNotNull()
+    is_valid = has_ids & ((stamp == "") | named_time.isNotNull())
+    return read_files(spark, folder).withColumns(
+        {
+            "station_id": F.when(is_valid, station_id),
+            "id": F.when(is_valid, own_id),
+            "modified_at": F.coalesce(named_time, "modified_at"),
+        }
     )
-    has_both = station_id.isNotNull() & own_id.isNotNull()
-    ids = {"station_id": F.when(has_both, station_id), "id": F.when(has_both, own_id)}
-    return read_files(spark, folder).withColumns(ids)
 
 
 def _write_contents(batches: Batches, folder: str) -> Batches:
@@ -115,10 +127,9 @@ def _write_contents(batches: Batches, folder: str) -> Batches:
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each ``content`` to its relative ``path`` in a new folder, and count the files."""
-    folder = _absolute(folder)
-    filesystem, root = _open(folder)
-    if filesystem.get_file_info(root).type != fs.FileType.NotFound:
+    filesystem = FileSystem(files.sparkSession, folder)
+    if filesystem.exists(folder):
         raise FileExistsError(f"{folder} exists already")
-    filesystem.create_dir(root)
-    write = partial(_write_contents, folder=folder)
+    filesystem.make_folder(folder)
+    write = partial(_write_contents, folder=filesystem.resolved(folder))
     return files.select("path", "content").mapInArrow(write, "path string").count()

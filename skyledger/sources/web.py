@@ -1,15 +1,17 @@
 """HTTP requests for a table of addresses, made from the executors."""
 
 import base64
+import queue
 import string
+import threading
 import time
 import urllib.request
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
+from itertools import islice
 from urllib.error import HTTPError
 from urllib.parse import quote
 
@@ -27,8 +29,12 @@ _REPLY = pa.schema(
 )
 _REPLY_DDL = "fetched_at timestamp_ntz, status int, content binary, error string"
 
-# Replies are held in memory until their batch is complete.
-_REQUESTS_PER_BATCH = 256
+# A task passes replies on as soon as it holds this much, or this many.
+_BATCH_BYTES = 16 * 2**20
+_BATCH_REPLIES = 4096
+
+_READ_BYTES = 2**16
+_TOO_SLOW = "no whole reply in time"
 
 # Serial numbers count from 2020 in steps that leave room for four million rows a millisecond.
 _SERIAL_EPOCH_MS = 1_577_836_800_000
@@ -39,6 +45,7 @@ _SERIAL_BITS = 22
 class HttpClient:
     """How requests are made. At most ``tasks * threads`` of them are in flight at once.
 
+    ``timeout_s`` is a deadline for the whole request, from connecting to the last byte.
     ``credentials`` are a user and password for basic authentication; they do not follow
     redirects. ``handlers`` are extra ``urllib`` handlers, for instance for cookies.
     """
@@ -82,20 +89,83 @@ def _as_utf8(content: bytes, charset: str | None) -> bytes:
         return _as_utf8(content, None)
 
 
+def _read_until(response, deadline: float) -> bytes:
+    """A socket's timeout is per read, so it alone would let a dripping reply go on for ever."""
+    chunks = []
+    while chunk := response.read1(_READ_BYTES):
+        if time.monotonic() > deadline:
+            raise TimeoutError(_TOO_SLOW)
+        chunks.append(chunk)
+    if missing := getattr(response, "length", None):
+        raise ConnectionError(f"the reply ends {missing} bytes early")
+    return b"".join(chunks)
+
+
 def _get(client: HttpClient, opener: urllib.request.OpenerDirector, text: bool, url: str) -> dict:
-    reply = {"fetched_at": datetime.now(timezone.utc)}
+    deadline = time.monotonic() + client.timeout_s
     try:
         try:
             response = opener.open(client.request(url), timeout=client.timeout_s)
         except HTTPError as refusal:
             response = refusal
         with response:
-            content = response.read()
+            content = _read_until(response, deadline)
             if text:
                 content = _as_utf8(content, response.headers.get_content_charset())
-            return {**reply, "status": response.status, "content": content}
+            return {"status": response.status, "content": content}
     except (OSError, HTTPException, ValueError) as error:
-        return {**reply, "error": f"{type(error).__name__}: {error}"}
+        return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _replies(
+    requests: Iterator[pa.RecordBatch], get: Callable[[str], dict], client: HttpClient
+) -> Iterator[tuple[pa.RecordBatch, dict]]:
+    """Each one-row request with its reply, as they finish. A free place is filled at once.
+
+    A request that is still open at its deadline is given up, whatever its thread is waiting for.
+    """
+    numbered, in_flight, finished = enumerate(requests), {}, queue.SimpleQueue()
+
+    def run(number: int, url: str) -> None:
+        finished.put((number, get(url)))
+
+    while True:
+        for number, row in islice(numbered, client.threads - len(in_flight)):
+            in_flight[number] = time.monotonic() + client.timeout_s, datetime.now(timezone.utc), row
+            url = row["url"][0].as_py() or ""
+            threading.Thread(target=run, args=(number, url), daemon=True).start()
+        if not in_flight:
+            return
+        oldest, (deadline, _, _) = next(iter(in_flight.items()))
+        try:
+            number, reply = finished.get(timeout=max(deadline - time.monotonic(), 0))
+        except queue.Empty:
+            number, reply = oldest, {"error": f"TimeoutError: {_TOO_SLOW}"}
+        if number in in_flight:
+            _, started, row = in_flight.pop(number)
+            yield row, {"fetched_at": started, **reply}
+
+
+def _as_batch(answered: list[tuple[pa.RecordBatch, dict]]) -> pa.RecordBatch:
+    rows = pa.concat_batches([row for row, _ in answered])
+    replies = pa.RecordBatch.from_pylist([reply for _, reply in answered], _REPLY)
+    return pa.record_batch(rows.columns + replies.columns, rows.schema.names + _REPLY.names)
+
+
+def fetch_batches(
+    batches: Iterator[pa.RecordBatch], client: HttpClient, text: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """What one task of :func:`fetch_urls` does with its rows."""
+    requests = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+    answered, held = [], 0
+    for row, reply in _replies(requests, partial(_get, client, client.opener(), text), client):
+        answered.append((row, reply))
+        held += len(reply.get("content", b""))
+        if held >= _BATCH_BYTES or len(answered) == _BATCH_REPLIES:
+            yield _as_batch(answered)
+            answered, held = [], 0
+    if answered:
+        yield _as_batch(answered)
 
 
 def with_serial(requests: DataFrame, name: str, client: HttpClient) -> DataFrame:
@@ -114,26 +184,18 @@ def with_serial(requests: DataFrame, name: str, client: HttpClient) -> DataFrame
     )
 
 
-def fetch_urls(requests: DataFrame, client: HttpClient, *, text: bool = False) -> DataFrame:
+def fetch_urls(
+    requests: DataFrame, client: HttpClient, *, text: bool = False, dealt: bool = False
+) -> DataFrame:
     """GET each ``url``, adding ``fetched_at``, ``status``, ``content`` and ``error``.
 
     A failed connection fails its own row only, which then has an error and no status. With
-    ``text``, content is converted from its declared charset to UTF-8. Every action fetches
-    again, so write or materialize the result before using it twice.
+    ``text``, content is converted from its declared charset to UTF-8. Rows that were ``dealt`` by
+    :func:`with_serial` are not shuffled again. Every action fetches again, so write or materialize
+    the result before using it twice.
     """
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = partial(_get, client, client.opener(), text)
-        with ThreadPoolExecutor(client.threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    rows = batch.slice(start, _REQUESTS_PER_BATCH)
-                    urls = rows["url"].fill_null("").to_pylist()
-                    replies = pa.RecordBatch.from_pylist(list(pool.map(get, urls)), _REPLY)
-                    yield pa.record_batch(
-                        rows.columns + replies.columns, rows.schema.names + _REPLY.names
-                    )
-
-    tasks = client.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    if not dealt:
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        requests = requests.repartition(client.tasks or cores)
     schema = f"{requests.schema.toNullable().toDDL()}, {_REPLY_DDL}"
-    return requests.repartition(tasks).mapInArrow(fetch, schema)
+    return requests.mapInArrow(partial(fetch_batches, client=client, text=text), schema)
