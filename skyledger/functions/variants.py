@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.evaluation import once
+from skyledger.functions.evaluation import lookup, once
 from skyledger.functions.numbers import parse_number
 
+# JSON's types, by the first letters of Spark's names for them. All other names are of numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``name``, to be read with :func:`json_member`; null unless ``text`` is one JSON object.
@@ -34,15 +37,8 @@ def json_member(name: str, path: str = "", spark_type: str = "variant") -> Colum
 
 def json_type(value: Column) -> Column:
     """'number', 'string', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(value.isNotNull(), "number")
-    )
+    named = lookup(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3), "string")
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
 def json_string(value: Column) -> Column:

@@ -2,12 +2,18 @@
 
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import dated, utc_date
 from skyledger.operators import polled
-from skyledger.operators.responses import judge_responses, record_envelope, zip_readings
+from skyledger.operators.responses import (
+    judge_responses,
+    record_envelope,
+    record_history,
+    response_outcomes,
+    zip_readings,
+)
 from skyledger.operators.verdicts import accepted, rejected, status
 from skyledger.scratch import cached, materialize
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
@@ -15,29 +21,42 @@ from skyledger.sources.files import read_saved_bodies
 from skyledger.sources.table import Load, Table, regroup_by_day
 from skyledger.sources.web import HttpClient, fetch_urls, with_serial
 
-# The path and query with which a logger's web API returns the newest record of a table as JSON.
+# The path and query with which a logger's web API returns the newest records of a table as JSON.
 _API_PATH = "/csapi/"
-_NEWEST_RECORD = {"command": "DataQuery", "mode": "most-recent", "format": "json", "p1": 1}
+_NEWEST_RECORDS = {"command": "DataQuery", "mode": "most-recent", "format": "json"}
 
 _KEY = ["response_id"]
-_POLL = ["response_id", "station_id", "polled_at"]
+_ID_BLOCK_BITS = 16
+
+RECORD_COLUMNS = ["response_id", "station_id", "polled_at", "timestamp", "no", "data"]
+REFUSED_COLUMNS = ["response_id", "station_id", "polled_at", "http_status", "reason", "body"]
+
+
+def poll_url(address: str, logger_table: str, records: int = 1) -> Column:
+    """The request for the newest ``records`` of a table, to the logger of a row's station."""
+    query = urlencode({**_NEWEST_RECORDS, "p1": records, "uri": f"dl:{logger_table}"}, safe=":")
+    template = F.lit(f"{address.rstrip('/')}{_API_PATH}?{query}")
+    return F.replace(template, F.lit("{station_id}"), F.col("station_id").cast("string"))
 
 
 def poll_loggers(
-    stations: DataFrame, address: str, logger_table: str, landing: str, client: HttpClient
+    stations: DataFrame,
+    address: str,
+    logger_table: str,
+    landing: str,
+    client: HttpClient,
+    records: int = 1,
 ) -> None:
-    """Ask every station's logger once for its newest record, and land all replies as they came.
+    """Ask every station's logger once for its newest records, and land all replies as they came.
 
     ``address`` is a template such as ``http://logger-{station_id}.example.org``, and
     ``logger_table`` is the table that the loggers' program writes. A logger that does not answer
     in time gets a row without status or body. ``landing`` is plain Parquet, which a record stream
     can follow.
     """
-    query = urlencode({**_NEWEST_RECORD, "uri": f"dl:{logger_table}"}, safe=":")
-    template = F.lit(f"{address.rstrip('/')}{_API_PATH}?{query}")
-    url = F.replace(template, F.lit("{station_id}"), F.col("station_id").cast("string"))
+    url = poll_url(address, logger_table, records)
     requests = with_serial(stations.select("station_id", url.alias("url")), "response_id", client)
-    replies = fetch_urls(requests, client, text=True).select(
+    replies = fetch_urls(requests, client, text=True, dealt=True).select(
         "response_id",
         "station_id",
         F.col("fetched_at").alias("polled_at"),
@@ -49,6 +68,19 @@ def poll_loggers(
     replies.write.mode("append").partitionBy("utc_date").parquet(landing)
 
 
+def distinct_outcomes(responses: DataFrame) -> DataFrame:
+    """The outcome of each distinct response, already grouped for writing by ``utc_date``.
+
+    One shuffle, by day and block of ids, both brings copies together and keeps files few.
+    """
+    block = F.shiftright("response_id", _ID_BLOCK_BITS)
+    outcomes = dated(response_outcomes(responses), "polled_at").withColumn("_block", block)
+    copies = Window.partitionBy("utc_date", "_block", *_KEY).orderBy(*_KEY)
+    grouped = outcomes.repartition("utc_date", "_block")
+    numbered = grouped.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_block", "_copy")
+
+
 def store_records(
     responses: DataFrame, target: str, quarantine: str, load: Load | None = None
 ) -> None:
@@ -57,18 +89,22 @@ def store_records(
     A response that landed twice is stored once, also when its copies come in different loads.
     """
     spark = responses.sparkSession
-    is_accepted = F.isnull("reason")
-    outcomes = zip_readings(judge_responses(responses)).select(
-        *_POLL,
-        "http_status",
-        "reason",
-        F.when(~is_accepted, F.col("body")).alias("body"),
-        F.when(is_accepted, F.struct("timestamp", "no", "data")).alias("record"),
-    )
-    with cached(regroup_by_day(dated(outcomes.dropDuplicates(_KEY), "polled_at"))) as distinct:
-        records = accepted(distinct).select(*_POLL, "record.*", "utc_date")
+    with cached(distinct_outcomes(responses)) as outcomes:
+        records = accepted(outcomes).select(*RECORD_COLUMNS, "utc_date")
+        refused = rejected(outcomes).select(*REFUSED_COLUMNS, "utc_date")
         Table(spark, target).append_new(records, _KEY, load)
-        Table(spark, quarantine).append_new(rejected(distinct).drop("record"), _KEY, load)
+        Table(spark, quarantine).append_new(refused, _KEY, load)
+
+
+def store_record_history(responses: DataFrame, target: str) -> None:
+    """Rebuild the table of all records that any response holds, each once and ranked by age."""
+    history = record_history(responses).sortWithinPartitions("recency")
+    Table(responses.sparkSession, target, day_column=None).replace(history)
+
+
+def newest_records(spark: SparkSession, target: str, n: int = 1) -> DataFrame:
+    """Each station's newest ``n`` records, from the table of :func:`store_record_history`."""
+    return Table(spark, target).read().where(F.col("recency") <= n)
 
 
 def import_response_files(spark: SparkSession, folder: str, target: str, report: str) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.scratch import materialize
+
 _BANDS_PER_LOG_UNIT = 256
 
 
@@ -17,7 +19,7 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    tally = (
+    tally = materialize(
         rows.dropna(subset=[*keys, value])
         .groupBy(*keys, value)
         .agg(F.count("*").alias("copies"))

@@ -155,19 +155,23 @@ def maintenance_report(
 ) -> DataFrame:
     """Per station and day, the weakest battery reading and the median tilt, each with its flag."""
     day = ["station_id", "utc_date"]
-    archive = dated(archive)
-    batteries = archive.groupBy(*day).agg(F.min(usable("batt_v")).alias("batt_min"))
+    # One tally serves all three sensors. A constant fourth keeps the days that have no reading.
+    sensors = dated(archive).withColumn("reported", F.lit(0.0))
+    readings = usable_readings(sensors, day, ["batt_v", *_TILTS, "reported"])
 
-    def median_of(tilt: str) -> Column:
-        own = F.when(F.col("column_name") == tilt, F.col("lower_middle"))
-        return F.max(own).alias(f"{tilt}_median")
+    def figure(sensor: str, statistic: str) -> Column:
+        return F.max(F.when(F.col("column_name") == sensor, F.col(statistic)))
 
-    readings = usable_readings(archive, day, _TILTS)
-    tilts = order_statistics(readings, [*day, "column_name"], "reading")
-    medians = tilts.groupBy(*day).agg(*map(median_of, _TILTS))
+    medians = (figure(tilt, "lower_middle").alias(f"{tilt}_median") for tilt in _TILTS)
     worst_tilt = F.greatest(*(F.abs(f"{tilt}_median") for tilt in _TILTS))
     flags = {
         "low_battery": F.col("batt_min") < low_battery_v,
         "off_level": worst_tilt > max_tilt_deg,
     }
-    return batteries.join(medians, day, "left").withColumns(flags).fillna(False, list(flags))
+    return (
+        order_statistics(readings, [*day, "column_name"], "reading")
+        .groupBy(*day)
+        .agg(figure("batt_v", "least").alias("batt_min"), *medians)
+        .withColumns(flags)
+        .fillna(False, list(flags))
+    )

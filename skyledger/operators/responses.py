@@ -4,20 +4,35 @@ A response lists its field names in ``head.fields`` and its records in ``data``.
 parsed once into a variant, which keeps the JSON type of every value.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
+from skyledger.functions.json_limits import may_exceed_limits, within_limits
 from skyledger.functions.times import parse_logger_time
 from skyledger.functions.variants import json_integer, json_member, json_string, with_json_object
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.sequences import Ordering, number_rows
 from skyledger.operators.verdicts import accepted, status
+from skyledger.scratch import materialize
 
 _RECORD = "struct<time: variant, no: variant, vals: array<variant>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``parsed``, to be read with :func:`member`; null unless the body is one JSON object."""
-    return with_json_object(responses, "parsed", F.col("body"))
+    """Add ``parsed``, to be read with :func:`member`; null unless the body is one JSON object.
+
+    Bodies that are too large for Spark's parser are respelled first. A batch is searched for such
+    a body beforehand, so that one without any needs no Python worker.
+    """
+    body = F.col("body")
+    if responses.isStreaming or not responses.where(may_exceed_limits(body)).isEmpty():
+        body = within_limits(body)
+    respelled = responses.withColumn("_json", body)
+    return with_json_object(respelled, "parsed", F.col("_json")).drop("_json")
 
 
 def member(path: str, spark_type: str = "variant") -> Column:
@@ -106,23 +121,66 @@ def normalize_responses(responses: DataFrame) -> DataFrame:
     return record_envelope(judge_responses(responses)).dropDuplicates(["response_id"])
 
 
-def most_recent_records(responses: DataFrame) -> DataFrame:
-    """Each logger's newest well-formed record, among all records of all accepted responses.
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Each response with its record if it is accepted, and with its ``reason`` and body if not."""
+    is_accepted = F.isnull("reason")
+    record = {name: F.when(is_accepted, F.col(name)) for name in ("timestamp", "no", "data")}
+    outcomes = zip_readings(judge_responses(responses)).drop("parsed", "names", "vals")
+    return outcomes.withColumns({**record, "body": F.when(~is_accepted, F.col("body"))})
 
-    Ties in time go to the greatest number, then the greatest response id, then the first record.
-    """
+
+def all_records(responses: DataFrame) -> DataFrame:
+    """Every well-formed record of every accepted response, with its ``record_pos`` and ``time``."""
     records = F.posexplode(member(".data", f"array<{_RECORD}>")).alias("record_pos", "record")
-    described = F.struct(
-        "response_id", "record_pos", "timestamp", "no", F.size("vals").alias("value_count")
-    )
-    recency = F.struct("time", "no", "response_id", -F.col("record_pos"))
     return (
         accepted(judge_responses(responses))
-        .select("station_id", "response_id", records)
+        .select("station_id", "response_id", "names", records)
         .withColumns(_unpack(F.col("record")))
         .withColumn("time", parse_logger_time(F.col("timestamp")))
         .dropna(subset=["time", "no", "vals"])
-        .groupBy("station_id")
-        .agg(F.max_by(described, recency).alias("newest"))
-        .select("station_id", "newest.*")
+    )
+
+
+def _each_once(records: DataFrame, carried: str, *aggregates: Column) -> DataFrame:
+    """One row per station, time text and number: the first copy in the latest response."""
+    copy = F.struct("response_id", "record_pos", carried)
+    latest = F.max_by(copy, F.struct("response_id", -F.col("record_pos"))).alias("copy")
+    distinct = records.groupBy("station_id", "timestamp", "no", "time").agg(latest, *aggregates)
+    return distinct.select("*", "copy.*").drop("copy")
+
+
+def most_recent_records(
+    responses: DataFrame,
+    n: int = 1,
+    by: Sequence[str] = ("station_id",),
+    order_by: Sequence[str] = ("time", "no"),
+) -> DataFrame:
+    """Each logger's ``n`` newest distinct records, among all records of all accepted responses.
+
+    The greatest ``order_by`` is the newest. Ties go to the greatest response id, then to the first
+    record. Every task keeps only its own ``n`` newest before the shuffle by logger.
+    """
+    records = all_records(responses).withColumn("value_count", F.size("vals"))
+    # Copies of a record cannot change which one is first.
+    distinct = records if n == 1 else _each_once(records, "value_count")
+    newest = Window.partitionBy(*by).orderBy(*map(F.desc, [*order_by, "response_id"]), "record_pos")
+    return (
+        distinct.withColumn("recency", F.row_number().over(newest))
+        .where(F.col("recency") <= n)
+        .select("station_id", "response_id", "record_pos", "timestamp", "no", "value_count")
+    )
+
+
+def record_history(responses: DataFrame) -> DataFrame:
+    """Every distinct record with its ``data``, its ``polls`` and its ``recency`` from 1."""
+    polls = F.count_distinct("response_id").alias("polls")
+    records = _each_once(zip_readings(all_records(responses)), "data", polls)
+    records = materialize(records.withColumn("_reversed_pos", -F.col("record_pos")))
+    by_time = Ordering.by_arrival(records, "time", "no")
+    oldest_first = replace(by_time, columns=["time", "no", "response_id", "_reversed_pos"])
+    numbered = number_rows(records, oldest_first, "_number")
+    return (
+        join_lookup(numbered, records.groupBy("station_id").count(), ["station_id"])
+        .withColumn("recency", F.col("count") - F.col("_number") + 1)
+        .drop("time", "count", "_number", "_reversed_pos")
     )

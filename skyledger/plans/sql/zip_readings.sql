@@ -1,3 +1 @@
-SELECT response_id, len(names)::INT AS name_count, len(vals)::INT AS value_count,
-       len(list_distinct(names[:len(vals)]))::INT AS pair_count
-FROM ${logger_records} WHERE record_pos = 0
+SELECT * EXCLUDE (station_id, "timestamp", "no") FROM ${normalize_logger_responses}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import downloads, links, messages, responses, tokens
+from skyledger.operators import downloads, links, messages, records, responses, tokens
 from skyledger.operators.links import LINK_ORDER
 from skyledger.operators.verdicts import accepted
 from skyledger.plans.images import downloads_of
@@ -26,8 +26,9 @@ def split_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _known_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = tokens.split_pairs(decode_payloads(spark, folder))
-    return tokens.map_fields(pairs, Network(spark, folder).dictionary())
+    dictionary = Network(spark, folder).dictionary()
+    pairs = tokens.split_pairs(decode_payloads(spark, folder), dictionary)
+    return tokens.map_fields(pairs, dictionary)
 
 
 def map_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +108,9 @@ def field_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """How many names and values each accepted response has, and how many pairs they make."""
-    judged = responses.judge_responses(Network(spark, folder).responses())
-    sizes = {"names": "name_count", "vals": "value_count", "data": "pair_count"}
-    counts = (F.size(column).alias(name) for column, name in sizes.items())
-    return responses.zip_readings(accepted(judged)).select("response_id", *counts).distinct()
+    """Each name of each accepted response, beside the value that it is paired with."""
+    paired = responses.normalize_responses(Network(spark, folder).responses())
+    return records.flatten_records(paired).drop("station_id", "timestamp", "no")
 
 
 def gate_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,9 +144,9 @@ def resolve_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def asset_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct address with the file name that it is stored under."""
+    """Each distinct address with its file name, and its path in a folder called images."""
     addresses = resolve_urls(spark, folder).select("url").dropna().distinct()
-    return links.asset_paths(addresses)
+    return links.asset_paths(addresses, "images")
 
 
 def count_links(spark: SparkSession, folder: str) -> DataFrame:

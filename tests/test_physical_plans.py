@@ -3,8 +3,10 @@
 import re
 
 from skyledger import schemas
+from skyledger.jobs.loggers import distinct_outcomes
 from skyledger.operators import coverage, links, messages, pressure, quality, responses, rollups
 from skyledger.operators.joins import splittable
+from skyledger.scratch import materialize
 from skyledger.sources.feeds import read_feed, valid_ranges
 
 # The JVM leaves longer methods to its interpreter.
@@ -32,6 +34,23 @@ def test_a_response_is_parsed_once_without_a_shuffle(sample):
     assert plan.count("parseJson") == 1
 
 
+def test_storing_records_takes_one_shuffle(sample):
+    plan = plan_of(distinct_outcomes(scan(sample, "logger_responses", schemas.RESPONSES)))
+    assert (plan.count("Exchange"), plan.count("parseJson")) == (1, 1)
+
+
+def test_the_maintenance_report_tallies_the_archive_once(sample, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("skyledger.operators.medians.materialize", noted)
+    plans.append(plan_of(quality.maintenance_report(sample.archive())))
+    assert "".join(plans).count("FileScan") == 1
+
+
 def test_links_take_no_python_and_one_shuffle_that_carries_no_page_text(sample):
     plan = plan_of(links.harvest_links(sample.pages()))
     after_shuffle, _ = plan.split("Exchange")

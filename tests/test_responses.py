@@ -9,7 +9,7 @@ from skyledger import schemas
 from skyledger.functions.times import parse_logger_time
 from skyledger.operators.logger_health import sequence_faults
 from skyledger.operators.records import flatten_records
-from skyledger.operators.responses import judge_responses, normalize_responses
+from skyledger.operators.responses import judge_responses, most_recent_records, normalize_responses
 from tests.networks import INF, at
 
 
@@ -18,7 +18,21 @@ def body(fields='[{"name":"RH"}]', time='"t"', no="1", vals="[5]", rest=""):
     return f'{{"head":{{"fields":{fields}}},"data":[{record}{rest}]}}'
 
 
+def nested(levels, inner="1"):
+    return '[{"a":' * (levels // 2) + inner + "}]" * (levels // 2)
+
+
 REASONS = {
+    body(rest="," + "7" * 1200): None,
+    body(rest="," + nested(1100)): None,
+    body(vals=f"[{nested(100_000)}]"): None,
+    body(rest=',{"' + "k" * 60_000 + '":1}'): None,
+    body(no="7" * 1200): "missing_key",
+    body(rest=",0" + "7" * 1200): "bad_json",
+    body(rest="," + nested(1100, "NaN")): "bad_json",
+    body(rest="," + nested(1100, "[1}")): "bad_json",
+    body(rest="," + nested(1100)) + " ok": "bad_json",
+    body(rest="," + "[" * 1100): "bad_json",
     body(): None,
     f" \r\n{body()}\t": None,
     body(fields="[]", vals="[]"): None,
@@ -79,7 +93,7 @@ def verdicts(responses):
     return dict(judge_responses(responses(*REASONS)).select("body", "reason").collect())
 
 
-@pytest.mark.parametrize("text", REASONS)
+@pytest.mark.parametrize("text", REASONS, ids=range(len(REASONS)))
 def test_the_reason_for_rejecting_a_response(text, verdicts):
     assert verdicts[text] == REASONS[text]
 
@@ -130,3 +144,19 @@ def test_extreme_record_numbers_do_not_overflow(responses):
     numbers = [2**63 - 1, 2**63 - 1, -(2**63), 2**63 - 1]
     faults = sequence_faults(responses(*(body(no=str(number)) for number in numbers)))
     assert [row.fault for row in sorted(faults.collect())] == ["repeat", "reset", "skip"]
+
+
+def test_values_beyond_the_parsers_limits_keep_their_type(responses):
+    vals = f'[0.{"3" * 1200}, -{"9" * 1200}, {nested(1100)}, "{"5" * 1200}"]'
+    assert named_values(responses, "abcd", vals) == {
+        "a": ("number", 1 / 3, None),
+        "b": ("number", -INF, None),
+        "c": ("array", None, None),
+        "d": ("string", None, "5" * 1200),
+    }
+
+
+def test_the_newest_records_are_distinct_ones(responses):
+    polls = responses(*(body(time='"2025-03-09T02:30:00"', no=str(n)) for n in (1, 3, 3, 2)))
+    newest = most_recent_records(polls, n=2).select("no", "response_id")
+    assert sorted(newest.collect()) == [(2, 3), (3, 2)]
