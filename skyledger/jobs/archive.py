@@ -9,8 +9,9 @@ from skyledger.functions.times import dated
 from skyledger.operators import message_health, quality, rollups
 from skyledger.operators.messages import add_dewpoint, to_observations
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
+from skyledger.sources.database import Database, key_range, read_observations
 from skyledger.sources.feeds import valid_ranges
-from skyledger.sources.table import Load, Table, regroup_by_day
+from skyledger.sources.table import TARGET_FILE_BYTES, Load, Table, regroup_by_day
 
 
 def _store(
@@ -69,6 +70,24 @@ def sketch_traffic(messages: DataFrame, target: str, load: Load | None = None) -
     Table(messages.sparkSession, target, day_column=None).append(sketches, load)
 
 
-def compact_table(spark: SparkSession, target: str) -> None:
-    """Rewrite the days of a table that a stream has built from many small appends."""
-    Table(spark, target).compact()
+def offload_database(spark: SparkSession, database: Database, target: str) -> None:
+    """Add the database's new observations to a table that is divided by day, for analysis.
+
+    New rows are those with a greater id than any copied before, so run it between loads. That id
+    is committed together with the rows, and a repeated or interrupted copy doubles nothing.
+    """
+    table = Table(spark, target)
+    if keys := key_range(spark, database, after=table.last_load(database.table)):
+        table.append(dated(read_observations(spark, database, keys)), Load(database.table, keys[1]))
+    elif not table.exists():
+        table.append(dated(read_observations(spark, database).limit(0)))
+
+
+def compact_table(
+    spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, int]:
+    """Merge the small files of a table into ones of about ``file_bytes``, while appends go on.
+
+    Returns how many files fewer each day has. Readers see the old files or the new, never both.
+    """
+    return Table(spark, target).compact(file_bytes)

@@ -1,17 +1,19 @@
 """The push feed: land raw messages, store their observations and quarantine the rest."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import dated, utc_date
 from skyledger.operators.messages import (
+    CAUSE,
     judge_messages,
     observation_columns,
     split_for_table,
     to_observations,
+    with_cause,
 )
 from skyledger.operators.verdicts import rejected, status
 from skyledger.scratch import materialize
@@ -23,21 +25,28 @@ from skyledger.sources.database import (
     read_observations,
 )
 from skyledger.sources.files import read_saved_bodies
-from skyledger.sources.table import Load, Table
+from skyledger.sources.landing import add_messages, correct_days
+from skyledger.sources.table import Load, Table, regroup_by_day
 
 _IDS = ["payload_id", "station_id"]
 _MESSAGE = [*_IDS, "received_at", "body"]
 
 
-def land_messages(messages: DataFrame, landing: str) -> None:
-    """Keep raw messages byte for byte, by day. A day that was landed before is replaced."""
-    Table(messages.sparkSession, landing).replace(dated(messages, "received_at"))
+def land_messages(messages: DataFrame, landing: str, replace_days: Sequence[str] = ()) -> None:
+    """Keep raw messages byte for byte, by day. A message that was landed before is not added again.
+
+    A late message joins its day and leaves the others there alone. Only the ``replace_days``,
+    given as ISO dates, come to hold exactly what ``messages`` has for them.
+    """
+    correct_days(messages, landing, replace_days)
+    add_messages(messages, landing)
 
 
 def land_message_files(spark: SparkSession, folder: str, landing: str) -> None:
     """Add to ``landing`` the messages saved one per file as ``<station_id>/.../<payload_id>.txt``.
 
-    A file's time is its time of receipt. Any other path fails the job before anything is landed.
+    The time of receipt is that in a name such as ``2025-03-02T042000.25_17.txt``, or else the
+    file's own. Any other path fails the job before anything is landed.
     """
     complaint = F.raise_error(F.concat(F.lit("Not the path of a message: "), "path"))
     messages = read_saved_bodies(spark, folder).select(
@@ -47,11 +56,12 @@ def land_message_files(spark: SparkSession, folder: str, landing: str) -> None:
         F.col("content").alias("body"),
         utc_date("modified_at"),
     )
-    Table(spark, landing).append_new(materialize(messages), ["payload_id"])
+    add_messages(materialize(regroup_by_day(messages.dropDuplicates(["payload_id"]))), landing)
 
 
-def _quarantine_rows(judged: DataFrame, *details: str) -> DataFrame:
-    return rejected(judged).select(*_MESSAGE, "reason", *details, utc_date("received_at"))
+def _quarantine_rows(judged: DataFrame, dictionary: FieldDictionary, *details: str) -> DataFrame:
+    explained = with_cause(rejected(judged), dictionary)
+    return explained.select(*_MESSAGE, "reason", *CAUSE, *details, utc_date("received_at"))
 
 
 def ingest_messages(
@@ -66,9 +76,9 @@ def ingest_messages(
     Naming the ``load`` makes a retry harmless. Neither write shuffles; judging the input a second
     time for the quarantine costs less than caching all of it.
     """
-    spark = messages.sparkSession
+    spark, judged = messages.sparkSession, judge_messages(messages, dictionary)
     Table(spark, target).append(dated(to_observations(messages, dictionary)), load)
-    Table(spark, quarantine).append(_quarantine_rows(judge_messages(messages, dictionary)), load)
+    Table(spark, quarantine).append(_quarantine_rows(judged, dictionary), load)
 
 
 def ingest_checked(
@@ -91,7 +101,7 @@ def ingest_checked(
         unused.pop(name.lower(), None)
     nulls = (F.lit(None).cast("string").alias(name) for name in unused.values())
     Table(spark, target).append(dated(observations.select("*", *nulls)), load)
-    Table(spark, quarantine).append(_quarantine_rows(refused, "missing_columns"), load)
+    Table(spark, quarantine).append(_quarantine_rows(refused, dictionary, "missing_columns"), load)
 
 
 def account_for_messages(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
@@ -126,7 +136,7 @@ def replay_quarantine(
         "*", F.lit(True).alias("replayed"), utc_date()
     )
     observations.append_new(recovered, ["payload_id"])
-    held.replace(_quarantine_rows(judge_messages(messages, dictionary)), held.days())
+    held.replace(_quarantine_rows(judge_messages(messages, dictionary), dictionary), held.days())
 
 
 def load_database(
@@ -145,7 +155,7 @@ def load_database(
     columns = prepare_table(to_observations(messages, dictionary), database)
     observations, refused = split_for_table(messages, columns, dictionary)
     append_observations(observations, database)
-    Table(spark, quarantine).append(_quarantine_rows(refused, "missing_columns"), load)
+    Table(spark, quarantine).append(_quarantine_rows(refused, dictionary, "missing_columns"), load)
 
 
 def reconcile_database(spark: SparkSession, database: Database) -> DataFrame:

@@ -17,6 +17,8 @@ from skyledger.functions.times import period_start
 from skyledger.operators.verdicts import accepted, rejected, status
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary, keys_by_column
 
+CAUSE = ("token_pos", "token", "sensor_key", "bad_value")
+
 _IDENTITY = ("payload_id", "station_id", "timestamp_utc")
 
 # Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
@@ -45,15 +47,19 @@ def unknown_key_pattern(dictionary: FieldDictionary) -> str:
     return f"(?!{_any_of(dictionary)}=)[^,=]*+"
 
 
-def _first_bad_token(dictionary: FieldDictionary) -> Column:
-    """The leftmost token that fails, with a closing comma; '' if there is none."""
+def _good_start(dictionary: FieldDictionary) -> str:
+    """A regular expression for all tokens before the leftmost one that fails."""
     good_tokens = [
         r"\w++=-?+\d++\.?+\d*+,",  # The usual spelling, tried first because it is the cheapest.
         rf"[^,=]*+={NUMBER_PATTERN},",
         rf"{unknown_key_pattern(dictionary)}=[^,=]*+,",
     ]
-    pattern = rf"\A(?:{'|'.join(good_tokens)})*+([^,]*+,)?"
-    return F.regexp_extract(_tokens(), pattern, 1)
+    return rf"\A(?:{'|'.join(good_tokens)})*+"
+
+
+def _first_bad_token(dictionary: FieldDictionary) -> Column:
+    """The leftmost token that fails, with a closing comma; '' if there is none."""
+    return F.regexp_extract(_tokens(), f"{_good_start(dictionary)}([^,]*+,)?", 1)
 
 
 def judge_messages(
@@ -74,6 +80,20 @@ def judge_messages(
     return decode_payloads(messages).withColumn("reason", once(reason))
 
 
+def with_cause(judged: DataFrame, dictionary: FieldDictionary = DEFAULT_DICTIONARY) -> DataFrame:
+    """Add the ``token`` that a message was rejected for, if any, and its ``token_pos`` from 0.
+
+    For a 'bad_number', ``sensor_key`` and ``bad_value`` are the token's two sides, untrimmed.
+    """
+    has_token = F.col("reason").isin("malformed_pair", "bad_number")
+    token = F.when(has_token, F.substring_index(_first_bad_token(dictionary), ",", 1))
+    position = F.regexp_count(F.regexp_extract(_tokens(), _good_start(dictionary), 0), F.lit(","))
+    pair = F.when(F.col("reason") == "bad_number", F.col("token"))
+    key, value = (F.substring_index(pair, "=", side) for side in (1, -1))
+    located = judged.withColumns({"token_pos": F.when(has_token, position), "token": token})
+    return located.withColumns({"sensor_key": key, "bad_value": value})
+
+
 def ingest_status(
     messages: DataFrame, dictionary: FieldDictionary = DEFAULT_DICTIONARY
 ) -> DataFrame:

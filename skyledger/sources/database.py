@@ -103,16 +103,28 @@ def prepare_table(observations: DataFrame, database: Database) -> list[str]:
     return columns
 
 
-def read_observations(spark: SparkSession, database: Database) -> DataFrame:
-    """The database's table, read over parallel connections by ranges of its key."""
+def key_range(
+    spark: SparkSession, database: Database, after: int | None = None
+) -> tuple[int, int] | None:
+    """The least and greatest key of the table, or of its rows ``after`` a key; None if no rows."""
     extent = f'SELECT MIN("{_KEY}") AS low, MAX("{_KEY}") AS high FROM {database.table}'
-    low, high = _reader(spark, database).option("query", extent).load().first()
+    newer = "" if after is None else f' WHERE "{_KEY}" > {after:d}'
+    low, high = _reader(spark, database).option("query", extent + newer).load().first()
+    return None if low is None else (low, high)
+
+
+def read_observations(
+    spark: SparkSession, database: Database, keys: tuple[int, int] | None = None
+) -> DataFrame:
+    """The database's table, or a range of its ``keys``, read over parallel connections."""
     table = _reader(spark, database).option("dbtable", database.table)
-    if low is None:
+    if not (keys := keys or key_range(spark, database)):
         return table.load().limit(0)
-    return table.options(
+    low, high = keys
+    ranges = table.options(
         partitionColumn=_KEY, lowerBound=low, upperBound=high, numPartitions=database.connections
-    ).load()
+    )
+    return ranges.load().where(F.col(_KEY).between(low, high))
 
 
 def _set_aside_non_finite(observations: DataFrame) -> DataFrame:
@@ -138,8 +150,8 @@ def append_observations(observations: DataFrame, database: Database) -> None:
         if low is None:
             return
         for attempts_left in reversed(range(_ATTEMPTS)):
-            stored = read_observations(rows.sparkSession, database).select(_KEY)
-            missing = rows.join(stored.where(F.col(_KEY).between(low, high)), _KEY, "left_anti")
+            stored = read_observations(rows.sparkSession, database, (low, high))
+            missing = rows.join(stored.select(_KEY), _KEY, "left_anti")
             try:
                 missing.write.format("jdbc").mode("append").options(
                     **database.properties,

@@ -27,10 +27,13 @@ def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_feed(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Follow the Parquet files that arrive anywhere under ``folder``."""
-    return spark.readStream.load(
-        folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
-    )
+    """Follow the Parquet files that arrive anywhere under ``folder``, each name once.
+
+    By default Spark would skip a file that is a week older than the newest, and forget its name.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
+    ).load(folder, "parquet", schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger import schemas
+from skyledger.jobs.archive import offload_database
 from skyledger.jobs.ingest import load_database
 from skyledger.sources import database as module
 from skyledger.sources.database import Database, embedded_database, read_observations
@@ -69,6 +70,15 @@ def test_a_narrower_table_turns_away_only_the_messages_that_do_not_fit(
     assert refused.collect() == [(2, "wind_speed")]
 
 
+def test_each_offload_copies_only_the_new_rows(spark, database, load, tmp_path):
+    target = str(tmp_path / "archive")
+    for ids in ([-9, -8], [], [-2, 5]):
+        load(ids)
+        offload_database(spark, database, target)
+    copied = Table(spark, target).read().select("payload_id", "timestamp_utc", "utc_date")
+    assert sorted(copied.collect()) == [(n, START, START.date()) for n in (-9, -8, -2, 5)]
+
+
 def test_a_table_without_the_key_is_refused(frame, database, load):
     frame([], "humidity double").write.jdbc(
         database.url, database.table, properties=dict(database.properties)

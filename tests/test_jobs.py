@@ -13,11 +13,11 @@ from skyledger.jobs import archive, harvest, ingest, loggers
 from skyledger.operators.messages import ingest_status, to_observations
 from skyledger.operators.quality import maintenance_report
 from skyledger.operators.readings import to_long
-from skyledger.operators.responses import response_status
+from skyledger.operators.responses import most_recent_records, response_status
 from skyledger.operators.rollups import daily_statistics
 from skyledger.plans.images import download_results, harvest_run_report
 from skyledger.sources.feeds import read_feed
-from skyledger.sources.files import write_files
+from skyledger.sources.files import read_files, write_files
 from skyledger.sources.table import Load, Table
 from tests.comparison import assert_matches_statement, assert_same_rows
 
@@ -53,8 +53,16 @@ def test_landing_a_day_again_replaces_that_day_only(spark, awkward, target):
     messages, on_the_day = awkward.messages(), F.to_date("received_at") == "2025-03-09"
     corrected = on_the_day & (F.col("station_id") == 1)
     ingest.land_messages(messages, target)
-    ingest.land_messages(messages.where(corrected), target)
-    assert_same(read_feed(spark, target, schemas.MESSAGES), messages.where(~on_the_day | corrected))
+    ingest.land_messages(messages.where(corrected), target, replace_days=["2025-03-09"])
+    assert_same(spark.read.parquet(target), messages.where(~on_the_day | corrected))
+
+
+def test_a_late_message_leaves_its_day_whole_and_landing_again_adds_nothing(spark, awkward, target):
+    messages = awkward.messages()
+    is_late = F.col("payload_id") == messages.first().payload_id
+    for delivery in (messages.where(~is_late), messages.where(is_late), messages):
+        ingest.land_messages(delivery, target)
+    assert_same(spark.read.parquet(target), messages)
 
 
 def test_message_files_are_landed_once_and_empty_ones_too(spark, tmp_path, target):
@@ -193,3 +201,19 @@ def test_files_are_written_only_inside_a_new_folder(frame, tmp_path):
     with pytest.raises(Exception, match="leads out"):
         write_files(escaping, str(tmp_path / "new"))
     assert not (tmp_path / "outside").exists()
+
+
+def test_a_path_without_a_scheme_follows_the_default_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://loose-files/")
+    session.conf.set("fs.viewfs.mounttable.loose-files.link./shared", tmp_path.as_uri())
+    write_files(session.sql("SELECT 'a/b' AS path, X'00' AS content"), "/shared/new folder")
+    assert (tmp_path / "new folder/a/b").read_bytes() == b"\0"
+    found = read_files(session, "/shared/new folder").select("path", "content")
+    assert found.collect() == [("a/b", b"\0")]
+
+
+def test_the_newest_records_are_read_from_the_history(spark, awkward, target):
+    loggers.store_record_history(awkward.responses(), target)
+    expected = most_recent_records(awkward.responses(), n=3).drop("value_count")
+    assert_same(loggers.newest_records(spark, target, n=3), expected)
