@@ -24,7 +24,7 @@ def schema_depth(schema: Mapping) -> int:
         raise ValueError(f"Unsupported JSON Schema keywords: {sorted(unknown)}")
     nested = [schema.get("items"), schema.get("additionalProperties")]
     nested += schema.get("properties", {}).values()
-    return max((1 + schema_depth(inner) for inner in nested if isinstance(inner, Mapping)), default=0)
+    return 1 + max((schema_depth(part) for part in nested if isinstance(part, Mapping)), default=-1)
 
 
 def _joined(*arrays: Column) -> Column:
@@ -32,7 +32,7 @@ def _joined(*arrays: Column) -> Column:
 
 
 def schema_faults(value: Column, schema: Column, depth: int, path: Column | None = None) -> Column:
-    """The keywords that ``value`` breaks, such as ``required:$.city``; ``depth`` is the schema's."""
+    """The keywords that ``value`` breaks, such as ``required:$.city``, down to ``depth``."""
     path, kind = F.lit("$") if path is None else path, json_type(value)
 
     def keyword(name: str, spark_type: str = "variant") -> Column:
@@ -66,7 +66,7 @@ def schema_faults(value: Column, schema: Column, depth: int, path: Column | None
     unlisted = F.filter(F.map_keys(members), lambda name: properties[name].isNull())
     forbidden = F.when(~keyword("additionalProperties", "boolean"), unlisted)
     faults = _joined(
-        F.array_compact(F.array(*(F.when(test, fault(name, path)) for name, test in breaks.items()))),
+        F.array_compact(F.array(*(F.when(bad, fault(name, path)) for name, bad in breaks.items()))),
         F.transform(missing, lambda name: fault("required", member_path(name))),
         F.transform(forbidden, lambda name: fault("additionalProperties", member_path(name))),
     )
@@ -84,5 +84,5 @@ def schema_faults(value: Column, schema: Column, depth: int, path: Column | None
         return part(inner, keyword("items"), F.concat(path, F.lit("["), index, F.lit("]")))
 
     parts = F.coalesce(F.transform(F.map_entries(members), member), F.transform(items, item))
-    nested = F.transform(parts, lambda p: schema_faults(p["value"], p["schema"], depth - 1, p["path"]))
+    nested = F.transform(parts, lambda p: schema_faults(p.value, p.schema, depth - 1, p.path))
     return _joined(faults, F.flatten(nested))

@@ -127,7 +127,10 @@ def _kneser_ney_counts(longest: DataFrame, order: int) -> DataFrame:
     """
     ngram, size = F.col("ngram"), F.col("size")
     suffixes = longest.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order)))).select(
-        "model", "seen", F.right(ngram, size).alias("ngram"), F.right(ngram, size + 1).alias("wider")
+        "model",
+        "seen",
+        F.right(ngram, size).alias("ngram"),
+        F.right(ngram, size + 1).alias("wider"),
     )
     counts = suffixes.groupBy("model", "ngram").agg(
         F.sum("seen").alias("seen"), F.size(F.collect_set("wider")).alias("continuations")

@@ -125,7 +125,8 @@ class _Schedule:
                 if run % tasks not in own_tasks:
                     drawn = drawn + due
                     continue
-                shards = deal_slots(np.random.default_rng([self.seed, 1, run]), due, self.shard_blocks)
+                own_rng = np.random.default_rng([self.seed, 1, run])
+                shards = deal_slots(own_rng, due, self.shard_blocks)
                 for shard, counts in enumerate(shards, start=run * run_shards):
                     yield self._shard(shard, drawn, counts)
                     drawn = drawn + counts
@@ -217,7 +218,8 @@ def mix_sources(
     spark, text = documents.sparkSession, text_or_empty(text_col)
     source = F.col(source_col).cast("string").alias("source")
     identity = F.struct(F.col(id_col).alias("id"), source, F.xxhash64(text).alias("content"))
-    sized = materialize(documents.select(identity.alias("identity"), word_count(text).alias("size")))
+    sized = documents.select(identity.alias("identity"), word_count(text).alias("size"))
+    sized = materialize(sized)
     sources = _sources(sized, weights, total_words, max_repeats)
 
     is_own = F.col("identity.source").eqNullSafe(F.col("source"))

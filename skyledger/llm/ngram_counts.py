@@ -99,9 +99,9 @@ class CountedCorpus:
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             shard, answers, occurrences = Shard(row), answers.sort_by("range"), []
             for size in sizes:
-                counts = from_varint_cells(answers["counts"].filter(pc.equal(answers["size"], size)))
+                cells = answers["counts"].filter(pc.equal(answers["size"], size))
                 _, which = shard.ngrams(size)
-                occurrences.append(Occurrences(which, counts[which]))
+                occurrences.append(Occurrences(which, from_varint_cells(cells)[which]))
             return function(shard, occurrences)
 
         answers = self.answers.groupBy("asker")

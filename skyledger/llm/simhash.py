@@ -24,7 +24,7 @@ _HASHES_AT_ONCE = 2**17
 
 
 def _shingle_spans(texts: pa.Array, size: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """All words, each followed by a space; where shingles start and end in them; how many a text."""
+    """The words joined by spaces, each shingle's start and end there, and each text's count."""
     words, counts = split_words(pc.ascii_lower(texts))
     spaced = pc.binary_join_element_wise(words, *(pa.scalar(s, words.type) for s in ("", " ")))
     places = offsets_of(pc.binary_length(spaced).to_numpy())
@@ -80,8 +80,8 @@ def _classes(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``identity`` and fingerprint ``node``; each node's ``least`` linked identity."""
     fingerprint = simhash(text_or_empty(text_col), shingle_words)
-    rows = documents.select(_identity(id_col, text_col).alias("identity"), fingerprint.alias("node"))
-    rows = materialize(rows)
+    identity = _identity(id_col, text_col)
+    rows = materialize(documents.select(identity.alias("identity"), fingerprint.alias("node")))
     nodes = materialize(rows.groupBy("node").agg(F.min("identity").alias("least")))
     return rows, linked_classes(nodes, hamming_links(nodes.select("node"), max_distance))
 

@@ -184,7 +184,8 @@ def _tiles_in_range(tiles: DataFrame) -> DataFrame:
     def gaps(upper: str, lower: str) -> Column:
         return F.zip_with(f"{upper}.low", f"{lower}.high", lambda x, y: F.greatest(x - y, F.lit(0)))
 
-    apart = F.aggregate(F.concat(gaps("a", "b"), gaps("b", "a")), F.lit(0.0), lambda s, x: s + x * x)
+    both_ways = F.concat(gaps("a", "b"), gaps("b", "a"))
+    apart = F.aggregate(both_ways, F.lit(0.0), lambda total, gap: total + gap * gap)
     return (
         in_slabs("a", 1)
         .join(in_slabs("b", 0), ["space", "block", "slab"])
@@ -235,7 +236,9 @@ def embedding_classes(
     space = F.concat_ws(":", F.size(vector), label.cast("string"))
     content = F.struct(space.alias("space"), *(F.xxhash64(F.lit(n), vector) for n in range(2)))
     rows = embeddings.select(
-        F.col(id_col).alias("id"), F.when(is_usable, content).alias("content"), vector.alias("vector")
+        F.col(id_col).alias("id"),
+        F.when(is_usable, content).alias("content"),
+        vector.alias("vector"),
     )
     nodes = materialize(
         rows.where(F.col("content").isNotNull())

@@ -58,6 +58,7 @@ def _events(turns: DataFrame) -> DataFrame:
     step, is_call, is_result = F.col("step"), F.col("step") > 0, F.col("role").eqNullSafe("tool")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
     kind = F.when(is_call, "tool_call").when(is_result, "tool_result").otherwise("message")
+    call_id = F.when(is_call, F.col("call.id")).when(is_result, F.col("tool_call_id"))
     return (
         ordered.select("*", F.posexplode(steps).alias("step", "call"))
         .where(is_call | is_result | (F.size("calls") == 0) | (F.length("text") > 0))
@@ -65,7 +66,7 @@ def _events(turns: DataFrame) -> DataFrame:
             F.struct("conv_id", turn, "content", step).alias("identity"),
             *("turn", "role", kind.alias("kind")),
             F.when(~is_call, F.col("text")).alias("text"),
-            F.when(is_call, F.col("call.id")).when(is_result, F.col("tool_call_id")).alias("call_id"),
+            call_id.alias("call_id"),
             *("call.name", "call.arguments"),
             F.array_sort(F.array_distinct(F.array_compact("call.depends_on"))).alias("depends_on"),
             (step > F.size("order.ready")).alias("is_stuck"),
@@ -91,13 +92,14 @@ def _premature_calls(events: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _linked(events: DataFrame) -> DataFrame:
-    """Each event's faults of linking, its ``tool`` and the ``anchor``: the event that it follows."""
+    """Each event's faults of linking, its ``tool``, and the ``anchor`` event that it follows."""
     identity, kind = F.col("identity"), F.col("kind")
     is_call, is_result = kind == "tool_call", kind == "tool_result"
-    outline = identity, kind, "name", "depends_on", "is_stuck", _link(F.col("call_id")).alias("link")
-    events = materialize(events.select(*outline).distinct())
+    outline = identity, kind, "name", "depends_on", "is_stuck"
+    events = materialize(events.select(*outline, _link(F.col("call_id")).alias("link")).distinct())
     named = events.where(F.col("link").isNotNull())
-    calls = named.where(is_call).groupBy("link").agg(F.min(F.struct(identity, "name")).alias("call"))
+    first_call = F.min(F.struct(identity, "name")).alias("call")
+    calls = named.where(is_call).groupBy("link").agg(first_call)
     results = named.where(is_result).groupBy("link").agg(F.min(identity).alias("result"))
     links = materialize(calls.join(results.hint("shuffle_hash"), "link", "left"))
 
@@ -129,7 +131,8 @@ def _positioned(linked: DataFrame) -> DataFrame:
     part = F.when(turn == _LAST_TURN, F.shiftright("anchor.content", 64 - _BUCKET_TURN_BITS))
     bucket = F.struct(F.shiftright(turn, _BUCKET_TURN_BITS), part)
     order = ["anchor", F.col("anchor") != F.col("identity")]
-    return with_sum_before(materialize(linked), "position", F.lit(1), "anchor.conv_id", bucket, order)
+    linked = materialize(linked)
+    return with_sum_before(linked, "position", F.lit(1), "anchor.conv_id", bucket, order)
 
 
 def _validated(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -155,8 +158,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     """A row for each event: its ``position`` in the conversation, its ``faults`` and its ``json``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (an array of ``CALL``)
-    and, for the role 'tool', ``tool_call_id``. ``tools`` gives each tool's JSON Schema. The JSON has
-    sorted members at every depth, no white space and no null members of its own.
+    and, for the role 'tool', ``tool_call_id``. ``tools`` gives each tool's JSON Schema. The JSON
+    has sorted members at every depth, no white space and no null members of its own.
 
     Nothing is dropped for a fault. An identifier belongs to the first call of the conversation
     that bears it, and is answered by the first result, even one logged early. Further ones are a

@@ -44,10 +44,8 @@ def _node(depth: int) -> Column:
 
 def _pair(depth: int) -> Column:
     """Names the pair of a row's own node and its ``partner`` node, alike from both sides."""
-    nodes = _node(depth), F.col("partner")
-    return F.struct(
-        "turn", F.lit(depth).alias("depth"), F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")
-    )
+    a, b = (pick(_node(depth), "partner") for pick in (F.least, F.greatest))
+    return F.struct("turn", F.lit(depth).alias("depth"), a.alias("a"), b.alias("b"))
 
 
 def _task_sized_pairs(members: DataFrame, depth: int, budget: int, task_rows: int) -> DataFrame:
@@ -64,9 +62,10 @@ def _task_sized_pairs(members: DataFrame, depth: int, budget: int, task_rows: in
         stride = min(_STRIDE, BITS - depth)
         depth += stride
         first_child = F.shiftleft("partner", stride)
+        children = F.sequence(first_child, first_child + (2**stride - 1))
         members = (
             members.where(F.col("count").isNotNull())
-            .withColumn("partner", F.explode(F.sequence(first_child, first_child + (2**stride - 1))))
+            .withColumn("partner", F.explode(children))
             .where(F.bit_count(_node(depth).bitwiseXOR(F.col("partner"))) <= budget)
             .select("turn", "key", "partner")
         )

@@ -24,7 +24,8 @@ def lowered_words(text: str | None) -> list[str]:
 
 def prose(dice: random.Random, words: int, lang: str = "ka") -> str:
     def word() -> str:
-        stem = "".join(dice.choices(SYLLABLES[lang], [9, 6, 4, 3, 2, 2, 1, 1], k=dice.randint(1, 4)))
+        count = dice.randint(1, 4)
+        stem = "".join(dice.choices(SYLLABLES[lang], [9, 6, 4, 3, 2, 2, 1, 1], k=count))
         return stem + dice.choice([" "] * 12 + [", ", ". ", ".\n"])
 
     return "".join(word() for _ in range(words)).strip().capitalize()

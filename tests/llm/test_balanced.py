@@ -11,7 +11,7 @@ def task_shares(rows) -> list[int]:
 
 def test_a_busy_key_in_one_partition_is_joined_by_all_tasks(spark, as_if_huge, static_plans):
     as_if_huge()
-    rows = spark.range(2000, numPartitions=1).selectExpr("id", "if(id < 3, nullif(id, 0), 7) AS key")
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", "if(id < 3, nullif(id, 0), 7) AS key")
     lookup = spark.range(2, 9).selectExpr("id AS key", "10 * id AS value")
     joined = attach(rows, lookup, "key", spread_by="id")
     assert dict(joined.groupBy("value").count().collect()) == {None: 2, 20: 1, 70: 1997}
@@ -21,5 +21,5 @@ def test_a_busy_key_in_one_partition_is_joined_by_all_tasks(spark, as_if_huge, s
 def test_a_running_sum_of_one_group_is_shared_by_all_tasks(spark, static_plans):
     rows = spark.range(2000).withColumn("group", F.lit(None).cast("int"))
     summed = with_sum_before(rows, "before", F.col("id"), "group", F.expr("id div 50"), ["id"])
-    assert sorted(summed.select("id", "before").collect()) == [(n, sum(range(n))) for n in range(2000)]
+    assert [row.before for row in sorted(summed.collect())] == [sum(range(n)) for n in range(2000)]
     assert max(task_shares(summed.where("before >= 0"))) < 1000

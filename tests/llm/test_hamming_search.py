@@ -53,4 +53,5 @@ def test_sign_codes(frame):
         b"\xff": [2.0] * 8,
     }
     rows = frame([(v,) for v in (*codes.values(), [], None)], "vector array<float>").coalesce(1)
-    assert [code for code, in rows.select(sign_code(F.col("vector"))).collect()] == [*codes, None, None]
+    found = rows.select(sign_code(F.col("vector"))).collect()
+    assert [code for (code,) in found] == [*codes, None, None]

@@ -56,7 +56,8 @@ def test_scores_are_those_of_the_counts_and_weights(rows, model):
         base = sum(math.log10((c + 0.1) / (total + 0.1 * (vocabulary + 1))) for c in unigrams)
         cases = (bucket_and_estimates(g, counts, contexts, vocabulary) for g in trigrams_of(text))
         score = sum(math.log10(model.weights[bucket, : len(p)] @ p) for bucket, p in cases)
-        assert scored[doc_id][1:5] == (not training, len(unigrams), np.count_nonzero(unigrams), total)
+        known = np.count_nonzero(unigrams)
+        assert scored[doc_id][1:5] == (not training, len(unigrams), known, total)
         assert scored[doc_id][5:] == pytest.approx((base, score))
 
 

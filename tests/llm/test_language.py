@@ -19,7 +19,7 @@ ORDER = 3
 def labelled(seed: int, count: int) -> list[tuple]:
     dice = random.Random(seed)
     langs = dice.choices(list(SYLLABLES), [6, 2, 1], k=count)
-    return [document(n, prose(dice, dice.randint(4, 90), lang), lang) for n, lang in enumerate(langs)]
+    return [document(n, prose(dice, dice.randint(4, 90), own), own) for n, own in enumerate(langs)]
 
 
 TRAINING = labelled(1, 400)

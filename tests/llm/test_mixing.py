@@ -21,7 +21,7 @@ def rows():
     sources = ["hot"] * 120 + ["mid"] * 40 + ["tiny"] * 2 + [None] * 15 + ["unweighted"] * 3
     sizes = [3000, *(dice.randint(1, 60) for _ in sources[1:])]
     texts = [" \n".join(f"{n}.{place}" for place in range(size)) for n, size in enumerate(sizes)]
-    rows = [document(n, text, source=source) for n, (text, source) in enumerate(zip(texts, sources))]
+    rows = [document(n, text, source=sources[n]) for n, text in enumerate(texts)]
     odd = [(900, None, "hot"), (901, " ", "blank"), (None, "no id", "mid"), (5, "same id", "hot")]
     return rows + [document(n, text, source=source) for n, text, source in odd] + [rows[130]]
 

@@ -63,7 +63,9 @@ def test_it_needs_fewer_sequences_than_placing_the_longest_piece_first():
     assert sum(repeats for _, repeats in plan_sequences({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_exactly_the_tokenizers_ids(frame, rows, name, by_word):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text, *_ in rows:
@@ -90,8 +92,10 @@ def test_a_tokenizer_that_reads_white_space_is_not_used_word_by_word(frame):
 
 
 def test_every_piece_is_found_again_in_tight_sequences(frame, rows):
-    pieces = token_pieces(frame(rows, DOCUMENTS), tokenizer_file(), CAPACITY, 0, by_word=True).cache()
-    packed = pack_pieces(pieces.withColumns(dict.fromkeys(["rank", "offset"], F.lit("x"))), CAPACITY)
+    documents = frame(rows, DOCUMENTS)
+    pieces = token_pieces(documents, tokenizer_file(), CAPACITY, 0, by_word=True).cache()
+    clashing = dict.fromkeys(["rank", "offset"], F.lit("x"))
+    packed = pack_pieces(pieces.withColumns(clashing), CAPACITY)
     sequences = {row.sequence_id: ids_of(row.ids) for row in assemble_sequences(packed).collect()}
     placed, filled = packed.orderBy("offset").collect(), defaultdict(int)
     assert by_repr(row[:5] for row in placed) == by_repr(pieces.collect())

@@ -56,7 +56,8 @@ def test_only_unidentifiable_texts_are_dropped(rows, stages):
 
 
 def test_only_copies_are_dropped(stages):
-    assert ids(stages["language_id"]) - ids(stages["simhash_dedup"]) == {7: 1, COPY: 1, NEAR_COPY: 1}
+    dropped = ids(stages["language_id"]) - ids(stages["simhash_dedup"])
+    assert dropped == {7: 1, COPY: 1, NEAR_COPY: 1}
 
 
 def test_only_the_secret_is_changed(stages):

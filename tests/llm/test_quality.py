@@ -53,7 +53,7 @@ def test_the_prior_is_estimated_and_held_out_junk_is_told_from_prose(measured, m
 def test_a_model_that_could_memorise_keeps_the_risk_on_bad_rows_from_going_negative():
     positives, unlabelled = np.split(np.eye(60), [20])
     weights = minimise_pu_risk(10 * positives, 10 * unlabelled, prior=0.5)
-    trusted, mixed = (np.logaddexp(0, 10 * rows @ weights).mean() for rows in (positives, unlabelled))
+    trusted, mixed = (np.logaddexp(0, 10 * x @ weights).mean() for x in (positives, unlabelled))
     assert mixed - 0.5 * trusted > -0.05
 
 

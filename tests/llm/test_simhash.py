@@ -37,7 +37,8 @@ def rows():
     texts += [texts[0].upper(), texts[0].replace(" ", "\t "), *[texts[1]] * 40, *ODD_TEXTS]
     dice.shuffle(texts)
     rows = [document(n, text) for n, text in enumerate(texts)]
-    return [*rows, rows[0], document(None, texts[5]), document(None, "no id"), document(0, "taken id")]
+    odd_ids = [document(None, texts[5]), document(None, "no id"), document(0, "taken id")]
+    return [*rows, rows[0], *odd_ids]
 
 
 @pytest.fixture(scope="module")

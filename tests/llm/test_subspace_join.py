@@ -16,7 +16,8 @@ def chains(rng, dimensions: int, count: int, step: float) -> list[np.ndarray]:
     """Random walks whose steps straddle the threshold; some move a single coordinate."""
     vectors = []
     for number in range(count):
-        move = rng.normal(size=dimensions) if number % 3 else np.eye(dimensions)[number % dimensions]
+        axis = np.eye(dimensions)[number % dimensions]
+        move = rng.normal(size=dimensions) if number % 3 else axis
         start = vectors[-1] if number % 8 else rng.normal(size=dimensions)
         move *= rng.uniform(0.7, 1.3) * step / np.linalg.norm(move)
         vectors.append(start / np.linalg.norm(start) + move)

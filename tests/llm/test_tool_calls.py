@@ -75,7 +75,9 @@ ROWS = [
     *[says(1, 0, "plan"), result(1, 2, "b"), result(1, 3, "a"), says(1, 4, "thanks")] * 2,
     calling(1, 1, call("b", "a"), call("a", arguments=MESSY), text="on it"),
     calling(2, 0, call("x", "y"), call("y", "x"), call(None), call("e", "later"), None),
-    calling(2, 1, call("later", "e", name="trip"), call("e", name=None), call("j", arguments="{} x")),
+    calling(
+        2, 1, call("later", "e", name="trip"), call("e", name=None), call("j", arguments="{} x")
+    ),
     *(result(2, turn, call_id) for turn, call_id in enumerate(["e", "e", "a", None], start=2)),
     *(says(None, None, "last"), says(None, 5, None, None), says(None, 7, "a"), says(None, 7, "b")),
     says(None, -1, "x" * 2_000_000),
