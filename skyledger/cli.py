@@ -24,8 +24,13 @@ from skyledger.streaming.conditions import (
     start_current_conditions,
 )
 from skyledger.streaming.harvest import harvest_stream
-from skyledger.streaming.ingest import database_stream, ingest_stream
-from skyledger.streaming.loggers import poll_stream, record_stream, record_upsert_stream
+from skyledger.streaming.ingest import database_stream, ingest_stream, ingest_table_stream
+from skyledger.streaming.loggers import (
+    fold_records,
+    poll_stream,
+    record_stream,
+    record_upsert_stream,
+)
 from skyledger.streaming.monitoring import outage_stream, push_poll_stream
 
 _JOBS = (
@@ -37,6 +42,7 @@ _JOBS = (
     ingest.load_database,
     loggers.poll_loggers,
     loggers.store_records,
+    loggers.store_record_history,
     loggers.import_response_files,
     loggers.store_polled_observations,
     loggers.backfill_from_polls,
@@ -53,9 +59,12 @@ _JOBS = (
     archive.start_daily_statistics,
     archive.update_daily_statistics,
     archive.sketch_traffic,
+    archive.offload_database,
     archive.compact_table,
+    fold_records,
     start_current_conditions,
     ingest_stream,
+    ingest_table_stream,
     database_stream,
     poll_stream,
     record_stream,
@@ -106,6 +115,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--once", action="store_true", help="stop when nothing is waiting")
     elif name == "load":
         command.add_argument("--load", type=Load, required=is_required, help="a name for this load")
+    elif name in ("days", "replace_days"):
+        command.add_argument(f"--{_dashed(name)}", nargs="+", required=is_required, metavar="DATE")
     elif name not in ("spark", "database", "rules"):
         kind = parameter.annotation if parameter.annotation in (int, float) else str
         option = _dashed(_MADE_FROM.get(name, name))

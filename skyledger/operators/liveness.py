@@ -23,44 +23,64 @@ def activity_spans(messages: DataFrame, max_silence_s: int) -> DataFrame:
 
 
 def spells_and_silences(spans: DataFrame, max_silence_s: int) -> DataFrame:
-    """Spans merged into unbroken spells, each with the silence that follows it.
+    """Spans merged into unbroken spells, each with the time ``back_at`` which the next begins.
 
-    A station's last silence has no ``back_at``; it runs to the newest message of the network.
+    That is null for a station's last spell. The silence is an outage from ``overdue_at`` on.
     """
     back_at = F.lead("start").over(Window.partitionBy("station_id").orderBy("start"))
-    silent_until = F.coalesce("back_at", spans.agg(F.max("end")).scalar())
     return (
         label_sessions(spans, ["station_id"], max_silence_s)
         .groupBy("station_id", "session")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("session")
-        .withColumn("back_at", back_at)
-        .withColumn("silent_s", seconds_between(F.col("end"), silent_until))
-        .withColumn("is_outage", silent_until - F.col("end") > seconds(max_silence_s))
+        .withColumns({"back_at": back_at, "overdue_at": F.col("end") + seconds(max_silence_s)})
     )
 
 
 def outages(spells: DataFrame) -> DataFrame:
-    """The past and ongoing outages among the silences of :func:`spells_and_silences`."""
-    return spells.where("is_outage").select(
-        "station_id",
-        F.col("end").alias("last_heard"),
-        "back_at",
-        F.isnull("back_at").alias("ongoing"),
-        "silent_s",
+    """The past and ongoing outages. A last silence runs to the newest message of the network."""
+    silent_until = F.coalesce("back_at", spells.agg(F.max("end")).scalar())
+    return (
+        spells.withColumn("silent_until", silent_until)
+        .where(F.col("silent_until") > F.col("overdue_at"))
+        .select(
+            "station_id",
+            F.col("end").alias("last_heard"),
+            "back_at",
+            F.isnull("back_at").alias("ongoing"),
+            seconds_between(F.col("end"), F.col("silent_until")).alias("silent_s"),
+        )
     )
 
 
-def pushes_before(polls: DataFrame, pushes: DataFrame) -> DataFrame:
-    """The pushes of the same station and minute as one of ``polls``, or of the minute before."""
-    minutes = F.array("minute", F.col("minute") - seconds(MATCH_WITHIN_S))
-    wanted = polls.withColumn("minute", period_start("polled_at", MATCH_WITHIN_S)).select(
+def _beside(
+    rows: DataFrame, time: str, others: DataFrame, other_time: str, shift_s: int
+) -> DataFrame:
+    minutes = F.array("minute", F.col("minute") + seconds(shift_s))
+    wanted = others.withColumn("minute", period_start(other_time, MATCH_WITHIN_S)).select(
         "station_id", F.explode(minutes).alias("minute")
     )
-    timed = pushes.withColumn("minute", period_start("received_at", MATCH_WITHIN_S))
+    timed = rows.withColumn("minute", period_start(time, MATCH_WITHIN_S))
     return timed.join(splittable(wanted.distinct()), wanted.columns, "left_semi").drop("minute")
 
 
+def pushes_before(polls: DataFrame, pushes: DataFrame) -> DataFrame:
+    """The pushes of the same station and minute as one of ``polls``, or of the minute before."""
+    return _beside(pushes, "received_at", polls, "polled_at", -MATCH_WITHIN_S)
+
+
+def polls_after(pushes: DataFrame, polls: DataFrame) -> DataFrame:
+    """The polls of the same station and minute as one of ``pushes``, or of the minute after."""
+    return _beside(polls, "polled_at", pushes, "received_at", MATCH_WITHIN_S)
+
+
+def best_matches(polls: DataFrame) -> DataFrame:
+    """Each poll once, with the latest of the pushes that its rows name."""
+    poll = [name for name in polls.columns if name not in _PUSH]
+    best = polls.groupBy(*poll).agg(F.max(F.struct(*_PUSH)).alias("push"))
+    return best.select(*poll, "push.*").select(polls.columns)
+
+
 def with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
     """Each poll once, with the later of the push that it holds and the latest among ``pushes``.
 
@@ -75,6 +95,6 @@ def with_latest_push(polls: DataFrame, pushes: DataFrame) -> DataFrame:
         tolerance_s=MATCH_WITHIN_S,
         prefer=F.col("payload_id"),
     )
-    poll = [name for name in polls.columns if name not in _PUSH]
-    latest = F.max(F.greatest(F.struct(*_PUSH), "match")).alias("push")
-    return matched.groupBy(*poll).agg(latest).select(*poll, "push.*").select(polls.columns)
+    later = F.greatest(F.struct(*_PUSH), "match")
+    updated = matched.withColumns({name: later[name] for name in _PUSH})
+    return best_matches(updated.select(polls.columns))

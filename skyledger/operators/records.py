@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import parse_logger_time
 from skyledger.functions.variants import json_type
 
-_RECORD = ["station_id", "timestamp", "no", "logger_date"]
-
-# The day under which records are filed whose logger has no valid clock.
-_UNDATED = "1970-01-01"
+_RECORD = ["station_id", "timestamp", "no"]
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -33,9 +29,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
 
 def as_single_polls(records: DataFrame) -> DataFrame:
     """Records in the layout of :func:`combine_polls`, each as if it had been polled once."""
-    logger_date = F.to_date(parse_logger_time(F.col("timestamp")))
-    filed = records.withColumn("logger_date", F.coalesce(logger_date, F.to_date(F.lit(_UNDATED))))
-    return filed.select(
+    return records.select(
         *_RECORD,
         F.lit(1).cast("long").alias("polls"),
         F.col("polled_at").alias("first_polled_at"),
@@ -45,17 +39,13 @@ def as_single_polls(records: DataFrame) -> DataFrame:
     )
 
 
-def combine_polls(stored: DataFrame, new: DataFrame) -> DataFrame:
+def combine_polls(polls: DataFrame) -> DataFrame:
     """One row per station, time text and record number, with the values of its latest poll."""
     latest = F.max_by(F.struct("response_id", "data"), F.struct("last_polled_at", "response_id"))
-    return (
-        stored.unionByName(new)
-        .groupBy(*_RECORD)
-        .agg(
-            F.sum("polls").alias("polls"),
-            F.min("first_polled_at").alias("first_polled_at"),
-            F.max("last_polled_at").alias("last_polled_at"),
-            latest["response_id"].alias("response_id"),
-            latest["data"].alias("data"),
-        )
+    return polls.groupBy(*_RECORD).agg(
+        F.sum("polls").alias("polls"),
+        F.min("first_polled_at").alias("first_polled_at"),
+        F.max("last_polled_at").alias("last_polled_at"),
+        latest["response_id"].alias("response_id"),
+        latest["data"].alias("data"),
     )

@@ -1,15 +1,22 @@
 """Queries on the messages that loggers push."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.evaluation import lookup
 from skyledger.jobs import archive, ingest
 from skyledger.operators import coverage, message_health, messages, tokens
 from skyledger.scratch import materialize, new_folder
 from skyledger.sensors import READING_COLUMNS
 from skyledger.sources.database import OBSERVATION_TABLE, embedded_database
 from skyledger.sources.feeds import Network, catalog_columns
+from skyledger.sources.landing import read_landing
 from skyledger.sources.table import Table
+from skyledger.streaming.ingest import ingest_table_stream
+from skyledger.streaming.runner import replay
 
 
 def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +27,36 @@ def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, target).read().select(messages.observation_columns())
 
 
+def quarantine_with_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine after ingesting all messages, with the token that each was rejected for."""
+    network, target = Network(spark, folder), new_folder(spark, "observations")
+    quarantine = new_folder(spark, "quarantine")
+    ingest.ingest_messages(network.messages(), target, quarantine, network.dictionary())
+    held = Table(spark, quarantine).read().withColumn("body_sha256", F.sha2("body", 256))
+    return held.drop("body", "utc_date")
+
+
+def compact_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """A streamed observation table, compacted beside the stream, with each day's file counts."""
+    network, target, saved = Network(spark, folder), new_folder(spark, "observations"), Counter()
+    quarantine, dictionary = new_folder(spark, "quarantine"), network.dictionary()
+
+    def ingest_while_compacting(stream: DataFrame, **progress) -> StreamingQuery:
+        query = ingest_table_stream(stream, target, quarantine, dictionary=dictionary, **progress)
+        saved.update(archive.compact_table(spark, target))
+        return query
+
+    replay(ingest_while_compacting, [network.messages()])
+    saved.update(archive.compact_table(spark, target))
+    table, day = Table(spark, target), F.col("utc_date").cast("string")
+    left = Counter({date: len(table.read([date]).inputFiles()) for date in table.days()})
+    return table.read().select(
+        *messages.observation_columns(),
+        lookup(left + saved, day, "bigint").alias("files_written"),
+        lookup(left, day, "bigint").alias("files_left"),
+    )
+
+
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's all-or-nothing verdict, reply code and reason for rejection."""
     network = Network(spark, folder)
@@ -58,12 +95,17 @@ def load_observation_database(spark: SparkSession, folder: str) -> DataFrame:
         return materialize(ingest.reconcile_database(spark, database))
 
 
+def landed_digests(spark: SparkSession, landing: str) -> DataFrame:
+    """The messages of a landing folder, with size and digest in place of the body."""
+    body = {"body_bytes": F.length("body").cast("long"), "body_sha256": F.sha2("body", 256)}
+    return read_landing(spark, landing).withColumns(body).drop("body")
+
+
 def land_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Size and digest of every raw message, as read back from a landing folder divided by day."""
     landing = new_folder(spark, "landing")
     ingest.land_messages(Network(spark, folder).messages(), landing)
-    body = {"body_bytes": F.length("body").cast("long"), "body_sha256": F.sha2("body", 256)}
-    return Table(spark, landing).read().withColumns(body).drop("body")
+    return landed_digests(spark, landing)
 
 
 def message_token_faults(spark: SparkSession, folder: str) -> DataFrame:

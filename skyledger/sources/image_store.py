@@ -10,6 +10,7 @@ from skyledger.operators.downloads import (
     with_content,
 )
 from skyledger.operators.links import LINK_ORDER
+from skyledger.scratch import cached
 from skyledger.sources.table import Load, Table
 
 _NO_DOWNLOAD = {"run_id": "bigint", "page_rank": "int", "img_pos": "int", "url": "string"}
@@ -32,14 +33,8 @@ class ImageStore:
 
     def merge(self, downloads: DataFrame, replies: DataFrame, load: Load | None = None) -> None:
         """Store the bytes of the successful downloads that are later than what is stored."""
-        winners = winning_downloads(downloads)
-        if self._table.exists():
-            order = F.struct(*LINK_ORDER)
-            held = self._table.read().groupBy("file_name").agg(F.max(order).alias("held"))
-            winners = winners.join(held, "file_name", "left").where(
-                F.isnull("held") | (order > F.col("held"))
-            )
-        self._append(with_content(winners, replies), load)
+        with cached(winning_downloads(downloads)) as winners:
+            self._append(with_content(self._unbeaten(winners), replies), load)
 
     def listing(self) -> DataFrame:
         """Each file's origin, size and digest, without reading any picture."""
@@ -55,6 +50,21 @@ class ImageStore:
         """Rewrite the store without the pictures that have been replaced."""
         self._table.replace(latest_per_name(self._table.read()))
 
+    def _unbeaten(self, winners: DataFrame) -> DataFrame:
+        """Only stored pictures of the same names, and of runs no older, are looked at."""
+        if not self._table.exists():
+            return winners
+        order, first_run = F.struct(*LINK_ORDER), winners.agg(F.min("run_id")).first()[0]
+        held = (
+            self._table.read()
+            .where(F.col("run_id") >= first_run)
+            .join(winners, "file_name", "left_semi")
+            .groupBy("file_name")
+            .agg(F.max(order).alias("held"))
+        )
+        is_later = F.isnull("held") | (order > F.col("held"))
+        return winners.join(held, "file_name", "left").where(is_later)
+
     def _append(self, images: DataFrame, load: Load | None) -> None:
         rows = images.select("file_name", *_NO_DOWNLOAD, "content")
         self._table.append(rows.withColumns(describe_content(F.col("content"))), load)

@@ -1,7 +1,7 @@
 """Continuous jobs. Each takes streams from ``sources.feeds.stream_feed`` and returns its query.
 
-Loggers deliver rows a day late or more, and none may be dropped, so no watermark could ever
-release Spark's own state. These jobs keep their state in the tables they maintain instead. A
-batch reads and rewrites only the days that it touches, and commits together with its batch
-number, so a batch that is repeated after a crash changes nothing.
+Jobs that only append use Spark's file sink. The others must revise results for rows that come a
+day late or more, so no watermark could ever release Spark's own state, and they keep theirs in the
+tables that they maintain. A batch appends its changes, or rewrites only the days whose rows it
+changes. It commits together with its number, so repeating it after a crash changes nothing.
 """

@@ -13,6 +13,7 @@ from skyledger.operators.rain import ALERT_WINDOW_S, rain_alerts, wet_rows
 from skyledger.scratch import cached
 from skyledger.sensors import DEFAULT_DICTIONARY, FieldDictionary
 from skyledger.sources.table import LAST_DAY, Load, Table, days_of, regroup_by_day
+from skyledger.streaming.revision import revision
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
 
@@ -62,20 +63,23 @@ def lightning_stream(
 
     A late report can join two episodes, and their stations must then be counted anew, so every
     station's share of an episode is kept beside the checkpoint. Both tables are divided by the
-    day an episode ends: one that ended well before a batch's earliest report cannot change.
+    day an episode ends, and only days with a changed episode are rewritten. Shares are written
+    last, so that a repeated batch starts from the same ones.
     """
 
+    def merged(shares: DataFrame) -> DataFrame:
+        return dated(lightning.merge_shares(shares), "end")
+
     def process(batch: DataFrame, load: Load) -> None:
         shares = Table(batch.sparkSession, f"{checkpoint}/episode_shares")
         episodes = Table(batch.sparkSession, target)
+        if shares.has(load):
+            return
         with cached(lightning.station_shares(batch, stations)) as new:
-            reach = F.col("start") - seconds(lightning.QUIET_S)
-            since = min(days_of(new, reach), default=LAST_DAY)
-            reopened = shares.read(shares.days(since), like=new).select(new.columns)
-            merged = lightning.merge_shares(new.union(reopened))
-            shares.rewrite(dated(merged, "end"), shares.days(since), load)
-        current = lightning.episodes(shares.read(shares.days(since)))
-        episodes.rewrite(dated(current, "episode_end"), episodes.days(since), load)
+            since = min(days_of(new, F.col("start") - seconds(lightning.QUIET_S)), default=LAST_DAY)
+            with revision(shares, new, "site_id", since, merged) as (rows, days):
+                episodes.rewrite(dated(lightning.episodes(rows), "episode_end"), days, load)
+                shares.rewrite(rows, days, load)
 
     reports = with_readings(messages, dictionary, ["strikes", "dist"]).drop("body", "text")
     return start_stream(reports, process, checkpoint, interval_s)

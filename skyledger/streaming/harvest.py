@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,20 @@ from skyledger.sources.table import Load, Table
 from skyledger.streaming.runner import DEFAULT_INTERVAL_S, start_stream
 
 
+def _with_partners(arrived: DataFrame, waiting: Table, in_range: Column) -> DataFrame:
+    """Each page of the arrived runs once; whether it ``is_new``, and whether it ``is_paired``."""
+    partners = waiting.read(like=arrived).where(in_range).join(arrived, "run_id", "left_semi")
+    page = F.first(F.struct(*arrived.columns)).alias("page")
+    is_paired = F.count("*").over(Window.partitionBy("run_id")) == len(PAGE_RANKS)
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(partners.withColumn("is_new", F.lit(False)))
+        .groupBy("run_id", "page_rank")
+        .agg(page, F.every("is_new").alias("is_new"))
+        .select("page.*", "is_new", is_paired.alias("is_paired"))
+    )
+
+
 def harvest_stream(
     pages: DataFrame,
     read_replies: Callable[[], DataFrame],
@@ -31,25 +45,19 @@ def harvest_stream(
     """Merge a run's pictures into the store as soon as both of its pages have arrived.
 
     A page whose partner is still to come waits beside the checkpoint, reduced to its image
-    sources. ``read_replies`` is called for each batch, so that newly landed replies are seen.
+    sources. It is written once, and read again only for a batch that has a page of its run.
+    ``read_replies`` is called for each batch, so that newly landed replies are seen.
     """
 
     def process(arrived: DataFrame, load: Load) -> None:
         waiting = Table(arrived.sparkSession, f"{checkpoint}/waiting_pages", day_column=None)
-        is_paired = F.count("*").over(Window.partitionBy("run_id")) == len(PAGE_RANKS)
-        known = (
-            waiting.read(like=arrived)
-            .unionByName(arrived)
-            .dropDuplicates(["run_id", "page_rank"])
-            .withColumn("is_paired", is_paired)
-        )
-        with cached(known):
-            paired = known.where("is_paired")
-            first, last = paired.agg(F.min("run_id"), F.max("run_id")).first()
-            replies = read_replies().where(F.col("run_id").between(first, last))
-            downloads = download_status(links_of_scanned(paired, rules), replies)
+        first, last = arrived.agg(F.min("run_id"), F.max("run_id")).first()
+        in_range = F.col("run_id").between(first, last)
+        with cached(arrived), cached(_with_partners(arrived, waiting, in_range)) as known:
+            replies = read_replies().where(in_range)
+            downloads = download_status(links_of_scanned(known.where("is_paired"), rules), replies)
             ImageStore(arrived.sparkSession, store).merge(downloads, replies, load)
-            waiting.replace(known.where("NOT is_paired").drop("is_paired"), load=load)
+            waiting.append(known.where("is_new AND NOT is_paired").select(arrived.columns), load)
 
     scanned = scan_pages(pages.where(F.col("page_rank").isin(*PAGE_RANKS)))
     return start_stream(scanned, process, checkpoint, interval_s)

@@ -1,16 +1,26 @@
 """Continuous polling of loggers, and the tables that are kept from their replies."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger import schemas
 from skyledger.functions.times import dated
-from skyledger.jobs.loggers import poll_loggers, store_records
+from skyledger.jobs.loggers import RECORD_COLUMNS, REFUSED_COLUMNS, poll_loggers
 from skyledger.operators.records import as_single_polls, combine_polls
-from skyledger.operators.responses import normalize_responses
-from skyledger.scratch import cached
+from skyledger.operators.responses import judge_responses, record_envelope, response_outcomes
+from skyledger.operators.verdicts import status
 from skyledger.sources.table import Load, Table, regroup_by_day
 from skyledger.sources.web import HttpClient
-from skyledger.streaming.runner import DEFAULT_INTERVAL_S, MERGE_INTERVAL_S, start_stream
+from skyledger.streaming.runner import (
+    DEFAULT_INTERVAL_S,
+    MERGE_INTERVAL_S,
+    read_sink,
+    start_sink,
+    start_stream,
+)
 
 
 def poll_stream(
@@ -21,29 +31,56 @@ def poll_stream(
     client: HttpClient,
     checkpoint: str,
     interval_s: float | None = DEFAULT_INTERVAL_S,
+    records: int = 1,
 ) -> StreamingQuery:
-    """Ask every station's logger for its newest record once per interval, and land the replies."""
+    """Ask every station's logger for its newest records once per interval, and land the replies."""
     ticks = stations.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
     def process(_tick: DataFrame, _load: Load) -> None:
-        poll_loggers(stations, address, logger_table, landing, client)
+        poll_loggers(stations, address, logger_table, landing, client, records)
 
     return start_stream(ticks, process, checkpoint, interval_s)
 
 
+def _first_copies(responses: DataFrame, forget_after_s: int) -> DataFrame:
+    """Each response once, by Spark's keyed state. Ids expire by arrival, so none is too late."""
+    if not forget_after_s:
+        return responses.dropDuplicates(["response_id"])
+    return (
+        responses.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", f"{forget_after_s} seconds")
+        .dropDuplicatesWithinWatermark(["response_id"])
+        .drop("_arrived_at")
+    )
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    return dated(response_outcomes(responses).select("*", status()), "polled_at")
+
+
 def record_stream(
     responses: DataFrame,
     target: str,
-    quarantine: str,
     checkpoint: str,
     interval_s: float | None = DEFAULT_INTERVAL_S,
+    forget_after_s: int = 0,
 ) -> StreamingQuery:
-    """Put every arriving response exactly once into the record table or the quarantine."""
+    """Store every arriving response exactly once, as a record or in the quarantine.
 
-    def process(batch: DataFrame, load: Load) -> None:
-        store_records(batch, target, quarantine, load)
+    Both lie in the target, which :func:`read_records` reads. Ids are remembered for good, unless
+    ``forget_after_s`` says how long after a response its last copy can arrive.
+    """
+    outcomes = _outcomes(_first_copies(responses, forget_after_s))
+    return start_sink(outcomes, target, checkpoint, interval_s)
 
-    return start_stream(responses, process, checkpoint, interval_s)
+
+def read_records(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The records and the quarantined responses of :func:`record_stream`."""
+    rows = read_sink(spark, target, schemas.RESPONSES, _outcomes)
+    return (
+        rows.where("status = 'ok'").select(*RECORD_COLUMNS, "utc_date"),
+        rows.where("status = 'error'").select(*REFUSED_COLUMNS, "utc_date"),
+    )
 
 
 def record_upsert_stream(
@@ -51,19 +88,33 @@ def record_upsert_stream(
     target: str,
     checkpoint: str,
     interval_s: float | None = MERGE_INTERVAL_S,
+    forget_after_s: int = 0,
 ) -> StreamingQuery:
     """Keep each logger record once, with the values of its latest poll and a count of its polls.
 
-    The ids of the responses seen so far are kept beside the checkpoint, so that a copy is never
-    counted. They are written last: a batch that failed before then finds the same ones new.
+    A batch reads nothing stored. It appends what it adds to each record, which
+    :func:`read_distinct_records` resolves and :func:`fold_records` makes permanent. Copies of a
+    response count once, as in :func:`record_stream`.
     """
 
     def process(batch: DataFrame, load: Load) -> None:
-        records = Table(batch.sparkSession, target, "logger_date")
-        seen = Table(batch.sparkSession, f"{checkpoint}/seen_responses")
-        with cached(normalize_responses(batch).transform(dated, "polled_at")) as arrived:
-            new = seen.unseen(arrived, ["response_id"])
-            records.merge(as_single_polls(new), combine_polls, load)
-            seen.append(regroup_by_day(new.select("response_id", "utc_date")), load)
-
-    return start_stream(responses, process, checkpoint, interval_s)
+        table = Table(batch.sparkSession, target)
+        if table.has(load):
+            # Spark saves the ids of a repeated batch only if the batch is read.
+            batch.count()
+        changes = dated(combine_polls(as_single_polls(batch)), "first_polled_at")
+        table.append(regroup_by_day(changes), load)
+
+    records = record_envelope(judge_responses(_first_copies(responses, forget_after_s)))
+    return start_stream(records, process, checkpoint, interval_s)
+
+
+def read_distinct_records(spark: SparkSession, target: str) -> DataFrame:
+    """One row per record in the table of :func:`record_upsert_stream`."""
+    return combine_polls(Table(spark, target).read())
+
+
+def fold_records(spark: SparkSession, target: str, days: Sequence[str]) -> None:
+    """Rewrite some days of the table of record-upsert-stream with one row per record."""
+    table = Table(spark, target)
+    table.rewrite(dated(combine_polls(table.read(days)), "first_polled_at"), days)

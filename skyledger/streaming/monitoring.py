@@ -1,13 +1,17 @@
 """Live tables of the network's own health: silent stations and broken paths."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import HOUR_S, dated, seconds
 from skyledger.operators import liveness
 from skyledger.scratch import cached
-from skyledger.sources.table import LAST_DAY, Load, Table, days_of
+from skyledger.sources.table import LAST_DAY, Load, Table, days_of, regroup_by_day
+from skyledger.streaming.revision import revision
 from skyledger.streaming.runner import MERGE_INTERVAL_S, start_stream
 
 _PUSH = ["station_id", "payload_id", "received_at"]
@@ -25,17 +29,21 @@ def outage_stream(
     Any message is a sign of life, and the newest one of the network stands for the present. A
     row holds a spell of activity and the silence after it, which is all that a late message can
     change. Rows are filed by the day the station came back, and open ones under the last day of
-    all, so those that closed before a batch's earliest message are not even read.
+    all. Only the batch's stations are recomputed, and only days with a changed row rewritten.
     """
     back_date = F.coalesce(F.to_date("back_at"), F.to_date(F.lit(LAST_DAY)))
 
+    def spells(spans: DataFrame) -> DataFrame:
+        return liveness.spells_and_silences(spans, max_silence_s).withColumn("back_date", back_date)
+
     def process(batch: DataFrame, load: Load) -> None:
         table = Table(batch.sparkSession, target, "back_date")
+        if table.has(load):
+            return
         with cached(liveness.activity_spans(batch, max_silence_s)) as new:
-            reopened = table.days(since=min(days_of(new, "start"), default=LAST_DAY))
-            spans = new.union(table.read(reopened, like=new).select(new.columns))
-            spells = liveness.spells_and_silences(spans, max_silence_s)
-            table.rewrite(spells.withColumn("back_date", back_date), reopened, load)
+            since = min(days_of(new, "start"), default=LAST_DAY)
+            with revision(table, new, "station_id", since, spells) as (rows, days):
+                table.rewrite(rows, days, load)
 
     heard = messages.select("station_id", "received_at")
     return start_stream(heard, process, checkpoint, interval_s)
@@ -46,18 +54,34 @@ def read_outages(spark: SparkSession, target: str) -> DataFrame:
     return liveness.outages(Table(spark, target).read())
 
 
+def _spans_in_reach(arrivals: DataFrame) -> list[Row]:
+    """For each half day of a batch, the first and last time that its rows can match, as text."""
+    time, reach = F.coalesce("polled_at", "received_at"), seconds(liveness.MATCH_WITHIN_S)
+    span = F.struct((F.min(time) - reach).cast("string"), (F.max(time) + reach).cast("string"))
+    half_days = arrivals.groupBy("utc_date", F.hour(time) < 12).agg(span.alias("span"))
+    return [row.span for row in half_days.collect()]
+
+
+def _stored_near(table: Table, time: str, spans: list[Row], like: DataFrame) -> DataFrame:
+    """The rows within ``spans``. Files hold short stretches of time, so most are skipped."""
+    bounds = ([F.lit(end).cast("timestamp_ntz") for end in span] for span in spans)
+    is_near = reduce(or_, (F.col(time).between(*ends) for ends in bounds), F.lit(False))
+    return table.read({end.split()[0] for span in spans for end in span}, like).where(is_near)
+
+
 def _match_arrivals(arrivals: DataFrame, polls: Table, pushes: Table, load: Load) -> None:
-    """Offer new pushes to all polls, and stored pushes to the new polls."""
-    polled_at, reach = F.col("polled_at"), seconds(liveness.MATCH_WITHIN_S)
-    new_polls = arrivals.where(polled_at.isNotNull())
-    new_pushes = arrivals.where(polled_at.isNull()).select(*_PUSH, "utc_date")
-    days = days_of(arrivals, polled_at - reach, "utc_date", F.col("received_at") + reach)
-
-    all_polls = new_polls.unionByName(polls.read(days, like=new_polls))
-    stored_pushes = liveness.pushes_before(new_polls, pushes.read(days, like=new_pushes))
-    with cached(stored_pushes):
-        offered = new_pushes.unionByName(stored_pushes)
-        polls.rewrite(liveness.with_latest_push(all_polls, offered), load=load)
+    """Offer new pushes to the polls just after them, and stored pushes to the new polls."""
+    spans = _spans_in_reach(arrivals)
+    new_polls = arrivals.where(F.isnotnull("polled_at"))
+    new_pushes = arrivals.where(F.isnull("polled_at")).select(*_PUSH, "utc_date")
+
+    old_polls = liveness.polls_after(new_pushes, _stored_near(polls, "polled_at", spans, new_polls))
+    old_pushes = _stored_near(pushes, "received_at", spans, new_pushes)
+    with (
+        cached(new_polls.unionByName(old_polls)) as asking,
+        cached(new_pushes.unionByName(liveness.pushes_before(new_polls, old_pushes))) as offered,
+    ):
+        polls.append(regroup_by_day(liveness.with_latest_push(asking, offered)), load)
     pushes.append(new_pushes, load)
 
 
@@ -70,9 +94,10 @@ def push_poll_stream(
 ) -> StreamingQuery:
     """Keep every poll with the station's latest push of the minute before it, if there is one.
 
-    Either side may arrive first, by any margin. A poll is stored at once, matched or not, and
-    corrected when a better push comes. The ids and times of pushes are kept beside the
-    checkpoint for the polls that are still to come.
+    Either side may arrive first, by any margin. A poll is stored at once, matched or not. When
+    another push of its minute comes, a correction is appended, which :func:`read_matched_polls`
+    resolves; nothing is rewritten. The ids and times of pushes are kept beside the checkpoint for
+    the polls that are still to come.
     """
     answered = F.col("http_status").eqNullSafe(200).alias("poll_answered")
     polled = responses.select("response_id", "station_id", "polled_at", answered)
@@ -87,3 +112,8 @@ def push_poll_stream(
             _match_arrivals(batch, polls, pushes, load)
 
     return start_stream(arrivals, process, checkpoint, interval_s)
+
+
+def read_matched_polls(spark: SparkSession, target: str) -> DataFrame:
+    """One row per poll in the table of :func:`push_poll_stream`."""
+    return liveness.best_matches(Table(spark, target).read())

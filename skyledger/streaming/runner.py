@@ -3,9 +3,9 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.scratch import new_folder
 from skyledger.sources.feeds import stream_feed
@@ -19,6 +19,37 @@ DEFAULT_INTERVAL_S = 10
 MERGE_INTERVAL_S = 300
 
 
+def _start(writer: DataStreamWriter, checkpoint: str, interval_s: float | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval_s is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{interval_s} seconds").start()
+
+
+def start_sink(
+    outcomes: DataFrame, target: str, checkpoint: str, interval_s: float | None
+) -> StreamingQuery:
+    """Append each row exactly once, to Parquet folders by ``status`` and ``utc_date``.
+
+    The sink takes a batch whose number it has seen for a retry and skips it, so a new checkpoint
+    is refused for a target that is in use.
+    """
+    spark = outcomes.sparkSession
+    is_in_use = FileSystem(spark, target).names(f"{target}/_spark_metadata")
+    if is_in_use and not FileSystem(spark, checkpoint).names(f"{checkpoint}/offsets"):
+        raise FileExistsError(f"{target} was written with another checkpoint than {checkpoint}")
+    writer = outcomes.writeStream.format("parquet").partitionBy("status", "utc_date")
+    return _start(writer.option("path", target), checkpoint, interval_s)
+
+
+def read_sink(
+    spark: SparkSession, target: str, feed_schema: str, outcomes: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``outcomes`` of a feed that :func:`start_sink` has committed, even if there are none."""
+    layout = outcomes(spark.createDataFrame([], feed_schema).limit(0)).schema
+    return spark.read.schema(layout).parquet(target)
+
+
 def start_stream(
     stream: DataFrame,
     process: Callable[[DataFrame, Load], None],
@@ -35,10 +66,7 @@ def start_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         process(batch, Load(query_id or checkpoint, number))
 
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint)
-    if interval_s is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{interval_s} seconds").start()
+    return _start(stream.writeStream.foreachBatch(process_batch), checkpoint, interval_s)
 
 
 def replay(job: Callable[..., StreamingQuery], feeds: Sequence[DataFrame], parts: int = 3) -> None:

@@ -5,6 +5,7 @@ import pytest
 from skyledger.cli import main
 from skyledger.plans.catalog import named_queries
 from skyledger.sources.table import Table
+from skyledger.streaming.ingest import read_ingested
 from tests.comparison import assert_matches_statement
 
 
@@ -19,7 +20,7 @@ def test_a_query_is_written_to_parquet(spark, sample, tmp_path):
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), "wind_rose", sample.folder)
 
 
-@pytest.mark.parametrize("command", ["ingest-messages --load monday", "ingest-stream --once"])
+@pytest.mark.parametrize("command", ["ingest-messages --load monday", "ingest-table-stream --once"])
 def test_ingestion_can_be_run_twice(spark, sample, tmp_path, command):
     sample.messages().write.parquet(f"{tmp_path}/inbox")
     paths = f"--messages {tmp_path}/inbox --target {tmp_path}/good --quarantine {tmp_path}/bad"
@@ -32,6 +33,19 @@ def test_ingestion_can_be_run_twice(spark, sample, tmp_path, command):
     assert_matches_statement(stored, "ingest_observations", sample.folder)
 
 
+def test_a_stream_gets_no_message_twice_from_a_day_that_is_landed_again(spark, sample, tmp_path):
+    land = f"land-messages --messages {sample.folder}/station_messages.parquet"
+    land += f" --landing {tmp_path}/landing --replace-days 2025-03-02 2025-03-03"
+    follow = f"ingest-stream --once --messages {tmp_path}/landing"
+    follow += f" --target {tmp_path}/ingested --checkpoint {tmp_path}/progress"
+    for command in (land, land, follow, land, follow):
+        main(command.split(), spark)
+    observations, refused = read_ingested(spark, f"{tmp_path}/ingested")
+    assert_matches_statement(observations.drop("utc_date"), "ingest_observations", sample.folder)
+    refused = refused.selectExpr("*", "sha2(body, 256) AS body_sha256").drop("body", "utc_date")
+    assert_matches_statement(refused, "quarantine_with_causes", sample.folder)
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["harvest-images", "--pages", "somewhere"])

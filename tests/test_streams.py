@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,8 +17,26 @@ from skyledger.sources.feeds import stream_feed
 from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.table import Table
 from skyledger.streaming.alerts import lightning_stream
-from skyledger.streaming.ingest import database_stream, ingest_stream
-from skyledger.streaming.monitoring import outage_stream, read_outages
+from skyledger.streaming.harvest import harvest_stream
+from skyledger.streaming.ingest import (
+    database_stream,
+    ingest_stream,
+    ingest_table_stream,
+    read_ingested,
+)
+from skyledger.streaming.loggers import (
+    fold_records,
+    read_distinct_records,
+    read_records,
+    record_stream,
+    record_upsert_stream,
+)
+from skyledger.streaming.monitoring import (
+    outage_stream,
+    push_poll_stream,
+    read_matched_polls,
+    read_outages,
+)
 from tests.comparison import assert_matches_statement
 from tests.networks import START, at
 
@@ -38,6 +57,11 @@ def delivery_of(feed):
     return F.least(day + (F.rand(5) < 0.1).cast("int"), F.lit(DELIVERIES - 1))
 
 
+def forget_last_batch(checkpoint):
+    """As if the job was lost after storing a batch, but before noting that in its checkpoint."""
+    max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda file: int(file.name)).unlink()
+
+
 def replay_with_crashes(job, feeds, folder, monkeypatch):
     """Deliver day by day, and lose the job right after every single table commit."""
     commit = FileSystem.create_text
@@ -99,7 +123,7 @@ def inbox(spark, frame, tmp_path):
 
 
 def test_a_running_stream_picks_up_arrivals_and_a_restart_adds_nothing(inbox):
-    query = ingest_stream(
+    query = ingest_table_stream(
         inbox.stream, inbox.target, inbox.quarantine, inbox.checkpoint, interval_s=0.2
     )
     try:
@@ -109,18 +133,32 @@ def test_a_running_stream_picks_up_arrivals_and_a_restart_adds_nothing(inbox):
             query.processAllAvailable()
     finally:
         query.stop()
-    inbox.run(ingest_stream, inbox.target, inbox.quarantine)
+    inbox.run(ingest_table_stream, inbox.target, inbox.quarantine)
     assert inbox.table().read().count() == 2
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_retry(spark, inbox):
     inbox.send(0)
-    inbox.run(ingest_stream, inbox.target, inbox.quarantine)
+    inbox.run(ingest_table_stream, inbox.target, inbox.quarantine)
     inbox.checkpoint += "-new"
-    inbox.run(ingest_stream, inbox.target, inbox.quarantine)
+    inbox.run(ingest_table_stream, inbox.target, inbox.quarantine)
     assert Table(spark, inbox.target).read().count() == 2
 
 
+def test_the_file_sink_ignores_a_repeated_batch_and_refuses_a_new_checkpoint(spark, inbox):
+    inbox.send(0)
+    inbox.run(ingest_stream, inbox.target)
+    forget_last_batch(inbox.checkpoint)
+    inbox.send(10, body=b"RH=1,RH=wet")
+    inbox.run(ingest_stream, inbox.target)
+    observations, refused = read_ingested(spark, inbox.target)
+    assert observations.select("payload_id").collect() == [(0,)]
+    assert refused.select("body", "bad_value").collect() == [(b"RH=1,RH=wet", "wet")]
+    inbox.checkpoint += "-new"
+    with pytest.raises(FileExistsError):
+        inbox.run(ingest_stream, inbox.target)
+
+
 def test_messages_stream_into_a_database(spark, inbox):
     with embedded_database(spark) as database:
         for body in (b"RH=1", b"RH=wet", b"RH=2"):
@@ -161,3 +199,79 @@ def test_a_late_report_joins_episodes_across_midnight_and_leaves_old_days_alone(
     assert inbox.table().read(inbox.table().days()[1:]).drop("utc_date").collect() == [
         (7, at(midnight - 1800), at(midnight + 1800), 3, 2, 5.0, 4.0)
     ]
+
+
+def files_by_day(table):
+    return {day: set(table.read([day]).inputFiles()) for day in table.days()}
+
+
+@pytest.mark.parametrize("job", [outage_stream, lightning_stream])
+def test_one_old_message_rewrites_no_later_day(frame, inbox, job):
+    stations = [frame([(1, 7)], "station_id bigint, site_id bigint")] * (job is lightning_stream)
+    inbox.send(*range(0, 96 * HOUR, 24 * HOUR), body=b"Strikes=1")
+    inbox.run(job, *stations, inbox.target)
+    before = files_by_day(inbox.table())
+    inbox.send(60, body=b"Strikes=1")
+    inbox.run(job, *stations, inbox.target)
+    after = files_by_day(inbox.table())
+    assert [after[day] != before[day] for day in after] == [True, False, False, False]
+
+
+@pytest.fixture
+def polls(spark, frame, tmp_path):
+    """A stream of responses, and a function that sends one made-up record at some seconds."""
+    folder = tmp_path / "responses"
+    folder.mkdir()
+
+    def send(*seconds):
+        body = '{"head":{"fields":[]},"data":[{"time":"t","no":1,"vals":[]}]}'
+        rows = frame([(second, 1, at(second), 200, body) for second in seconds], schemas.RESPONSES)
+        rows.coalesce(1).write.mode("append").parquet(str(folder))
+
+    return stream_feed(spark, str(folder), schemas.RESPONSES), send
+
+
+def test_a_late_poll_is_appended_and_a_repeated_batch_counts_once(spark, inbox, polls):
+    inbox.stream, send = polls
+    send(0, HOUR)
+    inbox.run(record_upsert_stream, inbox.target)
+    files = set(inbox.table().read().inputFiles())
+    forget_last_batch(inbox.checkpoint)
+    send(0, 60)
+    inbox.run(record_upsert_stream, inbox.target)
+    assert files < set(inbox.table().read().inputFiles())
+    fold_records(spark, inbox.target, inbox.table().days())
+    for records in (read_distinct_records(spark, inbox.target), inbox.table().read()):
+        assert records.select("polls", "response_id").collect() == [(3, HOUR)]
+
+
+def test_ids_that_expire_by_arrival_drop_copies_but_no_late_response(spark, inbox, polls):
+    inbox.stream, send = polls
+    for seconds in ([500 * HOUR], [0, 500 * HOUR]):
+        send(*seconds)
+        inbox.run(partial(record_stream, forget_after_s=HOUR), inbox.target)
+    records, _ = read_records(spark, inbox.target)
+    assert sorted(row.response_id for row in records.collect()) == [0, 500 * HOUR]
+
+
+def test_a_late_push_adds_a_row_for_its_own_poll_only(spark, inbox, polls):
+    responses, send = polls
+    send(0, HOUR, 2 * HOUR)
+    inbox.run(push_poll_stream, responses, inbox.target)
+    files = set(inbox.table().read().inputFiles())
+    inbox.send(HOUR - 5)
+    inbox.run(push_poll_stream, responses, inbox.target)
+    assert files < set(inbox.table().read().inputFiles()) and inbox.table().read().count() == 4
+    matches = read_matched_polls(spark, inbox.target).select("response_id", "payload_id")
+    assert dict(matches.collect()) == {0: None, HOUR: 0, 2 * HOUR: None}
+
+
+def test_a_waiting_page_is_written_once(spark, frame, inbox):
+    inbox.stream = stream_feed(spark, inbox.path, schemas.PAGES)
+    waiting, files = partial(Table, spark, f"{inbox.checkpoint}/waiting_pages"), []
+    for runs in ([1], [1, 2]):
+        pages = [(run, 0, 1, START, "http://a/", 200, "") for run in runs]
+        frame(pages, schemas.PAGES).write.mode("append").parquet(inbox.path)
+        inbox.run(harvest_stream, lambda: frame([], schemas.REPLIES), inbox.target)
+        files.append(set(waiting().read().inputFiles()))
+    assert files[0] < files[1] and waiting().read().count() == 2

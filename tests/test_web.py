@@ -2,17 +2,19 @@
 
 import io
 import json
+import time
 import urllib.request
 from email import message_from_string
 from urllib.response import addinfourl
 
+import pyarrow as pa
+
 from skyledger import schemas
 from skyledger.jobs.harvest import compact_images, fetch_sites, harvest_images
 from skyledger.sources.feeds import read_feed, stream_feed
 from skyledger.sources.image_store import ImageStore
-from skyledger.sources.table import Table
-from skyledger.sources.web import HttpClient, fetch_urls
-from skyledger.streaming.loggers import poll_stream, record_stream
+from skyledger.sources.web import HttpClient, fetch_batches, fetch_urls
+from skyledger.streaming.loggers import poll_stream, read_records, record_stream
 
 
 class Sites(urllib.request.BaseHandler):
@@ -63,7 +65,7 @@ def test_headers_timeout_and_credentials_are_sent_but_credentials_are_not_redire
 
 
 def test_polled_replies_land_where_the_record_stream_finds_them(spark, frame, tmp_path):
-    landing, records, quarantine = (str(tmp_path / name) for name in ("in", "records", "bad"))
+    landing, target = str(tmp_path / "in"), str(tmp_path / "records")
     newest = "command=DataQuery&mode=most-recent&format=json&p1=1&uri=dl:Wx"
     body = b'{"head":{"fields":[]},"data":[{"time":"t","no":4,"vals":[]}]}'
     client = HttpClient(handlers=[Sites({f"http://logger-1/csapi/?{newest}": (200, body, "")})])
@@ -73,11 +75,57 @@ def test_polled_replies_land_where_the_record_stream_finds_them(spark, frame, tm
             stations, "http://logger-{station_id}", "Wx", landing, client, str(tmp_path / "a"), None
         ).awaitTermination()
     responses = stream_feed(spark, landing, schemas.RESPONSES)
-    record_stream(responses, records, quarantine, str(tmp_path / "b"), None).awaitTermination()
+    record_stream(responses, target, str(tmp_path / "b"), None).awaitTermination()
+
+    records, refused = read_records(spark, target)
+    assert records.select("station_id", "no").collect() == [(1, 4)] * 2
+    assert refused.select("station_id", "reason").collect() == [(2, "no_reply")] * 2
+
+
+class Dripping(io.BytesIO):
+    """A body that never ends, though each byte comes well within any timeout."""
+
+    def read1(self, size=-1):
+        time.sleep(0.05)
+        return b"."
+
+
+class SlowSites(Sites):
+    def http_open(self, request):
+        if request.host == "dead":
+            time.sleep(10 * request.timeout)
+        if request.host != "dripping":
+            return super().http_open(request)
+        reply = addinfourl(Dripping(), message_from_string(""), request.full_url, 200)
+        reply.msg = ""
+        return reply
+
+
+def one_task(urls, body=b"", **settings):
+    """The batches that a task passes on, and the seconds that it takes."""
+    client = HttpClient(handlers=[SlowSites({"http://a/": (200, body, "")})], **settings)
+    began = time.monotonic()
+    batches = list(fetch_batches(iter([pa.record_batch({"url": urls})]), client))
+    return batches, time.monotonic() - began
+
+
+def test_scattered_dead_loggers_cost_one_timeout_together():
+    urls = (["http://dead/"] + ["http://a/"] * 127) * 8
+    batches, seconds = one_task(urls, timeout_s=3, threads=8)
+    statuses = pa.Table.from_batches(batches)["status"].to_pylist()
+    assert (statuses.count(200), statuses.count(None)) == (1016, 8)
+    assert seconds < 2 * 3
+
+
+def test_a_dripping_reply_ends_at_its_deadline():
+    [batch], seconds = one_task(["http://dripping/"], timeout_s=1)
+    assert batch["error"][0].as_py().startswith("TimeoutError") and seconds < 2
+
 
-    assert Table(spark, records).read().select("station_id", "no").collect() == [(1, 4)] * 2
-    refused = Table(spark, quarantine).read().select("station_id", "reason")
-    assert refused.collect() == [(2, "no_reply")] * 2
+def test_large_replies_are_passed_on_whole_and_a_few_at_a_time():
+    batches, _ = one_task(["http://a/"] * 6, bytes(9 * 2**20))
+    sizes = [[len(content) for content in batch["content"].to_pylist()] for batch in batches]
+    assert sizes == [[9 * 2**20] * 2] * 3
 
 
 def test_a_later_run_replaces_pictures_and_a_failed_page_fetches_none(spark, frame, tmp_path):
