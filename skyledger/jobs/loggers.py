@@ -113,7 +113,7 @@ def import_response_files(spark: SparkSession, folder: str, target: str, report:
     ``report`` becomes a new Parquet table with one verdict per file, empty files too. A file
     whose path carries no ids is rejected as 'bad_path'. A file's time stands in for its poll's.
     """
-    files = read_saved_bodies(spark, folder).select(
+    files = materialize(read_saved_bodies(spark, folder)).select(
         "path",
         F.col("id").alias("response_id"),
         "station_id",

@@ -59,7 +59,10 @@ def delivery_of(feed):
 
 def forget_last_batch(checkpoint):
     """As if the job was lost after storing a batch, but before noting that in its checkpoint."""
-    max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda file: int(file.name)).unlink()
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def replay_with_crashes(job, feeds, folder, monkeypatch):
