@@ -1,10 +1,12 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor 2020)."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.limits import max_task_rows
 from skyledger.scratch import materialize
 
 
@@ -13,18 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step a node merges into whichever of itself and its neighbours has the least hash.
     Hashes change from step to step, so a constant share of the nodes goes each time, even along
-    a chain: the number of steps is logarithmic and the graph shrinks as they go. Nodes are
-    64-bit integers, and a component is named after one of its nodes.
+    a chain: the number of steps is logarithmic, and the tasks and files of each shrink with the
+    graph. Nodes are 64-bit integers, and a component is named after one of its nodes.
     """
     a, b = F.col("a"), F.col("b")
     edges = materialize(edges.where(a != b).select(a, b))
     merges = []
     for step in count():
-        if edges.isEmpty():
+        if not (tasks := math.ceil(4 * edges.count() / max_task_rows(edges))):
             break
+        edges = edges.coalesce(tasks)
         choices = edges.select(F.stack(F.lit(4), a, a, a, b, b, a, b, b).alias("node", "choice"))
         leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
-        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")))
+        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")).coalesce(tasks))
         merges.append(leaders)
         edges = materialize(
             edges.join(leaders.toDF("a", "new_a"), "a")
@@ -32,6 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .where(a != b)
             .distinct()
+            .coalesce(tasks)
         )
 
     components = edges.toDF("node", "component").limit(0)
