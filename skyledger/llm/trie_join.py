@@ -53,8 +53,8 @@ def _task_sized_pairs(members: DataFrame, depth: int, budget: int, task_rows: in
     settled = []
     while True:
         members = members.withColumn("pair", _pair(depth))
-        crowded = materialize(members.groupBy("pair").count().where(F.col("count") > task_rows))
-        if depth == BITS or crowded.isEmpty():
+        crowded = members.groupBy("pair").count().where(F.col("count") > task_rows)
+        if depth == BITS or not crowded.count():
             return reduce(DataFrame.union, settled, members.select("pair", "key"))
         members = materialize(attach(members, crowded, "pair", spread_by="key"))
         settled.append(members.where(F.col("count").isNull()).select("pair", "key"))
