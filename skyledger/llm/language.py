@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import lookup, once
@@ -155,19 +155,33 @@ def _discounted_shares(counts: DataFrame, per_model: int) -> DataFrame:
     )
 
 
-def _to_models(shares: pa.Table, order: int) -> LanguageModels:
-    """A context backs off with all that its n-grams leave, so pruning loses no probability."""
+def _hash_arrays(shares: pa.Table, order: int) -> pa.Table:
+    """One model as one row.
+
+    A context backs off with all that its n-grams leave, so pruning loses no probability.
+    """
+    names = pc.utf8_lpad(shares["ngram"], order, "\0").to_pylist()
+    ngrams = code_points("".join(names)).reshape(-1, order)
+    by_hash = np.argsort(_hash(ngrams))
+    ngrams, share = ngrams[by_hash], shares["share"].to_numpy()[by_hash]
+    contexts, which = np.unique(_hash(ngrams[:, :-1]), return_inverse=True)
+    arrays = _hash(ngrams), share, contexts, 1 - np.bincount(which, share)
+    return pa.table(
+        {
+            **shares.select(["lang", "trial"])[:1].to_pydict(),
+            "symbols": ["".join(map(chr, np.unique(ngrams[:, -1])))],
+            "arrays": [[array.tobytes() for array in arrays]],
+        }
+    )
+
+
+def _to_models(rows: list[Row], order: int) -> LanguageModels:
     tables = {}
-    for lang in sorted(shares["lang"].unique().to_pylist()):
-        own = shares.filter(pc.field("lang") == lang)
-        names = pc.utf8_lpad(own["ngram"], order, "\0").to_pylist()
-        ngrams = code_points("".join(names)).reshape(-1, order)
-        by_hash = np.argsort(_hash(ngrams))
-        ngrams, share = ngrams[by_hash], own["share"].to_numpy()[by_hash]
-        contexts, which = np.unique(_hash(ngrams[:, :-1]), return_inverse=True)
-        tables[lang] = (_hash(ngrams), share), (contexts, 1 - np.bincount(which, share))
-    letters = shares["ngram"].filter(pc.equal(pc.utf8_length(shares["ngram"]), 1))
-    return LanguageModels(order, len(letters.unique()) + 1, tables)
+    for row in sorted(rows):
+        arrays = tuple(map(np.frombuffer, row.arrays, [np.uint64, np.float64] * 2))
+        tables[row.lang] = arrays[:2], arrays[2:]
+    symbols = {symbol for row in rows for symbol in row.symbols}
+    return LanguageModels(order, len(symbols) + 1, tables)
 
 
 def _look_up(array: HashArray, wanted: np.ndarray, missing: float) -> np.ndarray:
@@ -269,7 +283,7 @@ def train_language_models(
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
-    text = text_or_empty(text_col)
+    text, seen = text_or_empty(text_col), F.col("seen")
     labelled = documents.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
         F.col(lang_col).cast("string").alias("lang"),
         (F.pmod(F.xxhash64(text), _HELD_BACK_EVERY) == 0).alias("held_back"),
@@ -277,18 +291,21 @@ def train_language_models(
     )
     longest = (
         _count_ngrams(labelled, order)
-        .withColumn("trial", F.explode(F.lit([False, True])))
-        .where(~(F.col("trial") & F.col("held_back")))
-        .groupBy(F.struct("lang", "trial").alias("model"), "ngram")
-        .agg(F.sum("seen").alias("seen"))
+        .groupBy("lang", "ngram")
+        .agg(F.array(F.sum(seen), F.sum(F.when(~F.col("held_back"), seen))).alias("totals"))
+        .select("lang", "ngram", F.posexplode("totals").alias("version", "seen"))
+        .where(seen.isNotNull())
+        .withColumn("model", F.struct("lang", (F.col("version") == 1).alias("trial")))
     )
     counts = materialize(_kneser_ney_counts(longest, order))
     languages = counts.select("model.lang").distinct().count()
     if languages * order > max_ngrams:
         raise ValueError(f"{max_ngrams} n-grams are too few for {languages} languages")
-    shares = _discounted_shares(counts, max_ngrams // max(languages, 1)).toArrow()
-    final = _to_models(shares.filter(~pc.field("trial")), order)
-    trial = _to_models(shares.filter(pc.field("trial")), order)
+    shares = _discounted_shares(counts, max_ngrams // max(languages, 1)).groupBy("lang", "trial")
+    schema = "lang string, trial boolean, symbols string, arrays array<binary>"
+    models = shares.applyInArrow(lambda own: _hash_arrays(own, order), schema).collect()
+    final = _to_models([row for row in models if not row.trial], order)
+    trial = _to_models([row for row in models if row.trial], order)
     return _calibrated(final, trial, labelled.where("held_back"), false_rejections)
 
 
