@@ -7,7 +7,8 @@ held-out counts. Each training text is deleted from the counts in turn, and is p
 remains.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import run_bounds
-from skyledger.llm.ngram_counts import CountedCorpus, Occurrences, Shard, Totals, count_ngrams
+from skyledger.llm.ngram_counts import (
+    COUNT_TABLE,
+    CountedCorpus,
+    Occurrences,
+    Shard,
+    Totals,
+    count_ngrams,
+    count_table,
+    look_up_ngrams,
+)
 from skyledger.llm.words import text_or_empty
 from skyledger.scratch import shuffles_released
+from skyledger.sources.filesystem import FileSystem
 
 MAX_ORDER = 4
 
@@ -34,6 +45,9 @@ _LEVELS = 128
 _MAX_ITERATIONS = 500
 _CONVERGED = 1e-7
 
+# A saved hash range is one row of some megabytes, and a reader holds many rows at a time.
+_RANGES_PER_FILE = 16
+
 
 @dataclass(frozen=True)
 class InterpolatedModel:
@@ -184,3 +198,37 @@ def score_texts(model: InterpolatedModel, id_col: str = "doc_id") -> DataFrame:
         "base_score double, score double"
     )
     return model.corpus.map_shards(score, schema).withColumnRenamed("id", id_col)
+
+
+def save_model(model: InterpolatedModel, folder: str) -> None:
+    """Write the counts and weights, but no text, to a ``folder`` that holds no model yet.
+
+    The weights go last, so a folder whose writing was interrupted cannot be used by mistake.
+    """
+    corpus = model.corpus
+    writer = count_table(corpus).write.option("maxRecordsPerFile", _RANGES_PER_FILE)
+    writer.parquet(f"{folder}/counts", partitionBy="size")
+    settings = {
+        "order": corpus.order,
+        "ranges": corpus.ranges,
+        "totals": asdict(corpus.totals),
+        "weights": model.weights.tolist(),
+    }
+    files = FileSystem(corpus.shards.sparkSession, folder)
+    files.create_text(f"{folder}/model.json", json.dumps(settings))
+
+
+def score_with_saved_model(
+    documents: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The ``score_texts`` of any documents, as if they had been held out of the saved model.
+
+    A null text is empty, every row is scored whatever its id, and other columns are ignored.
+    """
+    spark = documents.sparkSession
+    saved = json.loads(FileSystem(spark, folder).read_text(f"{folder}/model.json"))
+    table = spark.read.schema(COUNT_TABLE).parquet(f"{folder}/counts")
+    texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    totals = Totals(**saved["totals"])
+    corpus = look_up_ngrams(texts, table, saved["order"], saved["ranges"], totals)
+    return score_texts(InterpolatedModel(corpus, np.array(saved["weights"])), id_col)

@@ -35,6 +35,8 @@ from skyledger.scratch import materialize, shuffles_released
 _SHARD_BYTES = 5 * 2**20
 _RANGE_TOKENS = 2**19
 
+COUNT_TABLE = "range long, hashes binary, counts binary, size int"
+
 # No word holds white space, so these stand for no word.
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(marker)) for marker in (b" start", b" end"))
 
@@ -88,6 +90,7 @@ class CountedCorpus:
     shards: DataFrame
     answers: DataFrame
     order: int
+    ranges: int
     totals: Totals
 
     def map_shards(
@@ -149,10 +152,16 @@ def _questions(shards: DataFrame, size: int, ranges: int) -> DataFrame:
     return shards.mapInArrow(ask, "asker long, range long, hashes binary, counts binary")
 
 
+def _totals(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of one range, their total counts, and which of them each question is."""
+    hashes, which = np.unique(from_cells(questions["hashes"], np.uint64), return_inverse=True)
+    totals = np.bincount(which, from_varint_cells(questions["counts"])).astype(np.int64)
+    return hashes, totals, which
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     """Total the counts of one range. The first answer also says how many n-grams were ``seen``."""
-    _, which = np.unique(from_cells(questions["hashes"], np.uint64), return_inverse=True)
-    totals = np.bincount(which, from_varint_cells(questions["counts"])).astype(np.int64)
+    _, totals, which = _totals(questions)
     bounds = offsets_of(pc.binary_length(questions["hashes"]).to_numpy() // 8)
     seen = np.zeros(len(questions), np.int64)
     seen[0] = np.count_nonzero(totals)
@@ -160,11 +169,21 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table({"asker": questions["asker"], "range": questions["range"], **answers})
 
 
-def _answers(shards: DataFrame, size: int, ranges: int) -> DataFrame:
-    with shuffles_released(shards.sparkSession):
-        by_range = _questions(shards, size, ranges).groupBy("range")
+def _answers(questions: DataFrame, size: int) -> DataFrame:
+    """Rows without an asker only add their counts."""
+    with shuffles_released(questions.sparkSession):
+        by_range = questions.groupBy("range")
         answers = by_range.applyInArrow(_answer, "asker long, range long, counts binary, seen long")
-        return materialize(answers.withColumn("size", F.lit(size)))
+        return materialize(answers.dropna(subset="asker").withColumn("size", F.lit(size)))
+
+
+def _stored_shards(texts: DataFrame) -> DataFrame:
+    schema = (
+        f"ids array<{texts.schema['id'].dataType.simpleString()}>, training array<boolean>, "
+        "lengths array<long>, vocabulary binary, words binary"
+    )
+    shards = texts.mapInArrow(_to_shards, schema)
+    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
 def count_ngrams(texts: DataFrame, order: int) -> CountedCorpus:
@@ -173,18 +192,48 @@ def count_ngrams(texts: DataFrame, order: int) -> CountedCorpus:
     The letters A to Z are lower-cased. Sizes are counted one after another, so that the disks
     hold only one large shuffle at a time.
     """
-    schema = (
-        f"ids array<{texts.schema['id'].dataType.simpleString()}>, training array<boolean>, "
-        "lengths array<long>, vocabulary binary, words binary"
-    )
-    shards = texts.mapInArrow(_to_shards, schema)
-    shards = materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
+    shards = _stored_shards(texts)
     sizes = shards.select(F.inline(F.arrays_zip("training", "lengths"))).agg(
         F.sum("lengths"), F.count_if("training"), F.sum(F.when(F.col("training"), F.col("lengths")))
     )
     all_tokens, training_texts, training_tokens = (value or 0 for value in sizes.first())
 
     ranges = max(4 * shuffle_partitions(texts), all_tokens // _RANGE_TOKENS)
-    answers = [_answers(shards, size, ranges) for size in range(1, order + 1)]
+    answers = [_answers(_questions(shards, size, ranges), size) for size in range(1, order + 1)]
     totals = Totals(training_texts, training_tokens, answers[0].agg(F.sum("seen")).first()[0] or 0)
-    return CountedCorpus(shards, reduce(DataFrame.unionByName, answers), order, totals)
+    return CountedCorpus(shards, reduce(DataFrame.unionByName, answers), order, ranges, totals)
+
+
+def count_table(corpus: CountedCorpus) -> DataFrame:
+    """The training counts without the texts: a ``COUNT_TABLE`` row for each size and range."""
+
+    def total(questions: pa.Table) -> pa.Table:
+        hashes, totals, _ = _totals(questions)
+        seen = np.flatnonzero(totals)
+        bounds = np.array([0, len(seen)])
+        row = {
+            "range": questions["range"][:1],
+            "hashes": to_cells(hashes[seen], bounds),
+            "counts": to_varint_cells(totals[seen], bounds),
+            "size": questions["size"][:1],
+        }
+        return pa.table(row)
+
+    questions = (
+        _questions(corpus.shards, size, corpus.ranges).withColumn("size", F.lit(size))
+        for size in range(1, corpus.order + 1)
+    )
+    by_range = reduce(DataFrame.union, questions).groupBy("size", "range")
+    return by_range.applyInArrow(total, COUNT_TABLE).where(F.length("hashes") > 0)
+
+
+def look_up_ngrams(
+    texts: DataFrame, table: DataFrame, order: int, ranges: int, totals: Totals
+) -> CountedCorpus:
+    """Give the rows (``id``, ``text``) the counts in the ``count_table`` of an earlier corpus."""
+    shards, answers = _stored_shards(texts.withColumn("training", F.lit(False))), []
+    for size in range(1, order + 1):
+        known = table.where(F.col("size") == size).drop("size")
+        questions = _questions(shards, size, ranges).unionByName(known, allowMissingColumns=True)
+        answers.append(_answers(questions, size))
+    return CountedCorpus(shards, reduce(DataFrame.unionByName, answers), order, ranges, totals)

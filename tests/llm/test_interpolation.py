@@ -8,8 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.interpolation import fit_interpolated_model, maximise_likelihood, score_texts
-from tests.llm.corpora import ODD_TEXTS, lowered_words, prose
+from skyledger.llm.interpolation import (
+    fit_interpolated_model,
+    maximise_likelihood,
+    save_model,
+    score_texts,
+    score_with_saved_model,
+)
+from tests.llm.corpora import ODD_TEXTS, by_repr, lowered_words, prose
 
 SCHEMA = "doc_id bigint, text string, training boolean, score string"
 
@@ -99,3 +105,18 @@ def test_with_nothing_to_train_on_every_score_is_zero(frame, count):
     documents = frame([(n, "a b", False, None) for n in range(count)], SCHEMA)
     scored = score_texts(fit_interpolated_model(documents, F.col("training")))
     assert sorted(scored.collect()) == [(n, True, 3, 0, 0, 0.0, 0.0) for n in range(count)]
+
+
+def test_a_saved_model_gives_later_texts_the_same_scores(frame, rows, model, tmp_path):
+    save_model(model, str(tmp_path))
+    later = score_with_saved_model(frame(rows, SCHEMA), str(tmp_path)).where("held_out")
+    expected = by_repr(score_texts(model).drop("held_out").collect())
+    assert by_repr(later.drop("held_out").collect()) == expected
+    assert score_with_saved_model(frame([], SCHEMA), str(tmp_path)).collect() == []
+
+
+def test_a_saved_model_of_nothing_knows_no_word(frame, tmp_path):
+    documents = frame([(1, "a b", False, None)], SCHEMA)
+    save_model(fit_interpolated_model(documents, F.col("training"), order=1), str(tmp_path))
+    scored = score_with_saved_model(documents, str(tmp_path))
+    assert scored.collect() == [(1, True, 3, 0, 0, 0.0, 0.0)]
