@@ -18,6 +18,7 @@ from skyledger.operators.rollups import daily_statistics
 from skyledger.plans.images import download_results, harvest_run_report
 from skyledger.sources.feeds import read_feed
 from skyledger.sources.files import read_files, write_files
+from skyledger.sources.landing import read_landing
 from skyledger.sources.table import Load, Table
 from tests.comparison import assert_matches_statement, assert_same_rows
 
@@ -163,7 +164,7 @@ def test_the_widened_archive_keeps_every_value_and_is_never_overwritten(awkward,
 
 def test_one_job_can_read_what_another_stored_by_day(spark, sample, tmp_path, target, other):
     ingest.land_messages(sample.messages(), f"{tmp_path}/landing")
-    ingest.ingest_messages(Table(spark, f"{tmp_path}/landing").read(), target, other)
+    ingest.ingest_messages(read_landing(spark, f"{tmp_path}/landing"), target, other)
     stored, parsed = Table(spark, target).read(), to_observations(sample.messages())
     for report in (daily_statistics, maintenance_report):
         assert_same(report(stored), report(parsed))
