@@ -1,37 +1,22 @@
-"""Language identification with interpolated Kneser-Ney character models (Chen and Goodman 1998).
+"""Language identification with interpolated Kneser-Ney character models.
 
-Spark counts the character n-grams of all labelled texts and turns them into one model per
-language, kept in sorted hash arrays. A text gets the language under which its cross-entropy per
-character is lowest, and is rejected if even that is higher than held-back texts ever make it.
-
-Models see letters and their marks in lower case. Any run of other characters is one space.
+A text gets the language under which its cross-entropy per character is lowest, and is rejected if
+even that is higher than held-back texts ever make it.
 """
 
-import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import lookup, once
-from skyledger.llm.arrays import expand_ranges, offsets_of
-from skyledger.llm.words import code_points, text_or_empty, text_slices
-from skyledger.scratch import materialize
+from skyledger.llm.kneser_ney import COST_PER_BIT, CharacterModels, fit_character_models, text_costs
+from skyledger.llm.words import text_or_empty
+from skyledger.scratch import materialize, stored
 
 UNDETERMINED = "und"
 
-_SPACE = ord(" ")
-_STEP = 2**21
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-# Bits are summed as integers, so that a text's score does not depend on its neighbours in a batch.
-_UNITS_PER_BIT = 2**30
-
 # One labelled text in so many is held back to calibrate rejection.
 _HELD_BACK_EVERY = 10
 
@@ -41,228 +26,60 @@ _SHORT_TEXT = 200
 # The tolerance, in bits per character, that even a few very uniform held-back texts leave.
 _LEAST_TOLERANCE = 0.5
 
-# Sorted hashes, and a number for each.
-HashArray = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each language, its n-grams' discounted shares and its contexts' back-off weights.
+    """Character models, and when to reject a text.
 
     ``usual`` is a language's cross-entropy on held-back texts, and ``tolerance`` how far a long
     text may exceed that. Both are in bits per character.
     """
 
-    order: int
-    alphabet: int
-    tables: dict[str, tuple[HashArray, HashArray]]
-    usual: dict[str, float] = field(default_factory=dict)
-    tolerance: float = _LEAST_TOLERANCE
-
-
-def _symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, each after ``order - 1`` spaces of padding, and their offsets."""
-    padded = [f"{' ' * (order - 1)}{text} " for text in texts.to_pylist()]
-    starts = offsets_of([len(text) for text in padded])[:-1]
-    codes = code_points("".join(padded))
-    folding = np.full(codes.max() + 1, _SPACE, "<u4")
-    for code in np.flatnonzero(np.bincount(codes)):
-        if unicodedata.category(chr(code))[0] in "LM":
-            folding[code] = ord(chr(code).lower()[0])
-    symbols = folding[codes]
-    kept = symbols != _SPACE
-    kept[1:] |= symbols[:-1] != _SPACE
-    kept[expand_ranges(starts, np.full(len(starts), order - 1))] = True
-    return symbols[kept], offsets_of(np.add.reduceat(kept, starts, dtype=np.int64))
-
-
-def _hash(ngrams: np.ndarray) -> np.ndarray:
-    """A hash of each row of symbols. Leading zeros do not change it."""
-    hashes = np.zeros(len(ngrams), np.uint64)
-    for symbols in ngrams.T:
-        hashes += symbols
-        hashes *= _MULTIPLIER
-    return hashes
-
-
-def _ngram_steps(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each stretch of positions: its start, its distinct n-grams, and which one is where."""
-    for start in range(0, len(symbols) - order + 1, _STEP):
-        ngrams = sliding_window_view(symbols[start : start + _STEP + order - 1], order)
-        encoded = pa.array(_hash(ngrams)).dictionary_encode()
-        which = encoded.indices.to_numpy().astype(np.intp)
-        places = np.empty(len(encoded.dictionary), np.intp)
-        places[which] = np.arange(len(which))
-        yield start, ngrams[places], which
-
-
-def _is_padding(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams[:, -2:] == _SPACE).all(axis=1)
-
-
-def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
-    """Partial counts of the longest n-grams, by ``lang`` and ``held_back``."""
-
-    def count_texts(texts: pa.Array, group: dict) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(texts, _STEP):
-            for _, ngrams, which in _ngram_steps(_symbols(texts[part], order)[0], order):
-                real = ~_is_padding(ngrams)
-                names = pa.array(ngrams[real].view(f"<U{order}").ravel(), pa.string())
-                columns = {name: pa.repeat(value, len(names)) for name, value in group.items()}
-                yield pa.record_batch(columns | {"ngram": names, "seen": np.bincount(which)[real]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in pa.table(batch).group_by(["lang", "held_back"]).aggregate([]).to_pylist():
-                chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
-                yield from count_texts(batch["text"].filter(chosen), group)
-
-    return labelled.mapInArrow(count, "lang string, held_back boolean, ngram string, seen long")
-
-
-def _kneser_ney_counts(longest: DataFrame, order: int) -> DataFrame:
-    """N-grams of every length with their ``count`` and the ``total`` count of their context.
-
-    The longest count their occurrences; the others count the distinct symbols that precede them.
-    """
-    ngram, size = F.col("ngram"), F.col("size")
-    suffixes = longest.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order)))).select(
-        "model",
-        "seen",
-        F.right(ngram, size).alias("ngram"),
-        F.right(ngram, size + 1).alias("wider"),
-    )
-    counts = suffixes.groupBy("model", "ngram").agg(
-        F.sum("seen").alias("seen"), F.size(F.collect_set("wider")).alias("continuations")
-    )
-    count = F.when(F.length(ngram) == order, F.col("seen")).otherwise(F.col("continuations"))
-    context = Window.partitionBy("model", F.left(ngram, F.length(ngram) - 1))
-    return counts.withColumns({"count": count, "total": F.sum(count).over(context)})
-
+    characters: CharacterModels
+    usual: dict[str, float]
+    tolerance: float
 
-def _discounted_shares(counts: DataFrame, per_model: int) -> DataFrame:
-    """The discounted share of its context, for the ``per_model`` most frequent n-grams at most."""
-    counts = counts.withColumn("size", F.length("ngram"))
-    ones, twos = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = counts.groupBy("model", "size").agg((ones / (ones + 2 * twos)).alias("discount"))
-    as_frequent = F.sum("count").over(Window.partitionBy("model").orderBy(F.desc("seen")))
-    frequencies = counts.groupBy("model", "seen").count().withColumn("rank", as_frequent)
-    share = (F.col("count") - F.col("discount")) / F.col("total")
-    return (
-        counts.join(F.broadcast(discounts), ["model", "size"])
-        .join(frequencies.where(F.col("rank") <= per_model), ["model", "seen"], "left_semi")
-        .select("model.*", "ngram", share.alias("share"))
-    )
 
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
 
-def _hash_arrays(shares: pa.Table, order: int) -> pa.Table:
-    """One model as one row.
 
-    A context backs off with all that its n-grams leave, so pruning loses no probability.
-    """
-    names = pc.utf8_lpad(shares["ngram"], order, "\0").to_pylist()
-    ngrams = code_points("".join(names)).reshape(-1, order)
-    by_hash = np.argsort(_hash(ngrams))
-    ngrams, share = ngrams[by_hash], shares["share"].to_numpy()[by_hash]
-    contexts, which = np.unique(_hash(ngrams[:, :-1]), return_inverse=True)
-    arrays = _hash(ngrams), share, contexts, 1 - np.bincount(which, share)
-    return pa.table(
-        {
-            **shares.select(["lang", "trial"])[:1].to_pydict(),
-            "symbols": ["".join(map(chr, np.unique(ngrams[:, -1])))],
-            "arrays": [[array.tobytes() for array in arrays]],
-        }
+def _best_fits(rows: DataFrame, models: CharacterModels, row: Column, text: Column) -> DataFrame:
+    """Each ``row`` with its text's ``length`` and, if there is one, the best ``fit``."""
+    lettered = F.when(_has_letter(text), text).otherwise("")
+    costed = text_costs(rows.select(row.alias("row"), lettered.alias("text")), models)
+    least, length = F.col("least"), F.col("length")
+    odds = F.transform("costs", lambda cost: F.pow(2.0, (least - cost) / COST_PER_BIT))
+    names = F.lit(models.languages).cast("array<string>")
+    fit = F.struct(
+        F.get(names, F.array_position("costs", least).cast("int") - 1).alias("lang"),
+        (1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)).alias("score"),
+        (least / COST_PER_BIT / length).alias("entropy"),
     )
+    fit = once(F.when(least.isNotNull() & (length > 0), fit)).alias("fit")
+    return costed.withColumn("least", F.array_min("costs")).select("row", "length", fit)
 
 
-def _to_models(rows: list[Row], order: int) -> LanguageModels:
-    tables = {}
-    for row in sorted(rows):
-        arrays = tuple(map(np.frombuffer, row.arrays, [np.uint64, np.float64] * 2))
-        tables[row.lang] = arrays[:2], arrays[2:]
-    symbols = {symbol for row in rows for symbol in row.symbols}
-    return LanguageModels(order, len(symbols) + 1, tables)
-
-
-def _look_up(array: HashArray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    hashes, values = array
-    places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[places] == wanted, values[places], missing)
-
-
-def _probabilities(ngrams: np.ndarray, tables: dict, alphabet: int) -> Iterator[np.ndarray]:
-    """For each language, the probability of each n-gram's last symbol after the others."""
-    levels = [
-        [np.unique(_hash(part), return_inverse=True) for part in (suffix, suffix[:, :-1])]
-        for suffix in (ngrams[:, start:] for start in reversed(range(ngrams.shape[1])))
-    ]
-    for shares, back_offs in tables.values():
-        probability = 1 / alphabet
-        for (suffixes, which_suffix), (contexts, which_context) in levels:
-            back_off = _look_up(back_offs, contexts, 1.0)[which_context]
-            probability = _look_up(shares, suffixes, 0.0)[which_suffix] + back_off * probability
-        yield probability
-
-
-def _choose(texts: pa.Array, tables: dict, order: int, alphabet: int) -> pa.Array:
-    symbols, offsets = _symbols(texts, order)
-    units = np.zeros((len(tables), len(texts)), np.int64)
-    for start, ngrams, which in _ngram_steps(symbols, order):
-        bounds, real = np.clip(offsets - start, 0, len(which)), ~_is_padding(ngrams)
-        for total, probability in zip(units, _probabilities(ngrams, tables, alphabet)):
-            cost = np.rint(-np.log2(probability) * real * _UNITS_PER_BIT).astype(np.int64)
-            total += np.diff(offsets_of(cost[which])[bounds])
-    bits, lengths = units / _UNITS_PER_BIT, np.diff(offsets) - (order - 1)
-    columns = {
-        "lang": pa.array(list(tables)).take(bits.argmin(axis=0)),
-        "score": 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
-        "entropy": bits.min(axis=0) / np.maximum(lengths, 1),
-        "length": lengths,
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns), mask=pa.array(lengths == 0))
-
-
-def _best_fit(rows: DataFrame, models: LanguageModels, text: Column) -> Column:
-    """The best ``lang`` with its ``score`` and ``entropy``, and the ``length``; or else null."""
-    schema = "struct<lang: string, score: double, entropy: double, length: long>"
-    if not models.tables:
-        return F.lit(None).cast(schema)
-    tables = rows.sparkSession.sparkContext.broadcast(models.tables)
-    order, alphabet = models.order, models.alphabet
-
-    @F.arrow_udf(schema)
-    def best_fit(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, _STEP)
-        return pa.concat_arrays([_choose(texts[p], tables.value, order, alphabet) for p in parts])
-
-    return best_fit(F.when(_has_letter(text), text).otherwise(""))
-
-
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
-
-
-def _excess(fit: Column, usual: dict[str, float]) -> Column:
-    """How far a cross-entropy is above its language's usual one, scaled down for short texts."""
-    above = fit["entropy"] - lookup(usual, fit["lang"], "double")
-    return above / F.sqrt(1 + _SHORT_TEXT / fit["length"])
+def _excess(usual: dict[str, float]) -> Column:
+    """How far a fit's cross-entropy is above the usual one, scaled down for short texts."""
+    above = F.col("fit.entropy") - lookup(usual, F.col("fit.lang"), "double")
+    return above / F.sqrt(1 + F.try_divide(F.lit(_SHORT_TEXT), "length"))
 
 
 def _calibrated(
-    final: LanguageModels, trial: LanguageModels, held_back: DataFrame, false_rejections: float
+    final: CharacterModels, trial: CharacterModels, held_back: DataFrame, false_rejections: float
 ) -> LanguageModels:
     """A language without held-back texts is only expected to beat guessing among the letters."""
-    fit = F.col("fit")
-    fits = held_back.select("lang", _best_fit(held_back, trial, F.col("text")).alias("fit"))
-    fits = materialize(fits).where(fit["lang"] == F.col("lang"))
-    mean = F.round(F.sum(fit["entropy"] * fit["length"]) / F.sum(fit["length"]), 6)
-    usual = dict.fromkeys(final.tables, float(np.log2(final.alphabet)))
-    usual.update(fits.groupBy("lang").agg(mean).collect())
+    fits = materialize(_best_fits(held_back, trial, F.col("lang"), F.col("text")))
+    fits = fits.where(F.col("fit.lang") == F.col("row"))
+    mean = F.round(F.sum(F.col("fit.entropy") * F.col("length")) / F.sum("length"), 6)
+    usual = dict.fromkeys(final.languages, float(np.log2(final.alphabet)))
+    usual.update(fits.groupBy("fit.lang").agg(mean).collect())
 
-    tally = fits.groupBy((F.ceil(_excess(fit, usual) * 100) / 100).alias("excess")).count()
+    tally = fits.groupBy((F.ceil(_excess(usual) * 100) / 100).alias("excess")).count()
     excesses, counts = np.array(sorted(tally.collect())).reshape(-1, 2).T
     enough = excesses[np.cumsum(counts) >= (1 - false_rejections) * counts.sum()]
-    return replace(final, usual=usual, tolerance=float(max([_LEAST_TOLERANCE, *enough[:1]])))
+    return LanguageModels(final, usual, float(max([_LEAST_TOLERANCE, *enough[:1]])))
 
 
 def train_language_models(
@@ -270,66 +87,76 @@ def train_language_models(
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 5,
-    max_ngrams: int = 1_000_000,
     false_rejections: float = 0.001,
+    broadcast_costs: int = 1_000_000,
+    shard_ngrams: int = 100_000,
 ) -> LanguageModels:
-    """Learn from every row that has a language and a letter. Repeated rows count each time.
-
-    Counts cover all these texts. To bound what is broadcast, the languages share ``max_ngrams``
-    equally and keep their most frequent n-grams; rarer ones are predicted by their suffixes.
+    """Learn every n-gram of every row that has a language. Repeated rows count each time.
 
     A trial model, counted in the same pass, leaves a tenth of the texts out. Scoring those sets
     the tolerance that rejects a share of at most ``false_rejections`` of them.
+
+    ``broadcast_costs`` bounds the numbers that every task holds, and ``shard_ngrams`` sizes the
+    models' shards, which lie in the shared folder. Neither has any effect on a result.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
-    text, seen = text_or_empty(text_col), F.col("seen")
+    text = text_or_empty(text_col)
     labelled = documents.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
         F.col(lang_col).cast("string").alias("lang"),
         (F.pmod(F.xxhash64(text), _HELD_BACK_EVERY) == 0).alias("held_back"),
         text.alias("text"),
     )
-    longest = (
-        _count_ngrams(labelled, order)
-        .groupBy("lang", "ngram")
-        .agg(F.array(F.sum(seen), F.sum(F.when(~F.col("held_back"), seen))).alias("totals"))
-        .select("lang", "ngram", F.posexplode("totals").alias("version", "seen"))
-        .where(seen.isNotNull())
-        .withColumn("model", F.struct("lang", (F.col("version") == 1).alias("trial")))
-    )
-    counts = materialize(_kneser_ney_counts(longest, order))
-    languages = counts.select("model.lang").distinct().count()
-    if languages * order > max_ngrams:
-        raise ValueError(f"{max_ngrams} n-grams are too few for {languages} languages")
-    shares = _discounted_shares(counts, max_ngrams // max(languages, 1)).groupBy("lang", "trial")
-    schema = "lang string, trial boolean, symbols string, arrays array<binary>"
-    models = shares.applyInArrow(lambda own: _hash_arrays(own, order), schema).collect()
-    final = _to_models([row for row in models if not row.trial], order)
-    trial = _to_models([row for row in models if row.trial], order)
+    final, trial = fit_character_models(labelled, order, broadcast_costs, shard_ngrams)
     return _calibrated(final, trial, labelled.where("held_back"), false_rejections)
 
 
 def identify_languages(
-    documents: DataFrame, models: LanguageModels, text_col: str = "text"
+    documents: DataFrame, models: LanguageModels, text_col: str = "text", keep_text: bool = True
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` to each row, in place.
+    """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` to each row.
 
     ``score`` is the chosen language's posterior among equally likely ones. Ties go to the first
     language by name. A text that is null or has no letter is ``und``, scores 0 and is rejected.
     Models that learned no language call every text ``und`` and reject no other. Texts of any
-    length are read whole. Columns that already have one of the four names are replaced.
+    length are read whole, and repeated rows stay repeated. Columns that already have one of the
+    four names are replaced. Without ``keep_text`` the text is left out, which saves shuffling it.
     """
-    text, fit = text_or_empty(text_col), F.col("fit")
+    is_unlike = _excess(models.usual) > models.tolerance
     outputs = {
-        "lang_pred": F.coalesce(fit["lang"], F.lit(UNDETERMINED)),
-        "score": F.coalesce(fit["score"], F.lit(0.0)),
-        "cross_entropy": fit["entropy"],
-        "rejected": F.coalesce(_excess(fit, models.usual) > models.tolerance, ~F.col("has_letter")),
+        "lang_pred": F.coalesce("fit.lang", F.lit(UNDETERMINED)),
+        "score": F.coalesce("fit.score", F.lit(0.0)),
+        "cross_entropy": F.col("fit.entropy"),
+        "rejected": F.coalesce(is_unlike, F.col("length") == 0),
     }
-    others = documents.drop(*outputs)
-    fitted = documents.select(
-        F.struct(*(documents[f"`{name}`"] for name in others.columns)).alias("row"),
-        _has_letter(text).alias("has_letter"),
-        once(_best_fit(documents, models, text)).alias("fit"),
-    )
+    others = [name for name in documents.drop(*outputs).columns if keep_text or name != text_col]
+    row = F.struct(*(documents[f"`{name}`"] for name in others))
+    fitted = _best_fits(documents, models.characters, row, text_or_empty(text_col))
     return fitted.select("row.*", *(column.alias(name) for name, column in outputs.items()))
+
+
+def drop_unknown_languages(
+    documents: DataFrame,
+    models: LanguageModels,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with a null language filled in.
+
+    All columns are kept, and ids may be null or repeated. Only the verdicts that change something
+    are joined back, so the texts stay where they are while those are few.
+    """
+    identity = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)))
+    identity, lacks_lang = identity.alias("identity"), F.col(lang_col).isNull().alias("lacks_lang")
+    texts = documents.select(identity, lacks_lang, F.col(text_col).alias("text"))
+    verdicts = identify_languages(texts, models, keep_text=False).where("rejected OR lacks_lang")
+    verdicts = stored(verdicts.select("identity", "lang_pred", "rejected").distinct(), "languages")
+    lang = F.coalesce(F.col("row")[lang_col], F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return (
+        documents.select(F.struct("*").alias("row"), identity)
+        .join(verdicts, "identity", "left")
+        .where(~F.col("rejected").eqNullSafe(True))
+        .select(F.col("row").withField(f"`{lang_col}`", lang).alias("row"))
+        .select("row.*")
+    )

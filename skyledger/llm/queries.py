@@ -60,7 +60,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
     models = train_language_models(documents.where(~held_out))
     texts = documents.select("doc_id", held_out.alias("held_out"), "text")
-    return identify_languages(texts, models).drop("text")
+    return identify_languages(texts, models, keep_text=False)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import language
-from skyledger.llm.language import identify_languages, train_language_models
+from skyledger.llm.kneser_ney import COST_PER_BIT, ngram_costs
+from skyledger.llm.language import drop_unknown_languages, identify_languages, train_language_models
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, document, prose
 
 ORDER = 3
@@ -98,13 +98,31 @@ def test_clashing_columns_are_replaced_and_others_kept(frame, models):
     assert isinstance(row.score, float)
 
 
-def test_pruned_models_are_bounded_and_still_sum_to_one(frame):
-    pruned = train_language_models(frame(TRAINING, DOCUMENTS), order=ORDER, max_ngrams=150)
-    assert sum(len(hashes) for (hashes, _), _ in pruned.tables.values()) <= 150
+def test_a_small_broadcast_and_many_shards_change_no_result(frame, models, monkeypatch):
+    texts = [row[1] for row in labelled(4, 40)] + ["xyz 𐐷𐐷 kari", "ещё", "", None]
+    expected = identified(frame, models, texts)
+    monkeypatch.setattr("skyledger.llm.kneser_ney._COSTS_PER_TASK", 2000)
+    training = frame(TRAINING, DOCUMENTS)
+    sharded = train_language_models(training, order=ORDER, broadcast_costs=150, shard_ngrams=100)
+    assert 0 < sharded.characters.frequent[1].size <= 150 and sharded.characters.grid > 1
+    assert (sharded.usual, sharded.tolerance) == (models.usual, models.tolerance)
+    assert identified(frame, sharded, texts) == expected
+
+
+def test_the_probabilities_after_a_context_sum_to_one(frame, models):
     symbols = {ngram[-1] for row in TRAINING for ngram in ngrams_of(row[1])} | {"?"}
-    ngrams = np.array([[ord("k"), ord("a"), ord(symbol)] for symbol in symbols], np.uint32)
-    for probabilities in language._probabilities(ngrams, pruned.tables, len(symbols)):
-        assert probabilities.sum() == pytest.approx(1)
+    asked = frame([(symbol, f"ka{symbol}") for symbol in symbols], "owner string, ngram string")
+    costs = np.array([row.costs for row in ngram_costs(asked, models.characters).collect()])
+    assert np.exp2(-costs / COST_PER_BIT).sum(axis=0) == pytest.approx([1] * len(SYLLABLES))
+
+
+def test_filtering_drops_rejected_rows_and_fills_in_missing_languages(frame, models):
+    text = prose(random.Random(5), 60, "ka")
+    kept = [document(1, text, None), document(1, text, "br"), document(None, text, None)] * 2
+    dropped = [document(1, "съешь же ещё этих булок", "ka"), document(None, None, None)]
+    rows = frame(kept + dropped, DOCUMENTS).withColumn("rejected", F.lit("mine"))
+    found = drop_unknown_languages(rows, models).select("doc_id", "lang", "rejected").collect()
+    assert Counter(found) == {(1, "ka", "mine"): 2, (1, "br", "mine"): 2, (None, "ka", "mine"): 2}
 
 
 def test_a_tie_goes_to_the_first_language_by_name(frame):
