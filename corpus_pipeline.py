@@ -8,7 +8,7 @@ into an empty one. ``n_chars`` is brought up to date by the stages that can chan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.language import UNDETERMINED, identify_languages, train_language_models
+from skyledger.llm.language import drop_unknown_languages, train_language_models
 from skyledger.llm.mixing import mix_sources, mixed_documents
 from skyledger.llm.queries import rotating_weights, sequence_layout
 from skyledger.llm.secret_scan import redact_secrets
@@ -29,11 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The models learn from the documents that have a ``lang``, and fill it in for the others.
     """
     docs = spread(docs)
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
-    identified = identify_languages(wrapped, train_language_models(docs))
-    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
-    completed = F.col("document").withField("lang", lang).alias("document")
-    return identified.where(~F.col("rejected")).select(completed).select("document.*")
+    return drop_unknown_languages(docs, train_language_models(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
