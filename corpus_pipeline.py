@@ -8,7 +8,7 @@ into an empty one. ``n_chars`` is brought up to date by the stages that can chan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.language import drop_unknown_languages, train_language_models
+from skyledger.llm.language import drop_foreign_texts
 from skyledger.llm.mixing import mix_sources, mixed_documents
 from skyledger.llm.queries import rotating_weights, sequence_layout
 from skyledger.llm.secret_scan import redact_secrets
@@ -26,10 +26,10 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are like none of the corpus's languages.
 
-    The models learn from the documents that have a ``lang``, and fill it in for the others.
+    The models learn from the documents that have a ``lang``, and fill it in for the others. No such
+    document is judged by a model that learned its text.
     """
-    docs = spread(docs)
-    return drop_unknown_languages(docs, train_language_models(docs))
+    return drop_foreign_texts(spread(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

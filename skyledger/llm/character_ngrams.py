@@ -66,7 +66,7 @@ def is_padding(ngrams: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
-    """Partial counts of how often each ``ngram`` is ``seen``, by ``lang`` and ``held_back``."""
+    """Partial counts of how often each ``ngram`` is ``seen``, by ``lang`` and ``fold``."""
 
     def count_texts(texts: pa.Array, group: dict) -> Iterator[pa.RecordBatch]:
         for part in text_slices(texts, STEP):
@@ -78,8 +78,8 @@ def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in pa.table(batch).group_by(["lang", "held_back"]).aggregate([]).to_pylist():
+            for group in pa.table(batch).group_by(["lang", "fold"]).aggregate([]).to_pylist():
                 chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
                 yield from count_texts(batch["text"].filter(chosen), group)
 
-    return labelled.mapInArrow(count, "lang string, held_back boolean, ngram string, seen long")
+    return labelled.mapInArrow(count, "lang string, fold long, ngram string, seen long")

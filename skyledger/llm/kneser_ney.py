@@ -10,15 +10,16 @@ integers, so a text's total is the same whichever way its n-grams take.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import offsets_of
+from skyledger.llm.arrays import bounded_slices, offsets_of
 from skyledger.llm.character_ngrams import (
     STEP,
     count_ngrams,
@@ -28,7 +29,6 @@ from skyledger.llm.character_ngrams import (
     ngram_symbols,
     text_symbols,
 )
-from skyledger.llm.words import text_slices
 from skyledger.scratch import materialize, shuffles_released, stored
 
 COST_PER_BIT = 2**30
@@ -48,12 +48,13 @@ HashArray = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """A model for each of ``languages``, which are sorted.
+    """A model for each of ``languages``, which are sorted, of the texts outside ``fold``.
 
-    ``shards`` has a row for each language and place in the ``grid``: its n-grams' discounted shares
-    and its contexts' back-off weights. ``frequent`` has some n-grams' costs in all languages.
+    ``shards`` has a row for each fold, language and place in the ``grid``: its n-grams' discounted
+    shares and its contexts' back-off weights. ``frequent`` has some n-grams' costs by language.
     """
 
+    fold: int
     order: int
     alphabet: int
     languages: list[str]
@@ -62,28 +63,25 @@ class CharacterModels:
     frequent: HashArray | None = None
 
 
-def _kneser_ney_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of n-grams of every ``size``, for each ``lang`` and for its ``trial`` model.
+def _kneser_ney_counts(labelled: DataFrame, order: int, folds: int) -> DataFrame:
+    """The ``count`` of n-grams of every ``size``, for each ``lang`` without each ``fold``.
 
     The longest count their occurrences; the others count the distinct symbols that precede them.
     """
     ngram, size, seen = F.col("ngram"), F.col("size"), F.col("seen")
-    totals = F.sum(seen).alias("in_all"), F.sum(F.when(~F.col("held_back"), seen)).alias("in_trial")
-    counts = (
-        F.when(size == order, F.sum(name)).otherwise(F.count(name))
-        for name in ("in_all", "in_trial")
-    )
+    parts = {f"outside_{fold}": F.when(F.col("fold") != fold, seen) for fold in range(folds)}
+    parts["in_all"] = seen
+    counts = (F.when(size == order, F.sum(name)).otherwise(F.count(name)) for name in parts)
     return (
         count_ngrams(labelled, order)
         .groupBy("lang", "ngram")
-        .agg(*totals)
+        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", "size", F.right(ngram, size + 1).alias("wider"))
-        .agg(F.sum("in_all").alias("in_all"), F.sum("in_trial").alias("in_trial"))
+        .agg(*(F.sum(name).alias(name) for name in parts))
         .groupBy("lang", "size", F.right("wider", size).alias("ngram"))
         .agg(F.array(*counts).alias("counts"))
-        .select("lang", "size", "ngram", F.posexplode("counts").alias("trial", "count"))
-        .withColumn("trial", F.col("trial") == 1)
+        .select("lang", "size", "ngram", F.posexplode("counts").alias("fold", "count"))
         .where(F.col("count") > 0)
     )
 
@@ -104,20 +102,20 @@ def _hash_arrays(counts: pa.Table, order: int) -> pa.Table:
     totals, by_hash = np.bincount(which, count), np.argsort(hashes)
     shares = (count - discount) / totals[which]
     arrays = hashes[by_hash], shares[by_hash], contexts, discount[first] * followers / totals
-    names = counts.select(["trial", "lang", *_AXES])[:1]
+    names = counts.select(["fold", "lang", *_AXES])[:1]
     return names.append_column("arrays", pa.array([[array.tobytes() for array in arrays]]))
 
 
 def _shards(counts: DataFrame, order: int, grid: int) -> DataFrame:
-    level = ["trial", "lang", "size"]
+    level = ["fold", "lang", "size"]
     ones, twos = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = counts.groupBy(*level).agg((ones / (ones + 2 * twos)).alias("discount"))
     placed = counts.join(F.broadcast(discounts), level)
     for axis, needed in _AXES.items():
         own = F.when(F.col("size") >= needed, F.array(_place_on(axis, grid)))
         placed = placed.withColumn(axis, F.explode(F.coalesce(own, _all_below(grid))))
-    schema = "trial boolean, lang string, across int, down int, arrays array<binary>"
-    parts = placed.groupBy("trial", "lang", *_AXES)
+    schema = "fold int, lang string, across int, down int, arrays array<binary>"
+    parts = placed.groupBy("fold", "lang", *_AXES)
     return parts.applyInArrow(lambda part: _hash_arrays(part, order), schema)
 
 
@@ -156,7 +154,10 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _charge_in_shard(asked: pa.Table, shard: pa.Table, order: int, alphabet: int) -> pa.Table:
+def _charge_in_shard(
+    asked: pa.Table, shard: pa.Table, order: int, alphabets: dict[int, int]
+) -> pa.Table:
+    alphabet = alphabets[(asked if len(asked) else shard)["fold"][0].as_py()]
     owners, ngrams = (asked[c].combine_chunks().dictionary_encode() for c in ("owner", "ngram"))
     symbols = ngram_symbols(ngrams.dictionary, order)
     costs = np.zeros((len(owners.dictionary), len(shard)), np.int64)
@@ -166,25 +167,28 @@ def _charge_in_shard(asked: pa.Table, shard: pa.Table, order: int, alphabet: int
     return pa.table({"owner": owners.dictionary, "costs": _as_lists(costs)})
 
 
-def ngram_costs(asked: DataFrame, models: CharacterModels) -> DataFrame:
-    """The ``costs`` of each ``owner``'s ``ngram``s in all languages, summed shard by shard.
-
-    Owners are dealt into so many blocks that even the busiest shard's tasks stay small.
-    """
-    order, alphabet = models.order, models.alphabet
-    asked = asked.withColumns({axis: _place_on(axis, models.grid) for axis in _AXES})
-    (busiest,) = asked.groupBy(*_AXES).count().agg(F.zeroifnull(F.max("count"))).first()
-    blocks = busiest * len(models.languages) // _COSTS_PER_TASK + 1
-    copies = models.shards.withColumn("block", F.explode(_all_below(blocks)))
+def _costs_by_fold(asked: DataFrame, models: Sequence[CharacterModels]) -> DataFrame:
+    """Owners are dealt into so many blocks that even the busiest shard's tasks stay small."""
+    order, alphabets = models[0].order, {own.fold: own.alphabet for own in models}
+    asked = asked.withColumns({axis: _place_on(axis, models[0].grid) for axis in _AXES})
+    (busiest,) = asked.groupBy("fold", *_AXES).count().agg(F.zeroifnull(F.max("count"))).first()
+    blocks = busiest * max(len(own.languages) for own in models) // _COSTS_PER_TASK + 1
+    shards = models[0].shards.where(F.col("fold").isin(*alphabets))
+    copies = shards.withColumn("block", F.explode(_all_below(blocks)))
     schema = f"owner {asked.schema['owner'].dataType.simpleString()}, costs array<long>"
     return (
         asked.withColumn("block", F.pmod(F.xxhash64("owner"), blocks).cast("int"))
-        .groupBy(*_AXES, "block")
-        .cogroup(copies.groupBy(*_AXES, "block"))
-        .applyInArrow(lambda own, shard: _charge_in_shard(own, shard, order, alphabet), schema)
+        .groupBy("fold", *_AXES, "block")
+        .cogroup(copies.groupBy("fold", *_AXES, "block"))
+        .applyInArrow(lambda own, shard: _charge_in_shard(own, shard, order, alphabets), schema)
     )
 
 
+def ngram_costs(asked: DataFrame, models: CharacterModels) -> DataFrame:
+    """The ``costs`` of each ``owner``'s ``ngram``s in all languages, summed shard by shard."""
+    return _costs_by_fold(asked.withColumn("fold", F.lit(models.fold)), [models])
+
+
 def _most_frequent(longest: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` n-grams. They are taken in bands of frequency, which needs no sort."""
     band = F.floor(F.log2(F.sum("count")) * _BANDS_PER_DOUBLING).alias("band")
@@ -203,28 +207,34 @@ def _with_frequent(models: CharacterModels, ngrams: DataFrame) -> CharacterModel
 
 
 def fit_character_models(
-    labelled: DataFrame, order: int, broadcast_costs: int, shard_ngrams: int
-) -> tuple[CharacterModels, CharacterModels]:
-    """Models of each ``lang``'s ``text``s, and trial models of those that are not ``held_back``."""
+    labelled: DataFrame, order: int, folds: int, broadcast_costs: int, shard_ngrams: int
+) -> list[CharacterModels]:
+    """Models of each ``lang``'s ``text``s, without each ``fold`` below ``folds`` in turn.
+
+    The last in the list, whose ``fold`` is ``folds``, leave nothing out. Texts are read once.
+    """
+    if order < 2:
+        raise ValueError("The order must be at least 2")
     with shuffles_released(labelled.sparkSession):
-        counts = stored(_kneser_ney_counts(labelled, order), "character-counts")
-    sizes = counts.groupBy("trial", "lang").count().take(2 * MAX_LANGUAGES + 1)
-    final_sizes = [size for trial, _, size in sizes if not trial]
-    if len(final_sizes) > MAX_LANGUAGES or len(sizes) > 2 * MAX_LANGUAGES:
+        counts = stored(_kneser_ney_counts(labelled, order, folds), "character-counts")
+    most_models = (folds + 1) * MAX_LANGUAGES
+    sizes = counts.groupBy("fold", "lang").count().take(most_models + 1)
+    final_sizes = [size for fold, _, size in sizes if fold == folds]
+    if len(final_sizes) > MAX_LANGUAGES or len(sizes) > most_models:
         raise ValueError(f"There cannot be more than {MAX_LANGUAGES} languages")
     grid = math.isqrt(sum(final_sizes) // shard_ngrams) + 1
     shards = stored(_shards(counts, order, grid), "character-models")
-    symbols = counts.where(F.col("size") == 1).select("trial", "ngram").distinct()
-    alphabets = dict(symbols.groupBy("trial").count().collect())
-    longest = counts.where(~F.col("trial") & (F.col("size") == order))
+    symbols = counts.where(F.col("size") == 1).select("fold", "ngram").distinct()
+    alphabets = dict(symbols.groupBy("fold").count().collect())
+    longest = counts.where((F.col("fold") == folds) & (F.col("size") == order))
     frequent = _most_frequent(longest, broadcast_costs // max(len(final_sizes), 1))
 
-    def models(trial: bool) -> CharacterModels:
-        languages = sorted(row.lang for row in sizes if row.trial == trial)
-        alphabet, own = alphabets.get(trial, 0) + 1, shards.where(F.col("trial") == trial)
-        return _with_frequent(CharacterModels(order, alphabet, languages, grid, own), frequent)
+    def models(fold: int) -> CharacterModels:
+        languages = sorted(row.lang for row in sizes if row.fold == fold)
+        own = CharacterModels(fold, order, alphabets.get(fold, 0) + 1, languages, grid, shards)
+        return _with_frequent(own, frequent)
 
-    return models(trial=False), models(trial=True)
+    return [models(fold) for fold in range(folds + 1)]
 
 
 def _charge_frequent(texts: pa.Array, frequent: HashArray, order: int) -> pa.Array:
@@ -250,24 +260,32 @@ def _charge_frequent(texts: pa.Array, frequent: HashArray, order: int) -> pa.Arr
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def text_costs(rows: DataFrame, models: CharacterModels) -> DataFrame:
-    """For each ``row`` and ``text``: the row, and the text's ``length`` and ``costs`` by language.
+def text_costs(rows: DataFrame, models: Sequence[CharacterModels]) -> DataFrame:
+    """Each ``row`` and ``fold``, with its ``text``'s ``length`` and ``costs`` by language.
 
-    Texts must not be null. They are read once, and neither stored nor shuffled.
+    A text is charged by those of ``models`` that leave its fold out. Texts must not be null. They
+    are read once, and neither stored nor shuffled.
     """
-    frequent, order = rows.sparkSession.sparkContext.broadcast(models.frequent), models.order
+    context, order = rows.sparkSession.sparkContext, models[0].order
+    frequent = {own.fold: context.broadcast(own.frequent) for own in models}
 
     @F.arrow_udf("struct<length: long, costs: array<long>, rest: string>")
-    def charge_frequent(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, STEP)
-        return pa.concat_arrays([_charge_frequent(texts[p], frequent.value, order) for p in parts])
-
-    charged = rows.select("row", charge_frequent("text").alias("charge")).select("row", "charge.*")
+    def charge_frequent(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        folds, sizes, charges = folds.to_numpy(), pc.binary_length(texts).to_numpy(), []
+        for fold in np.unique(folds):
+            own, known = np.flatnonzero(folds == fold), frequent[fold].value
+            for part in bounded_slices(sizes[own], STEP):
+                charges.append(_charge_frequent(texts.take(own[part]), known, order))
+        return pa.concat_arrays(charges).take(np.argsort(np.argsort(folds, kind="stable")))
+
+    charged = rows.withColumn("charge", charge_frequent("text", "fold"))
+    charged = charged.select("row", "fold", "charge.*")
     charged = materialize(charged.withColumn("owner", F.monotonically_increasing_id()))
     ngram = F.explode(F.regexp_extract_all("rest", F.lit("." * order), 0)).alias("ngram")
-    sums = F.array(*(F.sum(F.col("costs")[index]) for index in range(len(models.languages))))
-    rest = ngram_costs(charged.select("owner", ngram), models).groupBy("owner")
-    totals = F.zip_with("costs", "more", lambda cost, more: cost + more)
+    languages = max(len(own.languages) for own in models)
+    sums = F.array(*(F.sum(F.get("costs", index)) for index in range(languages)))
+    rest = _costs_by_fold(charged.select("owner", "fold", ngram), models).groupBy("owner")
+    totals = F.transform("costs", lambda cost, at: F.coalesce(cost + F.get("more", at), cost))
     return charged.join(rest.agg(sums.cast("array<long>").alias("more")), "owner", "left").select(
-        "row", "length", F.coalesce(totals, "costs").alias("costs")
+        "row", "fold", "length", totals.alias("costs")
     )

@@ -4,6 +4,7 @@ A text gets the language under which its cross-entropy per character is lowest,
 even that is higher than held-back texts ever make it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +21,21 @@ UNDETERMINED = "und"
 # One labelled text in so many is held back to calibrate rejection.
 _HELD_BACK_EVERY = 10
 
+# A corpus that is judged by its own texts is split into so many folds.
+_FOLDS = 5
+
 # Below about this many characters, chance moves a text's cross-entropy more than its style does.
 _SHORT_TEXT = 200
 
 # The tolerance, in bits per character, that even a few very uniform held-back texts leave.
 _LEAST_TOLERANCE = 0.5
 
+# A text with a greater excess is in doubt: it is judged again, and cannot vouch for another.
+_DOUBTFUL_EXCESS = _LEAST_TOLERANCE / 2
+
+# A text that costs so many times the usual has no say in the tolerance, or it would excuse itself.
+_OUTLIER_RATIO = 2
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -44,13 +54,33 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _best_fits(rows: DataFrame, models: CharacterModels, row: Column, text: Column) -> DataFrame:
+def _fold_of(text: Column, folds: int) -> Column:
+    """Copies of a text share a fold."""
+    return F.pmod(F.xxhash64(text), folds).cast("int")
+
+
+def _labelled(documents: DataFrame, text: Column, lang_col: str, fold: Column) -> DataFrame:
+    return documents.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
+        F.col(lang_col).cast("string").alias("lang"), fold.alias("fold"), text.alias("text")
+    )
+
+
+def _known_languages(models: Sequence[CharacterModels]) -> Column:
+    """The languages of the models that leave a row's ``fold`` out."""
+    names = {own.fold: F.lit(own.languages).cast("array<string>") for own in models}
+    return F.coalesce(*(F.when(F.col("fold") == fold, own) for fold, own in names.items()))
+
+
+def _best_fits(
+    rows: DataFrame, models: Sequence[CharacterModels], row: Column, text: Column, fold: Column
+) -> DataFrame:
     """Each ``row`` with its text's ``length`` and, if there is one, the best ``fit``."""
     lettered = F.when(_has_letter(text), text).otherwise("")
-    costed = text_costs(rows.select(row.alias("row"), lettered.alias("text")), models)
+    texts = rows.select(row.alias("row"), fold.alias("fold"), lettered.alias("text"))
+    costed = text_costs(texts, models)
     least, length = F.col("least"), F.col("length")
     odds = F.transform("costs", lambda cost: F.pow(2.0, (least - cost) / COST_PER_BIT))
-    names = F.lit(models.languages).cast("array<string>")
+    names = _known_languages(models)
     fit = F.struct(
         F.get(names, F.array_position("costs", least).cast("int") - 1).alias("lang"),
         (1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)).alias("score"),
@@ -60,26 +90,35 @@ def _best_fits(rows: DataFrame, models: CharacterModels, row: Column, text: Colu
     return costed.withColumn("least", F.array_min("costs")).select("row", "length", fit)
 
 
-def _excess(usual: dict[str, float]) -> Column:
+def _usual_for_fit(usual: dict[str, float]) -> Column:
+    return lookup(usual, F.col("fit.lang"), "double")
+
+
+def _excess(usual: Column) -> Column:
     """How far a fit's cross-entropy is above the usual one, scaled down for short texts."""
-    above = F.col("fit.entropy") - lookup(usual, F.col("fit.lang"), "double")
+    above = F.col("fit.entropy") - usual
     return above / F.sqrt(1 + F.try_divide(F.lit(_SHORT_TEXT), "length"))
 
 
+def _tolerance(fits: DataFrame, usual: dict[str, float], false_rejections: float) -> float:
+    """The excess that a share of at most ``false_rejections`` of the fits goes beyond."""
+    excess = _excess(_usual_for_fit(usual))
+    tally = fits.groupBy((F.ceil(excess * 100) / 100).alias("excess")).count()
+    excesses, counts = np.array(sorted(tally.collect())).reshape(-1, 2).T
+    enough = excesses[np.cumsum(counts) >= (1 - false_rejections) * counts.sum()]
+    return float(max([_LEAST_TOLERANCE, *enough[:1]]))
+
+
 def _calibrated(
     final: CharacterModels, trial: CharacterModels, held_back: DataFrame, false_rejections: float
 ) -> LanguageModels:
     """A language without held-back texts is only expected to beat guessing among the letters."""
-    fits = materialize(_best_fits(held_back, trial, F.col("lang"), F.col("text")))
-    fits = fits.where(F.col("fit.lang") == F.col("row"))
+    fits = _best_fits(held_back, [trial], F.col("lang"), F.col("text"), F.lit(trial.fold))
+    fits = materialize(fits).where(F.col("fit.lang") == F.col("row"))
     mean = F.round(F.sum(F.col("fit.entropy") * F.col("length")) / F.sum("length"), 6)
     usual = dict.fromkeys(final.languages, float(np.log2(final.alphabet)))
     usual.update(fits.groupBy("fit.lang").agg(mean).collect())
-
-    tally = fits.groupBy((F.ceil(_excess(usual) * 100) / 100).alias("excess")).count()
-    excesses, counts = np.array(sorted(tally.collect())).reshape(-1, 2).T
-    enough = excesses[np.cumsum(counts) >= (1 - false_rejections) * counts.sum()]
-    return LanguageModels(final, usual, float(max([_LEAST_TOLERANCE, *enough[:1]])))
+    return LanguageModels(final, usual, _tolerance(fits, usual, false_rejections))
 
 
 def train_language_models(
@@ -94,21 +133,17 @@ def train_language_models(
     """Learn every n-gram of every row that has a language. Repeated rows count each time.
 
     A trial model, counted in the same pass, leaves a tenth of the texts out. Scoring those sets
-    the tolerance that rejects a share of at most ``false_rejections`` of them.
+    the tolerance that rejects a share of at most ``false_rejections`` of them. It suits new texts
+    only, since the models know the others by heart; for those, see ``drop_foreign_texts``.
 
     ``broadcast_costs`` bounds the numbers that every task holds, and ``shard_ngrams`` sizes the
     models' shards, which lie in the shared folder. Neither has any effect on a result.
     """
-    if order < 2:
-        raise ValueError("The order must be at least 2")
     text = text_or_empty(text_col)
-    labelled = documents.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
-        F.col(lang_col).cast("string").alias("lang"),
-        (F.pmod(F.xxhash64(text), _HELD_BACK_EVERY) == 0).alias("held_back"),
-        text.alias("text"),
-    )
-    final, trial = fit_character_models(labelled, order, broadcast_costs, shard_ngrams)
-    return _calibrated(final, trial, labelled.where("held_back"), false_rejections)
+    fold = F.least(_fold_of(text, _HELD_BACK_EVERY), F.lit(1))
+    labelled = _labelled(documents, text, lang_col, fold)
+    trial, final = fit_character_models(labelled, order, 1, broadcast_costs, shard_ngrams)
+    return _calibrated(final, trial, labelled.where(F.col("fold") == trial.fold), false_rejections)
 
 
 def identify_languages(
@@ -122,7 +157,7 @@ def identify_languages(
     length are read whole, and repeated rows stay repeated. Columns that already have one of the
     four names are replaced. Without ``keep_text`` the text is left out, which saves shuffling it.
     """
-    is_unlike = _excess(models.usual) > models.tolerance
+    is_unlike = _excess(_usual_for_fit(models.usual)) > models.tolerance
     outputs = {
         "lang_pred": F.coalesce("fit.lang", F.lit(UNDETERMINED)),
         "score": F.coalesce("fit.score", F.lit(0.0)),
@@ -131,10 +166,24 @@ def identify_languages(
     }
     others = [name for name in documents.drop(*outputs).columns if keep_text or name != text_col]
     row = F.struct(*(documents[f"`{name}`"] for name in others))
-    fitted = _best_fits(documents, models.characters, row, text_or_empty(text_col))
+    final = models.characters
+    fitted = _best_fits(documents, [final], row, text_or_empty(text_col), F.lit(final.fold))
     return fitted.select("row.*", *(column.alias(name) for name, column in outputs.items()))
 
 
+def _apply_verdicts(
+    documents: DataFrame, identity: Column, verdicts: DataFrame, lang_col: str
+) -> DataFrame:
+    lang = F.coalesce(F.col("row")[lang_col], F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return (
+        documents.select(F.struct("*").alias("row"), identity)
+        .join(stored(verdicts, "languages"), "identity", "left")
+        .where(~F.col("rejected").eqNullSafe(True))
+        .select(F.col("row").withField(f"`{lang_col}`", lang).alias("row"))
+        .select("row.*")
+    )
+
+
 def drop_unknown_languages(
     documents: DataFrame,
     models: LanguageModels,
@@ -151,12 +200,75 @@ def drop_unknown_languages(
     identity, lacks_lang = identity.alias("identity"), F.col(lang_col).isNull().alias("lacks_lang")
     texts = documents.select(identity, lacks_lang, F.col(text_col).alias("text"))
     verdicts = identify_languages(texts, models, keep_text=False).where("rejected OR lacks_lang")
-    verdicts = stored(verdicts.select("identity", "lang_pred", "rejected").distinct(), "languages")
-    lang = F.coalesce(F.col("row")[lang_col], F.nullif("lang_pred", F.lit(UNDETERMINED)))
-    return (
-        documents.select(F.struct("*").alias("row"), identity)
-        .join(verdicts, "identity", "left")
-        .where(~F.col("rejected").eqNullSafe(True))
-        .select(F.col("row").withField(f"`{lang_col}`", lang).alias("row"))
-        .select("row.*")
+    verdicts = verdicts.select("identity", "lang_pred", "rejected").distinct()
+    return _apply_verdicts(documents, identity, verdicts, lang_col)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("identity")
+
+
+def _calibrated_out_of_fold(
+    fits: DataFrame, false_rejections: float
+) -> tuple[dict[str, float], float]:
+    """The usual cross-entropies and the tolerance, from fits among which some are foreign."""
+    entropy, own = F.col("fit.entropy"), fits.where(F.col("fit.lang") == F.col("tag"))
+    usual = dict(own.groupBy("tag").agg(F.median(F.round(entropy, 3))).collect())
+    plausible = F.col("tag").isNotNull() & (entropy <= _OUTLIER_RATIO * _usual_for_fit(usual))
+    return usual, _tolerance(fits.where(plausible), usual, false_rejections)
+
+
+def drop_foreign_texts(
+    documents: DataFrame,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    order: int = 5,
+    false_rejections: float = 0.001,
+    broadcast_costs: int = 1_000_000,
+    shard_ngrams: int = 100_000,
+) -> DataFrame:
+    """Drop texts without letters or unlike the corpus's languages, and fill in a null language.
+
+    Every text that has a language is scored by models that leave its fold out, and all these scores
+    set the tolerance. Foreign texts in different folds teach the models each other's language, so
+    the doubtful texts are then judged by a model that learned none of them. It pools all languages,
+    so that a text which mixes known ones stays.
+
+    A language in which no text is recognised from the others, such as one with a single text, has
+    nothing to be judged by, and its texts stay. Copies of a text share one verdict. The settings
+    are those of ``train_language_models``; ``broadcast_costs`` applies to each fold.
+    """
+    text, tag, is_untagged = F.col("text"), F.col("tag"), F.col("tag").isNull()
+    texts = documents.select(
+        text_or_empty(text_col).alias("text"), F.col(lang_col).cast("string").alias("tag")
+    ).select("*", _digest(text))
+    fold = F.when(is_untagged, _FOLDS).otherwise(_fold_of(text, _FOLDS))
+    labelled = _labelled(texts, text, "tag", fold)
+    models = fit_character_models(labelled, order, _FOLDS, broadcast_costs, shard_ngrams)
+    fits = _best_fits(texts, models, F.struct("identity", tag), text, fold)
+    fits = stored(fits.select("row.*", "length", "fit"), "language-fits")
+
+    usual, tolerance = _calibrated_out_of_fold(fits, false_rejections)
+    for_tag, guessing = lookup(usual, tag, "double"), F.log2(F.lit(models[-1].alphabet))
+    fits = fits.withColumn("usual", F.coalesce(_usual_for_fit(usual), for_tag, guessing))
+    in_doubt = (is_untagged | for_tag.isNotNull()) & (_excess(F.col("usual")) > _DOUBTFUL_EXCESS)
+    doubtful = fits.where(in_doubt).groupBy("identity").agg(F.max("usual").alias("usual"))
+    doubtful = stored(doubtful, "doubtful-texts")
+
+    rejected = fits.where(F.col("length") == 0).select("identity")
+    if not doubtful.isEmpty():
+        trusted = texts.where(~is_untagged).join(doubtful, "identity", "left_anti")
+        pooled = _labelled(trusted.withColumn("tag", F.lit(UNDETERMINED)), text, "tag", F.lit(0))
+        models = fit_character_models(pooled, order, 0, broadcast_costs, shard_ngrams)
+        row = F.struct("identity", "usual")
+        refits = _best_fits(texts.join(doubtful, "identity"), models, row, text, F.lit(0))
+        foreign = refits.where(_excess(F.col("row.usual")) > tolerance)
+        rejected = rejected.union(foreign.select("row.identity"))
+
+    filled = fits.where(is_untagged).select("identity", F.col("fit.lang").alias("lang_pred"))
+    verdicts = (
+        filled.unionByName(rejected.withColumn("rejected", F.lit(True)), allowMissingColumns=True)
+        .groupBy("identity")
+        .agg(F.max("lang_pred").alias("lang_pred"), F.max("rejected").alias("rejected"))
     )
+    return _apply_verdicts(documents, _digest(text_or_empty(text_col)), verdicts, lang_col)

@@ -55,6 +55,25 @@ def test_only_unidentifiable_texts_are_dropped(rows, stages):
     assert [row.lang for row in stages["language_id"] if row.doc_id == UNLABELLED] == ["ou"]
 
 
+def test_tagged_foreign_texts_are_dropped_and_clean_ones_stay(spark, frame, larger_sample):
+    # Gibberish and three languages, all made up for the test. Each has five texts that are alike.
+    dice = random.Random(1)
+    scripts = [("бвгдклмнпрст", "аеиоуыя"), ("βγδκλμνπρστ", "αεηιουω"), ("kjvhlmptszw", "aeiouyä")]
+    kinds = [[dice.choice(a) + dice.choice(b) for _ in range(40)] for a, b in scripts]
+    texts = [
+        " ".join("".join(dice.choices(parts, k=dice.randint(1, 4))) for _ in range(words))
+        for parts in (*kinds, "abcdefghijklmnopqrstuvwxyz")
+        for words in (50, 120, 300, 700, 1500)
+    ]
+    foreign = [document(-n, text, "en") for n, text in enumerate(texts, 1)]
+    foreign += [document(-21, texts[-1], "de"), document(-22, texts[-1])]
+    only_one_of_its_language = document(-23, "აბა გედი ლომუ ნარი სოთა", "xx")
+    docs = spark.read.parquet(f"{larger_sample.folder}/documents.parquet")
+    docs = docs.unionByName(frame([*foreign, only_one_of_its_language], DOCUMENTS))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert ids(kept.collect()) == ids(docs.collect()) - ids(foreign)
+
+
 def test_only_copies_are_dropped(stages):
     dropped = ids(stages["language_id"]) - ids(stages["simhash_dedup"])
     assert dropped == {7: 1, COPY: 1, NEAR_COPY: 1}
