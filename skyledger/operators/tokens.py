@@ -68,7 +68,7 @@ def token_faults(
         .when(F.col("overridden"), "overridden")
     )
     return (
-        split_pairs(decode_payloads(messages))
+        split_pairs(decode_payloads(messages), dictionary)
         .select("payload_id", "token_pos", "station_id", "token", fault.alias("fault"))
         .where(F.col("fault").isNotNull())
     )

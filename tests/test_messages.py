@@ -160,6 +160,11 @@ def test_token_faults(messages):
     ]
 
 
+def test_a_repeated_key_of_a_custom_dictionary_is_overridden(messages):
+    faults = token_faults(messages(b"Soil=1,Soil=2"), {**DEFAULT_DICTIONARY, "Soil": "soil"})
+    assert faults.select("token", "fault").collect() == [("Soil=1", "overridden")]
+
+
 def test_a_message_of_very_many_distinct_tokens_takes_no_search_per_token(frame):
     body = ",".join(["RH=1", *(f"k{n}=1" for n in range(200_000)), "RH=2"]).encode()
     faults = token_faults(frame([(1, 1, START, body)], schemas.MESSAGES)).groupBy("fault").count()
