@@ -14,7 +14,9 @@ _HTML_ONLY = (
     "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing"
     "|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strike|strong|sub|sup|table|tt|u|ul|var"
 )
-_FOREIGN_DEPTH = 4
+
+# The pattern follows so many levels of svg and math, a counter any more. No result depends on it.
+_PATTERN_DEPTH = 4
 
 _BLANK = r"\t\n\f\r "
 _NAME_END = rf"[{_BLANK}/>]"
@@ -39,22 +41,36 @@ _SCRIPT = rf"script(?={_NAME_END}){_ATTRIBUTES}(?:[^<]++|{_ESCAPED}|(?!{_SCRIPT_
 _SELF_CLOSED = rf"[a-z][^{_BLANK}/>]*+(?:[{_BLANK}/]*+{_ATTRIBUTE})*+[{_BLANK}/]++(?<=/)>"
 _STYLE = rf"style(?={_NAME_END}){_ATTRIBUTES}.*?(?=</style{_NAME_END}|\z)"
 _CDATA = r"!\[CDATA\[.*?(?:]]>|\z)"
+_OPENS = rf"(?=(?:svg|math){_NAME_END})(?!{_SELF_CLOSED})"
+_FOREIGN_END = rf"<(?=/(?:svg|math){_NAME_END}){_OTHER_TAG}"
+
+
+def _foreign_content(*nested: str) -> str:
+    """What an svg or math element holds, up to where HTML resumes. Any tag can close itself."""
+    other = f"(?!{_OPENS})(?:{_OTHER_TAG}|)"
+    inner = "|".join([_SELF_CLOSED, _COMMENT, _CDATA, _SCRIPT, _STYLE, *nested, other])
+    return rf"(?:[^<]++|<(?!(?:/svg|/math|{_HTML_ONLY}){_NAME_END})(?:{inner}))*+"
 
 
 def _foreign_element(depth: int) -> str:
-    """An svg or math element up to where HTML resumes. In it, any tag can close itself."""
-    inner = [_SELF_CLOSED, _COMMENT, _CDATA, _SCRIPT, _STYLE]
-    inner += [f"{_foreign_element(depth - 1)}(?:</(?:svg|math))?+"] if depth > 1 else []
-    markup = rf"<(?!(?:/svg|/math|{_HTML_ONLY}){_NAME_END})(?:{'|'.join(inner)}|{_OTHER_TAG}|)"
-    return rf"(?=(?:svg|math){_NAME_END})(?!{_SELF_CLOSED}){_OTHER_TAG}(?:[^<]++|{markup})*+"
+    """An svg or math element. One with more than ``depth`` levels does not match."""
+    nested = [f"{_foreign_element(depth - 1)}(?:{_FOREIGN_END})?+"] if depth > 1 else []
+    return f"{_OPENS}{_OTHER_TAG}{_foreign_content(*nested)}(?!<{_OPENS})"
 
 
 # Every kind of markup is consumed whole, so that nothing inside it is taken for an image. Only an
 # image fills group 2. Quantifiers are possessive, which keeps the scan linear on broken pages.
 _MARKUP = (
-    f"(?is)<(?:{_COMMENT}|{_SCRIPT}|{_TEXT_ELEMENT}|{_IMAGE}|{_foreign_element(_FOREIGN_DEPTH)}"
-    f"|{_OTHER_TAG}|{_DECLARATION})"
+    f"(?is)<(?:{_COMMENT}|{_SCRIPT}|{_TEXT_ELEMENT}|{_IMAGE}|{_foreign_element(_PATTERN_DEPTH)}"
+    f"|(?!{_OPENS}){_OTHER_TAG}|{_DECLARATION})"
 )
+
+# All that comes before the first element that is too deep for the pattern.
+_BEFORE_DEEP = rf"(?is)\A(?:[^<]++|{_MARKUP}|<(?!{_OPENS}))*+"
+
+# Start and end tags of svg and math, and the stretches between them, which never begin with '<'.
+_FOREIGN_PART = rf"(?is)\G(?:<{_OPENS}{_OTHER_TAG}|{_FOREIGN_END}|{_foreign_content()})"
+
 _SRC_VALUE = rf"""(?is)\Asrc[{_BLANK}]*+=?+[{_BLANK}]*+(["']?+)(.*)\1\z"""
 
 # An entity, or the text between two. Inside an attribute, a name without its semicolon is no
@@ -103,8 +119,42 @@ def decode_entities(value: Column, entities: Column) -> Column:
     return F.when(value.contains("&"), decoded).otherwise(value)
 
 
+def _foreign_length(html: Column) -> Column:
+    """The length of the svg or math element that ``html`` begins with, however deep it is."""
+
+    def advance(read: Column, part: Column) -> Column:
+        change = F.when(part.startswith("</"), -1).when(part.startswith("<"), 1).otherwise(0)
+        depth, length = read["depth"] + change, read["length"] + F.length(part)
+        has_ended = (read["depth"] == 0) & (read["length"] > 0)
+        further = F.struct(depth.alias("depth"), length.alias("length"))
+        return F.when(has_ended, read).otherwise(further)
+
+    parts = F.regexp_extract_all(html, F.lit(_FOREIGN_PART), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length"))
+    return F.aggregate(parts, start, advance)["length"]
+
+
+def _without_deep_elements(html: Column) -> Column:
+    """A page less the elements that are too deep for the pattern. An image would end them."""
+
+    def cut_next(page: Column, _: Column) -> Column:
+        def cut_after(before: Column) -> Column:
+            deep = F.substr(page["rest"], F.length(before) + 1)
+            rest = F.substr(deep, _foreign_length(deep) + 1)
+            return F.struct(F.concat(page["kept"], before).alias("kept"), rest.alias("rest"))
+
+        cut = F.transform(F.array(F.regexp_extract(page["rest"], _BEFORE_DEEP, 0)), cut_after)[0]
+        return F.when(page["rest"] == "", page).otherwise(cut)
+
+    at_most = (F.regexp_count(html, F.lit("(?i)<(?:svg|math)")) / (_PATTERN_DEPTH + 1)).cast("int")
+    turns = F.array_repeat(F.lit(0), at_most)
+    start = F.struct(F.lit("").alias("kept"), html.alias("rest"))
+    return F.aggregate(turns, start, cut_next, lambda page: F.concat(page["kept"], page["rest"]))
+
+
 def image_sources(html: Column, entities: Column) -> Column:
     """The first ``src`` of every ``img`` element, decoded but untrimmed, in document order."""
-    attributes = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
+    shallow = _without_deep_elements(html)
+    attributes = F.array_remove(F.regexp_extract_all(shallow, F.lit(_MARKUP), 2), "")
     values = F.transform(attributes, lambda attribute: F.regexp_extract(attribute, _SRC_VALUE, 2))
     return F.transform(values, lambda value: decode_entities(value, entities))

@@ -102,6 +102,24 @@ def test_image_sources_follow_the_rules_of_html(html, found):
     assert found[html] == SOURCES[html]
 
 
+def test_drawings_and_formulas_are_followed_to_any_depth(frame):
+    cases = []
+    for depth in (2, 4, 5, 6, 11, 5000):
+        opened, back_to_first = "<svg>" + "<MATH>" * (depth - 1), "</math>" * (depth - 1)
+        hidden = "<svg/><!--</svg>--><g a='</svg>'><![CDATA[><svg>]]><style></svg></style>é😀"
+        whole = f"{opened}{hidden}{back_to_first}<title/></svg>"
+        cases += [
+            (f"<img src=a>{whole}<img src=b><{whole}{whole}<img src=c>", ["a", "b", "c"]),
+            (f"{whole}<title/><img src=a></title><img src=b>", ["b"]),
+            (f"{opened}<title/><img src=a><title/><img src=b>", ["a"]),
+            (f"<!--{opened}--><title>{opened}<img src=a></title><img src=b>{opened}", ["b"]),
+        ]
+    pages = frame([page(html, run) for run, (html, _) in enumerate(cases)], schemas.PAGES)
+    rows = page_images(pages).orderBy("img_pos").collect()
+    sources = [[row.src for row in rows if row.run_id == run] for run in range(len(cases))]
+    assert sources == [expected for _, expected in cases]
+
+
 def test_every_named_entity_is_decoded(frame):
     html = '<img src="{}">'.format("".join(f"&{name} " for name in html5))
     assert page_images(frame([page(html)], schemas.PAGES)).first().src.split(" ")[:-1] == list(
