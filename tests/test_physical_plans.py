@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from collections import Counter
 
 from skyledger import schemas
 from skyledger.jobs.loggers import distinct_outcomes
 from skyledger.operators import coverage, links, messages, pressure, quality, responses, rollups
-from skyledger.operators.joins import splittable
+from skyledger.operators.joins import asof_join, splittable
 from skyledger.scratch import materialize
 from skyledger.sources.feeds import read_feed, valid_ranges
 
@@ -104,3 +105,18 @@ def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample, static
         stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
         sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
         assert max(sizes) <= MAX_COMPILED_METHOD_BYTES
+
+
+def test_the_as_of_join_gives_more_rows_more_tasks_in_its_one_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.skyledger.maxSortRows", "1000")
+    for count in (2000, 8000):
+        rows = session.range(count).selectExpr(
+            "id", "1 AS key", "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-03-01') AS time"
+        )
+        times = {"left_time": rows.time, "right_time": "time", "tolerance_s": 60}
+        matched = asof_join(rows, rows, ["key"], **times, prefer=rows.id, nearest=True)
+        assert plan_of(matched).count("Exchange") == 1
+        found = matched.selectExpr("id", "match.id AS partner", "spark_partition_id()").collect()
+        assert sorted(row[:2] for row in found) == [(n, n) for n in range(count)]
+        assert max(Counter(row[2] for row in found).values()) <= 1000
