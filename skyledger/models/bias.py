@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import hour_number
 from skyledger.operators.joins import with_station
 from skyledger.operators.readings import hourly_temperature
-from skyledger.scratch import materialize, stored
+from skyledger.scratch import materialize, shuffles_released, stored
 
 _SITE_HOUR = ["site_id", "hour"]
 
@@ -16,7 +16,8 @@ def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int =
 
     Only hours that two stations of an area share say anything about bias. An area's signals are
     aggregated before they are shuffled, so it can have any number of stations. They are stored in
-    each iteration, which lets Spark broadcast them if they are few and split busy hours if not.
+    each iteration, which lets Spark split busy hours. They grow with the archive, so they are never
+    broadcast, which would gather them on one machine in every iteration.
     """
     hour, temperature = hour_number(F.col("hour_start")).alias("hour"), F.col("temperature")
     hourly = hourly_temperature(archive).select("station_id", hour, temperature)
@@ -24,14 +25,13 @@ def temperature_bias(archive: DataFrame, stations: DataFrame, iterations: int =
     hourly = materialize(hourly)
 
     station_bias = F.avg(temperature - F.col("signal"))
+    signal = F.avg(temperature - F.col("bias")).alias("signal")
     corrected = hourly.withColumn("bias", F.lit(0.0))
     for _ in range(iterations):
-        signals = (
-            corrected.groupBy(*_SITE_HOUR)
-            .agg(F.avg(temperature - F.col("bias")).alias("signal"), F.count("*").alias("stations"))
-            .where(F.col("stations") >= 2)
-        )
-        compared = hourly.join(stored(signals, "signals"), _SITE_HOUR)
+        with shuffles_released(archive.sparkSession):
+            signals = corrected.groupBy(*_SITE_HOUR).agg(signal, F.count("*").alias("stations"))
+            signals = stored(signals.where(F.col("stations") >= 2), "signals")
+        compared = hourly.join(signals.hint("merge"), _SITE_HOUR)
         corrected = compared.withColumn("bias", station_bias.over(Window.partitionBy("station_id")))
     return compared.groupBy("station_id", "site_id").agg(
         F.count("*").alias("hours"), station_bias.alias("bias")

@@ -17,6 +17,7 @@ from skyledger.operators.rollups import reading_quantiles
 from skyledger.plans import messages, models, weather
 from skyledger.plans.models import BACKTEST_CUTOFF
 from skyledger.plans.statements import statement
+from skyledger.scratch import stored
 from skyledger.sensors import READING_COLUMNS
 from skyledger.sources.feeds import Network
 from tests import networks
@@ -182,3 +183,17 @@ def test_all_twenty_iterations_of_the_bias_without_any_broadcast(awkward, as_if_
     as_if_huge(task_rows=70)
     biases = temperature_bias(awkward.archive(), awkward.stations())
     assert assert_matches_statement(biases, "station_temperature_bias", awkward.folder)
+
+
+def test_no_iteration_of_the_bias_broadcasts_the_signals(awkward, monkeypatch):
+    frames = []
+
+    def noted(rows, purpose):
+        frames.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr("skyledger.models.bias.stored", noted)
+    frames.append(temperature_bias(awkward.archive(), awkward.stations(), iterations=2))
+    for rows in frames:
+        assert rows.collect()
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
