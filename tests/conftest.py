@@ -52,6 +52,23 @@ def as_if_huge(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stages(spark):
+    """Lists the metrics of the stages that have run since it was last called."""
+    context, seen = spark.sparkContext._jsc.sc(), set()
+
+    def new_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        found = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found)
+        new = [stage for stage in found if stage.stageId() not in seen]
+        seen.update(stage.stageId() for stage in new)
+        return new
+
+    return new_stages
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Makes a DataFrame from tuples and a schema."""

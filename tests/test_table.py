@@ -158,3 +158,13 @@ def test_compaction_aims_at_the_file_size_and_leaves_full_files_alone(table, row
     assert table.compact(file_bytes=4 * size) == {"2025-03-01": 3}
     assert table.compact(file_bytes=4 * size) == {}
     assert ids(table.read()) == [10, 11, 12, 13]
+
+
+def test_compaction_holds_no_rows_in_memory_while_it_writes(table, rows, stages):
+    for offset in range(2):
+        table.append(rows(*range(10 + offset, 90, 10)))
+    stages()
+    assert list(table.compact().values()) == [1] * 8
+    (writing,) = (stage for stage in stages() if stage.outputRecords())
+    assert (writing.outputRecords(), writing.peakExecutionMemory()) == (16, 0)
+    assert ids(table.read()) == sorted([*range(10, 90, 10), *range(11, 90, 10)])
