@@ -13,7 +13,7 @@ from skyledger.llm.mixing import mix_sources, mixed_documents
 from skyledger.llm.queries import rotating_weights, sequence_layout
 from skyledger.llm.secret_scan import redact_secrets
 from skyledger.llm.simhash import drop_near_duplicates
-from skyledger.scratch import new_folder, stored
+from skyledger.scratch import new_folder, small_batches, stored
 from skyledger.sources.feeds import spread
 
 
@@ -34,12 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, repeated rows included, keep the smallest id."""
-    return drop_near_duplicates(spread(docs))
+    with small_batches(spark):
+        return drop_near_duplicates(spread(docs))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with the credentials in its text blanked out."""
-    return _recounted(redact_secrets(spread(docs), new_folder(spark, "ledger")))
+    with small_batches(spark):
+        return _recounted(redact_secrets(spread(docs), new_folder(spark, "ledger")))
 
 
 def reweight_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def reweight_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row, repeats and null texts too, its place in a sequence."""
-    return sequence_layout(spread(docs))
+    with small_batches(spark):
+        return sequence_layout(spread(docs))
 
 
 STAGES = [

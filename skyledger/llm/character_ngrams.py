@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from skyledger.llm.arrays import expand_ranges, offsets_of
+from skyledger.llm.arrays import expand_ranges, gathered, offsets_of, release_memory
 from skyledger.llm.words import code_points, text_slices
 
 # Tasks work through so many characters at a time.
 STEP = 2**21
 
+# Texts of so many bytes are counted together, so that an n-gram's repeats leave a task as one row.
+_COUNTED_BYTES = 20 * 2**20
+
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,9 +80,10 @@ def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
                 yield pa.record_batch(columns | {"ngram": names, "seen": np.bincount(which)[real]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in pa.table(batch).group_by(["lang", "fold"]).aggregate([]).to_pylist():
-                chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
-                yield from count_texts(batch["text"].filter(chosen), group)
+        release_memory()
+        for rows in gathered(batches, _COUNTED_BYTES):
+            for group in rows.group_by(["lang", "fold"]).aggregate([]).to_pylist():
+                chosen = pc.and_(*(pc.equal(rows[name], value) for name, value in group.items()))
+                yield from count_texts(rows["text"].filter(chosen).combine_chunks(), group)
 
     return labelled.mapInArrow(count, "lang string, fold long, ngram string, seen long")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounded_slices, offsets_of
+from skyledger.llm.arrays import bounded_slices, offsets_of, release_memory
 from skyledger.llm.character_ngrams import (
     STEP,
     count_ngrams,
@@ -29,7 +29,7 @@ from skyledger.llm.character_ngrams import (
     ngram_symbols,
     text_symbols,
 )
-from skyledger.scratch import materialize, shuffles_released, stored
+from skyledger.scratch import materialize, shuffles_released, small_batches, stored
 
 COST_PER_BIT = 2**30
 
@@ -215,7 +215,7 @@ def fit_character_models(
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
-    with shuffles_released(labelled.sparkSession):
+    with shuffles_released(labelled.sparkSession), small_batches(labelled.sparkSession):
         counts = stored(_kneser_ney_counts(labelled, order, folds), "character-counts")
     most_models = (folds + 1) * MAX_LANGUAGES
     sizes = counts.groupBy("fold", "lang").count().take(most_models + 1)
@@ -271,6 +271,7 @@ def text_costs(rows: DataFrame, models: Sequence[CharacterModels]) -> DataFrame:
 
     @F.arrow_udf("struct<length: long, costs: array<long>, rest: string>")
     def charge_frequent(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        release_memory()
         folds, sizes, charges = folds.to_numpy(), pc.binary_length(texts).to_numpy(), []
         for fold in np.unique(folds):
             own, known = np.flatnonzero(folds == fold), frequent[fold].value
@@ -280,7 +281,8 @@ def text_costs(rows: DataFrame, models: Sequence[CharacterModels]) -> DataFrame:
 
     charged = rows.withColumn("charge", charge_frequent("text", "fold"))
     charged = charged.select("row", "fold", "charge.*")
-    charged = materialize(charged.withColumn("owner", F.monotonically_increasing_id()))
+    with small_batches(rows.sparkSession):
+        charged = materialize(charged.withColumn("owner", F.monotonically_increasing_id()))
     ngram = F.explode(F.regexp_extract_all("rest", F.lit("." * order), 0)).alias("ngram")
     languages = max(len(own.languages) for own in models)
     sums = F.array(*(F.sum(F.get("costs", index)) for index in range(languages)))

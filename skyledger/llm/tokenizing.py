@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.arrays import expand_ranges, from_cells, offsets_of, to_cells
+from skyledger.llm.arrays import expand_ranges, from_cells, offsets_of, release_memory, to_cells
 from skyledger.llm.words import split_words, text_or_empty, text_slices
 
 ID_TYPE = np.dtype("<u4")
@@ -124,6 +124,7 @@ def token_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = encoder_type(shared.value["definition"])
         for batch in batches:
+            release_memory()
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)

@@ -5,7 +5,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.arrays import bounded_slices, from_varint_cells, offsets_of, to_varint_cells
+from skyledger.llm.arrays import (
+    bounded_slices,
+    from_varint_cells,
+    gathered,
+    offsets_of,
+    to_varint_cells,
+)
 from skyledger.llm.words import split_words
 from tests.llm.corpora import words_of
 
@@ -33,3 +39,9 @@ def test_slices_cover_everything_and_only_single_items_exceed_the_limit(sizes):
     parts = [sizes[part] for part in bounded_slices(np.array(sizes, np.int64), 10)]
     assert sum(parts, []) == sizes
     assert all(sum(part) <= 10 or len(part) == 1 for part in parts)
+
+
+def test_gathering_keeps_every_batch_and_ends_a_table_once_it_is_large_enough():
+    batches = [pa.record_batch({"n": np.array([n])}) for n in range(5)]
+    assert [rows["n"].to_pylist() for rows in gathered(iter(batches), 16)] == [[0, 1], [2, 3], [4]]
+    assert list(gathered(iter([]), 16)) == []

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm.arrays import bounded_slices
 from skyledger.llm.kneser_ney import COST_PER_BIT, ngram_costs
 from skyledger.llm.language import drop_unknown_languages, identify_languages, train_language_models
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, document, prose
@@ -139,3 +140,16 @@ def test_nothing_to_learn_from_or_to_judge(frame, models):
         "kari": ("und", False),
         None: ("und", True),
     }
+
+
+def test_a_worker_is_handed_only_a_few_megabytes_of_text_at_once(spark, models, monkeypatch):
+    def refusing_large_batches(sizes, limit):
+        if sizes.sum() > 4 * 2**20:
+            raise MemoryError(f"A batch of {sizes.sum()} bytes")
+        return bounded_slices(sizes, limit)
+
+    monkeypatch.setattr("skyledger.llm.kneser_ney.bounded_slices", refusing_large_batches)
+    text = prose(random.Random(6), 2000, "ka")[:5000]
+    texts = spark.range(2000, numPartitions=1).select(F.concat(F.lit(text), "id").alias("text"))
+    found = identify_languages(texts, models, keep_text=False).groupBy("lang_pred").count()
+    assert found.collect() == [("ka", 2000)]
