@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.json_limits import may_exceed_limits
 from skyledger.functions.times import parse_logger_time
 from skyledger.operators.logger_health import sequence_faults
 from skyledger.operators.records import flatten_records
@@ -156,6 +157,19 @@ def test_values_beyond_the_parsers_limits_keep_their_type(responses):
     }
 
 
+def test_a_text_that_cannot_reach_a_limit_is_not_respelled(responses):
+    texts = responses(None, "", body(rest="," + "7" * 400)[:-1] + " " * 900, "[" * 1000)
+    assert texts.select(may_exceed_limits(F.col("body"))).collect() == [(False,)] * 4
+
+
+def test_a_number_at_the_parsers_limit_is_read_wherever_it_stands(responses):
+    numbers = ["7" * 300, "7" * 1000, "7" * 1001, f"-{'7' * 400}.{'7' * 400}E+{'0' * 201}"]
+    paddings = ["é" * (size // 2) + "e" * (size % 2) for size in range(1000)]
+    bodies = [body(vals=f'["{padding}",{number}]') for padding in paddings for number in numbers]
+    reasons = judge_responses(responses(*bodies)).groupBy("reason").count()
+    assert reasons.collect() == [(None, len(bodies))]
+
+
 def test_the_newest_records_are_distinct_ones(responses):
     polls = responses(*(body(time='"2025-03-09T02:30:00"', no=str(n)) for n in (1, 3, 3, 2)))
     newest = most_recent_records(polls, n=2).select("no", "response_id")
