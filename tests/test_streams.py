@@ -248,6 +248,27 @@ def test_a_late_poll_is_appended_and_a_repeated_batch_counts_once(spark, inbox,
         assert records.select("polls", "response_id").collect() == [(3, HOUR)]
 
 
+def test_the_latest_polls_values_are_counted_before_any_sort_or_shuffle(spark, frame, tmp_path):
+    # Made-up responses for one record, with a copy, a tie, null keys and unusable bodies.
+    head = '{"head":{"fields":[{"name":"a"},{"name":"b"}]},"data":[{"time":"t","no":1,"vals":'
+    two, one, none = (head + vals + "}]}" for vals in ("[1,2]", "[1]", "[]"))
+    rows = [
+        *[(1, 7, at(0), 200, two)] * 2,
+        (2, 7, at(9), 200, two),
+        (3, 7, at(9), 200, one),
+        (4, None, at(0), 200, none),
+        (5, None, None, 200, two),
+        (6, 7, at(20), 200, ""),
+        (7, 7, at(30), None, None),
+    ]
+    frame(rows, schemas.RESPONSES).write.parquet(str(tmp_path / "logger_responses.parquet"))
+    records = streams.stream_logger_upsert(spark, str(tmp_path))
+    found = records.select("response_id", "station_id", "polls", "value_count").collect()
+    assert sorted(found) == [(3, 7, 3, 1), (4, None, 2, 0)]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("size(") > max(plan.rindex("Exchange"), plan.rindex("Sort"))
+
+
 def test_ids_that_expire_by_arrival_drop_copies_but_no_late_response(spark, inbox, polls):
     inbox.stream, send = polls
     for seconds in ([500 * HOUR], [0, 500 * HOUR]):
