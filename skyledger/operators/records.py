@@ -10,10 +10,15 @@ _RECORD = ["station_id", "timestamp", "no"]
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """One row per record and name, with the value in the column that suits its JSON type."""
-    value, kind = F.col("value"), F.col("value_type")
+    value, spelled, kind = F.col("value"), F.col("_json"), F.col("value_type")
+    # Spark sets up a new cast for every variant, so a number is cheaper to read from its JSON text.
+    # One that overflowed is spelled in quotes, and takes the way of all other values.
+    is_finite = F.contains(F.lit("-0123456789"), F.substring(spelled, 1, 1))
+    number = F.when(is_finite, spelled.try_cast("double")).otherwise(value.try_cast("double"))
     return (
         records.select("*", F.explode("data").alias("name", "value"))
-        .withColumn("value_type", json_type(value))
+        .withColumn("_json", F.to_json(value))
+        .withColumn("value_type", F.when(is_finite, "number").otherwise(json_type(value)))
         .select(
             "response_id",
             "name",
@@ -21,7 +26,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
             "timestamp",
             "no",
             "value_type",
-            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
+            F.when(kind == "number", number).alias("number_value"),
             F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
         )
     )

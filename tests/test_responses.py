@@ -119,6 +119,27 @@ def test_json_types_are_kept(responses):
     }
 
 
+def test_flattened_numbers_are_the_nearest_doubles(responses):
+    numbers = ["-0e0", "1e-400", "5e-324", "1.7976931348623157e308", "-1e999", "2e23", "100.00"]
+    numbers += [str(2**53 + 1), str(-(2**63)), "9" * 38, "9" * 39, f"0.{'0' * 37}1"]
+    numbers += [f"-{7**n}.{3**n}{power}" for n in range(30) for power in ("", "e-9", "E+40")]
+    stored = named_values(responses, numbers, f"[{','.join(numbers)}]")
+    assert {name: (kind, number.hex()) for name, (kind, number, _) in stored.items()} == {
+        text: ("number", float(text).hex()) for text in numbers
+    }
+
+
+def test_flattening_reads_numbers_from_their_text_and_keeps_odd_rows(spark):
+    data = """CASE WHEN id < 2 THEN map('a', parse_json('-1.5'), 'b', parse_json('""'), '', NULL)
+                   WHEN id = 2 THEN map() END AS data"""
+    keys = (f"NULL AS `{name}`" for name in ("response_id", "station_id", "timestamp", "no"))
+    rows = flatten_records(spark.range(4).selectExpr(*keys, data))
+    values = [("a", "number", -1.5, None), ("b", "string", None, ""), ("", None, None, None)]
+    found = rows.select("name", "value_type", "number_value", "text_value").collect()
+    assert sorted(found) == sorted(values * 2)
+    assert "try_cast(_json" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     ("names", "values"), [("abc", [1, 2]), ("a", [1, 2]), ("abaA", [1, 2, 3, 4]), ("aba", [1, 2])]
 )
