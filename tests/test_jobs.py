@@ -127,6 +127,44 @@ def test_every_response_file_is_accounted_for(spark, tmp_path, target, other):
     assert records.collect() == [(1, 7, '{"RH":1}')]
 
 
+def save_response(file, value, day=0):
+    """A made-up response with one value, in a file last changed on that day of 1970."""
+    record = f'{{"time":"t","no":1,"vals":[{value}]}}'
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(f'{{"head":{{"fields":[{{"name":"v"}}]}},"data":[{record}]}}')
+    os.utime(file, (day * 86_400, day * 86_400))
+
+
+def test_an_import_with_few_copies_shuffles_the_values_once(spark, tmp_path, target, stages):
+    files, size = 100, 10_000
+    for first in (0, files - 1):
+        drop = tmp_path / f"drop-{first}"
+        for number in range(first, first + files):
+            noise = hashlib.shake_128(str(number).encode()).hexdigest(size // 2)
+            save_response(drop / f"7/{number}.json", f'"{noise}"')
+        save_response(drop / f"7/copy/{number}.json", f'"{noise}"', day=1)
+        stages()
+        loggers.import_response_files(spark, str(drop), target, f"{drop}-report")
+        assert sum(stage.shuffleWriteBytes() for stage in stages()) < 1.3 * files * size
+    stored = Table(spark, target).read().select("response_id").collect()
+    assert sorted(stored) == [(number,) for number in range(2 * files - 1)]
+
+
+def test_one_usable_file_of_each_new_id_is_imported(spark, tmp_path, target, other):
+    # The value "oops" is no JSON, and so spoils its file.
+    first = {"7/1.json": 1, "7/a/1.json": 1, "8/1.json": 1, "7/2.json": "oops", "7/a/2.json": 2}
+    second = {"7/1.json": 9, "7/3.json": "oops", "7/4.json": 4, "7/5.json": "", "no-id.json": 6}
+    for number, values in enumerate(({}, first, second, {})):
+        drop = tmp_path / f"drop-{number}"
+        drop.mkdir()
+        for day, (path, value) in enumerate(values.items(), start=10 * number):
+            save_response(drop / path, value, day)
+        loggers.import_response_files(spark, str(drop), target, f"{other}/{number}")
+        assert spark.read.parquet(f"{other}/{number}").count() == len(values)
+    stored = Table(spark, target).read().select("response_id", F.to_json("data")).collect()
+    assert sorted(stored) == [(1, '{"v":1}'), (2, '{"v":2}'), (4, '{"v":4}'), (5, "{}")]
+
+
 def test_merging_the_same_polls_again_changes_nothing(spark, awkward, target):
     for _ in range(2):
         loggers.backfill_from_polls(
